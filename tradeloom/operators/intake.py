@@ -1,0 +1,43 @@
+"""Audits of delivered CSV files, from a table with one row and ``content`` per delivery."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tradeloom.functions.conditions import first_label
+from tradeloom.operators.ordering import previous_row, with_running
+from tradeloom.session import checkpoint
+from tradeloom.sources.csv_files import split_fields, with_header
+
+DELIVERY_ORDER = ("delivered_at", "file_id")
+
+
+def missing_columns(deliveries: DataFrame) -> DataFrame:
+    """One row per delivery and trade field that its header lacks."""
+    return with_header(deliveries).select("file_id", F.explode("missing").alias("missing"))
+
+
+def audit_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each delivery's status and record counts, and how it relates to the last one of its name."""
+    too_wide = F.filter("records", lambda record: F.size(split_fields(record)) > F.size("names"))
+    # Contents are compared by digest, so that they are read once and never shuffled.
+    files = checkpoint(
+        with_header(deliveries).select(
+            "file_name",
+            *DELIVERY_ORDER,
+            "file_status",
+            F.size("records").cast("bigint").alias("record_count"),
+            F.size(too_wide).cast("bigint").alias("malformed_count"),
+            F.sha2("content", 256).alias("digest"),
+        )
+    )
+    kind = first_label(
+        {
+            "first": F.isnull("previous"),
+            "identical": F.col("previous.digest") == F.col("digest"),
+            "changed": F.lit(True),
+        }
+    )
+    compared = with_running(files, ["file_name"], DELIVERY_ORDER, previous=previous_row("digest"))
+    return compared.select(
+        "file_id", "file_status", "record_count", "malformed_count", kind.alias("delivery_kind")
+    )
