@@ -6,15 +6,7 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "trades",
-    "trade_files",
-    "trade_messages",
-    "trade_corrections",
-    "expected_users",
-    "expected_symbols",
-    "expected_sources",
-)
+from tests.odd_tables import SCHEMAS
 
 _SPARK_TYPES = {
     "BOOLEAN": "boolean",
@@ -26,14 +18,14 @@ _SPARK_TYPES = {
     "TIMESTAMP": "timestamp_ntz",
 }
 
-# A sum that ends in exactly half a ten-thousandth may round either way, by order of addition.
+# A sum that ends in exactly half a ten-thousandth may go either way, by order of addition.
 _LAST_DIGIT = 1.01e-4
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in SCHEMAS:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
 

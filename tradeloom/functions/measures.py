@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tradeloom.functions.reuse import built_once
+
 DECIMALS = 4
 
 
@@ -11,6 +13,7 @@ def is_sale() -> Column:
     return F.col("side").eqNullSafe("sell")
 
 
+@built_once
 def cashflow() -> Column:
     """What a parsed trade brings in: its value for a sale, minus its value for a purchase."""
     return F.col("price") * F.col("quantity") * F.when(is_sale(), 1).otherwise(-1)

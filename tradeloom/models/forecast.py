@@ -1,5 +1,11 @@
-"""Forecasts of each symbol's weekly volume, by whichever estimator did best on earlier weeks."""
+"""Forecasts of each symbol's weekly volume.
 
+The history is first levelled for weeks in which the whole market was unusually busy or quiet.
+Several estimators are then backtested on it, and the forecast is the median of the best three:
+which single one wins a backtest is partly luck.
+"""
+
+import statistics
 from dataclasses import dataclass
 from datetime import date
 
@@ -43,16 +49,16 @@ CANDIDATES = (
 
 @dataclass(frozen=True)
 class VolumeForecast:
-    """The chosen estimator, and per symbol and test week its forecast beside what happened."""
+    """The chosen estimators, and per symbol and test week the forecast beside what happened."""
 
-    estimator: Estimator
+    estimators: list[Estimator]
     weeks: DataFrame
 
     def errors(self) -> DataFrame:
         """One row: the summed absolute test error of the model and of the eight-week mean."""
         actual = F.col("actual_volume")
         return self.weeks.agg(
-            F.lit(repr(self.estimator)).alias("model"),
+            F.lit(repr(self.estimators)).alias("model"),
             sum_or_zero(F.abs(F.col("forecast_volume") - actual)).alias("model_error"),
             sum_or_zero(F.abs(F.col("eight_week_mean") - actual)).alias("eight_week_mean_error"),
         )
@@ -70,12 +76,14 @@ def forecast_volumes(
         raise ValueError("The last training week lies before the first")
     training_weeks = (last_week - first_week).days // 7 + 1
     series = checkpoint(_weekly_series(clean, first_week, training_weeks, horizon))
-    estimator = _best_estimator(series, training_weeks, horizon)
-    history, known = F.col("history"), F.lit(training_weeks)
+    series = series.withColumn("levelled", _levelled_history(series))
+    estimators = _by_backtest_error(series, training_weeks, horizon)[:3]
+    known = F.lit(training_weeks)
+    opinions = F.array(*(estimator.level(F.col("levelled"), known) for estimator in estimators))
     levels = series.withColumns(
         {
-            "forecast_volume": estimator.level(history, known),
-            "eight_week_mean": EIGHT_WEEK_MEAN.level(history, known),
+            "forecast_volume": F.sort_array(opinions)[1],
+            "eight_week_mean": EIGHT_WEEK_MEAN.level(F.col("history"), known),
         }
     )
     weeks = levels.select("*", F.posexplode("future").alias("ahead", "actual_volume")).select(
@@ -85,7 +93,7 @@ def forecast_volumes(
         "forecast_volume",
         "eight_week_mean",
     )
-    return VolumeForecast(estimator, weeks)
+    return VolumeForecast(estimators, weeks)
 
 
 def _weekly_series(clean: DataFrame, first_week: date, training: int, horizon: int) -> DataFrame:
@@ -111,10 +119,20 @@ def _weekly_series(clean: DataFrame, first_week: date, training: int, horizon: i
     )
 
 
-def _best_estimator(series: DataFrame, training_weeks: int, horizon: int) -> Estimator:
-    """Backtest the candidates on all symbols, from each week in the second half of the history."""
+def _levelled_history(series: DataFrame) -> Column:
+    """The history as if the market's volume had been the median one in every active week."""
+    volumes = series.select(F.posexplode("history").alias("week_no", "volume"))
+    totals = volumes.groupBy("week_no").agg(F.sum(F.abs("volume")))
+    market = [total for _, total in sorted(totals.collect())]
+    usual = statistics.median([total for total in market if total > 0] or [0.0])
+    factors = [usual / total if total > 0 else 1.0 for total in market]
+    return F.zip_with("history", F.lit(factors), lambda volume, factor: volume * factor)
+
+
+def _by_backtest_error(series: DataFrame, training_weeks: int, horizon: int) -> list[Estimator]:
+    """The candidates, best first, when tried from each week in the second half of the history."""
     origins = F.sequence(F.lit(max(training_weeks // 2, 1)), F.lit(training_weeks))
-    history, known = F.col("history"), F.col("known_weeks")
+    history, known = F.col("levelled"), F.col("known_weeks")
     trials = series.select(history, F.explode(origins).alias("known_weeks")).select(
         F.array(*(candidate.level(history, known) for candidate in CANDIDATES)).alias("levels"),
         F.slice(history, known + 1, horizon).alias("outcomes"),
@@ -124,4 +142,4 @@ def _best_estimator(series: DataFrame, training_weeks: int, horizon: int) -> Est
         for index in range(len(CANDIDATES))
     ]
     scores = trials.select("levels", F.explode("outcomes").alias("outcome")).agg(*errors).first()
-    return CANDIDATES[scores.index(min(scores))]
+    return sorted(CANDIDATES, key=dict(zip(CANDIDATES, scores, strict=True)).get)

@@ -2,9 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.reuse import built_once
 from tradeloom.operators.ordering import SLICE, in_slices
 from tradeloom.operators.prices import SYMBOL_WEEK, is_priced
 from tradeloom.session import checkpoint
@@ -22,18 +23,22 @@ def fit_price_ranges(clean: DataFrame, deviations: float = 3.0, max_passes: int
     The trades are read once, into a histogram of prices. What remains of a group is always an
     interval, so a pass carries one row per group, and only for the groups that still shrink.
     """
-    counted = clean.where(is_priced()).groupBy(*SYMBOL_WEEK, "price").agg(F.count("*").alias("weight"))
-    histogram = in_slices(counted, [*SYMBOL_WEEK, "price"])
-    fits = [checkpoint(_fit(histogram.withColumn("is_kept", F.lit(True))))]
-    while len(fits) <= max_passes:
-        refit = _fit(_clip(histogram, fits[-1], deviations))
-        shrunk = checkpoint(refit.where("has_shrunk"))
+    prices = clean.where(is_priced()).groupBy(*SYMBOL_WEEK, "price")
+    histogram = in_slices(prices.agg(F.count("*").alias("weight")), [*SYMBOL_WEEK, "price"])
+    keep_all = F.lit(True)
+    centres = _fit(histogram.withColumns({"is_kept": keep_all, "centre": F.lit(0.0)}))
+    fits = [checkpoint(_refit(histogram, centres, keep_all))]
+
+    reach = F.col("deviation") * deviations + _SLACK
+    is_near = F.abs(F.col("price") - F.col("mean_price")) <= reach
+    for _ in range(max_passes):
+        shrunk = checkpoint(_refit(histogram, fits[-1], is_near).where("has_shrunk"))
         if shrunk.isEmpty():
             break
         fits.append(shrunk)
 
     numbered = [fit.withColumn("pass_no", F.lit(number)) for number, fit in enumerate(fits)]
-    prices = ("low_price", "high_price", "mean_price")
+    figures = ("low_price", "high_price", "mean_price")
     return (
         reduce(DataFrame.unionByName, numbered)
         .groupBy(*SYMBOL_WEEK)
@@ -41,52 +46,45 @@ def fit_price_ranges(clean: DataFrame, deviations: float = 3.0, max_passes: int
             F.max("pass_no").alias("round_count"),
             F.min("kept_count").alias("kept_count"),
             (F.max("kept_count") - F.min("kept_count")).alias("removed_count"),
-            *(F.max_by(name, "pass_no").alias(name) for name in prices),
+            *(F.max_by(name, "pass_no").alias(name) for name in figures),
         )
     )
 
 
-def _clip(histogram: DataFrame, fit: DataFrame, deviations: float) -> DataFrame:
-    """The prices that ``fit`` was made from, flagged ``is_kept`` if they survive another pass."""
+def _refit(histogram: DataFrame, fit: DataFrame, is_kept: Column) -> DataFrame:
+    """Fit the groups of ``fit`` again, to those of their remaining prices that are kept."""
     # Joining on the slice as well spreads a group with very many prices over many tasks.
     per_slice = fit.withColumn(SLICE, F.explode(F.sequence("first_slice", "last_slice")))
-    price = F.col("price")
-    is_near = F.abs(price - F.col("mean_price")) <= F.col("deviation") * deviations + _SLACK
-    return (
-        histogram.join(per_slice, [*SYMBOL_WEEK, SLICE])
-        .where(price.between(F.col("low_price"), F.col("high_price")))
-        .select(*histogram.columns, is_near.alias("is_kept"))
-    )
+    joined = histogram.join(per_slice, [*SYMBOL_WEEK, SLICE])
+    remaining = joined.where("price BETWEEN low_price AND high_price")
+    return _fit(remaining.withColumn("is_kept", is_kept))
+
+
+def _fit(prices: DataFrame) -> DataFrame:
+    return prices.groupBy(*SYMBOL_WEEK).agg(*_statistics())
 
 
-def _fit(histogram: DataFrame) -> DataFrame:
-    """Per group, the statistics of the kept prices and whether any other price was present.
+@built_once
+def _statistics() -> tuple[Column, ...]:
+    """The aggregates that describe a group's kept prices, and tell whether it had others.
 
-    Spark's numerically stable variance takes no weights. So it is taken over each class of
-    equally frequent prices, and the classes are pooled. There are few: n trades give at most
-    about the square root of 2n different frequencies.
+    Squares are summed around a ``centre`` near the bulk of the prices, to keep their precision.
+    The geometric mean of the previous fit serves, as even absurd outliers hardly move it.
     """
-    price = F.when(F.col("is_kept"), F.col("price"))
-    classes = histogram.groupBy(*SYMBOL_WEEK, "weight").agg(
-        (F.count(price) * F.col("weight")).alias("size"),
-        F.avg(price).alias("mean"),
-        F.var_pop(price).alias("variance"),
+    price, weight = (F.when(F.col("is_kept"), F.col(name)) for name in ("price", "weight"))
+    count, offset = F.sum(weight), price - F.col("centre")
+    squares = F.sum(weight * offset * offset) - F.sum(weight * offset) ** 2 / count
+    variance = F.greatest(F.try_divide(squares, count - 1), F.lit(0.0))
+    # Equal prices must equal their mean exactly, or a large one could be clipped by noise alone.
+    mean = F.least(F.greatest(F.sum(weight * price) / count, F.min(price)), F.max(price))
+    return (
+        count.alias("kept_count"),
         F.min(price).alias("low_price"),
         F.max(price).alias("high_price"),
+        mean.alias("mean_price"),
+        F.sqrt(variance).alias("deviation"),
+        F.exp(F.sum(weight * F.log(price)) / count).alias("centre"),
         F.min(SLICE).alias("first_slice"),
         F.max(SLICE).alias("last_slice"),
         F.bool_or(~F.col("is_kept")).alias("has_shrunk"),
     )
-    group, size = Window.partitionBy(*SYMBOL_WEEK), F.col("size")
-    pooled_mean = F.sum(size * F.col("mean")).over(group) / F.sum(size).over(group)
-    squares = size * (F.col("variance") + (F.col("mean") - F.col("mean_price")) ** 2)
-    return (
-        classes.withColumn("mean_price", pooled_mean)
-        .groupBy(*SYMBOL_WEEK, "mean_price")
-        .agg(
-            F.sum(size).alias("kept_count"),
-            F.sqrt(F.sum(squares) / F.greatest(F.sum(size) - 1, F.lit(1))).alias("deviation"),
-            *(F.min(name).alias(name) for name in ("low_price", "first_slice")),
-            *(F.max(name).alias(name) for name in ("high_price", "last_slice", "has_shrunk")),
-        )
-    )

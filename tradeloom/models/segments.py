@@ -29,14 +29,17 @@ def segment_clients(clean: DataFrame, segments: int = 5, seed: int = 7) -> DataF
         )
         .sortWithinPartitions("user_id")
     )
-    if clients.isEmpty():
-        return clients.withColumn("segment_id", F.lit(0))
-
-    moments = clients.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS)).first()
+    moments = clients.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in TRAITS)).first()
     standardised = [
-        (F.col(name) - mean) / spread if spread > _LEAST_SPREAD else F.lit(0.0)
+        (F.col(name) - mean) / spread if spread and spread > _LEAST_SPREAD else F.lit(0.0)
         for name, (mean, spread) in zip(TRAITS, moments, strict=True)
     ]
-    points = clients.withColumn("features", array_to_vector(F.array(*standardised)))
-    learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment_id")
+    point = F.array(*standardised)
+    # K-means fails if it is asked for more segments than there are different points.
+    possible = clients.select(point).distinct().limit(segments).count()
+    if possible < 2:
+        return clients.withColumn("segment_id", F.lit(0))
+
+    points = clients.withColumn("features", array_to_vector(point))
+    learner = KMeans(k=possible, seed=seed, maxIter=100, tol=0.01, predictionCol="segment_id")
     return learner.fit(points).transform(points).drop("features")

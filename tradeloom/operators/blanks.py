@@ -10,6 +10,7 @@ from tradeloom.functions.dates import wall_clock
 from tradeloom.operators.cleaning import STANDARD, Dialect, has_blank_timestamp
 from tradeloom.operators.ordering import first_rows
 from tradeloom.schema import require_columns
+from tradeloom.session import checkpoint
 
 BLANK_MODES = ("error", "drop", "fill")
 NAMED_OFFENDERS = 5
@@ -18,8 +19,9 @@ NAMED_OFFENDERS = 5
 class BlankTimestampError(ValueError):
     """A load was refused because trades have no timestamp. ``offenders`` names the first few."""
 
-    def __init__(self, offenders: list[dict]):
-        super().__init__(f"Input has blank timestamps, first in: {offenders}")
+    def __init__(self, offenders: DataFrame):
+        named = [row.asDict(recursive=True) for row in offenders.drop("offender_no").collect()]
+        super().__init__(f"Input has blank timestamps, first in: {named}")
         self.offenders = offenders
 
 
@@ -36,8 +38,9 @@ def refuse_blank_timestamps(
     raw: DataFrame, identity: Sequence[str], dialect: Dialect = STANDARD
 ) -> None:
     """Raise ``BlankTimestampError`` if any row is blank, even one that cleaning would drop."""
-    if offenders := first_blank_timestamps(raw, identity, dialect).collect():
-        raise BlankTimestampError([row.asDict(recursive=True) for row in offenders])
+    offenders = checkpoint(first_blank_timestamps(raw, identity, dialect))
+    if not offenders.isEmpty():
+        raise BlankTimestampError(offenders)
 
 
 def fill_blank_timestamps(

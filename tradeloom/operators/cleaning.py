@@ -7,7 +7,6 @@ or symbols all stay, and are reported by validation instead.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from tradeloom.functions.conditions import first_label
 from tradeloom.functions.dates import DEFAULT_FIRST_DAY, week_start
 from tradeloom.functions.measures import cashflow
 from tradeloom.functions.parsing import parse_integer, parse_number, parse_timestamp
+from tradeloom.functions.reuse import built_once
 from tradeloom.functions.text import (
     MISSING_TOKENS,
     is_blank,
@@ -46,12 +46,12 @@ class Dialect:
 STANDARD = Dialect()
 
 
-@cache
+@built_once
 def _text(field: str, dialect: Dialect) -> Column:
     return null_if_missing(F.col(field).cast("string"), dialect.missing_tokens)
 
 
-@cache
+@built_once
 def _parsers(dialect: Dialect) -> dict[str, Column]:
     tokens = dialect.missing_tokens
     text = {field: F.col(field).cast("string") for field in TRADE_FIELDS}
@@ -87,6 +87,7 @@ def with_parsed(raw: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     return with_costly_columns(raw, deciding).withColumns(others)
 
 
+@built_once
 def is_clean() -> Column:
     """Whether a row of ``with_parsed`` is a clean trade; never null."""
     return (
@@ -97,6 +98,7 @@ def is_clean() -> Column:
     )
 
 
+@built_once
 def has_known_tier() -> Column:
     """Whether a row of ``with_parsed`` names one of the tiers; never null."""
     return F.coalesce(F.col("parsed_client_type").isin(*TIERS), F.lit(False))
@@ -107,6 +109,7 @@ def has_blank_timestamp(dialect: Dialect = STANDARD) -> Column:
     return is_blank(_text("timestamp", dialect))
 
 
+@built_once
 def rejection_reason() -> Column:
     """The first reason why a row of ``with_parsed`` is not clean; null for a clean trade."""
     no_time = F.col("parsed_timestamp").isNull()

@@ -7,6 +7,8 @@ a cancellation removes it. That makes the outcome independent of order, batching
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.conditions import first_label
+from tradeloom.functions.dates import seconds_between
 from tradeloom.schema import TRADE_FIELDS
 
 CHANGE_TYPES = ("amend", "cancel")
@@ -49,3 +51,41 @@ def versions(raw: DataFrame, decisions: DataFrame) -> DataFrame:
     )
     flags = {"is_old": F.lit(False), "is_new": F.lit(True)}
     return originals.unionByName(amended_trades(decisions).withColumns(flags))
+
+
+def correction_outcomes(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per row named by a correction: how many were sent, how many ignored, and the net effect.
+
+    The ``outcome`` is ``updated``, ``inserted`` or ``deleted``; ``unknown_row`` for cancelling a
+    row that never came; and ``ignored`` if no correction of the row was of a known kind.
+    """
+    kind = F.col("change_type")
+    valid_version = F.when(kind.isin(*CHANGE_TYPES), F.struct(*VERSION))
+    per_row = (
+        corrections.select("row_id", "change_type", *VERSION)
+        .distinct()
+        .groupBy("row_id")
+        .agg(
+            F.count("*").alias("correction_count"),
+            F.count_if(valid_version.isNull()).alias("ignored_count"),
+            F.max(valid_version)["corrected_at"].alias("decided_at"),
+            F.max_by(kind, valid_version).alias("change_type"),
+        )
+    )
+    is_known = F.isnotnull("ingested_at")
+    outcome = first_label(
+        {
+            "ignored": kind.isNull(),
+            "updated": is_known & (kind == "amend"),
+            "deleted": is_known,
+            "inserted": kind == "amend",
+            "unknown_row": F.lit(True),
+        }
+    )
+    return per_row.join(raw.select("row_id", "ingested_at"), "row_id", "left").select(
+        "row_id",
+        "correction_count",
+        "ignored_count",
+        outcome.alias("outcome"),
+        seconds_between(F.col("ingested_at"), F.col("decided_at")).alias("seconds_to_decision"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.conditions import first_label
 from tradeloom.operators.ordering import previous_row, with_running
 from tradeloom.session import checkpoint
-from tradeloom.sources.csv_files import split_fields, with_header
+from tradeloom.sources.csv_files import delivered_records, split_fields, with_header
 
 DELIVERY_ORDER = ("delivered_at", "file_id")
 
@@ -18,10 +18,11 @@ def missing_columns(deliveries: DataFrame) -> DataFrame:
 
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each delivery's status and record counts, and how it relates to the last one of its name."""
-    too_wide = F.filter("records", lambda record: F.size(split_fields(record)) > F.size("names"))
+    too_wide = F.filter("records", lambda record: F.size(split_fields(record)) > F.col("width"))
+    split = with_header(deliveries).withColumn("records", delivered_records())
     # Contents are compared by digest, so that they are read once and never shuffled.
     files = checkpoint(
-        with_header(deliveries).select(
+        split.select(
             "file_name",
             *DELIVERY_ORDER,
             "file_status",
@@ -41,3 +42,14 @@ def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     return compared.select(
         "file_id", "file_status", "record_count", "malformed_count", kind.alias("delivery_kind")
     )
+
+
+def header_layouts(deliveries: DataFrame) -> DataFrame:
+    """Each normalised header that a source has used, with how often and from when to when."""
+    layout = F.array_join("names", ",").alias("layout")
+    groups = with_header(deliveries).groupBy("source_name", layout, "file_status")
+    return groups.agg(
+        F.count("*").alias("file_count"),
+        F.min("delivered_at").alias("first_delivered_at"),
+        F.max("delivered_at").alias("last_delivered_at"),
+    )

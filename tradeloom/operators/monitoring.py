@@ -1,5 +1,6 @@
-"""Monitors on the flow of trades: lateness, freshness and sudden changes."""
+"""Monitors on the flow of trades: lateness, freshness, throughput and sudden changes."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from tradeloom.operators.columns import melt
 from tradeloom.operators.coverage import within_period
 from tradeloom.operators.joins import join_lookup
 from tradeloom.operators.weekly import roll_up
-from tradeloom.schema import WEEK
+from tradeloom.schema import TRADE_FIELDS, WEEK
 
 _JUMP_SERIES = ("client_type", "symbol")
 _JUMP_METRICS = ("total_volume", "trade_count", "total_pnl")
@@ -76,6 +77,41 @@ def source_freshness(
     )
 
 
+def week_completeness(clean: DataFrame, waits: Sequence[int] = (0, 1, 3, 7, 14)) -> DataFrame:
+    """Per week and wait, the share of its trades that had arrived that many days after its end.
+
+    It tells what a given grace period before closing a week would cost.
+    """
+    days_late = F.datediff("ingested_at", F.date_add(WEEK, 7))
+    per_wait = [
+        F.struct(
+            F.lit(days).alias("wait_days"),
+            F.count("*").alias("trade_count"),
+            F.count_if(days_late < days).alias("arrived_count"),
+            (F.count_if(days_late < days) / F.count("*")).alias("arrived_share"),
+        )
+        for days in waits
+    ]
+    weeks = clean.groupBy(WEEK).agg(F.array(*per_wait).alias("waits"))
+    return weeks.select(WEEK, F.inline("waits"))
+
+
+def ingest_throughput(raw: DataFrame) -> DataFrame:
+    """Per source and arrival day: the rows and bytes of trade text sent, and the busiest hour."""
+    size = F.octet_length(F.concat_ws("", *TRADE_FIELDS))
+    hours = raw.groupBy(
+        "source_name",
+        F.to_date("ingested_at").alias("ingest_date"),
+        F.hour("ingested_at").alias("hour"),
+    ).agg(F.count("*").alias("rows"), F.sum(size).alias("bytes"))
+    return hours.groupBy("source_name", "ingest_date").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("bytes").alias("byte_count"),
+        F.min_by("hour", F.struct(-F.col("rows"), "hour")).alias("peak_hour"),
+        F.max("rows").alias("peak_hour_rows"),
+    )
+
+
 def weekly_jumps(totals: DataFrame, change_percent: int = 50) -> DataFrame:
     """The weeks in which a tier's or symbol's volume, trade count or PnL changes sharply.
 

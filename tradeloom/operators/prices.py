@@ -37,7 +37,7 @@ def weekly_prices(clean: DataFrame) -> DataFrame:
 def price_outliers(clean: DataFrame, factor: float = 2.0, min_trades: int = 5) -> DataFrame:
     """The trades priced more than ``factor`` times above or below their symbol's weekly median.
 
-    Weeks with fewer than ``min_trades`` prices for the symbol are too thin to judge.
+    Weeks with fewer than ``min_trades`` prices for the symbol are too thin to tell.
     """
     priced = clean.where(is_priced()).select("row_id", *SYMBOL_WEEK, "price")
     medians = exact_quantiles(priced, SYMBOL_WEEK, "price", median_price=0.5)

@@ -19,6 +19,7 @@ from tradeloom.operators.cleaning import (
     rejection_reason,
     with_parsed,
 )
+from tradeloom.operators.columns import melt
 from tradeloom.operators.profiling import group_count, has_null
 from tradeloom.schema import TRADE_FIELDS, WEEK, WEEKLY_KEYS
 
@@ -26,7 +27,7 @@ KEY_FIELDS = ("timestamp", "user_id", "symbol", "quantity", "price")
 TYPED_FIELDS = ("timestamp", "quantity", "price")
 BATCH_KEYS = ("source_name", "ingest_date")
 
-# The steps of cleaning that judge a row on its own, with the rejection reasons that each covers.
+# The steps of cleaning that look at a row on its own, with the rejection reasons of each.
 _ROW_STEPS = {
     "blank_timestamp": ["blank_timestamp"],
     "unparsed": ["bad_timestamp", "bad_quantity", "bad_price"],
@@ -82,6 +83,22 @@ def daily_column_quality(raw: DataFrame) -> DataFrame:
     return days.agg(per_field.alias("fields")).select("ingest_date", F.inline("fields"))
 
 
+def unparsed_shapes(raw: DataFrame) -> DataFrame:
+    """The values that do not parse, counted per source and field by their ``shape``.
+
+    A shape has ``9`` for each run of digits and ``a`` for each run of letters, so ``12,50`` and
+    ``7,05`` fall together. It shows which spelling a source would have to fix.
+    """
+    failures = {field: F.when(_fails_to_parse(field), F.col(field)) for field in TYPED_FIELDS}
+    values = melt(inspected(raw), failures, "text", keep=["source_name", "row_id"])
+    shape = F.regexp_replace(F.regexp_replace("text", r"\p{L}+", "a"), "[0-9]+", "9")
+    return values.groupBy("source_name", "column_name", shape.alias("shape")).agg(
+        F.count("*").alias("row_count"),
+        F.min("row_id").alias("first_row_id"),
+        F.min_by("text", "row_id").alias("example"),
+    )
+
+
 def drop_funnel(raw: DataFrame) -> DataFrame:
     """Per arrival day and cleaning step: the rows that reach the step, and those it drops.
 
@@ -120,7 +137,7 @@ def drop_funnel(raw: DataFrame) -> DataFrame:
 
 
 def gate_batches(raw: DataFrame, limits: GateLimits) -> DataFrame:
-    """Judge each source's daily batch by its shares of null, mistyped and out-of-range rows."""
+    """Test each source's daily batch on its shares of null, mistyped and out-of-range rows."""
     out_of_range = (
         (F.col("parsed_quantity") <= 0)
         | (F.col("parsed_price") <= 0)

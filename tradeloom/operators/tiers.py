@@ -1,8 +1,11 @@
 """How clients move between tiers, as far as their trades show it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.dates import wall_clock
 from tradeloom.functions.text import normalize_word
 from tradeloom.operators.ordering import Running, previous_row, with_running
 from tradeloom.schema import TIERS, TRADE_ORDER
@@ -48,3 +51,14 @@ def tier_history(clean: DataFrame) -> DataFrame:
         F.col("next_run.valid_from").alias("valid_to"),
         (F.col("trades_left") - F.zeroifnull("next_run.trades_left")).alias("trade_count"),
     )
+
+
+def tier_mismatches(clean: DataFrame, users: DataFrame, as_of: date | str) -> DataFrame:
+    """The clients whose last trade up to ``as_of`` carries another tier than their record."""
+    past = clean.where(F.isnotnull("user_id") & (F.col("timestamp") <= wall_clock(as_of)))
+    latest = past.groupBy("user_id").agg(
+        F.max_by("client_type", F.struct(*TRADE_ORDER)).alias("traded_tier"),
+        F.max("timestamp").alias("last_trade_time"),
+    )
+    compared = recorded_tiers(users).join(latest, "user_id")
+    return compared.where(F.col("known_tier") != F.col("traded_tier"))

@@ -57,8 +57,8 @@ class FormatRules:
 def validation_report(raw: DataFrame, rules: FormatRules, *identity: str) -> DataFrame:
     """One row per trade and broken ``rule``, with the ``identity`` columns and the fields as read.
 
-    If trade fields are absent no row can be judged. The report then has one row per absent field,
-    named in ``missing``, under the rule ``missing_columns``.
+    If trade fields are absent no row can be checked. The report then has one row per absent
+    field, named in ``missing``, under the rule ``missing_columns``.
     """
     if absent := absent_columns(raw):
         return raw.sparkSession.range(1).select(

@@ -14,14 +14,9 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import DEFAULT_FIRST_DAY
 from tradeloom.functions.measures import settled, sum_or_zero
+from tradeloom.functions.reuse import built_once
 from tradeloom.operators.blanks import BLANK_MODES, fill_blank_timestamps, refuse_blank_timestamps
-from tradeloom.operators.cleaning import (
-    STANDARD,
-    Dialect,
-    clean_trades,
-    parse_trades,
-    with_week_and_cashflow,
-)
+from tradeloom.operators.cleaning import STANDARD, Dialect, clean_trades
 from tradeloom.schema import TRADE_FIELDS, WEEKLY_KEYS, require_columns
 
 
@@ -95,15 +90,16 @@ def as_totals(clean: DataFrame, pnl_for_null_keys: bool = False) -> DataFrame:
     )
 
 
-def added_measures() -> list[Column]:
+@built_once
+def added_measures() -> tuple[Column, ...]:
     """The aggregates that add up totals. The mean price stays a plain mean over the trades."""
     trade_count = F.sum("trade_count")
-    return [
+    return (
         F.sum("total_volume").alias("total_volume"),
         trade_count.alias("trade_count"),
         (F.sum(F.col("avg_price") * F.col("trade_count")) / trade_count).alias("avg_price"),
         F.sum("total_pnl").alias("total_pnl"),
-    ]
+    )
 
 
 def roll_up(totals: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
@@ -131,14 +127,13 @@ def add_to_stored(stored: DataFrame, gained: DataFrame, *extra: Column) -> DataF
     return settle_pnl(added.withColumn("exact_pnl", F.col("total_pnl")))
 
 
-def dated_trades(raw: DataFrame) -> DataFrame:
-    """The parsed trades that have a timestamp, whatever their tier, quantity and price."""
-    return with_week_and_cashflow(parse_trades(raw).dropna(subset="timestamp"))
-
+def strict_weekly(parsed: DataFrame) -> DataFrame:
+    """The weekly aggregate of parsed trades in any tier, leaving out groups with a null key.
 
-def strict_weekly(dated: DataFrame) -> DataFrame:
-    """The weekly aggregate of ``dated_trades``. Unparsed numbers count as trades but add 0."""
-    return dated.groupBy(*WEEKLY_KEYS).agg(
+    A trade whose numbers did not parse is counted, but adds nothing to the sums.
+    """
+    groups = parsed.dropna(subset=WEEKLY_KEYS).groupBy(*WEEKLY_KEYS)
+    return groups.agg(
         sum_or_zero("quantity").alias("total_volume"),
         settled(sum_or_zero("cashflow")).alias("total_pnl"),
         F.count("*").alias("trade_count"),

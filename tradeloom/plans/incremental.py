@@ -69,7 +69,7 @@ class RefreshedTable:
             added = add_to_stored(stored.drop("last_run"), gained.drop("ingested_at"))
             return added.withColumn("last_run", F.lit(run_no))
 
-        self._table.merge(run_no, [str(week) for week in weeks], add, note={"watermark": newest})
+        self._table.merge(run_no, weeks, add, note={"watermark": newest})
 
 
 class ServingTable:

@@ -7,7 +7,7 @@ a ``quality`` report per layer. A layer's report is written last and marks the l
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,10 @@ from tradeloom.schema import (
     WEEKLY_KEYS,
     require_columns,
 )
+from tradeloom.session import checkpoint
 from tradeloom.sources.csv_files import bind_records, delivery_lines
 from tradeloom.sources.filesystem import Location
+from tradeloom.sources.inputs import read_table
 from tradeloom.sources.messages import decode_messages
 from tradeloom.sources.tables import Table
 
@@ -52,6 +54,12 @@ class Channels:
     deliveries: DataFrame
     messages: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Self:
+        """The channels as stored in a folder of input tables."""
+        names = ("trades", "trade_files", "trade_messages")
+        return cls(*(read_table(spark, data_dir, name) for name in names))
+
     def arrivals(self) -> DataFrame:
         """Everything in one schema. What cannot be read has a ``problem`` and its ``text``."""
         require_columns(self.trades)
@@ -61,12 +69,10 @@ class Channels:
             {"problem": problem, "text": F.col("payload")}
         )
         rows = self.trades.withColumns(dict.fromkeys(["problem", "text"], F.lit(None)))
-        parts = [
-            _as_arrivals(rows, "trades", "row_id", "ingested_at"),
-            _as_arrivals(records, "files", "file_id", "delivered_at"),
-            _as_arrivals(payloads, "messages", "message_id", "published_at"),
-        ]
-        return reduce(DataFrame.unionByName, parts)
+        files = _as_arrivals(records, "files", "file_id", "delivered_at")
+        messages = _as_arrivals(payloads, "messages", "message_id", "published_at")
+        decoded = checkpoint(files.unionByName(messages))
+        return _as_arrivals(rows, "trades", "row_id", "ingested_at").unionByName(decoded)
 
 
 class Lake:
@@ -135,7 +141,8 @@ def _as_arrivals(rows: DataFrame, channel: str, identity: str, arrival: str) ->
         F.col(identity).alias("origin_id"),
         "source_name",
         F.col(arrival).alias("arrived_at"),
-        *(F.col(name).cast("string") for name in (*TRADE_FIELDS, "problem", "text")),
+        *(F.col(name).cast("string") for name in (*TRADE_FIELDS, "problem")),
+        F.when(F.isnotnull("problem"), F.col("text").cast("string")).alias("text"),
     )
 
 

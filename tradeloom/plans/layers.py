@@ -1,6 +1,6 @@
 """Jobs that fill the raw and clean layers of the lake, and set aside what does not belong there."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import calendar_folders
@@ -10,13 +10,7 @@ from tradeloom.operators.quality import BATCH_KEYS, GateLimits, gate_batches, wi
 from tradeloom.plans.checks import expect_equal
 from tradeloom.schema import TEXT_FIELDS_DDL, TRADE_FIELDS, WEEK
 from tradeloom.session import checkpoint
-from tradeloom.sources.csv_files import (
-    BAD_RECORDS_DDL,
-    bad_records,
-    bind_records,
-    delivery_lines,
-    good_records,
-)
+from tradeloom.sources.csv_files import BAD_RECORDS_DDL, bad_records, good_records, read_records
 from tradeloom.sources.tables import Table
 
 ARRIVAL_FOLDERS = ("arrival_year", "arrival_month", "arrival_week")
@@ -26,22 +20,19 @@ _RAW_LAYER_DDL = ", ".join(
 )
 
 
-def land_deliveries(deliveries: DataFrame, raw_path: str, quarantine_path: str) -> Table:
-    """Append the records of new CSV deliveries to the raw layer, in folders by arrival.
+def land_files(
+    spark: SparkSession, input_path: str, folder: str, input_format: str = "csv"
+) -> Table:
+    """Append the records of new CSV files to ``raw`` under ``folder``, in folders by arrival.
 
-    Bad values are kept as text. Unusable files and malformed records go to the quarantine with
+    Bad values are kept as text. Unusable files and malformed records go to ``quarantine`` with
     their ``problem``. Each table skips the files it already holds, so loading a file again adds
     nothing, and a run that stopped between the two writes can simply be repeated.
     """
-    spark = deliveries.sparkSession
-    raw = Table.declare(spark, raw_path, _RAW_LAYER_DDL, *ARRIVAL_FOLDERS)
-    quarantine = Table.declare(spark, quarantine_path, BAD_RECORDS_DDL, "problem")
-    landed = raw.read().select("file_id").distinct()
-    set_aside = quarantine.read().select("file_id", F.lit(True).alias("is_set_aside")).distinct()
-
-    new = deliveries.join(landed, "file_id", "left_anti").join(set_aside, "file_id", "left")
-    records = checkpoint(bind_records(delivery_lines(new)))
-    quarantine.append(bad_records(records.where(F.isnull("is_set_aside"))))
+    raw = Table.declare(spark, f"{folder}/raw", _RAW_LAYER_DDL, *ARRIVAL_FOLDERS)
+    quarantine = Table.declare(spark, f"{folder}/quarantine", BAD_RECORDS_DDL, "problem")
+    records = checkpoint(_not_yet_in(raw, read_records(spark, input_path, input_format)))
+    quarantine.append(_not_yet_in(quarantine, bad_records(records)))
     arrival = calendar_folders("delivered_at", "arrival")
     raw.append(as_read(good_records(records)).withColumns(arrival))
     return raw
@@ -63,7 +54,7 @@ def build_clean_layer(raw: DataFrame, path: str, drop_duplicates: bool = True) -
 
 
 def store_by_calendar(raw: DataFrame, path: str, name: str) -> Table:
-    """Replace a named table of clean trades, in folders by year, month and ISO week of the trade."""
+    """Replace a named table of clean trades, in folders by their year, month and ISO week."""
     folders = calendar_folders("timestamp", "trade")
     rows = clean_trades(raw).select("row_id", *TRADE_FIELDS, "source_name", "ingested_at")
     return Table.store(rows.withColumns(folders), path, *folders, name=name)
@@ -98,9 +89,16 @@ def load_through_gates(raw: DataFrame, folder: str, limits: GateLimits) -> Table
     """
     report = Table.store(gate_batches(raw, limits), f"{folder}/gates")
     failed = report.read().where(~F.col("passed")).select(*BATCH_KEYS, "passed")
-    judged = join_lookup(with_ingest_date(raw), failed, BATCH_KEYS, spread_by="row_id", how="left")
+    marked = join_lookup(with_ingest_date(raw), failed, BATCH_KEYS, spread_by="row_id", how="left")
 
-    passing = judged.where(F.isnull("passed")).select("row_id", *TRADE_FIELDS, *BATCH_KEYS)
+    passing = marked.where(F.isnull("passed")).select("row_id", *TRADE_FIELDS, *BATCH_KEYS)
     Table.store(clean_trades(passing), f"{folder}/clean", WEEK)
-    Table.store(judged.where(~F.col("passed")).select(*raw.columns), f"{folder}/held")
+    Table.store(marked.where(~F.col("passed")).select(*raw.columns), f"{folder}/held")
     return report
+
+
+def _not_yet_in(table: Table, records: DataFrame) -> DataFrame:
+    """The records of the files that ``table`` does not hold."""
+    if not table.partitions():
+        return records
+    return records.join(table.read().select("file_id").distinct(), "file_id", "left_anti")

@@ -4,12 +4,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradeloom.operators.cleaning import complete_trades
+from tradeloom.operators.cleaning import complete_trades, parse_trades, with_week_and_cashflow
 from tradeloom.operators.profiling import group_count, has_null
 from tradeloom.operators.reports import greatest_first, symbol_ranking, top_clients, volume_by_tier
 from tradeloom.operators.validation import FormatRules, validation_report
-from tradeloom.operators.weekly import WeeklyOptions, dated_trades, strict_weekly, weekly_trades
+from tradeloom.operators.weekly import WeeklyOptions, strict_weekly, weekly_trades
 from tradeloom.plans.checks import expect_equal
 from tradeloom.schema import TRADE_FIELDS, WEEK, WEEKLY_KEYS
 from tradeloom.session import checkpoint
@@ -81,19 +82,19 @@ def run_file_batch(
     raw = good_records(records)
     weekly = weekly_trades(raw, options, identity=["file_name", "position", "record"])
     Table.store(bad_records(records), outputs.quarantine, "problem")
-    violations = validation_report(raw, FormatRules(dialect=options.dialect), "file_id", "file_name")
-    Table.store(violations, outputs.violations, "rule")
+    rules = FormatRules(dialect=options.dialect)
+    Table.store(validation_report(raw, rules, "file_id", "file_name"), outputs.violations, "rule")
     return _publish(weekly, outputs)
 
 
 def run_strict_batch(raw: DataFrame, outputs: BatchOutputs) -> BatchResult:
     """Run the batch on complete rows only and for every tier, checking it before it is stored."""
     complete = complete_trades(raw)
-    left_over = complete.where(has_null(complete, TRADE_FIELDS)).count()
-    expect_equal("rows with a missing value after the drop", left_over, 0)
-    dated = dated_trades(complete)
-    weekly = checkpoint(strict_weekly(dated))
-    distinct_keys = dated.agg(group_count(WEEKLY_KEYS)).first()[0]
+    marked = complete.withColumn("has_gap", has_null(complete, TRADE_FIELDS))
+    parsed = with_week_and_cashflow(parse_trades(marked))
+    gaps, distinct_keys = parsed.agg(F.count_if("has_gap"), group_count(WEEKLY_KEYS)).first()
+    expect_equal("rows with a missing value after the drop", gaps, 0)
+    weekly = checkpoint(strict_weekly(parsed))
     expect_equal("weekly rows against distinct keys", weekly.count(), distinct_keys)
     return _publish(weekly, outputs)
 

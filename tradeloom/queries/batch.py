@@ -67,14 +67,13 @@ WEEKLY_ETL_NO_PNL_SQL = f"SELECT * EXCLUDE (total_pnl) FROM ({WEEKLY_TRADES_SQL}
 
 
 def weekly_etl_reject_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the batch in its default mode, and list the blank rows for which it is refused, if any."""
+    """Run the batch in its default mode, and list the blank rows that get it refused, if any."""
     raw = read_raw(spark, data_dir)
-    offenders = first_blank_timestamps(raw, ["row_id"])
     try:
         run_batch(raw, BatchOutputs.under(fresh_folder(spark, "batch")), WeeklyOptions())
-    except BlankTimestampError:
-        return offenders
-    return offenders.where(F.lit(False))
+    except BlankTimestampError as refusal:
+        return refusal.offenders
+    return first_blank_timestamps(raw.where(F.lit(False)), ["row_id"])
 
 
 WEEKLY_ETL_REJECT_BLANKS_SQL = f"""

@@ -38,3 +38,17 @@ SELECT file_id, file_status, coalesce(total, 0) AS record_count,
         WHEN true THEN 'identical' WHEN false THEN 'changed' ELSE 'first' END AS delivery_kind
 FROM files LEFT JOIN counts USING (file_id)
 """
+
+
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column layouts that each source has sent and when, to spot a changed export."""
+    return intake.header_layouts(read_table(spark, data_dir, "trade_files"))
+
+
+HEADER_DRIFT_SQL = f"""
+WITH {sql.FILES}
+SELECT source_name, coalesce(array_to_string(names, ','), '') AS layout, file_status,
+    count(*) AS file_count, min(delivered_at) AS first_delivered_at,
+    max(delivered_at) AS last_delivered_at
+FROM files GROUP BY ALL
+"""

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators.validation import FormatRules
 from tradeloom.plans.lake import Channels, Lake
-from tradeloom.plans.layers import build_clean_layer, catalogue, land_deliveries, store_by_calendar
+from tradeloom.plans.layers import build_clean_layer, catalogue, land_files, store_by_calendar
 from tradeloom.queries import shared_sql as sql
 from tradeloom.queries.shared import AS_OF, read_raw
 from tradeloom.session import fresh_folder
 from tradeloom.sources.exports import write_extract
-from tradeloom.sources.inputs import read_table
+from tradeloom.sources.inputs import table_path
 
 
 def raw_layer_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV deliveries as Parquet, in folders by arrival, keeping their bad values."""
-    deliveries, folder = read_table(spark, data_dir, "trade_files"), fresh_folder(spark, "landing")
-    return land_deliveries(deliveries, f"{folder}/raw", f"{folder}/quarantine").read()
+    deliveries = table_path(data_dir, "trade_files")
+    return land_files(spark, deliveries, fresh_folder(spark, "landing"), "deliveries").read()
 
 
 RAW_LAYER_FROM_FILES_SQL = f"""
@@ -40,7 +40,7 @@ FROM clean GROUP BY ALL
 
 
 def partition_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean trades by year, month and week, with a catalogue of what each folder holds."""
+    """Store the clean trades by year, month and week, and catalogue what each folder holds."""
     folder = fresh_folder(spark, "calendar")
     table = store_by_calendar(read_raw(spark, data_dir), f"{folder}/trades", "calendar_trades")
     return write_extract(catalogue(table), f"{folder}/catalogue")
@@ -60,11 +60,7 @@ FROM clean GROUP BY ALL
 
 def layered_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three layers from all three channels, counting each distinct trade once."""
-    channels = Channels(
-        trades=read_raw(spark, data_dir),
-        deliveries=read_table(spark, data_dir, "trade_files"),
-        messages=read_table(spark, data_dir, "trade_messages"),
-    )
+    channels = Channels.read(spark, data_dir)
     lake = Lake(spark, fresh_folder(spark, "lake"), weekly_name="lake_trades_weekly")
     lake.rebuild(channels, run_id=str(AS_OF.date()), rules=FormatRules(as_of=AS_OF))
     return lake.weekly.read()

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators.cleaning import clean_trades
+from tradeloom.operators.corrections import correction_outcomes
 from tradeloom.operators.quality import reconcile
 from tradeloom.plans.corrections import CorrectableTrades, restate_weekly_table
 from tradeloom.plans.incremental import RefreshedTable, ServingTable, backfill_weeks
@@ -127,6 +128,28 @@ def corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 CORRECTIONS_MERGE_SQL = f"WITH {sql.CORRECTED} SELECT * FROM corrected"
 
 
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the corrections of each row amount to, and how long after its arrival they came."""
+    corrections = read_table(spark, data_dir, "trade_corrections")
+    return correction_outcomes(read_raw(spark, data_dir), corrections)
+
+
+CORRECTION_AUDIT_SQL = f"""
+WITH {sql.CORRECTED},
+sent AS (
+    SELECT row_id, count(DISTINCT correction_id) AS correction_count, correction_count
+        - count(DISTINCT correction_id) FILTER (change_type IN ('amend', 'cancel')) AS ignored_count
+    FROM trade_corrections GROUP BY row_id
+)
+SELECT sent.*, CASE change_type
+        WHEN 'amend' THEN if(ingested_at IS NULL, 'inserted', 'updated')
+        WHEN 'cancel' THEN if(ingested_at IS NULL, 'unknown_row', 'deleted')
+        ELSE 'ignored' END AS outcome,
+    (epoch_us(corrected_at) - epoch_us(ingested_at)) / 1e6 AS seconds_to_decision
+FROM sent LEFT JOIN decisions USING (row_id) LEFT JOIN trades USING (row_id)
+"""
+
+
 def weekly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry corrections into the stored weekly table, and list the weekly rows that they affect."""
     raw, path = read_raw(spark, data_dir), fresh_folder(spark, "weekly")

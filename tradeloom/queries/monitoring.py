@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.operators import coverage, monitoring
+from tradeloom.operators import coverage, monitoring, tiers
 from tradeloom.operators.weekly import as_totals
 from tradeloom.queries import shared_sql as sql
 from tradeloom.queries.shared import AS_OF, FIRST_WEEK, LAST_WEEK, read_clean, read_raw
@@ -60,6 +60,40 @@ FROM seen FULL JOIN expected_sources listed USING (source_name)
 """
 
 
+def week_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each week was 0 to 14 days after its end, to choose when to close weeks."""
+    return monitoring.week_completeness(read_clean(spark, data_dir))
+
+
+WEEK_COMPLETENESS_SQL = f"""
+WITH {sql.CLEAN}
+SELECT week_start_date, wait_days, count(*) AS trade_count,
+    count(*) FILTER (ingested_at < week_start_date + 7 + wait_days) AS arrived_count,
+    arrived_count / trade_count AS arrived_share
+FROM (SELECT *, unnest([0, 1, 3, 7, 14]) AS wait_days FROM clean)
+GROUP BY week_start_date, wait_days
+"""
+
+
+def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and bytes that each source sends a day, and its peak hour, to size the loaders."""
+    return monitoring.ingest_throughput(read_raw(spark, data_dir))
+
+
+INGEST_THROUGHPUT_SQL = f"""
+WITH hours AS (
+    SELECT source_name, date_trunc('hour', ingested_at) AS began, count(*) AS arrivals,
+        sum(strlen(concat({sql.FIELDS}))) AS bytes
+    FROM trades GROUP BY ALL
+)
+SELECT source_name, CAST(began AS DATE) AS ingest_date, CAST(sum(arrivals) AS BIGINT) AS row_count,
+    CAST(sum(bytes) AS BIGINT) AS byte_count,
+    CAST(hour(first(began ORDER BY arrivals DESC, began)) AS INTEGER) AS peak_hour,
+    max(arrivals) AS peak_hour_rows
+FROM hours GROUP BY ALL
+"""
+
+
 def weekly_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-to-week changes of more than half in the volume, count or PnL of a tier or symbol."""
     return monitoring.weekly_jumps(as_totals(read_clean(spark, data_dir)))
@@ -165,3 +199,22 @@ WHERE clean.{kind} IS NOT NULL AND (listed.{kind} IS NULL
 GROUP BY ALL"""
     for kind, plural in (("user_id", "users"), ("symbol", "symbols"), ("source_name", "sources"))
 )
+
+
+def tier_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients who last traded under another tier than the one on record."""
+    users = read_table(spark, data_dir, "expected_users")
+    return tiers.tier_mismatches(read_clean(spark, data_dir), users, AS_OF)
+
+
+TIER_MISMATCHES_SQL = f"""
+WITH {sql.CLEAN},
+latest AS (
+    SELECT user_id, client_type AS traded_tier, timestamp AS last_trade_time
+    FROM clean WHERE timestamp <= '2025-01-01'
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY timestamp DESC, row_id DESC) = 1
+)
+SELECT user_id, lower({sql.stripped("client_type")}) AS known_tier, traded_tier, last_trade_time
+FROM expected_users JOIN latest USING (user_id)
+WHERE known_tier IN ('gold', 'silver', 'bronze') AND known_tier <> traded_tier
+"""

@@ -117,10 +117,25 @@ FROM inspected GROUP BY ingest_date"""
 )
 
 
+def unparsed_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings behind each source's parse errors, such as decimal commas, with an example."""
+    return quality.unparsed_shapes(read_raw(spark, data_dir))
+
+
+UNPARSED_VALUE_SHAPES_SQL = f"WITH {sql.CLEAN} " + " UNION ALL ".join(
+    rf"""
+SELECT source_name, '{field}' AS column_name,
+    regexp_replace(regexp_replace({field}, '\pL+', 'a', 'g'), '[0-9]+', '9', 'g') AS shape,
+    count(*) AS row_count, min(row_id) AS first_row_id, arg_min({field}, row_id) AS example
+FROM inspected WHERE {field} IS NOT NULL AND p_{field} IS NULL GROUP BY ALL"""
+    for field in quality.TYPED_FIELDS
+)
+
+
 def quality_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily batches that pass the null, type and range gates, and hold the rest."""
-    limits = quality.GateLimits(as_of=AS_OF)
-    return load_through_gates(read_raw(spark, data_dir), fresh_folder(spark, "gated"), limits).read()
+    raw, limits = read_raw(spark, data_dir), quality.GateLimits(as_of=AS_OF)
+    return load_through_gates(raw, fresh_folder(spark, "gated"), limits).read()
 
 
 QUALITY_GATED_LOAD_SQL = f"""

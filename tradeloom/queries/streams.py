@@ -9,9 +9,9 @@ from tradeloom.session import fresh_folder
 from tradeloom.sources.inputs import read_table
 from tradeloom.streaming.alerts import LateTrades, QualityAlerts, SourceSilence
 from tradeloom.streaming.corrections import CorrectedTotals
-from tradeloom.streaming.feeds import CORRECTIONS, FILES, MESSAGES, TRADES, Feed, replay
 from tradeloom.streaming.ingest import CleanDeduplicator, FeedIngest, FileLoader
 from tradeloom.streaming.job import StreamJob
+from tradeloom.streaming.replay import replay
 from tradeloom.streaming.totals import ClosedWeeks, LiveTopClients, LiveWeeklyTable
 
 _CLEAN_MESSAGES = f"{sql.MESSAGES}, {sql.cleaning('message_trades')}"
@@ -20,7 +20,7 @@ _FEED_CLOCK = "(SELECT max(published_at) FROM trade_messages)"
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the message feed in the raw layer exactly once, setting malformed messages aside."""
-    raw = _replayed(spark, data_dir, FeedIngest, MESSAGES)
+    raw = _replayed(spark, data_dir, FeedIngest)
     return raw.select("message_id", "source_name", "published_at", "is_malformed", *TRADE_FIELDS)
 
 
@@ -32,7 +32,7 @@ SELECT message_id, source_name, published_at, is_malformed, {sql.FIELDS} FROM pa
 
 def stream_file_loader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files as they appear in a folder, and sum up what each added to each week."""
-    per_file = _replayed(spark, data_dir, FileLoader, FILES).groupBy("file_id", WEEK)
+    per_file = _replayed(spark, data_dir, FileLoader).groupBy("file_id", WEEK)
     return per_file.agg(F.count("*").alias("trade_count"), F.sum("quantity").alias("total_volume"))
 
 
@@ -45,7 +45,7 @@ FROM clean GROUP BY ALL
 
 def stream_clean_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trades as they arrive, appending each distinct trade to the clean layer once."""
-    return _replayed(spark, data_dir, CleanDeduplicator, TRADES)
+    return _replayed(spark, data_dir, CleanDeduplicator)
 
 
 STREAM_CLEAN_DEDUP_SQL = f"""
@@ -55,7 +55,7 @@ WITH {sql.CLEAN} SELECT DISTINCT {sql.FIELDS}, week_start_date FROM clean
 
 def stream_weekly_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the weekly table current from the feed, updating old weeks when late trades come."""
-    return _replayed(spark, data_dir, LiveWeeklyTable, MESSAGES)
+    return _replayed(spark, data_dir, LiveWeeklyTable)
 
 
 STREAM_WEEKLY_TRADES_SQL = f"WITH {_CLEAN_MESSAGES} {sql.weekly('clean')}"
@@ -63,7 +63,7 @@ STREAM_WEEKLY_TRADES_SQL = f"WITH {_CLEAN_MESSAGES} {sql.weekly('clean')}"
 
 def stream_closed_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each week's volume per tier and symbol once, and divert trades that come too late."""
-    return _replayed(spark, data_dir, ClosedWeeks, MESSAGES)
+    return _replayed(spark, data_dir, ClosedWeeks)
 
 
 STREAM_CLOSED_WEEKS_SQL = f"""
@@ -76,7 +76,7 @@ GROUP BY ALL
 
 def stream_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live report of the three clients with the most volume in each tier."""
-    return _replayed(spark, data_dir, LiveTopClients, MESSAGES)
+    return _replayed(spark, data_dir, LiveTopClients)
 
 
 STREAM_TOP_CLIENTS_SQL = f"""
@@ -90,7 +90,7 @@ FROM clean WHERE user_id IS NOT NULL GROUP BY client_type, user_id QUALIFY volum
 
 def stream_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly tier totals right while trades and corrections arrive on two streams."""
-    return _replayed(spark, data_dir, CorrectedTotals, TRADES, CORRECTIONS)
+    return _replayed(spark, data_dir, CorrectedTotals)
 
 
 STREAM_CORRECTIONS_SQL = f"""
@@ -102,7 +102,7 @@ FROM clean GROUP BY ALL
 
 def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the trades that arrive more than a day behind their source's newest trade."""
-    return _replayed(spark, data_dir, LateTrades, MESSAGES)
+    return _replayed(spark, data_dir, LateTrades)
 
 
 STREAM_LATE_TRADES_SQL = f"""
@@ -117,7 +117,7 @@ FROM clean WHERE timestamp <= published_at QUALIFY behind_seconds > 86400
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each source's null and drop rates over a sliding day, and alert above a tenth."""
-    return _replayed(spark, data_dir, QualityAlerts, TRADES)
+    return _replayed(spark, data_dir, QualityAlerts)
 
 
 STREAM_QUALITY_ALERTS_SQL = f"""
@@ -137,7 +137,7 @@ FROM windowed GROUP BY source_name, window_start
 
 def stream_source_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect outages of the feed: times when a source sends nothing for more than six hours."""
-    return _replayed(spark, data_dir, SourceSilence, MESSAGES)
+    return _replayed(spark, data_dir, SourceSilence)
 
 
 STREAM_SOURCE_SILENCE_SQL = f"""
@@ -148,6 +148,6 @@ QUALIFY coalesce(silent_until, {_FEED_CLOCK}) > silent_from + INTERVAL 6 HOURS
 """
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: type[StreamJob], *feeds: Feed) -> DataFrame:
-    archives = {feed: read_table(spark, data_dir, feed.name) for feed in feeds}
-    return replay(job(spark, fresh_folder(spark, "stream")), archives)
+def _replayed(spark: SparkSession, data_dir: str, job: type[StreamJob]) -> DataFrame:
+    archives = [read_table(spark, data_dir, feed.name) for feed in job.feeds]
+    return replay(job(spark, fresh_folder(spark, "stream")), *archives)

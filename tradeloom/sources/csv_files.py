@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.conditions import first_label
 from tradeloom.functions.dates import as_wall_clock
+from tradeloom.functions.reuse import built_once
 from tradeloom.functions.text import strip
 from tradeloom.operators.columns import with_costly_columns
 from tradeloom.operators.joins import join_lookup
@@ -25,8 +26,8 @@ USABLE = "usable"
 MALFORMED = "malformed_record"
 BAD_RECORDS_DDL = "file_id bigint, file_name string, problem string, record string"
 
-_BYTE_ORDER_MARK = r"\A﻿"
 _VISIBLE = r"\P{IsWhite_Space}"
+_FIRST_VISIBLE_LINE = r"\A\x{FEFF}?+(?:\p{IsWhite_Space}*(?:[\r\n]|\z))?([^\r\n]*+)"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
@@ -51,22 +52,31 @@ def split_fields(line: Column) -> Column:
 
 
 def with_header(deliveries: DataFrame) -> DataFrame:
-    """Add each delivery's ``records``, and the ``names``, ``missing`` fields and ``file_status``."""
-    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    lines = F.filter(F.split(text, r"[\r\n]"), lambda line: line.rlike(_VISIBLE))
-    split = with_costly_columns(deliveries, {"lines": lines})
-    records = F.slice("lines", 2, F.size("lines"))
-    return _describe_header(split.withColumn("records", records), F.get("lines", 0)).drop("lines")
+    """Add to each delivery its header's ``names``, the fields ``missing`` and a ``file_status``."""
+    header = F.nullif(F.regexp_extract("content", _FIRST_VISIBLE_LINE, 1), F.lit(""))
+    return _describe_header(deliveries, header)
 
 
-def delivery_lines(deliveries: DataFrame) -> DataFrame:
+def delivered_records() -> Column:
+    """The visible lines that follow the header in a delivery's ``content``."""
+    body = F.regexp_replace("content", _FIRST_VISIBLE_LINE, "")
+    return F.filter(F.split(body, r"[\r\n]"), lambda line: line.rlike(_VISIBLE))
+
+
+def delivery_lines(deliveries: DataFrame, spread_bytes: int = 4 * 1024 * 1024) -> DataFrame:
     """The lines of a table that holds each file's ``content``; its other columns are kept.
 
-    A file without records gives one line whose ``record`` is null.
+    A file without records gives one line whose ``record`` is null. The lines of a file larger than
+    ``spread_bytes`` are shuffled, so that parsing them is not left to the task that read it.
     """
-    files = with_header(deliveries).drop("content")
-    lines = files.select("*", F.posexplode_outer("records").alias("position", "record"))
-    return lines.drop("records")
+
+    def lines(files: DataFrame) -> DataFrame:
+        numbered = F.posexplode_outer(delivered_records()).alias("position", "record")
+        return with_header(files).select("*", numbered).drop("content")
+
+    is_large = F.octet_length("content") > spread_bytes
+    spread = lines(deliveries.where(is_large)).repartition("file_id", "position")
+    return lines(deliveries.where(~is_large)).unionByName(spread)
 
 
 def locate_text(text: DataFrame) -> DataFrame:
@@ -105,17 +115,8 @@ def file_lines(text: DataFrame) -> DataFrame:
 def bind_records(lines: DataFrame) -> DataFrame:
     """Give each line its seven trade fields as text, or else the ``problem`` that prevents it."""
     split = with_costly_columns(lines, {"fields": split_fields(F.col("record"))})
-    status = F.col("file_status")
-    too_wide = F.size("fields") > F.size("names")
-    problem = F.when(status != USABLE, status).when(too_wide, MALFORMED)
-    picked = {
-        field: _unquote(F.get("fields", F.col("places")[index]))
-        for index, field in enumerate(TRADE_FIELDS)
-    }
-    bound = split.withColumns({"problem": problem, **picked})
-    return bound.dropna(how="all", subset=["record", "problem"]).drop(
-        "fields", "names", "places", "missing", "file_status"
-    )
+    bound = split.withColumns(_bound_fields()).dropna(how="all", subset=["record", "problem"])
+    return bound.drop("fields", "names", *_header_facts())
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -134,9 +135,11 @@ def delivered_trades(deliveries: DataFrame) -> DataFrame:
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
-    """Restore archived deliveries as files, each in a folder ``file_id=<number>``."""
-    files = deliveries.select("file_id", "content").repartition("file_id")
-    files.write.mode("append").partitionBy("file_id").text(folder)
+    """Restore archived deliveries as files, in folders ``delivered_on=<day>/file_id=<number>``."""
+    files = deliveries.select(F.to_date("delivered_at").alias("delivered_on"), "file_id", "content")
+    # Creating a file costs more than its few bytes suggest, so every core takes part.
+    spread = files.repartition(deliveries.sparkSession.sparkContext.defaultParallelism, "file_id")
+    spread.write.mode("append").partitionBy("delivered_on", "file_id").text(folder)
 
 
 def _file_headers(lines: DataFrame) -> DataFrame:
@@ -163,20 +166,36 @@ def _file_headers(lines: DataFrame) -> DataFrame:
 
 
 def _describe_header(files: DataFrame, header: Column) -> DataFrame:
-    """Add a header's ``names``, the fields' ``places`` in it, those ``missing``, and the status."""
-    cleaned = F.transform(split_fields(header), lambda name: F.lower(strip(_unquote(name))))
-    files = with_costly_columns(files, {"names": F.coalesce(cleaned, F.array())})
+    names = F.transform(split_fields(header), lambda name: F.lower(strip(_unquote(name))))
+    named = with_costly_columns(files, {"names": F.coalesce(names, F.array())})
+    return named.withColumns(_header_facts())
+
+
+@built_once
+def _header_facts() -> dict[str, Column]:
+    """What a header's ``names`` say about its file, such as the ``places`` of the trade fields."""
+    width = F.size("names")
     missing = F.array_except(F.lit(list(TRADE_FIELDS)), "names")
+    places = [(F.array_position("names", field) - 1).cast("int") for field in TRADE_FIELDS]
     status = first_label(
         {
-            "empty": F.size("names") == 0,
+            "empty": width == 0,
             "missing_columns": F.size(missing) > 0,
-            "repeated_columns": F.size(F.array_distinct("names")) < F.size("names"),
+            "repeated_columns": F.size(F.array_distinct("names")) < width,
             USABLE: F.lit(True),
         }
     )
-    places = [(F.array_position("names", field) - 1).cast("int") for field in TRADE_FIELDS]
-    return files.withColumns({"places": F.array(*places), "missing": missing, "file_status": status})
+    return {"width": width, "places": F.array(*places), "missing": missing, "file_status": status}
+
+
+@built_once
+def _bound_fields() -> dict[str, Column]:
+    status, too_wide = F.col("file_status"), F.size("fields") > F.col("width")
+    picked = {
+        field: _unquote(F.get("fields", F.col("places")[index]))
+        for index, field in enumerate(TRADE_FIELDS)
+    }
+    return {"problem": F.when(status != USABLE, status).when(too_wide, MALFORMED), **picked}
 
 
 def _unquote(field: Column) -> Column:

@@ -23,7 +23,7 @@ def write_csv_report(rows: DataFrame, path: str, order: Sequence[Column | str])
 
 
 def write_extract(rows: DataFrame, path: str, *order: Column | str) -> DataFrame:
-    """Write Parquet files that, taken by name, hold the rows in ``order``; return them as stored."""
+    """Write Parquet files that, taken by name, hold the rows in ``order``; return them."""
     return Table.store(rows.orderBy(*order) if order else rows, path).read()
 
 

@@ -47,9 +47,9 @@ class Table:
         """All rows."""
         return self._load([self.path] if self._location.exists() else [])
 
-    def read_partitions(self, values: Collection[str]) -> DataFrame:
+    def read_partitions(self, values: Collection) -> DataFrame:
         """The rows with the given values in the first partition column; no others are listed."""
-        wanted = sorted(set(values) & set(self.partitions()))
+        wanted = sorted(set(map(str, values)) & set(self.partitions()))
         return self._load([self._folder(value) for value in wanted])
 
     def partitions(self) -> list[str]:
@@ -59,7 +59,8 @@ class Table:
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
+        """Make ``rows`` the whole content, and point the table's name at it."""
+        self._refuse_managed_name()
         self._writer(rows).mode("overwrite").parquet(self.path)
         self._register(redefine=True)
 
@@ -100,10 +101,17 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
         if self.partition_by:
-            # Unlike a repartition, this gives few files to small folders and many tasks to big ones.
+            # Unlike a repartition, this gives small folders few files and big ones many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
 
+    def _refuse_managed_name(self) -> None:
+        """Registering drops the old entry, which for a managed table would delete its files."""
+        catalog = self.spark.catalog
+        if self.name and catalog.tableExists(self.name):
+            if catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise ValueError(f"{self.name} is taken by something other than an external table")
+
     def _register(self, redefine: bool = False) -> None:
         if self.name is None:
             return
@@ -111,11 +119,10 @@ class Table:
         if redefine:
             self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": self.name})
         if not catalog.tableExists(self.name):
-            partitioning = ", ".join(self.partition_by)
+            columns = self.schema.toNullable().toDDL()
+            layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
             self.spark.sql(
-                f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toNullable().toDDL()}) USING parquet "
-                + (f"PARTITIONED BY ({partitioning}) " if partitioning else "")
-                + "LOCATION :path",
+                f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {layout} LOCATION :path",
                 args={"name": self.name, "path": self.path},
             )
         if self.partition_by:
@@ -135,7 +142,7 @@ class MergeTable(Table):
     def merge(
         self,
         step: int,
-        partitions: Collection[str],
+        partitions: Collection,
         change: Callable[[DataFrame], DataFrame],
         deletes: bool = False,
         note: dict | None = None,

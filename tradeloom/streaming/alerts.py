@@ -13,6 +13,7 @@ from tradeloom.operators.quality import exceeds, inspected, lacks_key_field
 from tradeloom.session import cached
 from tradeloom.sources.messages import message_trades
 from tradeloom.sources.tables import MergeTable, Table, partition_values
+from tradeloom.streaming.feeds import MESSAGES, TRADES
 from tradeloom.streaming.job import StreamJob
 from tradeloom.streaming.memory import BatchLog, MessageJob, Snapshot
 
@@ -75,6 +76,7 @@ class QualityAlerts(StreamJob):
     Spark has forgotten their windows.
     """
 
+    feeds = (TRADES,)
     output_mode = "update"
 
     def __init__(
@@ -126,6 +128,8 @@ class SourceSilence(StreamJob):
     of order do no harm.
     """
 
+    feeds = (MESSAGES,)
+
     def __init__(self, spark: SparkSession, folder: str, limit: timedelta = timedelta(hours=6)):
         super().__init__(spark, folder)
         self._limit = limit.total_seconds()

@@ -10,7 +10,8 @@ from tradeloom.operators.cleaning import is_clean, with_parsed
 from tradeloom.operators.corrections import VERSION, row_bucket, valid_corrections
 from tradeloom.schema import WEEK
 from tradeloom.session import cached
-from tradeloom.sources.tables import Table
+from tradeloom.sources.tables import Table, partition_values
+from tradeloom.streaming.feeds import CORRECTIONS, TRADES
 from tradeloom.streaming.job import StreamJob
 from tradeloom.streaming.memory import BatchLog, Snapshot
 
@@ -34,6 +35,7 @@ class CorrectedTotals(StreamJob):
     Large deployments should configure Spark's RocksDB state store for this job.
     """
 
+    feeds = (TRADES, CORRECTIONS)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,7 +45,8 @@ class CorrectedTotals(StreamJob):
         self._totals = Table.declare(spark, f"{folder}/totals", _TOTALS_DDL)
 
     def prepare(self, trades: DataFrame, corrections: DataFrame) -> DataFrame:
-        originals = with_parsed(trades).where(is_clean()).select("row_id", _entry().alias("original"))
+        clean = with_parsed(trades).where(is_clean())
+        originals = clean.select("row_id", _entry().alias("original"))
         replacement = F.when(is_clean() & ~F.col("is_cancelled"), _entry()).alias("replacement")
         changes = with_parsed(valid_corrections(corrections)).select(
             "row_id", F.struct(*VERSION, replacement).alias("correction")
@@ -81,7 +84,7 @@ class CorrectedTotals(StreamJob):
         return self._totals.read()
 
     def _previous_adjustments(self, adjusted: DataFrame, batch_id: int) -> DataFrame:
-        earlier = self._corrected.earlier_neighbours(adjusted, batch_id)
+        earlier = self._corrected.before(batch_id, partition_values(adjusted, "bucket"))
         latest = F.max_by(F.struct("original", "replacement"), "batch_id").alias("latest")
         same_rows = earlier.join(adjusted.select("row_id"), "row_id", "left_semi")
         return same_rows.groupBy("row_id").agg(latest).select("latest.*")

@@ -1,46 +1,41 @@
-"""The inputs of the streaming jobs: landing folders, and the replay of an archive through them."""
+"""The inputs of the streaming jobs: folders in which files of a declared schema land."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 
-from tradeloom.functions.dates import wall_clock
 from tradeloom.schema import RAW_FIELDS_DDL
 from tradeloom.sources.csv_files import locate_text, unpack_deliveries
 from tradeloom.sources.tables import Table
-from tradeloom.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Rows of a declared schema that land in a folder as Parquet files."""
+    """Rows that land as Parquet files in the folder ``name`` under a landing folder."""
 
     name: str
     ddl: str
     arrival: str
 
-    def watch(self, spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
-        """The folder as a stream, taken in micro-batches of about ``batch_bytes`` if given."""
-        return _reader(spark, batch_bytes).schema(self.ddl).parquet(folder)
+    def watch(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        """The feed as a stream."""
+        return reader.schema(self.ddl).parquet(f"{landing}/{self.name}")
 
-    def land(self, rows: DataFrame, folder: str) -> None:
-        """Put archived rows into the folder, as their sender would."""
-        Table.declare(rows.sparkSession, folder, self.ddl).append(rows)
+    def land(self, rows: DataFrame, landing: str) -> None:
+        """Add archived rows to the feed, as their sender would."""
+        Table.declare(rows.sparkSession, f"{landing}/{self.name}", self.ddl).append(rows)
 
 
 class CsvFeed(Feed):
-    """CSV files that land anywhere under a folder. They are streamed as lines of text."""
+    """CSV files that land at any depth in the feed's folder. They are streamed as lines of text."""
 
-    def watch(self, spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
-        reader = _reader(spark, batch_bytes).schema(self.ddl).option("recursiveFileLookup", "true")
-        return locate_text(reader.text(folder))
+    def watch(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        reader = reader.schema(self.ddl).option("recursiveFileLookup", "true")
+        return locate_text(reader.text(f"{landing}/{self.name}"))
 
-    def land(self, rows: DataFrame, folder: str) -> None:
-        unpack_deliveries(rows, folder)
+    def land(self, rows: DataFrame, landing: str) -> None:
+        unpack_deliveries(rows, f"{landing}/{self.name}")
 
 
 TRADES = Feed(
@@ -60,33 +55,3 @@ CORRECTIONS = Feed(
     arrival="corrected_at",
 )
 FILES = CsvFeed("trade_files", "value string", arrival="delivered_at")
-
-
-def replay(job: StreamJob, archives: Mapping[Feed, DataFrame], periods: int = 2) -> DataFrame:
-    """Run a streaming job over history, to fill its tables before it goes live.
-
-    The archives are landed unchanged, one period of arrival time after the other. The job catches
-    up after each, resuming from its checkpoint. Returns the job's output.
-    """
-    folders = {feed: f"{job.folder}/landing/{feed.name}" for feed in archives}
-    pieces = {feed: _by_period(rows, feed.arrival, periods) for feed, rows in archives.items()}
-    for period in range(periods):
-        for feed, folder in folders.items():
-            feed.land(pieces[feed][period], folder)
-        job.catch_up(*(feed.watch(job.spark, folder) for feed, folder in folders.items()))
-    return job.read()
-
-
-def _by_period(rows: DataFrame, arrival: str, periods: int) -> list[DataFrame]:
-    """All rows, divided into equally long periods of their arrival time."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return [rows] * periods
-    starts = [wall_clock(first + (last - first) * number / periods) for number in range(periods)]
-    reached = [F.col(arrival) >= start for start in starts] + [F.lit(False)]
-    return [rows.where(begun & ~ended) for begun, ended in pairwise(reached)]
-
-
-def _reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.options(**limit)

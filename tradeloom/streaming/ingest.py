@@ -14,6 +14,8 @@ from tradeloom.sources.csv_files import (
     good_records,
 )
 from tradeloom.sources.messages import decode_messages
+from tradeloom.sources.tables import partition_values
+from tradeloom.streaming.feeds import FILES, MESSAGES, TRADES
 from tradeloom.streaming.job import StreamJob
 from tradeloom.streaming.memory import MESSAGE_KEY_DDL, BatchLog, unseen_messages
 
@@ -27,6 +29,8 @@ class FeedIngest(StreamJob):
     Nothing is filtered out. Malformed messages are also copied to ``quarantine``.
     """
 
+    feeds = (MESSAGES,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         raw_ddl = f"{_MESSAGE_DDL}, is_malformed boolean, {PARSED_FIELDS_DDL}"
@@ -49,6 +53,8 @@ class FileLoader(StreamJob):
     Unusable files and malformed records go to ``quarantine`` and never stop the stream.
     """
 
+    feeds = (FILES,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.clean = BatchLog(spark, f"{folder}/clean", f"file_id bigint, {_CLEAN_DDL}", WEEK)
@@ -70,6 +76,8 @@ class CleanDeduplicator(StreamJob):
     searched for them.
     """
 
+    feeds = (TRADES,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.clean = BatchLog(spark, f"{folder}/clean", _CLEAN_DDL, WEEK)
@@ -79,7 +87,7 @@ class CleanDeduplicator(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as trades:
-            stored = self.clean.earlier_neighbours(trades, batch_id)
+            stored = self.clean.before(batch_id, partition_values(trades, WEEK))
             # In this direction a small micro-batch is sent to the layer, which is not shuffled.
             known = with_keys(stored, trades, TRADE_FIELDS)
             self.clean.append(without_keys(trades, known, TRADE_FIELDS), batch_id)

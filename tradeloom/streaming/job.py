@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tradeloom.streaming.feeds import Feed
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint, memory and outputs all lie under one folder.
@@ -13,6 +15,7 @@ class StreamJob(ABC):
     ``write_batch`` therefore has the same effect whether it runs once or several times.
     """
 
+    feeds: tuple[Feed, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -20,7 +23,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job. By default its one input is passed on as it is."""
+        """The streaming part of the job. By default its one feed is passed on as it is."""
         (stream,) = streams
         return stream
 
@@ -32,8 +35,18 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's main output, as stored so far."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: at an interval such as ``"5 minutes"``, or else until caught up."""
+    def start(
+        self, landing: str, every: str | None = None, batch_bytes: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job on its feeds under ``landing``.
+
+        It runs at an interval such as ``"5 minutes"``, or without one until it has caught up.
+        ``batch_bytes`` divides a backlog into micro-batches, taking the oldest files first.
+        """
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        streams = [
+            feed.watch(self.spark.readStream.options(**limit), landing) for feed in self.feeds
+        ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
@@ -44,6 +57,6 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process everything that has arrived since the last run, then stop."""
-        self.start(*streams).awaitTermination()
+    def catch_up(self, landing: str) -> None:
+        """Process everything that has landed since the last run, then stop."""
+        self.start(landing).awaitTermination()

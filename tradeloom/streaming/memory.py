@@ -6,6 +6,7 @@ and a micro-batch reads only the partitions that its own rows fall in.
 """
 
 from abc import abstractmethod
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from tradeloom.functions.dates import wall_clock, week_start
 from tradeloom.session import cached
 from tradeloom.sources.filesystem import Location
-from tradeloom.sources.tables import Table, partition_values
+from tradeloom.sources.tables import Table
+from tradeloom.streaming.feeds import MESSAGES
 from tradeloom.streaming.job import StreamJob
 
 MESSAGE_KEY_DDL = "message_id bigint, published_at timestamp_ntz, published_week date"
@@ -27,7 +29,6 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, partition: str):
         self._table = Table.declare(spark, path, f"{ddl}, batch_id bigint", partition, "batch_id")
-        self._partition = partition
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one micro-batch."""
@@ -37,10 +38,9 @@ class BatchLog:
         """All rows."""
         return self._table.read().drop("batch_id")
 
-    def earlier_neighbours(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier micro-batches added to the partitions of ``rows``, with its ``batch_id``."""
-        stored = self._table.read_partitions(partition_values(rows, self._partition))
-        return stored.where(F.col("batch_id") < batch_id)
+    def before(self, batch_id: int, partitions: Collection) -> DataFrame:
+        """What earlier micro-batches added to the given partitions, with its ``batch_id``."""
+        return self._table.read_partitions(partitions).where(F.col("batch_id") < batch_id)
 
 
 class Snapshot:
@@ -79,6 +79,8 @@ class Snapshot:
 class MessageJob(StreamJob):
     """A job on the at-least-once message feed that gets to see each ``message_id`` once."""
 
+    feeds = (MESSAGES,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._seen = BatchLog(spark, f"{folder}/seen", MESSAGE_KEY_DDL, "published_week")
@@ -100,7 +102,8 @@ def unseen_messages(batch: DataFrame, log: BatchLog, batch_id: int) -> DataFrame
     that comes in order, Parquet's statistics then rule out nearly all of it.
     """
     messages = batch.withColumn("published_week", week_start("published_at"))
-    earlier = log.earlier_neighbours(messages, batch_id)
-    if oldest := batch.agg(F.min("published_at")).first()[0]:
-        earlier = earlier.where(F.col("published_at") >= wall_clock(oldest))
+    weeks, oldest = messages.agg(F.collect_set("published_week"), F.min("published_at")).first()
+    if not weeks:
+        return messages
+    earlier = log.before(batch_id, weeks).where(F.col("published_at") >= wall_clock(oldest))
     return messages.dropDuplicates(["message_id"]).join(earlier, "message_id", "left_anti")
