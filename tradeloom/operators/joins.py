@@ -6,27 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.measures import sum_or_zero
-from tradeloom.session import checkpoint
+from tradeloom.session import checkpoint, shuffle_tasks
 
 BROADCAST_SETTING = "spark.tradeloom.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured as JSON text, are within ``spark.tradeloom.broadcastBytes``.
+
+    This reads the rows, so they should be stored, cached or checkpointed.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    return rows.agg(sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= limit
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join many facts to one lookup row per key, without sending a hot key to a single task.
 
-    The lookup is measured first, so it should be a stored or checkpointed table. Up to
-    ``spark.tradeloom.broadcastBytes`` it is broadcast. Beyond that the join is shuffled, and the
-    facts of hot keys are spread by ``spread_by``, a column that varies within a key.
-    ``how`` is ``inner`` or ``left``.
+    A lookup that ``fits_broadcast`` is broadcast. Otherwise the join is shuffled, and the facts of
+    hot keys are spread by ``spread_by``, a column that varies within a key.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is inner or left, not {how!r}")
-    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    size = lookup.agg(sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if size <= limit:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
 
     hot_keys = F.broadcast(_hot_keys(facts, keys))
@@ -43,7 +48,7 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     There are fewer such keys than shuffle partitions, whatever the size of the data.
     """
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(facts.sparkSession)
     counts = checkpoint(facts.groupBy(*keys).agg(F.count("*").alias("_rows")))
     total = counts.agg(F.sum("_rows")).first()[0] or 1
     shares = F.ceil(F.col("_rows") / total * tasks)
@@ -66,5 +71,9 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    probe = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    """A semi or anti join that leaves ``rows`` unshuffled if the other keys can be broadcast."""
+    probe = others.select(*keys)
+    if fits_broadcast(probe):
+        probe = F.broadcast(probe)
+    probe = probe.toDF(*(f"_other_{key}" for key in keys))
     return rows.join(probe, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)

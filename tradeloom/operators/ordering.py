@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tradeloom.session import checkpoint
+from tradeloom.session import checkpoint, shuffle_tasks
 
 SLICE = "_slice"
 _POSITION = "_position"
@@ -74,6 +74,8 @@ def with_running(
     }
     for group, specs in by_group.items():
         result = result.unionByName(_opening_rows(sliced, group, specs), allowMissingColumns=True)
+    # One slice per task: hashing would now and then put several large ones together.
+    result = result.repartitionById(shuffle_tasks(rows.sparkSession), SLICE)
     for group, specs in by_group.items():
         within_slice = Window.partitionBy(*group, SLICE).orderBy(F.asc_nulls_first(_POSITION))
         result = result.withColumns(_accumulate(specs, within_slice, whole=Window.currentRow))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.dates import week_start
 from tradeloom.operators.cleaning import is_clean, with_parsed
 from tradeloom.operators.corrections import VERSION, row_bucket, valid_corrections
+from tradeloom.operators.joins import with_keys
 from tradeloom.schema import WEEK
 from tradeloom.session import cached
 from tradeloom.sources.tables import Table, partition_values
@@ -86,7 +87,7 @@ class CorrectedTotals(StreamJob):
     def _previous_adjustments(self, adjusted: DataFrame, batch_id: int) -> DataFrame:
         earlier = self._corrected.before(batch_id, partition_values(adjusted, "bucket"))
         latest = F.max_by(F.struct("original", "replacement"), "batch_id").alias("latest")
-        same_rows = earlier.join(adjusted.select("row_id"), "row_id", "left_semi")
+        same_rows = with_keys(earlier, adjusted, ["row_id"])
         return same_rows.groupBy("row_id").agg(latest).select("latest.*")
 
 

@@ -89,8 +89,8 @@ class CleanDeduplicator(StreamJob):
         with cached(batch.distinct()) as trades:
             stored = self.clean.before(batch_id, partition_values(trades, WEEK))
             # In this direction a small micro-batch is sent to the layer, which is not shuffled.
-            known = with_keys(stored, trades, TRADE_FIELDS)
-            self.clean.append(without_keys(trades, known, TRADE_FIELDS), batch_id)
+            with cached(with_keys(stored, trades, TRADE_FIELDS)) as known:
+                self.clean.append(without_keys(trades, known, TRADE_FIELDS), batch_id)
 
     def read(self) -> DataFrame:
         return self.clean.read()
