@@ -4,12 +4,14 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.helpers import data_files, stopping_at
 from tradeloom.session import CHECKPOINT_SETTING, checkpoint, fresh_folder, shared_folder
+from tradeloom.sources.exports import write_csv_report
 from tradeloom.sources.filesystem import Location
 from tradeloom.sources.tables import MergeTable, Table
 
@@ -45,6 +47,29 @@ def test_replacing_ignores_the_sessions_overwrite_mode(spark, configure, table):
     assert_rows(table.read(), [(1, 11)])
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        Table.store(spark.range(1), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        write_csv_report(spark.range(1), str(notes), ["id"])
+    assert notes.read_text() == "keep me"
+
+
+def test_tasks_that_fail_and_are_retried_write_their_rows_once(spark, table):
+    def fail_halfway_at_first(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+
+    rows = spark.range(100, numPartitions=2).selectExpr("int(id % 2) AS day", "id AS amount")
+    flaky = rows.mapInArrow(fail_halfway_at_first, DDL)
+    table.merge(1, [0, 1], lambda stored: stored.unionByName(flaky))
+    assert_rows(table.read(), [*rows.collect(), (1, 10), (2, 20), (3, 30)])
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     spark.range(2).write.mode("overwrite").saveAsTable("precious")
     with pytest.raises(ValueError, match="precious"):

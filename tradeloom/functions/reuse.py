@@ -5,6 +5,7 @@ from functools import lru_cache, wraps
 from typing import ParamSpec, TypeVar
 
 from pyspark import SparkContext
+from pyspark.sql.utils import get_active_spark_context
 
 Arguments = ParamSpec("Arguments")
 Built = TypeVar("Built")
@@ -19,6 +20,6 @@ def built_once(build: Callable[Arguments, Built]) -> Callable[Arguments, Built]:
 
     @wraps(build)
     def reuse(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Built:
-        return remembered(SparkContext.getOrCreate(), *args, **kwargs)
+        return remembered(get_active_spark_context(), *args, **kwargs)
 
     return reuse

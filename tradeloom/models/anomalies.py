@@ -24,12 +24,12 @@ _LEAST_SIZE_SPREAD = 0.4
 _LEAST_PRICE_SPREAD = 0.03
 
 
-def score_trades(valid: DataFrame, threshold: float = 4.0) -> DataFrame:
+def score_trades(valid: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Score clean trades whose quantity and price are above 0.
 
     Size and hour are compared with the client's own trades, and the price with the symbol's in
-    that week. ``anomaly_score`` is the greatest of the three; beyond ``threshold``, ``reason``
-    names the score that is to blame.
+    that week. ``anomaly_score`` is the Euclidean length of the three scores; beyond ``threshold``,
+    ``reason`` names the greatest of them.
     """
     described = ["row_id", "user_id", "symbol", "timestamp", "quantity", "price"]
     trades = checkpoint(valid.select(*described, WEEK))
@@ -45,13 +45,14 @@ def score_trades(valid: DataFrame, threshold: float = 4.0) -> DataFrame:
         "time": F.sqrt(F.log(rarity) * 2),
     }
     scored = known.select(*described, *(s.alias(f"{name}_score") for name, s in scores.items()))
-    worst = F.greatest(*(f"{name}_score" for name in scores), F.lit(0.0))
-    culprit = first_label({name: F.col(f"{name}_score") == worst for name in scores})
+    parts = {name: F.zeroifnull(f"{name}_score") for name in scores}
+    overall, worst = F.sqrt(sum(part**2 for part in parts.values())), F.greatest(*parts.values())
+    culprit = first_label({name: part == worst for name, part in parts.items()})
     return scored.withColumns(
         {
-            "anomaly_score": worst,
-            "is_anomaly": worst > threshold,
-            "reason": F.when(worst > threshold, culprit),
+            "anomaly_score": overall,
+            "is_anomaly": overall > threshold,
+            "reason": F.when(overall > threshold, culprit),
         }
     )
 

@@ -17,7 +17,7 @@ VERSION = ("corrected_at", "correction_id")
 
 def row_bucket(buckets: int) -> Column:
     """The hash bucket of a row, by which stored rows are found again."""
-    return F.pmod(F.xxhash64("row_id"), F.lit(buckets)).cast("int")
+    return F.pmod(F.hash("row_id"), F.lit(buckets))
 
 
 def valid_corrections(corrections: DataFrame) -> DataFrame:

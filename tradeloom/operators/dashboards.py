@@ -48,12 +48,14 @@ def top_symbols(weekly: DataFrame, count: int = 10) -> DataFrame:
         week_volume=Running(F.col("total_volume"), "all"),
     )
     rank = F.col("volume_rank").cast("int")
+    # Volumes that cancel out can leave floating-point dust instead of 0.
+    week_volume = F.when(F.abs("week_volume") > 1e-10, F.col("week_volume"))
     leaders = ranked.where(rank <= count).select(
         WEEK,
         "symbol",
         "total_volume",
         rank.alias("volume_rank"),
-        F.try_divide("total_volume", "week_volume").alias("volume_share"),
+        (F.col("total_volume") / week_volume).alias("volume_share"),
     )
     earlier = ranked.select(F.date_add(WEEK, 7).alias(WEEK), "symbol", rank.alias("previous_rank"))
     return leaders.join(earlier, [WEEK, "symbol"], "left")

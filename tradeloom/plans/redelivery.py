@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators.cleaning import clean_trades
-from tradeloom.operators.intake import DELIVERY_ORDER
 from tradeloom.operators.weekly import as_totals, roll_up, settle_pnl
 from tradeloom.schema import WEEK, WEEKLY_DDL, WEEKLY_KEYS
 from tradeloom.session import checkpoint
 from tradeloom.sources.csv_files import USABLE, delivered_trades, with_header
+from tradeloom.sources.intake import DELIVERY_ORDER
 from tradeloom.sources.tables import MergeTable, Table, partition_values
 
 _ACCEPTED_DDL = "file_name string, delivered_at timestamp_ntz, file_id bigint, run_no int"

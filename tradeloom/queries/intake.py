@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.operators import intake
 from tradeloom.queries import shared_sql as sql
 from tradeloom.schema import TRADE_FIELDS
+from tradeloom.sources import intake
 from tradeloom.sources.inputs import read_table
 
 

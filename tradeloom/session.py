@@ -17,12 +17,22 @@ _SESSION_DEFAULTS = {
     # Recording the Python call site of every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Spark's defaults assume large files on remote storage and would leave most local cores idle.
+_SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this library's preferred settings. The jobs run in any other session too."""
     options = {**_SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    if _is_single_machine(spark):
+        for key, default in _SINGLE_MACHINE_DEFAULTS.items():
+            spark.conf.set(key, spark.conf.get(key, default))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tradeloom-"))
     return configured or context.getCheckpointDir()
@@ -64,3 +74,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from tradeloom.sources.filesystem import Location
 from tradeloom.sources.tables import Table
 
 _CSV_OPTIONS = {"header": "true", "escape": '"'}
@@ -17,6 +18,7 @@ def write_csv_report(rows: DataFrame, path: str, order: Sequence[Column | str])
 
     ``path`` becomes a folder that holds the file. Returns the report as read back.
     """
+    Location(rows.sparkSession, path).require_replaceable()
     one_file = rows.repartition(1).sortWithinPartitions(*order)
     one_file.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS).csv(path)

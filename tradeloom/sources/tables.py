@@ -6,8 +6,10 @@ Partition values are dates, integers or plain words, never null.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeloom.sources.filesystem import Location
@@ -32,12 +34,14 @@ class Table:
     name: str | None = None
 
     @classmethod
-    def declare(cls, spark: SparkSession, path: str, ddl: str, *partition_by: str, **options):
+    def declare(
+        cls, spark: SparkSession, path: str, ddl: str, *partition_by: str, name: str | None = None
+    ) -> Self:
         """A table whose schema is given as DDL text. Nothing is written yet."""
-        return cls(spark, path, StructType.fromDDL(ddl), partition_by, **options)
+        return cls(spark, path, StructType.fromDDL(ddl), partition_by, name)
 
     @classmethod
-    def store(cls, rows: DataFrame, path: str, *partition_by: str, name: str | None = None):
+    def store(cls, rows: DataFrame, path: str, *partition_by: str, name: str | None = None) -> Self:
         """Write ``rows`` as a table of their own schema, replacing whatever table was there."""
         table = cls(rows.sparkSession, path, rows.schema, partition_by, name)
         table.replace(rows)
@@ -60,6 +64,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, and point the table's name at it."""
+        self._location.require_replaceable()
         self._refuse_managed_name()
         self._writer(rows).mode("overwrite").parquet(self.path)
         self._register(redefine=True)
@@ -93,9 +98,10 @@ class Table:
         return f"{self.path}/{self.partition_by[0]}={value}"
 
     def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", self.path)
+        if not folders:
+            no_rows = self.spark.range(1).limit(0)
+            return no_rows.select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -108,9 +114,9 @@ class Table:
     def _refuse_managed_name(self) -> None:
         """Registering drops the old entry, which for a managed table would delete its files."""
         catalog = self.spark.catalog
-        if self.name and catalog.tableExists(self.name):
-            if catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is taken by something other than an external table")
+        is_taken = self.name is not None and catalog.tableExists(self.name)
+        if is_taken and catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} is taken by something other than an external table")
 
     def _register(self, redefine: bool = False) -> None:
         if self.name is None:
