@@ -1,7 +1,9 @@
 """Stored tables and the shared folder."""
 
+import os
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -70,6 +72,11 @@ def test_tasks_that_fail_and_are_retried_write_their_rows_once(spark, table):
     assert_rows(table.read(), [*rows.collect(), (1, 10), (2, 20), (3, 30)])
 
 
+def test_a_table_at_a_relative_path_is_registered_where_it_was_written(spark, tmp_path):
+    Table.store(spark.range(3), os.path.relpath(tmp_path), name="nearby")
+    assert spark.table("nearby").count() == 3
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     spark.range(2).write.mode("overwrite").saveAsTable("precious")
     with pytest.raises(ValueError, match="precious"):
@@ -107,11 +114,14 @@ def test_a_merge_that_fails_in_its_tasks_leaves_the_table_readable(spark, table)
     assert not table.has_merged(1)
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark):
+def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     configured = Path(spark.conf.get(CHECKPOINT_SETTING))
-    before = data_files(configured)
-    checkpoint(spark.range(3))
-    assert data_files(configured) - before
+    rows = checkpoint(spark.range(3))
+    in_use = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    assert in_use.parent == configured
+    assert data_files(in_use) and not data_files(tmp_path)
+    assert rows.count() == 3
     assert Path(fresh_folder(spark, "job")).parent == configured
 
 

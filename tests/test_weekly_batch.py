@@ -12,8 +12,14 @@ from tests.helpers import HEADER, data_files, report_lines, trade
 from tradeloom.operators.blanks import BlankTimestampError
 from tradeloom.operators.cleaning import Dialect
 from tradeloom.operators.weekly import WeeklyOptions, weekly_trades
-from tradeloom.plans.weekly_batch import BatchOutputs, run_batch, run_file_batch, run_strict_batch
-from tradeloom.schema import WEEK, MissingColumnsError
+from tradeloom.plans.weekly_batch import (
+    BatchOutputs,
+    export_volume_by_symbol,
+    run_batch,
+    run_file_batch,
+    run_strict_batch,
+)
+from tradeloom.schema import WEEK, MissingColumnsError, RefusedInputError
 
 DROP = WeeklyOptions(blank_timestamps="drop")
 
@@ -126,6 +132,18 @@ def test_a_refusal_names_five_rows_and_touches_nothing(spark, table_of, inbox, o
     assert data_files(tmp_path) == before
 
 
+def test_input_without_a_readable_record_is_refused(spark, inbox, outputs):
+    with pytest.raises(RefusedInputError, match="missing_columns"):
+        run_file_batch(spark, f"{inbox}/nested", outputs, DROP)
+
+
+def test_the_symbol_series_is_in_rank_order_across_its_files(spark, outputs):
+    weekly = spark.range(500).selectExpr("string(id) AS symbol", "id % 37 * 1D AS total_volume")
+    export_volume_by_symbol(weekly, outputs.volume_by_symbol)
+    assert len(data_files(outputs.volume_by_symbol)) > 1
+    assert in_file_order(outputs.volume_by_symbol, "volume_rank") == [(n + 1,) for n in range(500)]
+
+
 def test_blanks_can_be_filled_with_a_fixed_time(table_of):
     options = WeeklyOptions(blank_timestamps="fill", fill_with=datetime(2024, 10, 7, 23, 59))
     weekly = weekly_trades(table_of([trade(), trade(" "), trade("not_a_date")]), options)

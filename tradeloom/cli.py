@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import DEFAULT_FIRST_DAY, WEEKDAYS
-from tradeloom.operators.blanks import BLANK_MODES, BlankTimestampError
+from tradeloom.operators.blanks import BLANK_MODES
 from tradeloom.operators.cleaning import Dialect
 from tradeloom.operators.columns import normalize_headers
 from tradeloom.operators.validation import FormatRules
@@ -20,7 +20,7 @@ from tradeloom.plans.lake import Channels, Lake
 from tradeloom.plans.layers import land_files
 from tradeloom.plans.weekly_batch import DEFAULT_TABLE_NAME, BatchOutputs, run_file_batch
 from tradeloom.queries.catalog import all_queries
-from tradeloom.schema import MissingColumnsError
+from tradeloom.schema import RefusedInputError
 from tradeloom.session import build_session
 from tradeloom.sources.csv_files import INPUT_FORMATS
 from tradeloom.sources.exports import replace_database_table, write_extract
@@ -161,7 +161,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(f"tradeloom {args.run.__name__}"), args)
-    except (BlankTimestampError, MissingColumnsError) as refusal:
+    except RefusedInputError as refusal:
         log.error("%s", refusal)
         return 1
     return 0

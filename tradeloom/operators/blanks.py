@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from tradeloom.functions.dates import wall_clock
 from tradeloom.operators.cleaning import STANDARD, Dialect, has_blank_timestamp
 from tradeloom.operators.ordering import first_rows
-from tradeloom.schema import require_columns
+from tradeloom.schema import RefusedInputError, require_columns
 from tradeloom.session import checkpoint
 
 BLANK_MODES = ("error", "drop", "fill")
 NAMED_OFFENDERS = 5
 
 
-class BlankTimestampError(ValueError):
+class BlankTimestampError(RefusedInputError):
     """A load was refused because trades have no timestamp. ``offenders`` names the first few."""
 
     def __init__(self, offenders: DataFrame):

@@ -59,7 +59,8 @@ def with_running(
     """Add one column per named aggregate, over the groups ``keys`` taken in ``order``.
 
     ``order`` must leave no ties within a group. All columns are carried through two shuffles,
-    so select the ones needed first.
+    so select the ones needed first. The partitions of the result are consecutive ranges of the
+    order, so sorting within them sorts the whole.
     """
     if not keys:
         rows, keys = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]

@@ -12,11 +12,11 @@ from tradeloom.operators.reports import greatest_first, symbol_ranking, top_clie
 from tradeloom.operators.validation import FormatRules, validation_report
 from tradeloom.operators.weekly import WeeklyOptions, strict_weekly, weekly_trades
 from tradeloom.plans.checks import expect_equal
-from tradeloom.schema import TRADE_FIELDS, WEEK, WEEKLY_KEYS
+from tradeloom.schema import TRADE_FIELDS, WEEK, WEEKLY_KEYS, RefusedInputError
 from tradeloom.session import checkpoint
 from tradeloom.sources.csv_files import bad_records, good_records, read_records
 from tradeloom.sources.exports import write_csv_report, write_extract
-from tradeloom.sources.tables import Table
+from tradeloom.sources.tables import Table, partition_values
 
 log = logging.getLogger(__name__)
 
@@ -72,14 +72,19 @@ def run_file_batch(
     outputs: BatchOutputs,
     options: WeeklyOptions,
     input_format: str = "csv",
+    allow_empty: bool = False,
 ) -> BatchResult:
     """Run the batch on CSV files; see ``read_records`` for the input formats.
 
     Unusable files and malformed records go to the quarantine. Format violations are listed, but
-    their trades are loaded all the same. A refused run writes nothing.
+    their trades are loaded all the same. Input without one readable record would wipe the table,
+    so it is refused unless ``allow_empty`` is set. A refused run writes nothing.
     """
     records = checkpoint(read_records(spark, input_path, input_format))
     raw = good_records(records)
+    if not allow_empty and raw.isEmpty():
+        problems = ", ".join(partition_values(records, "problem")) or "no records"
+        raise RefusedInputError(f"Nothing to load in {input_path}: {problems}")
     weekly = weekly_trades(raw, options, identity=["file_name", "position", "record"])
     Table.store(bad_records(records), outputs.quarantine, "problem")
     rules = FormatRules(dialect=options.dialect)
@@ -121,7 +126,7 @@ def export_volume_by_tier(weekly: DataFrame, path: str) -> DataFrame:
 
 def export_volume_by_symbol(weekly: DataFrame, path: str) -> DataFrame:
     """Write the series behind the symbol chart, the most traded symbol first."""
-    return write_extract(symbol_ranking(weekly), path, "volume_rank")
+    return write_extract(symbol_ranking(weekly).sortWithinPartitions("volume_rank"), path)
 
 
 def _publish(weekly: DataFrame, outputs: BatchOutputs) -> BatchResult:

@@ -50,7 +50,8 @@ def weekly_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch over the CSV deliveries: quarantine, validation, weekly table and reports."""
     outputs = BatchOutputs.under(fresh_folder(spark, "batch"), DEFAULT_TABLE_NAME)
     deliveries = table_path(data_dir, "trade_files")
-    return run_file_batch(spark, deliveries, outputs, DROP_BLANKS, "deliveries").weekly
+    result = run_file_batch(spark, deliveries, outputs, DROP_BLANKS, "deliveries", allow_empty=True)
+    return result.weekly
 
 
 WEEKLY_ETL_JOB_SQL = f"WITH {sql.FILES}, {sql.cleaning('file_trades')} {sql.weekly('clean')}"

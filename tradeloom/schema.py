@@ -33,7 +33,11 @@ WEEKLY_DDL = (
 GROWING_WEEKLY_DDL = f"{WEEKLY_DDL}, exact_pnl double"
 
 
-class MissingColumnsError(ValueError):
+class RefusedInputError(ValueError):
+    """A job would not run on its input, and has written nothing."""
+
+
+class MissingColumnsError(RefusedInputError):
     """The input lacks columns without which a job cannot run."""
 
     def __init__(self, missing: list[str]):

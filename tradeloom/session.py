@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,11 +43,16 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not _is_single_machine(spark):
+    in_use = context.getCheckpointDir()
+    if configured:
+        if in_use is None or urlparse(configured).path.rstrip("/") + "/" not in in_use:
+            context.setCheckpointDir(configured)
+        return configured
+    if in_use is None:
+        if not _is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tradeloom-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tradeloom-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

@@ -146,9 +146,11 @@ def _file_headers(lines: DataFrame) -> DataFrame:
     """Per file: its first visible line, what that says, and how often it occurs if usable."""
     record = F.col("record")
     visible_at = F.when(record.rlike(_VISIBLE), F.col("position"))
-    # Only lines that could be a usable header are counted apart; the rest form one group.
-    could_be_header = F.when(record.rlike("(?i)client_type"), record)
-    kinds = lines.groupBy("file_name", "modified_at", could_be_header.alias("kind")).agg(
+    # Lines that could be a usable header are counted apart. Other lines form one group, and only
+    # matter in the first block of their file.
+    could_be_header = F.when(record.contains("_") & record.rlike("(?i)client_type"), record)
+    relevant = lines.where((F.col("block") == 0) | could_be_header.isNotNull())
+    kinds = relevant.groupBy("file_name", "modified_at", could_be_header.alias("kind")).agg(
         F.min(visible_at).alias("position"),
         F.min_by(record, visible_at).alias("header"),
         F.greatest(F.count(could_be_header), F.lit(1)).alias("header_count"),

@@ -129,7 +129,7 @@ class Table:
             layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {layout} LOCATION :path",
-                args={"name": self.name, "path": self.path},
+                args={"name": self.name, "path": self._location.absolute()},
             )
         if self.partition_by:
             catalog.recoverPartitions(self.name)
