@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import HEADER, message, report_lines, trade
+from tests.helpers import HEADER, correction, delivery, fields, message, report_lines, trade
 from tests.odd_tables import write_tables
 from tradeloom.cli import main
 from tradeloom.streaming.feeds import MESSAGES
@@ -36,12 +36,15 @@ def test_the_batch_refuses_blanks_by_default_and_fills_them_on_request(spark, so
         ("refresh --trades {trades} --output {out} --before 2025-01-01", ""),
         ("upsert --trades {trades} --output {out} --table-name cli_serving --load-no 1", ""),
         ("backfill --trades {trades} --output {out} --first-week {day} --last-week {day}", ""),
+        ("gate --trades {trades} --output {out} --as-of 2025-01-01 --null-percent 5", "clean"),
+        ("reload --deliveries {data}/trade_files.parquet --output {out}", "weekly"),
         ("query --data-dir {data} --output {out} client_totals", ""),
         ("stream top-clients --landing {data} --output {out}", "report"),
     ],
 )
 def test_commands_write_their_tables(spark, table_of, source, tmp_path, line, table):
-    data = write_tables(tmp_path, trades=[trade(user_id=user) for user in (1, 2)])
+    files = [delivery("a.csv", "2024-10-01", fields(user_id=1), fields(user_id=2))]
+    data = write_tables(tmp_path, trades=[trade(user_id=1), trade(user_id=2)], trade_files=files)
     messages = [message("2024-10-01", user_id=user) for user in (1, 2)]
     MESSAGES.land(table_of(messages, MESSAGES.name), data)
     places = {"source": source, "data": data, "trades": f"{data}/trades.parquet"}
@@ -49,6 +52,16 @@ def test_commands_write_their_tables(spark, table_of, source, tmp_path, line, ta
     assert spark.read.parquet(str(tmp_path / "out" / table)).count() == 2
 
 
+def test_a_correction_reaches_the_dashboards(spark, tmp_path):
+    amendment = correction(1, "amend", "2024-11-01", quantity="4")
+    data = write_tables(tmp_path, trades=[trade(row_id=1)], trade_corrections=[amendment])
+    table = f"--trades {data}/trades.parquet --output {data}/weekly"
+    assert run(f"backfill {table} --first-week 2024-10-01 --last-week 2024-10-01") == 0
+    assert run(f"restate {table} --corrections {data}/trade_corrections.parquet") == 0
+    assert run(f"extracts --weekly {data}/weekly --output {data}/extracts") == 0
+    assert spark.read.parquet(f"{data}/extracts/tier_pnl").first().total_pnl == -40
+
+
 def test_help_lists_the_queries_with_their_purpose(capsys):
     with pytest.raises(SystemExit):
         run("query --help")

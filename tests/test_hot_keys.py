@@ -78,7 +78,6 @@ def test_quantiles_equal_the_built_in_ones(skewed):
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
 def test_lookups_equal_plain_joins_at_any_size(spark, configure, skewed, how, broadcast_bytes):
     configure(BROADCAST_SETTING, broadcast_bytes)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     lookup = spark.range(30).selectExpr("id AS key", "id * 10 AS label")
     joined = join_lookup(skewed.repartition(12, "id"), lookup, ["key"], spread_by="id", how=how)
     assert_rows(joined, skewed.join(lookup, "key", how))

@@ -13,11 +13,15 @@ from tradeloom.functions.dates import DEFAULT_FIRST_DAY, WEEKDAYS
 from tradeloom.operators.blanks import BLANK_MODES
 from tradeloom.operators.cleaning import Dialect
 from tradeloom.operators.columns import normalize_headers
+from tradeloom.operators.quality import GateLimits
 from tradeloom.operators.validation import FormatRules
 from tradeloom.operators.weekly import WeeklyOptions
+from tradeloom.plans.corrections import restate_weekly_table
+from tradeloom.plans.extracts import EXTRACTS, refresh_extract
 from tradeloom.plans.incremental import RefreshedTable, ServingTable, backfill_weeks
 from tradeloom.plans.lake import Channels, Lake
-from tradeloom.plans.layers import land_files
+from tradeloom.plans.layers import land_files, load_through_gates
+from tradeloom.plans.redelivery import RedeliveryLoader
 from tradeloom.plans.weekly_batch import DEFAULT_TABLE_NAME, BatchOutputs, run_file_batch
 from tradeloom.queries.catalog import all_queries
 from tradeloom.schema import RefusedInputError
@@ -44,6 +48,7 @@ STREAM_JOBS = {
     "source-silence": SourceSilence,
 }
 _REPORTS = ("top_clients", "volume_by_tier", "volume_by_symbol")
+_GATES = ("null_percent", "type_percent", "range_percent")
 
 
 def batch(spark: SparkSession, args: Namespace) -> None:
@@ -67,6 +72,13 @@ def lake(spark: SparkSession, args: Namespace) -> None:
     log.info("Quality of the layers: %s", reports)
 
 
+def gate(spark: SparkSession, args: Namespace) -> None:
+    """Publish the daily batches that pass the quality gates and hold back the others."""
+    limits = GateLimits(args.as_of, **{name: getattr(args, name) for name in _GATES})
+    report = load_through_gates(_trades(spark, args), args.output, limits).read()
+    log.info("Held back %d batches", report.where(~F.col("passed")).count())
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Add the trades that arrived since the last refresh to a weekly table."""
     RefreshedTable(spark, args.output, args.table_name).refresh(_trades(spark, args), args.before)
@@ -83,6 +95,25 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_weeks(raw, args.output, *weeks, _weekly_options(args), args.table_name)
 
 
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Carry corrections into the weekly table that was built from the given trades."""
+    corrections = spark.read.parquet(args.corrections)
+    changes = restate_weekly_table(_trades(spark, args), corrections, args.output, args.table_name)
+    log.info("Restated %d weekly rows", changes.count())
+
+
+def reload(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV deliveries, letting a redelivered file replace its earlier version."""
+    RedeliveryLoader(spark, args.output).load(spark.read.parquet(args.deliveries))
+
+
+def extracts(spark: SparkSession, args: Namespace) -> None:
+    """Refresh all dashboard extracts from a weekly table."""
+    weekly = spark.read.parquet(args.weekly)
+    for name in EXTRACTS:
+        refresh_extract(weekly, args.output, name)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job."""
     job = STREAM_JOBS[args.job](spark, args.output)
@@ -128,6 +159,11 @@ def build_parser() -> ArgumentParser:
     options = command(lake, data_dir=tables, output=folder, run_id="repeat an id to resume its run")
     options.add_argument("--table-name", default=DEFAULT_TABLE_NAME, help=name)
 
+    options = command(gate, trades=trades, output=folder)
+    options.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="the present")
+    for limit in _GATES:
+        options.add_argument(_flag(limit), type=float, default=getattr(GateLimits, limit))
+
     options = command(refresh, trades=trades, output=weekly)
     options.add_argument("--before", type=datetime.fromisoformat, help="ignore later arrivals")
     options.add_argument("--table-name", help=name)
@@ -141,6 +177,12 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--table-name", help=name)
     _add_weekly_options(options)
 
+    options = command(restate, trades=trades, corrections="corrections as Parquet", output=weekly)
+    options.add_argument("--table-name", help=name)
+
+    command(reload, deliveries="a Parquet table of CSV deliveries", output=folder)
+    command(extracts, weekly=weekly, output=folder)
+
     options = command(stream, landing="the folder that has a subfolder per feed", output=folder)
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("--every", help="an interval; without it the job stops once caught up")

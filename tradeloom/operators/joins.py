@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.measures import sum_or_zero
-from tradeloom.session import checkpoint, shuffle_tasks
+from tradeloom.session import checkpoint, shuffle_tasks, size_setting
 
-BROADCAST_SETTING = "spark.tradeloom.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured as JSON text, are within ``spark.tradeloom.broadcastBytes``.
+    """Whether the rows, measured as JSON text, are within the session's broadcast threshold.
 
+    Spark itself plans from estimates, and learns true sizes only after shuffling both sides.
     This reads the rows, so they should be stored, cached or checkpointed.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return rows.agg(sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= limit
+    limit = size_setting(rows.sparkSession, BROADCAST_SETTING)
+    size = sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))
+    return limit > 0 and rows.agg(size).first()[0] <= limit
 
 
 def join_lookup(

@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -66,6 +67,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A size from the session's settings, such as ``10MB``, in bytes."""
+    size = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -82,5 +90,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those settings that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

@@ -16,6 +16,12 @@ from tradeloom.streaming.feeds import CORRECTIONS, TRADES
 from tradeloom.streaming.job import StreamJob
 from tradeloom.streaming.memory import BatchLog, Snapshot
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _BUCKETS = 16
 _TOTALS_DDL = f"{WEEK} date, client_type string, total_volume double, trade_count bigint"
 _BALANCES_DDL = (
@@ -33,11 +39,12 @@ class CorrectedTotals(StreamJob):
     original changes a row's adjustment, the earlier adjustment is taken back.
 
     Any trade may be corrected at any time, so the state store holds one small entry per row.
-    Large deployments should configure Spark's RocksDB state store for this job.
+    Unless the session says otherwise that store is RocksDB, which keeps them off the heap.
     """
 
     feeds = (TRADES, CORRECTIONS)
     output_mode = "update"
+    settings = _STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
