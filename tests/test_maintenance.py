@@ -13,7 +13,7 @@ from tradeloom.plans.corrections import CorrectableTrades, restate_weekly_table
 from tradeloom.plans.incremental import RefreshedTable, ServingTable, backfill_weeks
 from tradeloom.plans.redelivery import RedeliveryLoader
 from tradeloom.plans.weekly_batch import load_weekly_table
-from tradeloom.schema import WEEK
+from tradeloom.schema import WEEK, RefusedInputError
 from tradeloom.sources.filesystem import Location
 from tradeloom.sources.inputs import read_table
 from tradeloom.sources.tables import MergeTable, Table
@@ -80,6 +80,16 @@ def test_a_backfill_empties_a_week_and_spares_those_outside_its_range(table_of,
     assert data_files(tmp_path / f"{WEEK}={THREE}") == spared
 
 
+def test_a_job_refuses_a_table_that_another_kind_of_job_keeps(spark, table_of, tmp_path):
+    raw, rebuilt, grown = table_of([trade()]), str(tmp_path / "rebuilt"), str(tmp_path / "grown")
+    load_weekly_table(raw, rebuilt, DROP)
+    RefreshedTable(spark, grown).refresh(raw)
+    with pytest.raises(RefusedInputError, match="exact_pnl"):
+        RefreshedTable(spark, rebuilt).refresh(raw)
+    with pytest.raises(RefusedInputError, match="exact_pnl"):
+        backfill_weeks(raw, grown, ONE, TWO, DROP)
+
+
 def test_only_a_newer_usable_delivery_replaces_a_file(spark, table_of, tmp_path):
     loader = RedeliveryLoader(spark, str(tmp_path))
     first = [

@@ -119,15 +119,26 @@ def column_types(rows: DataFrame, coerced: DataFrame) -> DataFrame:
 
     Only the schema of ``coerced`` is used.
     """
-    text = F.col("text")
+    text, kind = F.col("text"), F.col("kind")
+    narrowest = first_label(
+        {
+            "integer": parse_integer(text).isNotNull(),
+            "time": parse_timestamp(text).isNotNull(),
+            "number": parse_number(text).isNotNull(),
+        }
+    )
     counts = {
         "filled_count": F.count(text),
-        "integer_count": F.count(parse_integer(text)),
-        "number_count": F.count(parse_number(text)),
-        "time_count": F.count(parse_timestamp(text)),
+        "integer_count": F.count_if(kind == "integer"),
+        "number_count": F.count_if(kind.isin("integer", "number")),
+        "time_count": F.count_if(kind == "time"),
     }
-    values = melt(rows, {name: F.col(name).cast("string") for name in rows.columns}, "text")
-    counted = values.groupBy("column_name").agg(*(c.alias(name) for name, c in counts.items()))
+    counted = (
+        melt(rows, {name: F.col(name).cast("string") for name in rows.columns}, "text")
+        .withColumn("kind", F.when(text.rlike(r"\d"), narrowest))
+        .groupBy("column_name")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
 
     filled = F.col("filled_count")
     inferred = first_label(

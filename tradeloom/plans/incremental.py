@@ -121,6 +121,7 @@ def backfill_weeks(
         raise ValueError("The last week of a backfill lies before the first")
     rebuilt = weekly_trades(raw, options).where(F.col(WEEK).between(first_week, last_week))
     table = Table(raw.sparkSession, path, rebuilt.schema, [WEEK], name)
+    table.require_same_columns()
     in_range = [week for week in table.partitions() if str(first_week) <= week <= str(last_week)]
     table.replace_partitions(checkpoint(rebuilt), covering=in_range)
     return table

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class BatchOutputs:
     table_name: str | None = None
 
     @classmethod
-    def under(cls, folder: str, table_name: str | None = None) -> "BatchOutputs":
+    def under(cls, folder: str, table_name: str | None = None) -> Self:
         """All outputs side by side in one folder."""
         return cls(
             table=f"{folder}/weekly",

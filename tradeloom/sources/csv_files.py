@@ -60,7 +60,8 @@ def with_header(deliveries: DataFrame) -> DataFrame:
 def delivered_records() -> Column:
     """The visible lines that follow the header in a delivery's ``content``."""
     body = F.regexp_replace("content", _FIRST_VISIBLE_LINE, "")
-    return F.filter(F.split(body, r"[\r\n]"), lambda line: line.rlike(_VISIBLE))
+    lines = F.split(F.replace(body, F.lit("\r"), F.lit("\n")), "\n")
+    return F.filter(lines, lambda line: line.rlike(_VISIBLE))
 
 
 def delivery_lines(deliveries: DataFrame, spread_bytes: int = 4 * 1024 * 1024) -> DataFrame:

@@ -22,17 +22,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     # from_json stops after the first value and would miss trailing text. So the payload is read
     # as the first of two list items, and is whole only if the second one comes through intact.
     length = F.octet_length("payload").cast("string")
-    envelope = F.concat(
-        F.lit('{"items":['), "payload", F.lit(',{"_length":'), length, F.lit("}]}")
-    )
+    envelope = F.concat(F.lit('{"items":['), "payload", F.lit(',{"_length":'), length, F.lit("}]}"))
     decoded = with_costly_columns(
         messages, {"envelope": F.from_json(envelope, _ENVELOPE_DDL, _STRICT_JSON)}
     )
     trade, end = F.get("envelope.items", 0), F.get("envelope.items", 1)
     is_whole = F.isnull("envelope._corrupt") & trade.isNotNull() & (end["_length"] == length)
-    fields = {field: F.when(is_whole, trade[field]) for field in TRADE_FIELDS}
-    decoded = decoded.withColumns({"is_malformed": ~is_whole.eqNullSafe(True), **fields})
-    return decoded.drop("envelope")
+    checked = decoded.withColumn("is_malformed", ~is_whole.eqNullSafe(True))
+    is_readable = ~F.col("is_malformed")
+    fields = {field: F.when(is_readable, trade[field]) for field in TRADE_FIELDS}
+    return checked.withColumns(fields).drop("envelope")
 
 
 def message_trades(messages: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Plain partitioned Parquet tables, which any engine can read, and the ways to update them.
 
-A table has one writer at a time.
-Partition values are dates, integers or plain words, never null.
+A table has one writer at a time. Partition values are dates, integers or plain words, never null.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradeloom.schema import RefusedInputError
 from tradeloom.sources.filesystem import Location
 
 
@@ -62,6 +62,13 @@ class Table:
         names = self._location.names()
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def require_same_columns(self) -> None:
+        """Refuse to update stored partitions that another kind of job, or other options, wrote."""
+        for value in self.partitions()[:1]:
+            stored = self.spark.read.option("basePath", self.path).parquet(self._folder(value))
+            if different := sorted(set(stored.columns) ^ set(self.schema.names)):
+                raise RefusedInputError(f"The table at {self.path} differs in columns {different}")
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, and point the table's name at it."""
         self._location.require_replaceable()
@@ -160,10 +167,11 @@ class MergeTable(Table):
         """
         if self.has_merged(step):
             return
+        self.require_same_columns()
         changed = change(self.read_partitions(partitions))
         self._staged.replace(changed)
-        intent = {"step": step, "covering": sorted(partitions) if deletes else [], "note": note}
-        self._intent.write_json(intent)
+        covering = sorted(map(str, partitions)) if deletes else []
+        self._intent.write_json({"step": step, "covering": covering, "note": note})
         self._publish_staged()
 
     def has_merged(self, step: int) -> bool:

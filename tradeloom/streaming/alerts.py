@@ -72,8 +72,8 @@ class QualityAlerts(StreamJob):
     """Keeps ``windows``: each source's null and drop counts over a day that slides by six hours.
 
     A window with at least ``min_rows`` rows alerts if either count exceeds ``limit_percent``.
-    Rows are expected in order of arrival; ``disorder`` is how far they may stray from it before
-    Spark has forgotten their windows.
+    Rows are expected in order of arrival; ``disorder`` is how far they may stray from it. Beyond
+    that the watermark leaves them uncounted, as it does rows that claim to arrive before 1970.
     """
 
     feeds = (TRADES,)

@@ -87,8 +87,9 @@ class MessageJob(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(unseen_messages(batch, self._seen, batch_id)) as messages:
-            self._seen.append(messages, batch_id)
             self.write_messages(messages, batch_id)
+            # This comes last because writing to the log drops every cache that was read from it.
+            self._seen.append(messages, batch_id)
 
     @abstractmethod
     def write_messages(self, messages: DataFrame, batch_id: int) -> None:
