@@ -41,7 +41,7 @@ def weekly_volume(weekly: DataFrame) -> DataFrame:
 def top_symbols(weekly: DataFrame, count: int = 10) -> DataFrame:
     """Each week's most traded symbols, their share of the week and their rank a week earlier."""
     ranked = with_running(
-        volume_by_symbol(weekly, [WEEK]),
+        checkpoint(volume_by_symbol(weekly, [WEEK])),
         [WEEK],
         greatest_first("total_volume", "symbol"),
         volume_rank=Running(F.lit(1)),

@@ -47,6 +47,8 @@ def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort the rows across the cluster and label each with its slice.
 
     Range bounds are sampled, so the labels are checkpointed to be the same for every reader.
+    To order by a floating-point sum, checkpoint it first: recomputed after the loss of an executor
+    it could come out a little different, and so fall in two ranges or in none.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = {SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}

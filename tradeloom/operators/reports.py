@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.measures import settled, sum_or_zero, volume_label
 from tradeloom.operators.ordering import first_rows, first_rows_per_group, with_rank
 from tradeloom.schema import WEEK
+from tradeloom.session import checkpoint
 
 TOP_CLIENTS = 3
 
@@ -32,7 +33,7 @@ def client_totals(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def client_ranking(totals: DataFrame) -> DataFrame:
     """Every client's totals with a ``volume_rank`` over all clients."""
     order = greatest_first("total_volume", "user_id")
-    return with_rank(client_totals(totals), [], order, "volume_rank")
+    return with_rank(checkpoint(client_totals(totals)), [], order, "volume_rank")
 
 
 def top_clients(
@@ -67,5 +68,5 @@ def volume_by_symbol(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def symbol_ranking(totals: DataFrame) -> DataFrame:
     """All symbols with their volume, their ``volume_rank`` and the volume as printed on a bar."""
     order = greatest_first("total_volume", "symbol")
-    ranked = with_rank(volume_by_symbol(totals), [], order, "volume_rank")
+    ranked = with_rank(checkpoint(volume_by_symbol(totals)), [], order, "volume_rank")
     return ranked.withColumn("volume_label", volume_label("total_volume"))
