@@ -1,5 +1,9 @@
 """Every ready-made query against its SQL statement: on sample data, odd rows and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Lock
+
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -9,11 +13,33 @@ QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run side by side: on so few rows one keeps a single core busy."""
+    # Two runs of one query would compete for its table's name in the catalog.
+    turns = {name: Lock() for name in STATED}
+
+    def compare(name: str, data_dir: str) -> None:
+        with turns[name]:
+            assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    query, data_dir = QUERIES[name], request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 def test_every_query_says_what_it_does():
