@@ -62,6 +62,16 @@ def test_a_correction_reaches_the_dashboards(spark, tmp_path):
     assert spark.read.parquet(f"{data}/extracts/tier_pnl").first().total_pnl == -40
 
 
+def test_a_stream_goes_live_where_its_replay_ended(spark, table_of, tmp_path):
+    archived = [message("2024-10-01"), message("2024-10-02")]
+    data, out = write_tables(tmp_path, trade_messages=archived), tmp_path / "out"
+    replay = f"replay top-clients --data-dir {data} --output {out} --periods 1"
+    assert (run(replay), run(replay)) == (0, 1)
+    MESSAGES.land(table_of([archived[0], message("2024-10-03")], MESSAGES.name), f"{out}/landing")
+    assert run(f"stream top-clients --landing {out}/landing --output {out}") == 0
+    assert spark.read.parquet(f"{out}/report").first().total_volume == 3
+
+
 def test_help_lists_the_queries_with_their_purpose(capsys):
     with pytest.raises(SystemExit):
         run("query --help")

@@ -28,6 +28,8 @@ from tradeloom.schema import RefusedInputError
 from tradeloom.session import build_session
 from tradeloom.sources.csv_files import INPUT_FORMATS
 from tradeloom.sources.exports import replace_database_table, write_extract
+from tradeloom.sources.inputs import read_table
+from tradeloom.streaming import replay as history
 from tradeloom.streaming.alerts import LateTrades, QualityAlerts, SourceSilence
 from tradeloom.streaming.corrections import CorrectedTotals
 from tradeloom.streaming.ingest import CleanDeduplicator, FeedIngest, FileLoader
@@ -120,6 +122,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job.start(args.landing, args.every, args.batch_bytes).awaitTermination()
 
 
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Fill a new streaming job's tables from archived input tables, before it goes live."""
+    job = STREAM_JOBS[args.job](spark, args.output)
+    archives = [read_table(spark, args.data_dir, feed.name) for feed in job.feeds]
+    history.replay(job, *archives, periods=args.periods)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and store its result or show the first rows."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -188,6 +197,10 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--every", help="an interval; without it the job stops once caught up")
     options.add_argument("--batch-bytes", type=int, help="the input per micro-batch")
 
+    options = command(replay, data_dir=tables, output=folder)
+    options.add_argument("job", choices=STREAM_JOBS)
+    options.add_argument("--periods", type=int, default=2, help="the number of micro-batches")
+
     options = command(query, data_dir=tables)
     options.add_argument("--output", help="store the result here as Parquet")
     names = options.add_subparsers(dest="name", required=True, metavar="NAME")

@@ -5,18 +5,20 @@ and order into *slices* of similar size, so a large group spans many slices. Win
 within a slice, and start from a summary of the group's other slices.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tradeloom.functions.conditions import any_of
 from tradeloom.session import checkpoint, shuffle_tasks
 
 SLICE = "_slice"
 _POSITION = "_position"
 _WHOLE_TABLE = "_whole_table"
+_FRAME_ENDS = {"before": -1, "through": Window.currentRow, "all": Window.unboundedFollowing}
 
 Order = Sequence[Column | str]
 
@@ -69,8 +71,7 @@ def with_running(
     sliced = in_slices(rows, [*keys, *order])
     sliced = sliced.withColumns({name: spec.value for name, spec in aggregates.items()})
 
-    # A whole-group aggregate comes complete with the opening row, so the rows add nothing to it.
-    result = sliced.drop(*(name for name, spec in aggregates.items() if spec.reach == "all"))
+    result = sliced
     by_group = {
         (*keys, *per): {name: spec for name, spec in aggregates.items() if spec.per == per}
         for per in sorted({spec.per for spec in aggregates.values()})
@@ -81,7 +82,7 @@ def with_running(
     result = result.repartitionById(shuffle_tasks(rows.sparkSession), SLICE)
     for group, specs in by_group.items():
         within_slice = Window.partitionBy(*group, SLICE).orderBy(F.asc_nulls_first(_POSITION))
-        result = result.withColumns(_accumulate(specs, within_slice, whole=Window.currentRow))
+        result = result.withColumns(_accumulate(specs, within_slice))
     return result.dropna(subset=_POSITION).drop(SLICE, _POSITION, _WHOLE_TABLE)
 
 
@@ -109,23 +110,37 @@ def first_rows_per_group(
 def _opening_rows(
     sliced: DataFrame, group: Sequence[str], specs: Mapping[str, Running]
 ) -> DataFrame:
-    """What each slice of a group inherits. Having no position, these rows sort first in it."""
+    """What each slice of a group inherits from its other slices.
+
+    A group within one slice inherits nothing. Having no position, these rows sort first.
+    """
     summaries = sliced.groupBy(*group, SLICE).agg(
         *(spec.combine(name).alias(name) for name, spec in specs.items())
     )
-    across_slices = Window.partitionBy(*group).orderBy(SLICE)
-    inherited = _accumulate(specs, across_slices, through=-1, whole=Window.unboundedFollowing)
-    return summaries.withColumns(inherited).dropna(how="all", subset=list(specs))
+    slices = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+
+    def inherited(order: Column, reaches: Collection[str]) -> Column:
+        others = slices.orderBy(order)
+        return F.struct(
+            *(
+                F.when(F.lit(spec.reach in reaches), spec.combine(name).over(others)).alias(name)
+                for name, spec in specs.items()
+            )
+        )
+
+    both_sides = F.array(inherited(F.asc(SLICE), _FRAME_ENDS), inherited(F.desc(SLICE), ["all"]))
+    return (
+        summaries.withColumn("_sides", both_sides)
+        .select(*group, SLICE, F.inline("_sides"))
+        .where(any_of(F.isnotnull(name) for name in specs))
+    )
 
 
-def _accumulate(
-    specs: Mapping[str, Running], window: WindowSpec, whole: int, through: int = Window.currentRow
-) -> dict[str, Column]:
-    """Each aggregate over the window, from its start to the frame end that suits its reach."""
-    frame_end = {"before": -1, "through": through, "all": whole}
+def _accumulate(specs: Mapping[str, Running], window: WindowSpec) -> dict[str, Column]:
+    """Each aggregate over the window, from its start to as far as the aggregate reaches."""
     return {
         name: spec.combine(name).over(
-            window.rowsBetween(Window.unboundedPreceding, frame_end[spec.reach])
+            window.rowsBetween(Window.unboundedPreceding, _FRAME_ENDS[spec.reach])
         )
         for name, spec in specs.items()
     }

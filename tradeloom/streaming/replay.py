@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import wall_clock
+from tradeloom.schema import RefusedInputError
+from tradeloom.sources.filesystem import Location
 from tradeloom.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, *archives: DataFrame, periods: int = 2) -> DataFrame:
-    """Send one archive through each feed of the job, and return the job's output.
+    """Send one archive through each feed of a new job, and return the job's output.
 
     The rows are landed unchanged in ``landing`` under the job's folder, one period of arrival time
     after the other. After each the job resumes from its checkpoint and catches up. To go live,
     start it on that same landing folder.
     """
     landing = f"{job.folder}/landing"
+    if Location(job.spark, job.folder).names():
+        raise RefusedInputError(f"A replay into {job.folder} would repeat what is already there")
     pieces = {
         feed: _by_period(rows, feed.arrival, periods)
         for feed, rows in zip(job.feeds, archives, strict=True)
