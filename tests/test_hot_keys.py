@@ -84,6 +84,15 @@ def test_lookups_equal_plain_joins_at_any_size(spark, configure, skewed, how, br
     assert largest_task_share(joined) < 0.25
 
 
+def test_facts_without_a_key_are_spread_too(spark, configure, skewed):
+    configure(BROADCAST_SETTING, -1)
+    facts = skewed.withColumn("key", F.nullifzero("key"))
+    lookup = spark.range(30).selectExpr("id AS key", "id * 10 AS label")
+    joined = join_lookup(facts, lookup, ["key"], spread_by="id", how="left")
+    assert_rows(joined, facts.join(lookup, "key", "left"))
+    assert largest_task_share(joined) < 0.25
+
+
 @pytest.mark.parametrize(
     "name", ["late_arrival_report", "price_outliers", "marked_positions", "quality_gated_load"]
 )

@@ -11,6 +11,7 @@ from tradeloom.operators.quality import reconcile
 from tradeloom.operators.weekly import WeeklyOptions, weekly_trades
 from tradeloom.plans.corrections import CorrectableTrades, restate_weekly_table
 from tradeloom.plans.incremental import RefreshedTable, ServingTable, backfill_weeks
+from tradeloom.plans.layers import build_clean_layer
 from tradeloom.plans.redelivery import RedeliveryLoader
 from tradeloom.plans.weekly_batch import load_weekly_table
 from tradeloom.schema import WEEK, RefusedInputError
@@ -80,6 +81,14 @@ def test_a_backfill_empties_a_week_and_spares_those_outside_its_range(table_of,
     assert data_files(tmp_path / f"{WEEK}={THREE}") == spared
 
 
+def test_a_backfill_from_the_clean_layer_opens_no_distant_week(table_of, tmp_path):
+    layer = build_clean_layer(table_of([trade(str(ONE)), trade(str(THREE))]), f"{tmp_path}/clean")
+    for distant in data_files(f"{layer.path}/{WEEK}={THREE}"):
+        distant.write_text("made unreadable for this test")
+    table = backfill_weeks(layer.read(), f"{tmp_path}/weekly", ONE, ONE, DROP)
+    assert_rows(table.read(), [(ONE, "bronze", 1, "AAA", 1.0, 1, 10.0, -10.0)])
+
+
 def test_a_job_refuses_a_table_that_another_kind_of_job_keeps(spark, table_of, tmp_path):
     raw, rebuilt, grown = table_of([trade()]), str(tmp_path / "rebuilt"), str(tmp_path / "grown")
     load_weekly_table(raw, rebuilt, DROP)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.conditions import any_of
 from tradeloom.functions.measures import sum_or_zero
 from tradeloom.session import checkpoint, shuffle_tasks, size_setting
 
@@ -37,8 +38,10 @@ def join_lookup(
 
     hot_keys = F.broadcast(_hot_keys(facts, keys))
     ways = F.coalesce("_ways", F.lit(1))
-    salted = facts.join(hot_keys, list(keys), "left")
-    salted = salted.withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways)).drop("_ways")
+    scatter = F.xxhash64(spread_by)
+    # A null key matches nothing, so its facts may go to any task.
+    salt = F.when(any_of(map(F.isnull, keys)), scatter).otherwise(F.pmod(scatter, ways))
+    salted = facts.join(hot_keys, list(keys), "left").withColumn("_salt", salt).drop("_ways")
     copied = lookup.join(hot_keys, list(keys), "left")
     copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_ways")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

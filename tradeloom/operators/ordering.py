@@ -5,7 +5,7 @@ and order into *slices* of similar size, so a large group spans many slices. Win
 within a slice, and start from a summary of the group's other slices.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -71,11 +71,11 @@ def with_running(
     sliced = in_slices(rows, [*keys, *order])
     sliced = sliced.withColumns({name: spec.value for name, spec in aggregates.items()})
 
-    result = sliced
     by_group = {
         (*keys, *per): {name: spec for name, spec in aggregates.items() if spec.per == per}
         for per in sorted({spec.per for spec in aggregates.values()})
     }
+    result = sliced
     for group, specs in by_group.items():
         result = result.unionByName(_opening_rows(sliced, group, specs), allowMissingColumns=True)
     # One slice per task: hashing would now and then put several large ones together.
@@ -117,20 +117,15 @@ def _opening_rows(
     summaries = sliced.groupBy(*group, SLICE).agg(
         *(spec.combine(name).alias(name) for name, spec in specs.items())
     )
-    slices = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
-
-    def inherited(order: Column, reaches: Collection[str]) -> Column:
-        others = slices.orderBy(order)
-        return F.struct(
-            *(
-                F.when(F.lit(spec.reach in reaches), spec.combine(name).over(others)).alias(name)
-                for name, spec in specs.items()
-            )
-        )
-
-    both_sides = F.array(inherited(F.asc(SLICE), _FRAME_ENDS), inherited(F.desc(SLICE), ["all"]))
+    preceding = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    from_earlier, from_later = [], []
+    for name, spec in specs.items():
+        combined = spec.combine(name)
+        from_earlier.append(combined.over(preceding.orderBy(SLICE)).alias(name))
+        later = combined.over(preceding.orderBy(F.desc(SLICE)))
+        from_later.append((later if spec.reach == "all" else F.lit(None)).alias(name))
     return (
-        summaries.withColumn("_sides", both_sides)
+        summaries.withColumn("_sides", F.array(F.struct(*from_earlier), F.struct(*from_later)))
         .select(*group, SLICE, F.inline("_sides"))
         .where(any_of(F.isnotnull(name) for name in specs))
     )

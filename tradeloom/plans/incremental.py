@@ -1,6 +1,6 @@
 """Keep a stored weekly table current without rebuilding it: refresh, upsert and backfill."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,10 +115,15 @@ def backfill_weeks(
     """Recompute the weeks that start from ``first_week`` through ``last_week``, and no others.
 
     A stored week in the range that no longer has a trade is emptied. ``options`` must be those
-    with which the weekly batch built the table.
+    with which the weekly batch built the table. ``raw`` may also be a clean layer stored by week,
+    of which only the folders in and next to the range are then read.
     """
     if last_week < first_week:
         raise ValueError("The last week of a backfill lies before the first")
+    if WEEK in raw.columns:
+        # The margin allows for a layer whose weeks start on another day.
+        margin = timedelta(days=6)
+        raw = raw.where(F.col(WEEK).between(first_week - margin, last_week + margin))
     rebuilt = weekly_trades(raw, options).where(F.col(WEEK).between(first_week, last_week))
     table = Table(raw.sparkSession, path, rebuilt.schema, [WEEK], name)
     table.require_same_columns()
