@@ -125,6 +125,13 @@ def test_corrections_take_trades_back_exactly_and_may_come_first(spark, send, tm
     assert_rows(send(job, [trade(row_id=4)], repairs), [(week, "bronze", 2.25, 2)])
 
 
+def test_a_jobs_own_settings_reach_its_query_but_not_the_session(spark, send, tmp_path):
+    job = CorrectedTotals(spark, str(tmp_path))
+    send(job, [trade()], [])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert [spark.conf.get(key, None) for key in job.settings] == [None, None]
+
+
 def test_malformed_messages_are_landed_and_quarantined_with_their_payload(spark, send, tmp_path):
     job = FeedIngest(spark, str(tmp_path))
     # The payload is made up, and cut off on purpose.

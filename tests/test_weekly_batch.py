@@ -12,8 +12,10 @@ from tests.helpers import HEADER, data_files, report_lines, trade
 from tradeloom.operators.blanks import BlankTimestampError
 from tradeloom.operators.cleaning import Dialect
 from tradeloom.operators.weekly import WeeklyOptions, weekly_trades
+from tradeloom.plans.checks import ReconciliationError
 from tradeloom.plans.weekly_batch import (
     BatchOutputs,
+    export_top_clients,
     export_volume_by_symbol,
     run_batch,
     run_file_batch,
@@ -185,6 +187,25 @@ def test_a_tie_for_third_place_goes_to_the_smaller_user(table_of, outputs):
     assert [line.split(",")[0] for line in report_lines(outputs.top_clients)[1:]] == ["9", "8", "6"]
 
 
+def test_the_report_by_pnl_is_in_order_of_signed_pnl(table_of, outputs):
+    raw = table_of([trade(user_id=user, quantity=str(5 - user)) for user in (1, 2, 3, 4)])
+    export_top_clients(weekly_trades(raw, DROP), outputs.top_clients, by="total_pnl")
+    assert report_lines(outputs.top_clients)[1:] == ["4,1.0,-10.0", "3,2.0,-20.0", "2,3.0,-30.0"]
+
+
+@pytest.mark.parametrize(
+    ("step", "faulty"),
+    [("complete_trades", lambda raw: raw), ("strict_weekly", lambda parsed: parsed)],
+)
+def test_the_strict_batch_stores_nothing_if_a_check_fails(
+    table_of, outputs, monkeypatch, step, faulty
+):
+    monkeypatch.setattr(f"tradeloom.plans.weekly_batch.{step}", faulty)
+    with pytest.raises(ReconciliationError):
+        run_strict_batch(table_of([trade(), trade(), trade(side=None)]), outputs)
+    assert not data_files(outputs.table)
+
+
 def test_the_strict_batch_keeps_any_tier_but_no_incomplete_row(table_of, outputs):
     rows = [trade(), trade(side=None), trade("soon"), trade(client_type="VIP", quantity="ten")]
     result = run_strict_batch(table_of(rows), outputs)
