@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tests.helpers import data_files, stopping_at
+from tests.helpers import data_files, report_lines, stopping_at
 from tradeloom.session import CHECKPOINT_SETTING, checkpoint, fresh_folder, shared_folder
 from tradeloom.sources.exports import write_csv_report
 from tradeloom.sources.filesystem import Location
@@ -59,6 +59,14 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
+def test_a_csv_report_prints_large_amounts_in_full_and_reads_back_exactly(spark, tmp_path):
+    amounts = [(-24622227.2301,), (9.5,), (1e7 + 1 / 3,), (1e12,)]
+    rows = spark.createDataFrame(amounts[::-1], "amount double")
+    assert write_csv_report(rows, str(tmp_path), ["amount"]).collect() == amounts
+    printed = ["amount", "-24622227.2301", "9.5", "10000000.333333334", "1000000000000.0"]
+    assert report_lines(tmp_path) == printed
+
+
 def test_tasks_that_fail_and_are_retried_write_their_rows_once(spark, table):
     def fail_halfway_at_first(batches):
         for batch in batches:

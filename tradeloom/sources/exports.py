@@ -6,6 +6,7 @@ Each writer creates absent folders and replaces what an earlier run wrote.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tradeloom.sources.filesystem import Location
 from tradeloom.sources.tables import Table
@@ -20,7 +21,8 @@ def write_csv_report(rows: DataFrame, path: str, order: Sequence[Column | str])
     """
     Location(rows.sparkSession, path).require_replaceable()
     one_file = rows.repartition(1).sortWithinPartitions(*order)
-    one_file.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    amounts = {name: _plain_digits(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
+    one_file.withColumns(amounts).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS).csv(path)
 
 
@@ -38,3 +40,10 @@ def replace_database_table(
     the number of connections.
     """
     rows.write.jdbc(url, table, mode="overwrite", properties=dict(options or {}))
+
+
+def _plain_digits(amount: Column) -> Column:
+    """An amount as text, without the exponent that Spark prints from ten million upwards."""
+    is_large = F.abs(amount).between(1e7, 1e18)
+    digits = F.call_function("format_number", amount, F.lit("0.0#########"))
+    return F.when(is_large, digits).otherwise(amount.cast("string"))
