@@ -47,11 +47,15 @@ class Location:
             stream.close()
 
     def write_json(self, content: dict) -> None:
-        """Create a file that appears whole or not at all. Dates and times become ISO text."""
+        """Create a JSON file. Dates and times become ISO text."""
+        self.write_bytes(json.dumps(content, default=str).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a file that appears whole or not at all."""
         draft = self._sibling(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._hadoop_path)
         try:
-            stream.write(json.dumps(content, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
