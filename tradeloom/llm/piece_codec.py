@@ -24,8 +24,18 @@ from tradeloom.llm.piece_vocabulary import PieceVocabulary, normalised
 from tradeloom.llm.texts import Texts
 from tradeloom.llm.word_cache import TOKEN_ID, WordCache
 
+# UTF-8 uses neither byte. Control ids are spelled as the first, which ends any unfinished character
+# and then vanishes. Byte ids never yield it, since they are given the second in its place.
+_CONTROL, _INVALID = b"\xfe", b"\xff"
 _EACH_BAD_BYTE = "tradeloom.replace_each_byte"
-codecs.register_error(_EACH_BAD_BYTE, lambda error: ("�", error.start + 1))
+
+
+def _replace_one_byte(error: UnicodeDecodeError) -> tuple[str, int]:
+    is_control = error.object.startswith(_CONTROL, error.start)
+    return "" if is_control else "\N{REPLACEMENT CHARACTER}", error.start + 1
+
+
+codecs.register_error(_EACH_BAD_BYTE, _replace_one_byte)
 
 
 def encode_pieces(
@@ -172,11 +182,13 @@ class Decoder:
     """Turns batches of packed ids back into texts."""
 
     def __init__(self, vocabulary: PieceVocabulary):
-        opening = list(vocabulary.surfaces)
+        respelled = {b"": _CONTROL, _CONTROL: _INVALID}
+        surfaces = [respelled.get(surface, surface) for surface in vocabulary.surfaces]
+        opening = list(surfaces)
         for piece, token_id in vocabulary.ids.items():
             opening[token_id] = piece.removeprefix(" ").encode()
         # The second half spells each id as a text's first, without the space that encoding adds.
-        self._surfaces = pa.array(vocabulary.surfaces + opening, pa.large_binary())
+        self._surfaces = pa.array(surfaces + opening, pa.large_binary())
         self._is_visible = np.array([bool(surface) for surface in vocabulary.surfaces])
 
     def decode(self, packed: pa.Array) -> pa.Array:
