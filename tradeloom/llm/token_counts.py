@@ -30,6 +30,7 @@ _SYMBOL_BITS = 21
 _RECENT_BITS = 20
 _SCATTER = np.int64(0x1E3779B97F4A7C15)
 _FEW_COMPLETIONS = 48
+_LOOK_BACK = 32
 
 # A token under way: its characters so far, the token before it, and how many tokens the text has
 # gained since it began.
@@ -150,6 +151,8 @@ class TokenCounter:
     def __init__(
         self, vocabulary: PieceVocabulary, chunk_size: int = 256, max_transitions: int = 600_000
     ):
+        if chunk_size < _LOOK_BACK:
+            raise ValueError(f"It takes chunks of {_LOOK_BACK} symbols to guess an entry state")
         self._vocabulary = vocabulary
         self._chunk_size = chunk_size
         self._max_transitions = max_transitions
@@ -185,7 +188,7 @@ class TokenCounter:
         on all chunks with the same first guess, which settles a whole run in a few rounds.
         """
         count = len(chunks)
-        look_back = chunks[:-1, -(self._chunk_size // 8 + 1) :]
+        look_back = chunks[:-1, -_LOOK_BACK:]
         guesses = np.append(START, self._transducer.run(np.full(count - 1, START), look_back)[0])
         entries = exits = np.empty((count, 0), np.int64)
         emitted = []
