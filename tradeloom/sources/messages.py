@@ -12,17 +12,24 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt",
 }
+# Whatever follows the previous match, strings taken whole, and then a number in a value's place.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n]*+[,}\]])"
+)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the seven trade fields of each ``payload`` as text, and ``is_malformed``.
 
     A payload is malformed unless it is exactly one JSON object. Its fields are then all null.
+    Numbers are quoted before parsing, so that they keep their spelling.
     """
     # from_json stops after the first value and would miss trailing text. So the payload is read
     # as the first of two list items, and is whole only if the second one comes through intact.
     length = F.octet_length("payload").cast("string")
-    envelope = F.concat(F.lit('{"items":['), "payload", F.lit(',{"_length":'), length, F.lit("}]}"))
+    quoted = F.regexp_replace("payload", _NEXT_NUMBER, '$1"$2"')
+    envelope = F.concat(F.lit('{"items":['), quoted, F.lit(',{"_length":'), length, F.lit("}]}"))
     decoded = with_costly_columns(
         messages, {"envelope": F.from_json(envelope, _ENVELOPE_DDL, _STRICT_JSON)}
     )
