@@ -12,7 +12,7 @@ from tests.comparison import assert_matches_sql, assert_rows
 from tests.helpers import trade
 from tradeloom.models.anomalies import score_trades
 from tradeloom.models.forecast import forecast_volumes
-from tradeloom.models.price_ranges import fit_price_ranges
+from tradeloom.models.price_ranges import fit_price_ranges, range_violations
 from tradeloom.models.segments import TRAITS, segment_clients
 from tradeloom.models.tier_classifier import held_out_accuracy, suggest_tiers
 from tradeloom.operators.cleaning import clean_trades, parse_trades
@@ -153,10 +153,26 @@ def test_planted_anomalies_are_found_for_the_right_reason(table_of):
     newcomer = usual(hour=3, user_id=2, symbol="NEW", quantity="10000")
     rows = [*(usual() for _ in range(1000)), newcomer, *planted.values()]
     scored = score_trades(clean_trades(table_of(rows)), threshold=3)
-    expected = [(row["row_id"], reason) for reason, row in planted.items()]
+    expected = [(row["row_id"], reason) for reason, row in [*planted.items(), ("size", newcomer)]]
     assert_rows(scored.where("is_anomaly").select("row_id", "reason"), expected)
 
 
+def test_too_few_trades_get_no_verdict(table_of):
+    scored = score_trades(clean_trades(table_of([trade(), trade(quantity="1e9")])))
+    assert_rows(scored.select("anomaly_score", "is_anomaly"), [(None, None)] * 2)
+
+
+def test_a_price_whose_square_overflows_is_clipped_and_then_a_violation(table_of):
+    prices = [str(10 + number / 100) for number in range(30)] + ["1e200", "1e300"]
+    tested = {"10": None, "10.29": None, "20.58": ("above", 2.0), "-5": ("below", -0.5)}
+    rows = [trade(price=price) for price in prices] + [trade("2024-10-22", price="1")]
+    clean = clean_trades(table_of(rows + [trade("2024-10-08", price=price) for price in tested]))
+    fit = fit_price_ranges(clean).where(f"{WEEK} = '2024-10-01'").first()
+    assert (fit.removed_count, fit.low_price, fit.high_price) == (2, 10, 10.29)
+    found = range_violations(clean).select("violation", "price_ratio")
+    assert_rows(found, filter(None, tested.values()))
+
+
 def test_exactly_the_trades_that_break_no_rule_are_scored(spark, odd_dir):
     scored = models.trade_anomaly_scores(spark, odd_dir).where("anomaly_score BETWEEN 0 AND 1e9")
     flawless = f"SELECT row_id FROM trades EXCEPT SELECT row_id FROM ({VALIDATION_REPORT_SQL})"

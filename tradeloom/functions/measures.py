@@ -1,5 +1,8 @@
 """The arithmetic of trades, and how its results are rounded and printed."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from tradeloom.functions.reuse import built_once
 
 DECIMALS = 4
 
+_SHRINK = 2.0**-600
+
 
 def is_sale() -> Column:
     """Whether a parsed trade is a sale. Any other side, null included, counts as a purchase."""
@@ -34,6 +39,15 @@ def sum_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def root_without_overflow(variance: Callable[[float], Column]) -> Column:
+    """The root of a variance, given as a function of a factor by which its values are scaled.
+
+    Squares overflow beyond about 1e154. Such values are shrunk by an exact power of two.
+    """
+    plain = F.sqrt(variance(1.0))
+    return F.when(plain < math.inf, plain).otherwise(F.sqrt(variance(_SHRINK)) / _SHRINK)
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` in percent of ``whole`` at two decimals, halves to even; null if ``whole`` is 0."""
     # In hundredths of a percent an exact half is also exact in binary, so ties stay ties.

@@ -4,7 +4,9 @@ Every score is a distance from the usual in standard deviations, so the three ca
 What is usual comes from medians and quartiles, which the anomalies themselves hardly move.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.conditions import first_label
@@ -14,7 +16,7 @@ from tradeloom.operators.sketches import RANK_ACCURACY
 from tradeloom.schema import WEEK
 from tradeloom.session import checkpoint
 
-# With fewer trades than this, nothing counts as usual and no score is given.
+# With fewer trades than this nothing counts as usual, and the next wider group is consulted.
 MIN_HISTORY = 8
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -28,14 +30,23 @@ def score_trades(valid: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Score clean trades whose quantity and price are above 0.
 
     Size and hour are compared with the client's own trades, and the price with the symbol's in
-    that week. ``anomaly_score`` is the Euclidean length of the three scores; beyond ``threshold``,
-    ``reason`` names the greatest of them.
+    that week. Where those are too few, all the symbol's trades stand in, and then all trades.
+    ``anomaly_score`` is the Euclidean length of the three scores; beyond ``threshold``, ``reason``
+    names the greatest of them. If even all trades are too few, scores and verdicts are null.
     """
     described = ["row_id", "user_id", "symbol", "timestamp", "quantity", "price"]
     trades = checkpoint(valid.select(*described, WEEK))
-    clients, symbols = checkpoint(_client_habits(trades)), checkpoint(_usual_prices(trades))
-    known = join_lookup(trades, clients, ["user_id"], spread_by="row_id", how="left")
-    known = join_lookup(known, symbols, SYMBOL_WEEK, spread_by="row_id", how="left")
+    known = trades
+    for keys, usual in _profiles(trades):
+        known = join_lookup(known, checkpoint(usual), keys, spread_by="row_id", how="left")
+    everyone = checkpoint(trades.agg(_profile("size", "price", "hours"))).scalar()
+    known = known.withColumn("fallback", F.coalesce("of_symbol", everyone)).withColumns(
+        {
+            "usual_size": F.coalesce("of_client.size", "fallback.size"),
+            "usual_price": F.coalesce("of_week.price", "fallback.price"),
+            "hours": F.coalesce("of_client.hours", "fallback.hours"),
+        }
+    )
 
     # An hour is as far out as the point of a normal curve that is as much rarer than its peak.
     rarity = (F.array_max("hours") + 1) / (F.get("hours", F.hour("timestamp")) + 1)
@@ -45,7 +56,7 @@ def score_trades(valid: DataFrame, threshold: float = 5.0) -> DataFrame:
         "time": F.sqrt(F.log(rarity) * 2),
     }
     scored = known.select(*described, *(s.alias(f"{name}_score") for name, s in scores.items()))
-    parts = {name: F.zeroifnull(f"{name}_score") for name in scores}
+    parts = {name: F.col(f"{name}_score") for name in scores}
     overall, worst = F.sqrt(sum(part**2 for part in parts.values())), F.greatest(*parts.values())
     culprit = first_label({name: part == worst for name, part in parts.items()})
     return scored.withColumns(
@@ -57,30 +68,32 @@ def score_trades(valid: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
 
 
-def _client_habits(trades: DataFrame) -> DataFrame:
-    """Each client's usual size, and number of trades in each hour of the day."""
-    hour = F.hour("timestamp")
-    habits = trades.groupBy("user_id").agg(
-        _usual(F.log("quantity"), _LEAST_SIZE_SPREAD).alias("usual_size"),
-        F.array(*(F.count_if(hour == number) for number in range(24))).alias("hours"),
-    )
-    return habits.dropna()
+def _profiles(trades: DataFrame) -> list[tuple[Sequence[str], DataFrame]]:
+    """What is usual for each client, each symbol's week and each symbol, with the keys of each."""
+    groups = [
+        (["user_id"], _profile("size", "hours").alias("of_client")),
+        (SYMBOL_WEEK, _profile("price").alias("of_week")),
+        (["symbol"], _profile("size", "price", "hours").alias("of_symbol")),
+    ]
+    return [(keys, trades.groupBy(*keys).agg(usual).dropna()) for keys, usual in groups]
 
 
-def _usual_prices(trades: DataFrame) -> DataFrame:
-    """Each symbol's usual price by week; a thin week borrows that of all the symbol's weeks."""
-    levels = trades.groupingSets([SYMBOL_WEEK, ["symbol"]], *SYMBOL_WEEK).agg(
-        _usual(F.log("price"), _LEAST_PRICE_SPREAD).alias("usual_price")
-    )
-    overall = F.max(F.when(F.isnull(WEEK), F.col("usual_price"))).over(Window.partitionBy("symbol"))
-    return levels.withColumn("usual_price", F.coalesce("usual_price", overall)).dropna()
+def _profile(*aspects: str) -> Column:
+    """An aggregate of a group's usual size, price or trades per hour; null for a thin group."""
+    hour = F.hour("timestamp")
+    measures = {
+        "size": _usual(F.log("quantity"), _LEAST_SIZE_SPREAD),
+        "price": _usual(F.log("price"), _LEAST_PRICE_SPREAD),
+        "hours": F.array(*(F.count_if(hour == number) for number in range(24))),
+    }
+    profile = F.struct(*(measures[aspect].alias(aspect) for aspect in aspects))
+    return F.when(F.count("*") >= MIN_HISTORY, profile)
 
 
 def _usual(value: Column, least_spread: float) -> Column:
     quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], RANK_ACCURACY)
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(least_spread))
-    usual = F.struct(quartiles[1].alias("centre"), spread.alias("spread"))
-    return F.when(F.count("*") >= MIN_HISTORY, usual)
+    return F.struct(quartiles[1].alias("centre"), spread.alias("spread"))
 
 
 def _distance(value: Column, usual: Column) -> Column:

@@ -5,9 +5,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.measures import root_without_overflow
 from tradeloom.functions.reuse import built_once
+from tradeloom.operators.joins import join_lookup
 from tradeloom.operators.ordering import SLICE, in_slices
 from tradeloom.operators.prices import SYMBOL_WEEK, is_priced
+from tradeloom.schema import WEEK
 from tradeloom.session import checkpoint
 
 # Added to the allowed distance, so that floating-point noise never removes a price.
@@ -26,8 +29,8 @@ def fit_price_ranges(clean: DataFrame, deviations: float = 3.0, max_passes: int
     prices = clean.where(is_priced()).groupBy(*SYMBOL_WEEK, "price")
     histogram = in_slices(prices.agg(F.count("*").alias("weight")), [*SYMBOL_WEEK, "price"])
     keep_all = F.lit(True)
-    centres = _fit(histogram.withColumns({"is_kept": keep_all, "centre": F.lit(0.0)}))
-    fits = [checkpoint(_refit(histogram, centres, keep_all))]
+    extents = _fit(histogram.withColumns({"is_kept": keep_all, "low_price": F.lit(0.0)}))
+    fits = [checkpoint(_refit(histogram, extents, keep_all))]
 
     reach = F.col("deviation") * deviations + _SLACK
     is_near = F.abs(F.col("price") - F.col("mean_price")) <= reach
@@ -51,6 +54,29 @@ def fit_price_ranges(clean: DataFrame, deviations: float = 3.0, max_passes: int
     )
 
 
+def range_violations(clean: DataFrame) -> DataFrame:
+    """The trades priced strictly outside their symbol's range of the week before.
+
+    A week without a range just before it is not tested. ``price_ratio`` is the price over the
+    bound that it crosses. Offenders still take part in the fit of their own week.
+    """
+    trades = checkpoint(clean.dropna(subset="symbol").select("row_id", *SYMBOL_WEEK, "price"))
+    following = F.date_add(WEEK, 7).alias(WEEK)
+    ranges = fit_price_ranges(trades).select("symbol", following, "low_price", "high_price")
+    price, low, high = map(F.col, ["price", "low_price", "high_price"])
+    return (
+        join_lookup(trades, checkpoint(ranges), SYMBOL_WEEK, spread_by="row_id")
+        .where(~price.between(low, high))
+        .select(
+            *trades.columns,
+            low,
+            high,
+            F.when(price < low, "below").otherwise("above").alias("violation"),
+            (price / F.when(price < low, low).otherwise(high)).alias("price_ratio"),
+        )
+    )
+
+
 def _refit(histogram: DataFrame, fit: DataFrame, is_kept: Column) -> DataFrame:
     """Fit the groups of ``fit`` again, to those of their remaining prices that are kept."""
     # Joining on the slice as well spreads a group with very many prices over many tasks.
@@ -68,13 +94,18 @@ def _fit(prices: DataFrame) -> DataFrame:
 def _statistics() -> tuple[Column, ...]:
     """The aggregates that describe a group's kept prices, and tell whether it had others.
 
-    Squares are summed around a ``centre`` near the bulk of the prices, to keep their precision.
-    The geometric mean of the previous fit serves, as even absurd outliers hardly move it.
+    Squares are summed around the lowest price of the previous fit, to keep their precision. Unlike
+    a mean, no absurd outlier can move that further from the other prices than 0 is.
     """
     price, weight = (F.when(F.col("is_kept"), F.col(name)) for name in ("price", "weight"))
-    count, offset = F.sum(weight), price - F.col("centre")
-    squares = F.sum(weight * offset * offset) - F.sum(weight * offset) ** 2 / count
-    variance = F.greatest(F.try_divide(squares, count - 1), F.lit(0.0))
+    count = F.sum(weight)
+
+    def variance(scale: float) -> Column:
+        offset = (price - F.col("low_price")) * scale
+        total = F.sum(weight * offset)
+        squares = F.sum(weight * offset * offset) - total / count * total
+        return F.greatest(F.try_divide(squares, count - 1), F.lit(0.0))
+
     # Equal prices must equal their mean exactly, or a large one could be clipped by noise alone.
     mean = F.least(F.greatest(F.sum(weight * price) / count, F.min(price)), F.max(price))
     return (
@@ -82,8 +113,7 @@ def _statistics() -> tuple[Column, ...]:
         F.min(price).alias("low_price"),
         F.max(price).alias("high_price"),
         mean.alias("mean_price"),
-        F.sqrt(variance).alias("deviation"),
-        F.exp(F.sum(weight * F.log(price)) / count).alias("centre"),
+        root_without_overflow(variance).alias("deviation"),
         F.min(SLICE).alias("first_slice"),
         F.max(SLICE).alias("last_slice"),
         F.bool_or(~F.col("is_kept")).alias("has_shrunk"),

@@ -1,12 +1,14 @@
 """Extracts for the volume, symbol and PnL dashboards, derived from weekly totals."""
 
+import sys
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.measures import settled, sum_or_zero
 from tradeloom.operators.ordering import Running, with_running
 from tradeloom.operators.quantiles import exact_quantiles
-from tradeloom.operators.reports import greatest_first, volume_by_symbol
+from tradeloom.operators.reports import greatest_first
 from tradeloom.operators.weekly import added_measures
 from tradeloom.schema import TIERS, WEEK
 from tradeloom.session import checkpoint
@@ -40,16 +42,21 @@ def weekly_volume(weekly: DataFrame) -> DataFrame:
 
 def top_symbols(weekly: DataFrame, count: int = 10) -> DataFrame:
     """Each week's most traded symbols, their share of the week and their rank a week earlier."""
+    symbols = weekly.dropna(subset="symbol").groupBy(WEEK, "symbol").agg(
+        F.sum("total_volume").alias("total_volume"), F.sum(F.abs("total_volume")).alias("gross")
+    )
     ranked = with_running(
-        checkpoint(volume_by_symbol(weekly, [WEEK])),
+        checkpoint(symbols),
         [WEEK],
         greatest_first("total_volume", "symbol"),
         volume_rank=Running(F.lit(1)),
         week_volume=Running(F.col("total_volume"), "all"),
+        week_gross=Running(F.col("gross"), "all"),
     )
     rank = F.col("volume_rank").cast("int")
-    # Volumes that cancel out can leave floating-point dust instead of 0.
-    week_volume = F.when(F.abs("week_volume") > 1e-10, F.col("week_volume"))
+    # Volumes that cancel out can leave dust, below the last digit of what was added, instead of 0.
+    is_more_than_dust = F.abs("week_volume") > F.col("week_gross") * sys.float_info.epsilon
+    week_volume = F.when(is_more_than_dust, F.col("week_volume"))
     leaders = ranked.where(rank <= count).select(
         WEEK,
         "symbol",
@@ -90,9 +97,12 @@ def tier_pnl(weekly: DataFrame) -> DataFrame:
 def subtotals(weekly: DataFrame) -> DataFrame:
     """The weekly measures and exact client counts for every subset of week, tier and symbol.
 
-    The ``by_`` flags tell a column that was summed over from a symbol that really is null.
+    The ``by_`` flags tell a column that was summed over from a symbol that really is null. Input
+    without PnL gives subtotals without it.
     """
     flags = {"by_week": WEEK, "by_tier": "client_type", "by_symbol": "symbol"}
+    if "total_pnl" not in weekly.columns:
+        return subtotals(weekly.withColumn("total_pnl", F.lit(0.0))).drop("total_pnl")
     cube = weekly.cube(*flags.values()).agg(
         *((F.grouping(name) == 0).alias(flag) for flag, name in flags.items()),
         *added_measures(),

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.measures import root_without_overflow
 from tradeloom.operators.ordering import Running, with_running
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -25,11 +26,15 @@ def exact_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     weighted = F.col("value") * F.col("weight")
     histogram = _histogram(rows, keys, value, total=Running(weighted, "all"))
     mean = F.col("total") / F.col("size")
-    squares = F.sum(F.col("weight") * (F.col("value") - mean) ** 2)
+
+    def variance(scale: float) -> Column:
+        squares = F.sum(F.col("weight") * ((F.col("value") - mean) * scale) ** 2)
+        return F.try_divide(squares, F.sum("weight") - 1)
+
     return histogram.groupBy(*keys).agg(
         _value_count(),
         F.max(mean).alias("mean_value"),
-        F.sqrt(F.try_divide(squares, F.sum("weight") - 1)).alias("std_value"),
+        root_without_overflow(variance).alias("std_value"),
         F.min("value").alias("min_value"),
         *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
         F.max("value").alias("max_value"),

@@ -16,3 +16,10 @@ EXTRACTS = {
 def refresh_extract(weekly: DataFrame, folder: str, name: str) -> DataFrame:
     """Derive the named extract from the weekly aggregate, replace it and return it as stored."""
     return write_extract(EXTRACTS[name](weekly), f"{folder}/{name}")
+
+
+def refresh_extracts(weekly: DataFrame, folder: str) -> None:
+    """Replace every extract that the table allows. One without PnL gets no PnL extract."""
+    for name in EXTRACTS:
+        if name != "tier_pnl" or "total_pnl" in weekly.columns:
+            refresh_extract(weekly, folder, name)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.models.anomalies import score_trades
 from tradeloom.models.baselines import volume_baselines
 from tradeloom.models.forecast import forecast_volumes
-from tradeloom.models.price_ranges import fit_price_ranges
+from tradeloom.models.price_ranges import fit_price_ranges, range_violations
 from tradeloom.models.segments import segment_clients
 from tradeloom.models.tier_classifier import held_out_accuracy, suggest_tiers
 from tradeloom.operators.cleaning import parse_trades
@@ -54,6 +54,24 @@ FROM (SELECT *, CASE WHEN removed_in IS NULL THEN price END AS kept FROM pass_10
 """
 
 
+def price_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades priced outside the range that was fitted to their symbol in the week before."""
+    return range_violations(read_clean(spark, data_dir))
+
+
+PRICE_RANGE_VIOLATIONS_SQL = f"""
+WITH ranges AS (
+    SELECT symbol, week_start_date + 7 AS week_start_date, low_price, high_price
+    FROM ({PRICE_RANGE_FIT_SQL})
+),
+{sql.CLEAN}
+SELECT row_id, symbol, week_start_date, price, low_price, high_price,
+    if(price < low_price, 'below', 'above') AS violation,
+    price / if(price < low_price, low_price, high_price) AS price_ratio
+FROM clean JOIN ranges USING (symbol, week_start_date) WHERE price < low_price OR price > high_price
+"""
+
+
 def smoothed_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's weekly volume against a baseline that resists spikes."""
     return volume_baselines(read_clean(spark, data_dir))
