@@ -70,6 +70,14 @@ def _parsers(dialect: Dialect) -> dict[str, Column]:
     }
 
 
+def _parsers_for(raw: DataFrame, dialect: Dialect) -> dict[str, Column]:
+    require_columns(raw)
+    parsers = dict(_parsers(dialect))
+    if dict(raw.dtypes)["user_id"] != "string":
+        parsers["user_id"] = F.col("user_id")
+    return parsers
+
+
 def as_read(raw: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """Turn missing-value tokens in the trade fields into nulls and change nothing else."""
     fields = [name for name, kind in raw.dtypes if name in TRADE_FIELDS and kind == "string"]
@@ -78,10 +86,7 @@ def as_read(raw: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
 
 def with_parsed(raw: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """Add a typed, normalised ``parsed_<field>`` beside each untouched trade field."""
-    require_columns(raw)
-    parsers = dict(_parsers(dialect))
-    if dict(raw.dtypes)["user_id"] != "string":
-        parsers["user_id"] = F.col("user_id")
+    parsers = _parsers_for(raw, dialect)
     deciding = {PARSED[field]: parsers.pop(field) for field in _DECIDING_FIELDS}
     others = {PARSED[field]: parser for field, parser in parsers.items()}
     return with_costly_columns(raw, deciding).withColumns(others)
@@ -129,6 +134,12 @@ def parse_trades(raw: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     return adopt_parsed(with_parsed(raw, dialect))
 
 
+def parse_fields(raw: DataFrame, *fields: str, dialect: Dialect = STANDARD) -> DataFrame:
+    """Only the given trade fields, parsed. No other column is read."""
+    parsers = _parsers_for(raw, dialect)
+    return raw.select(*(parsers[field].alias(field) for field in fields))
+
+
 def clean_trades(
     raw: DataFrame, first_day: str = DEFAULT_FIRST_DAY, dialect: Dialect = STANDARD
 ) -> DataFrame:

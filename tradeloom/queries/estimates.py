@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import sketches
-from tradeloom.operators.cleaning import parse_trades
+from tradeloom.operators.cleaning import parse_fields
 from tradeloom.queries.shared import read_clean, read_raw
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of quantity and price for every symbol."""
-    parsed = parse_trades(read_raw(spark, data_dir))
+    parsed = parse_fields(read_raw(spark, data_dir), "symbol", "quantity", "price")
     return sketches.approx_describe(parsed, "symbol", ["quantity", "price"])
 
 

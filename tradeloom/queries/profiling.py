@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import profiling
-from tradeloom.operators.cleaning import as_read, parse_trades
+from tradeloom.operators.cleaning import as_read, parse_fields, parse_trades
 from tradeloom.queries import shared_sql as sql
 from tradeloom.queries.shared import read_raw
 from tradeloom.schema import TRADE_FIELDS
@@ -65,8 +65,8 @@ FROM {_CELLS_BY_COLUMN}
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics, with interpolated quartiles, of the numeric trade fields."""
-    parsed = parse_trades(read_raw(spark, data_dir))
-    return profiling.describe(parsed, ["user_id", "quantity", "price"])
+    parsed = parse_fields(read_raw(spark, data_dir), "user_id", "quantity", "price")
+    return profiling.describe(parsed, parsed.columns)
 
 
 DESCRIBE_NUMERIC_SQL = f"WITH {sql.CLEAN} " + " UNION ALL ".join(
@@ -133,8 +133,8 @@ FROM as_read GROUP BY ALL HAVING count(*) > 1
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each normalised tier, side and symbol occurs, to see which need a filter."""
-    parsed = parse_trades(read_raw(spark, data_dir))
-    return profiling.value_counts(parsed, ["client_type", "side", "symbol"])
+    parsed = parse_fields(read_raw(spark, data_dir), "client_type", "side", "symbol")
+    return profiling.value_counts(parsed, parsed.columns)
 
 
 VALUE_COUNTS_SQL = f"""
