@@ -43,8 +43,8 @@ def odd_records() -> list[tuple]:
     return [(file["file_id"], *row) for file in files for row in plain_records(file["content"])]
 
 
-def test_deliveries_read_alike_whether_or_not_they_are_spread(spark, odd_dir, odd_records):
-    lines = delivery_lines(read_table(spark, odd_dir, "trade_files"), spread_bytes=600)
+def test_deliveries_read_alike_when_cut_into_chunks(spark, odd_dir, odd_records):
+    lines = delivery_lines(read_table(spark, odd_dir, "trade_files"), chunk_lines=4)
     assert_rows(good_records(bind_records(lines)).select("file_id", *TRADE_FIELDS), odd_records)
 
 
@@ -67,6 +67,45 @@ def test_equal_files_under_two_names_both_count_even_if_compressed(spark, tmp_pa
     assert records.select("file_id").distinct().count() == 2
 
 
+@pytest.mark.parametrize("split_bytes", [2**27, 200])
+def test_the_header_is_the_first_visible_line_in_any_block(spark, configure, tmp_path, split_bytes):
+    record = "2024-10-01,1,gold,AAA,buy,1,1"
+    (tmp_path / "junk.csv").write_text("\n" * 900 + f"junk,line\n{HEADER}\n{record}")
+    (tmp_path / "late.csv").write_text("\n" * 900 + f"{HEADER}\n" * 30 + record)
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    records = read_records(spark, str(tmp_path)).dropna(subset="record")
+    assert dict(records.groupBy("problem").count().collect()) == {"missing_columns": 2, None: 30}
+
+
+@pytest.mark.parametrize("split_bytes", [2**27, 150])
+def test_quoted_line_breaks_are_data_on_request(spark, configure, tmp_path, split_bytes):
+    remarks = ["plain", "a\nb", '\r\n\r\n "x",\r', f"\n{HEADER}\n", "line\n" * 90, '""', "NA"]
+    for name, ending in {"lf": "\n", "crlf": "\r\n", "cr": "\r"}.items():
+        with open(tmp_path / f"{name}.csv", "w", newline="") as file:
+            writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
+            writer.writerows([[], ["remark", *TRADE_FIELDS]])
+            writer.writerows([remark, *fields().values()] for remark in remarks)
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    records = read_records(spark, str(tmp_path), "multiline-csv", ["remark", "absent"])
+    expected = [(None, remark, None, "10") for remark in remarks] * 3
+    assert_rows(records.select("problem", "remark", "absent", "price"), expected)
+
+
+def test_files_that_are_to_be_skipped_give_no_records(spark, tmp_path):
+    (tmp_path / "old one.csv").write_text(f"{HEADER}\n2024-10-01,1,gold,OLD,buy,1,1\n")
+    known = read_records(spark, str(tmp_path)).select("file_id")
+    (tmp_path / "new one.csv").write_text(f"{HEADER}\n2024-10-01,1,gold,NEW,buy,1,1\n")
+    assert_rows(read_records(spark, str(tmp_path), skip=known).select("symbol"), [("NEW",)])
+
+
+def test_json_numbers_keep_their_spelling(spark):
+    spellings = ["1.50", "1e3", "1e400", "-0", "12345678901234567890.0", "1E-2"]
+    note = r'"note": "a \"symbol\": 1, \\", "hops": [1, 2.0]'
+    payloads = [(f'{{{note}, "symbol" : {number} }}',) for number in [*spellings, "01", "1.", "+1"]]
+    decoded = decode_messages(spark.createDataFrame(payloads, "payload string"))
+    assert [row.symbol for row in decoded.collect()] == [*spellings, None, None, None]
+
+
 def test_an_unknown_format_is_refused(spark):
     with pytest.raises(ValueError, match="xlsx"):
         read_records(spark, "anywhere", "xlsx")

@@ -4,11 +4,14 @@ Spark's CSV reader applies one column order to all files and silently drops surp
 files are read as *lines* here, each beside the header of its file, and bound by name afterwards.
 Lines come either from files in a folder or from a table of deliveries with one file per row.
 
-A byte order mark and blank lines are ignored. A field may be quoted, with inner quotes doubled,
-but never spans lines. A file is usable if its header has every trade field and no name twice.
-A record is malformed if it has more fields than its header; in a shorter one the rest is missing.
+A byte order mark and blank lines are ignored. A field may be quoted, with inner quotes doubled.
+It spans lines only in the format ``multiline-csv``, where a stray quote takes all that follows
+with it. A file is usable if its header has every trade field and no name twice. A record is
+malformed if it has more fields than its header; in a shorter one the rest is missing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +20,12 @@ from tradeloom.functions.dates import as_wall_clock
 from tradeloom.functions.reuse import built_once
 from tradeloom.functions.text import strip
 from tradeloom.operators.columns import with_costly_columns
-from tradeloom.operators.joins import join_lookup
+from tradeloom.operators.joins import join_lookup, without_keys
+from tradeloom.operators.ordering import Running, with_running
 from tradeloom.schema import TRADE_FIELDS
 from tradeloom.session import checkpoint
 
-INPUT_FORMATS = ("csv", "deliveries")
+INPUT_FORMATS = ("csv", "multiline-csv", "deliveries")
 USABLE = "usable"
 MALFORMED = "malformed_record"
 BAD_RECORDS_DDL = "file_id bigint, file_name string, problem string, record string"
@@ -29,20 +33,38 @@ BAD_RECORDS_DDL = "file_id bigint, file_name string, problem string, record stri
 _VISIBLE = r"\P{IsWhite_Space}"
 _FIRST_VISIBLE_LINE = r"\A\x{FEFF}?+(?:\p{IsWhite_Space}*(?:[\r\n]|\z))?([^\r\n]*+)"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_UP_TO_UNQUOTED_CR = r'(?:"[^"]*+"?|[^"\r]++)++'
 
 
-def read_records(spark: SparkSession, path: str, input_format: str = "csv") -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    path: str,
+    input_format: str = "csv",
+    extra_columns: Sequence[str] = (),
+    skip: DataFrame | None = None,
+) -> DataFrame:
     """Every record at ``path``, bound to the trade fields or marked with its ``problem``.
 
-    The format ``csv`` reads a file, or all files under a folder. The format ``deliveries`` reads
-    a Parquet table with a ``file_id``, ``file_name`` and ``content`` for each file.
+    The formats ``csv`` and ``multiline-csv`` read a file, or all files under a folder. The format
+    ``deliveries`` reads a Parquet table with a ``file_id``, ``file_name`` and ``content`` for each
+    file. The files whose ``file_id`` is in ``skip`` are left out before they are split into lines.
     """
-    if input_format == "csv":
-        text = spark.read.option("recursiveFileLookup", "true").text(path)
-        return bind_records(file_lines(locate_text(text)))
+    if input_format not in INPUT_FORMATS:
+        raise ValueError(f"Unknown format {input_format!r}; use one of {', '.join(INPUT_FORMATS)}")
     if input_format == "deliveries":
-        return bind_records(delivery_lines(spark.read.parquet(path)))
-    raise ValueError(f"Unknown format {input_format!r}; use one of {', '.join(INPUT_FORMATS)}")
+        files = spark.read.parquet(path)
+        files = files if skip is None else without_keys(files, skip, ["file_id"])
+        return bind_records(delivery_lines(files), extra_columns)
+
+    multiline = input_format == "multiline-csv"
+    separator = "\n" if multiline else None
+    text = locate_text(spark.read.text(path, lineSep=separator, recursiveFileLookup=True))
+    if skip is not None:
+        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        files = listing.select(*_file_identity()).withColumn("file_id", _file_id())
+        wanted = checkpoint(without_keys(files, skip, ["file_id"]).select("file_name"))
+        text = join_lookup(text, wanted, ["file_name"], spread_by="block")
+    return bind_records(file_lines(text, multiline), extra_columns)
 
 
 def split_fields(line: Column) -> Column:
@@ -64,60 +86,66 @@ def delivered_records() -> Column:
     return F.filter(lines, lambda line: line.rlike(_VISIBLE))
 
 
-def delivery_lines(deliveries: DataFrame, spread_bytes: int = 4 * 1024 * 1024) -> DataFrame:
+def delivery_lines(deliveries: DataFrame, chunk_lines: int = 2000) -> DataFrame:
     """The lines of a table that holds each file's ``content``; its other columns are kept.
 
-    A file without records gives one line whose ``record`` is null. The lines of a file larger than
-    ``spread_bytes`` are shuffled, so that parsing them is not left to the task that read it.
+    A file without records gives one line whose ``record`` is null. The lines are shuffled in
+    chunks, so that parsing a large file is not left to the task that read it.
     """
-
-    def lines(files: DataFrame) -> DataFrame:
-        numbered = F.posexplode_outer(delivered_records()).alias("position", "record")
-        return with_header(files).select("*", numbered).drop("content")
-
-    is_large = F.octet_length("content") > spread_bytes
-    spread = lines(deliveries.where(is_large)).repartition("file_id", "position")
-    return lines(deliveries.where(~is_large)).unionByName(spread)
+    files = with_costly_columns(with_header(deliveries), {"lines": delivered_records()})
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(chunk_lines))
+    cut = F.transform(firsts, lambda first: F.slice("lines", first, chunk_lines))
+    return (
+        files.select("*", F.posexplode(cut).alias("chunk_no", "chunk"))
+        .drop("content", "lines")
+        .repartition("file_id", "chunk_no")
+        .select("*", F.posexplode_outer("chunk").alias("position", "record"))
+        .withColumn("position", F.col("chunk_no") * chunk_lines + F.col("position"))
+        .drop("chunk_no", "chunk")
+    )
 
 
 def locate_text(text: DataFrame) -> DataFrame:
     """Tell for each row of Spark's batch or streaming text reader where it came from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("record"),
-    )
+    block = F.col("_metadata.file_block_start").alias("block")
+    return text.select(*_file_identity(), block, F.col("value").alias("record"))
 
 
-def file_lines(text: DataFrame) -> DataFrame:
-    """The lines of located text. Large files stay split across tasks.
+def file_lines(text: DataFrame, multiline: bool = False) -> DataFrame:
+    """The lines of located text, each beside the header of its file. Large files stay split.
 
-    One pass finds the header of each file, and a second puts it beside the other lines.
+    The header's own line stays as one whose ``record`` is null, so every file has a line.
     ``delivered_at`` is the file's modification time in UTC. ``file_id`` comes from a folder called
     ``file_id=<number>``, or else is a hash of the path and that time.
     """
     position = F.struct("block", F.monotonically_increasing_id().alias("row"))
-    record = F.col("record")
-    lines = text.withColumn("position", position)
+    lines = checkpoint(text.withColumn("position", position))
+    if multiline:
+        lines = checkpoint(_join_quoted_lines(lines))
     headers = checkpoint(_file_headers(lines))
-    body = lines.drop("modified_at").where(record.rlike(_VISIBLE))
-    joined = join_lookup(body, headers, ["file_name"], spread_by="block")
-    # A line that repeats the header is an ordinary record. It goes with the header here and is
-    # put back from the count of the first pass, so positions need not agree between the passes.
-    repeats = F.explode_outer(F.array_repeat("header", (F.col("header_count") - 1).cast("int")))
+    joined = join_lookup(lines.drop("modified_at"), headers, ["file_name"], spread_by="block")
+    is_header = F.col("position") == F.col("header_position")
     return (
-        joined.where(record != F.col("header"))
-        .unionByName(headers.withColumn("record", repeats), allowMissingColumns=True)
-        .drop("block", "header", "header_count")
+        joined.where(is_header | F.col("record").rlike(_VISIBLE))
+        .withColumn("record", F.when(~is_header, F.col("record")))
+        .drop("block", "header", "header_position")
     )
 
 
-def bind_records(lines: DataFrame) -> DataFrame:
-    """Give each line its seven trade fields as text, or else the ``problem`` that prevents it."""
+def bind_records(lines: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Give each line its seven trade fields as text, or else the ``problem`` that prevents it.
+
+    An extra column is null where it is empty or the file lacks it.
+    """
     split = with_costly_columns(lines, {"fields": split_fields(F.col("record"))})
-    bound = split.withColumns(_bound_fields()).dropna(how="all", subset=["record", "problem"])
-    return bound.drop("fields", "names", *_header_facts())
+    places = {name: (F.array_position("names", name) - 1).cast("int") for name in extra_columns}
+    extras = {
+        name: F.nullif(_unquote(F.get("fields", place)), F.lit(""))
+        for name, place in places.items()
+    }
+    bound = split.withColumns({**_bound_fields(), **extras})
+    records = bound.dropna(how="all", subset=["record", "problem"])
+    return records.drop("fields", "names", *_header_facts())
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -143,31 +171,57 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     spread.write.mode("append").partitionBy("delivered_on", "file_id").text(folder)
 
 
-def _file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its first visible line, what that says, and how often it occurs if usable."""
-    record = F.col("record")
-    visible_at = F.when(record.rlike(_VISIBLE), F.col("position"))
-    # Lines that could be a usable header are counted apart. Other lines form one group, and only
-    # matter in the first block of their file.
-    could_be_header = F.when(record.contains("_") & record.rlike("(?i)client_type"), record)
-    relevant = lines.where((F.col("block") == 0) | could_be_header.isNotNull())
-    kinds = relevant.groupBy("file_name", "modified_at", could_be_header.alias("kind")).agg(
-        F.min(visible_at).alias("position"),
-        F.min_by(record, visible_at).alias("header"),
-        F.greatest(F.count(could_be_header), F.lit(1)).alias("header_count"),
-    )
-    first = F.min_by(F.struct("header", "header_count"), "position").alias("first")
-    files = kinds.groupBy("file_name", "modified_at").agg(first)
+def _file_identity() -> list[Column]:
+    modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
+    return [F.col("_metadata.file_path").alias("file_name"), modified_at]
+
+
+def _file_id() -> Column:
     numbered = F.regexp_extract("file_name", r"/file_id=(-?\d+)/", 1).try_cast("bigint")
+    return F.coalesce(numbered, F.xxhash64("file_name", "modified_at"))
+
+
+def _file_headers(lines: DataFrame) -> DataFrame:
+    """Per file: its first visible line, or else its first line, and what that says."""
+    is_visible = F.coalesce(F.col("record").rlike(_VISIBLE), F.lit(False))
+    header = F.when(is_visible, F.col("record")).alias("header")
+    first = F.min(F.struct(~is_visible, F.col("position").alias("header_position"), header))
+    files = lines.groupBy("file_name", "modified_at").agg(first.alias("first"))
     files = files.select(
         "file_name",
-        F.coalesce(numbered, F.xxhash64("file_name", "modified_at")).alias("file_id"),
+        _file_id().alias("file_id"),
         as_wall_clock(F.col("modified_at")).alias("delivered_at"),
-        "first.*",
+        "first.header",
+        "first.header_position",
     )
     return _describe_header(files, F.col("header"))
 
 
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Turn text that was split at every LF into lines that end only outside quotes.
+
+    A piece continues the one before it if an odd number of quotes precede it in its file. That
+    count is a distributed running total, so no task has to read a file from its start.
+    """
+    file, order = ["file_name"], ["position"]
+    counted = lines.withColumn("quotes", F.regexp_count("record", F.lit('"')))
+    counted = with_running(counted, file, order, so_far=Running(F.col("quotes")))
+    begins, ends = (F.col("so_far") - F.col("quotes")) % 2 == 0, F.col("so_far") % 2 == 0
+
+    beginning = Running(F.when(begins, F.col("position")), combine=F.max)
+    torn = with_running(counted.where(~(begins & ends)), file, order, beginning=beginning)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "record"))).record, "\n")
+    mended = torn.groupBy(*file, "modified_at", "beginning").agg(
+        F.min("block").alias("block"), text.alias("record"), F.min("position").alias("position")
+    )
+    whole = counted.where(begins & ends).unionByName(mended, allowMissingColumns=True)
+
+    parts = F.regexp_extract_all("record", F.lit(_UP_TO_UNQUOTED_CR), 0)
+    split = whole.select(*file, "modified_at", "block", "position", F.posexplode_outer(parts))
+    position = F.col("position").withField("part", F.zeroifnull("pos"))
+    return split.withColumns({"position": position, "record": F.col("col")}).drop("pos", "col")
+
+
 def _describe_header(files: DataFrame, header: Column) -> DataFrame:
     names = F.transform(split_fields(header), lambda name: F.lower(strip(_unquote(name))))
     named = with_costly_columns(files, {"names": F.coalesce(names, F.array())})
