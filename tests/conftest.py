@@ -1,13 +1,14 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_tables import odd_tables, write_tables
+from tradeloom.queries.catalog import all_queries
 from tradeloom.session import build_session
 from tradeloom.sources.inputs import read_table
 
@@ -63,6 +64,17 @@ def table_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> C
     return build
 
 
+@pytest.fixture
+def run_query(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Run a ready-made query on the given trades and other input tables."""
+
+    def run(name: str, trades: Sequence[dict] = (), **others: list[dict]) -> DataFrame:
+        data_dir = write_tables(tmp_path_factory.mktemp("in"), trades=list(trades), **others)
+        return all_queries()[name](spark, data_dir)
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at each scale."""

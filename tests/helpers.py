@@ -11,6 +11,7 @@ from unittest import mock
 import pytest
 
 from tradeloom.schema import TRADE_FIELDS
+from tradeloom.sources.versioned import VersionedTable
 
 HEADER = ",".join(TRADE_FIELDS)
 
@@ -66,6 +67,13 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def live_files(table: VersionedTable, *partitions: object) -> set[Path]:
+    """The files that a reader of the table, or of some of its partitions, would open."""
+    files = {file for folder in table.folders(partitions or None) for file in data_files(folder)}
+    assert files
+    return files
+
+
 def report_lines(folder: Path | str) -> list[str]:
     """The lines of a CSV report, which must be a single file."""
     (only,) = data_files(folder)

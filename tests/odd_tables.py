@@ -18,6 +18,9 @@ _ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us")
 _FIELDS = {field: _ID if field == "user_id" else _TEXT for field in TRADE_FIELDS}
 _PERIOD = {"expected_from": pa.date32(), "expected_to": pa.date32()}
 _SOURCE = {"source_name": _TEXT}
+_CORRECTION = {
+    "correction_id": _ID, "row_id": _ID, "change_type": _TEXT, "corrected_at": _TIME, **_FIELDS,
+}
 
 SCHEMAS = {
     "trades": {"row_id": _ID, **_FIELDS, "remark": _TEXT, **_SOURCE, "ingested_at": _TIME},
@@ -25,9 +28,8 @@ SCHEMAS = {
         "file_id": _ID, "file_name": _TEXT, **_SOURCE, "delivered_at": _TIME, "content": _TEXT,
     },
     "trade_messages": {"message_id": _ID, **_SOURCE, "published_at": _TIME, "payload": _TEXT},
-    "trade_corrections": {
-        "correction_id": _ID, "row_id": _ID, "change_type": _TEXT, "corrected_at": _TIME, **_FIELDS,
-    },
+    "trade_corrections": _CORRECTION,
+    "correction_feed": {**_CORRECTION, "received_at": _TIME},
     "expected_users": {"user_id": _ID, "client_type": _TEXT, **_PERIOD},
     "expected_symbols": {"symbol": _TEXT, **_PERIOD},
     "expected_sources": {**_SOURCE, **_PERIOD, "max_delay_minutes": pa.int32()},
@@ -96,6 +98,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"source_name": name, **_period(draw), "max_delay_minutes": minutes}
             for name, minutes in [("hub", 90), ("desk", None), ("", 2**31 - 1), ("never", 0)]
         ],
+        "correction_feed": _repairs(draw, trades),
     }
 
 
@@ -191,6 +194,24 @@ def _corrections(draw: random.Random, trades: list[dict]) -> list[dict]:
     return corrections + draw.sample(corrections, 30)
 
 
+def _repairs(draw: random.Random, trades: list[dict]) -> list[dict]:
+    """Corrections of most rows, mostly sound, that arrive in another order than they were made."""
+    repairs = []
+    for correction_id, trade in enumerate(draw.choices(trades, k=3000)):
+        sound = {field: draw.choice(values) for field, values in _USUAL.items()}
+        repairs.append(
+            (_trade(draw) if draw.random() < 0.1 else sound | {"timestamp": "2024-10-02"})
+            | {
+                "correction_id": correction_id,
+                "row_id": draw.choice([trade["row_id"]] * 20 + [7]),
+                "change_type": draw.choice(["amend"] * 6 + ["cancel"] * 3 + [None]),
+                "corrected_at": draw.choice(_DAYS),
+                "received_at": trade["ingested_at"] + timedelta(hours=draw.randint(-40, 120)),
+            }
+        )
+    return repairs + draw.sample(repairs, 30)
+
+
 def _period(draw: random.Random) -> dict:
     starts = [None, None, date(2020, 1, 1), date(2024, 10, 1), date(2024, 10, 2), date(2025, 1, 1)]
     ends = [None, date(9999, 12, 31), date(2024, 11, 4), date(2024, 11, 3), date(2024, 12, 31)]

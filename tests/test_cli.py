@@ -1,10 +1,13 @@
 """Each command, run in the tests' session."""
 
+import os
+
 import pytest
 
 from tests.helpers import HEADER, correction, delivery, fields, message, report_lines, trade
 from tests.odd_tables import write_tables
 from tradeloom.cli import main
+from tradeloom.sources.versioned import VersionedTable
 from tradeloom.streaming.feeds import MESSAGES
 
 
@@ -27,12 +30,17 @@ def test_the_batch_refuses_blanks_by_default_and_fills_them_on_request(spark, so
     assert report_lines(tmp_path / "top") == ["user_id,total_volume", "1,7.0"]
     assert spark.table("agg_trades_weekly").count() == 2
 
+    extracts = tmp_path / "extracts"
+    assert run(f"extracts --weekly {tmp_path}/out/weekly --output {extracts}") == 0
+    assert set(os.listdir(extracts)) == {"weekly_volume", "top_symbols", "subtotals"}
+
 
 @pytest.mark.parametrize(
     ("line", "table"),
     [
         ("land --input {source} --output {out}", "raw"),
         ("lake --data-dir {data} --output {out} --run-id today --table-name cli_lake", "weekly"),
+        ("lake --data-dir {data} --output {out} --update-no 1 --nulls-percent 0", "weekly"),
         ("refresh --trades {trades} --output {out} --before 2025-01-01", ""),
         ("upsert --trades {trades} --output {out} --table-name cli_serving --load-no 1", ""),
         ("backfill --trades {trades} --output {out} --first-week {day} --last-week {day}", ""),
@@ -49,7 +57,11 @@ def test_commands_write_their_tables(spark, table_of, source, tmp_path, line, ta
     MESSAGES.land(table_of(messages, MESSAGES.name), data)
     places = {"source": source, "data": data, "trades": f"{data}/trades.parquet"}
     assert run(line.format(out=tmp_path / "out", day="2024-10-01", **places)) == 0
-    assert spark.read.parquet(str(tmp_path / "out" / table)).count() == 2
+    path = tmp_path / "out" / table
+    if (path / "_versions").exists():
+        assert VersionedTable.open(spark, str(path)).read().count() == 2
+    else:
+        assert spark.read.parquet(str(path)).count() == 2
 
 
 def test_a_correction_reaches_the_dashboards(spark, tmp_path):
@@ -62,6 +74,18 @@ def test_a_correction_reaches_the_dashboards(spark, tmp_path):
     assert spark.read.parquet(f"{data}/extracts/tier_pnl").first().total_pnl == -40
 
 
+def test_a_released_batch_is_compacted_into_the_clean_layer(spark, tmp_path, capsys):
+    rows = [trade(), trade(row_id=-1, source_name="desk", price=None)]
+    repair = correction(-1, "amend", "2024-12-02") | {"received_at": rows[0]["ingested_at"]}
+    data = write_tables(tmp_path, trades=rows, correction_feed=[repair])
+    gates = f"--output {data}/out --as-of 2025-01-01"
+    assert run(f"gate --trades {data}/trades.parquet {gates}") == 0
+    assert run(f"release --corrections {data}/correction_feed.parquet {gates}") == 0
+    assert run(f"compact --table {data}/out/clean") == run(f"folders --table {data}/out/clean") == 0
+    (folder,) = capsys.readouterr().out.split()
+    assert spark.read.parquet(folder).count() == 2
+
+
 def test_a_stream_goes_live_where_its_replay_ended(spark, table_of, tmp_path):
     archived = [message("2024-10-01"), message("2024-10-02")]
     data, out = write_tables(tmp_path, trade_messages=archived), tmp_path / "out"

@@ -4,20 +4,21 @@ from unittest import mock
 
 import pytest
 
-from tests.comparison import assert_rows
-from tests.helpers import data_files, delivery, fields, message, stopping_at, trade
+from tests.comparison import assert_matches_sql, assert_rows
+from tests.helpers import data_files, delivery, fields, live_files, stopping_at, trade
 from tests.odd_tables import write_tables
 from tradeloom.operators.cleaning import clean_trades
-from tradeloom.operators.quality import GateLimits
-from tradeloom.operators.validation import FormatRules
 from tradeloom.operators.weekly import weekly_totals
 from tradeloom.plans import layers
 from tradeloom.plans.checks import ReconciliationError
+from tradeloom.plans.compaction import compact
 from tradeloom.plans.extracts import refresh_extract
-from tradeloom.plans.lake import Channels, Lake
+from tradeloom.queries import shared_sql as sql
+from tradeloom.queries.layers import LOAD_CUTOFFS, clean_layer_compaction
 from tradeloom.sources.filesystem import Location
 from tradeloom.sources.inputs import table_path
 from tradeloom.sources.tables import Table
+from tradeloom.sources.versioned import VersionedTable
 
 FILES = [
     delivery("good.csv", "2024-12-31", fields(), fields(price="oops"), fields(price="12,50")),
@@ -53,15 +54,6 @@ def test_the_calendar_table_can_be_queried_by_name(spark, table_of, tmp_path):
     assert spark.table("by_calendar").where("trade_month = 12 AND trade_week = 1").count() == 1
 
 
-@pytest.mark.parametrize(("null_percent", "published", "held"), [(10, 10, 0), (9.9, 1, 10)])
-def test_gates_hold_back_whole_batches(spark, table_of, tmp_path, null_percent, published, held):
-    rows = [trade(price="NA"), *(trade() for _ in range(9)), trade(source_name="desk")]
-    limits = GateLimits("2025-01-01", null_percent=null_percent)
-    layers.load_through_gates(table_of(rows), str(tmp_path), limits)
-    assert spark.read.parquet(str(tmp_path / "clean")).count() == published
-    assert_rows(table_of(rows[:held]), spark.read.parquet(str(tmp_path / "held")))
-
-
 def test_rows_that_are_neither_clean_nor_rejected_stop_the_job(table_of, tmp_path):
     raw = table_of([trade(), trade("soon")])
     with mock.patch.object(layers, "clean_trades", return_value=raw.limit(0)):
@@ -77,24 +69,37 @@ def test_an_extract_replaces_the_earlier_one(table_of, tmp_path):
     assert_rows(extract.select("bronze_volume", "four_week_mean"), [(8.0, 2.0)])
 
 
-def test_the_lake_resumes_at_the_unfinished_layer(spark, table_of, tmp_path):
-    messages = [message("2024-10-01"), message("2024-10-02") | {"payload": "{cut"}]
-    channels = Channels(
-        table_of([trade(), trade(quantity="2")]),
-        table_of(FILES, "trade_files"),
-        table_of(messages, "trade_messages"),
-    )
-    lake = Lake(spark, str(tmp_path), "lake_weekly")
-    with stopping_at(Location, "write_json", call=2):
-        lake.rebuild(channels, "first", FormatRules())
-    raw_files = data_files(lake.raw.path)
-
-    reports = lake.rebuild(channels, "first", FormatRules())
-    assert data_files(lake.raw.path) == raw_files
-    assert [report["row_count"] for report in reports.values()] == [5, 2, 1]
-    assert (reports["raw"]["set_aside"], reports["raw"]["invalid_price"]) == (4, 1)
-    assert lake.quarantine.read().where("problem = 'malformed_payload'").first().text == "{cut"
-    assert_rows(spark.table("lake_weekly").select("total_volume", "trade_count"), [(3.0, 2)])
-
-    assert lake.rebuild(channels, "second", FormatRules()) == reports
-    assert data_files(lake.raw.path).isdisjoint(raw_files)
+def test_compaction_merges_only_small_files_and_survives_a_stop(table_of, tmp_path):
+    loads = [[trade(), trade("2024-10-08")], [trade(), trade()], [trade(price="7")]]
+    for rows in loads:
+        layer = layers.append_to_clean_layer(table_of(rows), str(tmp_path))
+    trades, spared = layer.read().collect(), live_files(layer, "2024-10-08")
+    with stopping_at(Location, "move_to"):
+        compact(layer)
+    assert_rows(layer.read(), trades)
+
+    assert (compact(layer), compact(layer)) == (["2024-10-01"], [])
+    assert len(live_files(layer, "2024-10-01")) == 1
+    assert live_files(layer, "2024-10-08") == spared
+    assert_rows(layer.read(), trades)
+
+
+def test_compaction_gives_a_large_partition_several_files(spark, tmp_path):
+    rows = spark.range(40_000, numPartitions=20).selectExpr("1 AS day", "xxhash64(id) AS noise")
+    table = VersionedTable(spark, str(tmp_path), rows.schema, ["day"])
+    table.publish(table.stage(rows, rebalance=False))
+    compact(table, target_bytes=100_000)
+    sizes = [file.stat().st_size for file in live_files(table)]
+    assert len(sizes) == 4 and 50_000 < min(sizes) <= max(sizes) < 100_000
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_the_compacted_layer_holds_every_load(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    weeks = clean_layer_compaction(spark, data_dir)
+    load = " + ".join(f"CAST(ingested_at >= '{day}' AS INTEGER)" for day in LOAD_CUTOFFS)
+    expected = f"""WITH {sql.CLEAN} SELECT week_start_date, count(*) AS trade_count,
+        sum(quantity) AS total_volume, CAST(count(DISTINCT {load}) AS INTEGER) AS load_count,
+        count(DISTINCT {load}) AS files_before, CAST(1 AS BIGINT) AS files_after
+        FROM clean GROUP BY week_start_date"""
+    assert_matches_sql(weeks.drop("stored_bytes"), expected, data_dir)

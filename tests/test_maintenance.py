@@ -1,11 +1,12 @@
 """Upkeep of stored tables: reruns, stops, and the weeks that each job leaves alone."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from tests.comparison import assert_rows
-from tests.helpers import correction, data_files, delivery, fields, stopping_at, trade
+from tests.helpers import correction, data_files, delivery, fields, live_files, stopping_at, trade
 from tradeloom.operators.cleaning import clean_trades
 from tradeloom.operators.quality import reconcile
 from tradeloom.operators.weekly import WeeklyOptions, weekly_trades
@@ -17,7 +18,8 @@ from tradeloom.plans.weekly_batch import load_weekly_table
 from tradeloom.schema import WEEK, RefusedInputError
 from tradeloom.sources.filesystem import Location
 from tradeloom.sources.inputs import read_table
-from tradeloom.sources.tables import MergeTable, Table
+from tradeloom.sources.tables import Table
+from tradeloom.sources.versioned import VersionedTable
 
 DROP = WeeklyOptions(blank_timestamps="drop")
 ONE, TWO, THREE = date(2024, 10, 1), date(2024, 10, 8), date(2024, 10, 15)
@@ -27,14 +29,14 @@ def test_a_refresh_takes_only_new_rows_and_rewrites_only_their_weeks(spark, tabl
     table = RefreshedTable(spark, str(tmp_path))
     rows = [trade(str(ONE), arrived="2024-10-02"), trade(str(TWO), arrived="2024-10-09")]
     table.refresh(table_of(rows))
-    second_week = data_files(tmp_path / f"{WEEK}={TWO}")
+    second_week = live_files(VersionedTable.open(spark, str(tmp_path)), TWO)
 
     rows += [trade(str(ONE), arrived="2024-10-20"), trade(str(THREE), arrived="2024-10-01")]
     table = RefreshedTable(spark, str(tmp_path))
     table.refresh(table_of(rows))
     assert table.watermark() == "2024-10-20 00:00:00"
     assert_rows(table.read().select(WEEK, "trade_count", "last_run"), [(ONE, 2, 2), (TWO, 1, 1)])
-    assert data_files(tmp_path / f"{WEEK}={TWO}") == second_week
+    assert live_files(VersionedTable.open(spark, str(tmp_path)), TWO) == second_week
 
     everything = set(tmp_path.rglob("*"))
     table.refresh(table_of(rows))
@@ -45,7 +47,7 @@ def test_a_refresh_stopped_before_saving_its_watermark_counts_once(spark, table_
     table = RefreshedTable(spark, str(tmp_path))
     rows = [trade(arrived=f"2024-10-0{day}", price="0.00004") for day in (1, 2, 3)]
     table.refresh(table_of(rows[:1]))
-    with stopping_at(Location, "move_to", call=2):
+    with stopping_at(Location, "move_to"):
         table.refresh(table_of(rows[:2]))
     table.refresh(table_of(rows))
     assert table.read().select("trade_count", "total_pnl").collect() == [(3, -0.0001)]
@@ -70,7 +72,7 @@ def test_a_repeated_or_failed_upsert_changes_nothing(spark, table_of, tmp_path):
 def test_a_backfill_empties_a_week_and_spares_those_outside_its_range(table_of, tmp_path):
     stale = table_of([trade(str(week)) for week in (ONE, TWO, THREE)])
     table = load_weekly_table(stale, str(tmp_path), DROP)
-    spared = data_files(tmp_path / f"{WEEK}={THREE}")
+    spared = live_files(table.stored, THREE)
     current = table_of([trade(str(ONE), quantity="5"), trade(str(THREE), quantity="5")])
     in_sync = reconcile(table.read(), clean_trades(current)).select(WEEK, "in_sync")
     assert_rows(in_sync, [(ONE, True), (TWO, False), (THREE, True)])
@@ -78,25 +80,63 @@ def test_a_backfill_empties_a_week_and_spares_those_outside_its_range(table_of,
     for _ in range(2):
         backfill_weeks(current, str(tmp_path), ONE, TWO, DROP)
         assert_rows(table.read().select(WEEK, "total_volume"), [(ONE, 5.0), (THREE, 1.0)])
-    assert data_files(tmp_path / f"{WEEK}={THREE}") == spared
+    assert live_files(table.stored, THREE) == spared
 
 
 def test_a_backfill_from_the_clean_layer_opens_no_distant_week(table_of, tmp_path):
     layer = build_clean_layer(table_of([trade(str(ONE)), trade(str(THREE))]), f"{tmp_path}/clean")
-    for distant in data_files(f"{layer.path}/{WEEK}={THREE}"):
+    for distant in live_files(layer, THREE):
         distant.write_text("made unreadable for this test")
     table = backfill_weeks(layer.read(), f"{tmp_path}/weekly", ONE, ONE, DROP)
     assert_rows(table.read(), [(ONE, "bronze", 1, "AAA", 1.0, 1, 10.0, -10.0)])
 
 
-def test_a_job_refuses_a_table_that_another_kind_of_job_keeps(spark, table_of, tmp_path):
-    raw, rebuilt, grown = table_of([trade()]), str(tmp_path / "rebuilt"), str(tmp_path / "grown")
-    load_weekly_table(raw, rebuilt, DROP)
-    RefreshedTable(spark, grown).refresh(raw)
-    with pytest.raises(RefusedInputError, match="exact_pnl"):
-        RefreshedTable(spark, rebuilt).refresh(raw)
-    with pytest.raises(RefusedInputError, match="exact_pnl"):
-        backfill_weeks(raw, grown, ONE, TWO, DROP)
+def test_a_job_refuses_other_options_and_other_kinds_of_table(spark, table_of, tmp_path):
+    raw, weekly, clean = table_of([trade()]), str(tmp_path / "weekly"), str(tmp_path / "clean")
+    load_weekly_table(raw, weekly, replace(DROP, first_day="monday"))
+    build_clean_layer(raw, clean)
+    with pytest.raises(RefusedInputError, match="monday"):
+        backfill_weeks(raw, weekly, ONE, TWO, DROP)
+    with pytest.raises(RefusedInputError, match="job of its own"):
+        RefreshedTable(spark, clean)
+
+
+@pytest.mark.parametrize(
+    "options",
+    [
+        replace(DROP, first_day="monday", pnl_for_null_keys=True),
+        WeeklyOptions(include_pnl=False, blank_timestamps="fill", fill_column="ingested_at"),
+    ],
+)
+def test_all_jobs_in_turn_on_one_table_equal_a_rebuild(spark, table_of, tmp_path, options):
+    def arrivals(day: str) -> list[dict]:
+        times = ["2024-09-30", "2024-10-07", "2024-10-08", "2024-10-15", None]
+        return [trade(time, day, user_id=user) for time in times for user in (1, None)]
+
+    def assert_rebuilt(rows: list[dict]) -> None:
+        assert_rows(table.read(), weekly_trades(table_of(rows), options))
+
+    rows, path = arrivals("2024-10-20"), str(tmp_path)
+    table = load_weekly_table(table_of(rows), path, options)
+    rows += arrivals("2024-10-21")
+    RefreshedTable(spark, path).refresh(table_of(rows))
+    assert_rebuilt(rows)
+
+    rows += arrivals("2024-10-22")
+    backfill_weeks(table_of(rows), path, date(2024, 10, 7), TWO)
+    amendment = fields("2024-10-14", symbol=None, quantity="7")
+    amend = correction(rows[0]["row_id"], "amend", "2024-11-01", **amendment)
+    cancel = correction(rows[8]["row_id"], "cancel", "2024-11-01")
+    changes = table_of([amend, cancel], "trade_corrections")
+    with pytest.raises(RefusedInputError, match="Refresh"):
+        restate_weekly_table(table_of(rows), changes, path)
+    RefreshedTable(spark, path).refresh(table_of(rows))
+    assert_rebuilt(rows)
+
+    restate_weekly_table(table_of(rows), changes, path)
+    load = arrivals("2024-10-23")
+    ServingTable(spark, path, "in_turn").upsert(table_of(load), load_no=3)
+    assert_rebuilt([rows[0] | amendment, *rows[1:8], *rows[9:], *load])
 
 
 def test_only_a_newer_usable_delivery_replaces_a_file(spark, table_of, tmp_path):
@@ -106,19 +146,19 @@ def test_only_a_newer_usable_delivery_replaces_a_file(spark, table_of, tmp_path)
         delivery("b.csv", "2024-11-02", fields(str(TWO))),
     ]
     loader.load(table_of(first, "trade_files"))
-    spared = data_files(tmp_path / "weekly" / f"{WEEK}={TWO}")
+    spared = live_files(loader.weekly, TWO)
 
     emptied = delivery("a.csv", "2024-11-03")
     older = delivery("b.csv", "2024-11-01", fields(str(THREE)))
     broken = delivery("b.csv", "2024-11-04", fields(str(THREE)), header="oops")
     loader.load(table_of([*first, emptied, older, broken], "trade_files"))
     assert_rows(loader.weekly.read().select(WEEK, "trade_count"), [(TWO, 1)])
-    assert data_files(tmp_path / "weekly" / f"{WEEK}={TWO}") == spared
+    assert live_files(loader.weekly, TWO) == spared
     current = [("a.csv", emptied["file_id"]), ("b.csv", first[1]["file_id"])]
     assert_rows(loader.current_deliveries().select("file_name", "file_id"), current)
 
 
-@pytest.mark.parametrize("stop", [(Table, "append"), (MergeTable, "merge")])
+@pytest.mark.parametrize("stop", [(Table, "append"), (VersionedTable, "merge")])
 def test_a_stopped_reload_leaves_no_trace_once_a_newer_file_comes(spark, table_of, tmp_path, stop):
     loader = RedeliveryLoader(spark, str(tmp_path))
     versions = [delivery("a.csv", str(week), fields(str(week))) for week in (ONE, TWO, THREE)]
@@ -131,11 +171,14 @@ def test_a_stopped_reload_leaves_no_trace_once_a_newer_file_comes(spark, table_o
 
 def test_an_older_correction_in_a_later_batch_changes_nothing(spark, table_of, tmp_path):
     table = CorrectableTrades(spark, str(tmp_path))
-    table.replace(table_of([trade(row_id=number) for number in (1, 2, 3)]), buckets=3)
+    table.replace(table_of([trade(row_id=number) for number in (1, 2, 3)]))
     amendment = correction(2, "amend", "2024-11-02", price="NA")
     newer = [correction(1, "cancel", "2024-11-02"), amendment]
     older = [correction(1, "amend", "2024-11-01"), correction(2, "cancel", "2024-11-01")]
+    base = live_files(table.stored)
     table.merge(table_of(newer, "trade_corrections"))
+    assert live_files(table.stored, "base") == base
+    assert table.stored.read_partitions(["delta"]).count() == 2
     merged = data_files(tmp_path)
     for batch in (older, newer):
         table.merge(table_of(batch, "trade_corrections"))
@@ -144,6 +187,10 @@ def test_an_older_correction_in_a_later_batch_changes_nothing(spark, table_of, t
 
     table.merge(table_of([correction(1, "amend", "2024-11-03", price=None)], "trade_corrections"))
     assert_rows(table.read().select("row_id", "price"), [(1, None), (2, "NA"), (3, "10")])
+    table.compact()
+    table.merge(table_of(older, "trade_corrections"))
+    assert table.stored.partitions() == ["base"]
+    assert_rows(table.read().select("row_id", "price"), [(1, None), (2, "NA"), (3, "10")])
 
 
 def test_a_restated_table_equals_a_rebuild(spark, odd_dir, tmp_path):
@@ -151,7 +198,7 @@ def test_a_restated_table_equals_a_rebuild(spark, odd_dir, tmp_path):
     weekly = load_weekly_table(raw, str(tmp_path / "weekly"), DROP)
     restate_weekly_table(raw, corrections, weekly.path)
     corrected = CorrectableTrades(spark, str(tmp_path / "trades"))
-    corrected.replace(raw, buckets=2)
+    corrected.replace(raw)
     corrected.merge(corrections)
     assert_rows(weekly.read(), weekly_trades(corrected.read(), DROP))
 
@@ -160,8 +207,17 @@ def test_a_restatement_empties_one_week_and_spares_another(table_of, tmp_path):
     mistyped = trade(str(TWO), row_id=-2, quantity="1e30")
     raw = table_of([trade(str(ONE), row_id=-1), mistyped, trade(str(TWO)), trade(str(THREE))])
     weekly = load_weekly_table(raw, str(tmp_path), DROP)
-    spared = data_files(tmp_path / f"{WEEK}={THREE}")
+    spared = live_files(weekly.stored, THREE)
     cancels = [correction(row_id, "cancel", "2024-11-01") for row_id in (-1, -2)]
     restate_weekly_table(raw, table_of(cancels, "trade_corrections"), weekly.path)
     assert_rows(weekly.read().select(WEEK, "total_volume"), [(TWO, 1.0), (THREE, 1.0)])
-    assert data_files(tmp_path / f"{WEEK}={THREE}") == spared
+    assert live_files(weekly.stored, THREE) == spared
+
+
+def test_a_restatement_can_work_from_the_clean_layer(table_of, tmp_path):
+    raw = table_of([trade(str(ONE), row_id=-1), trade(str(ONE)), trade(str(THREE))])
+    layer = build_clean_layer(raw, f"{tmp_path}/clean", drop_duplicates=False)
+    weekly = load_weekly_table(raw, f"{tmp_path}/weekly", DROP)
+    amendment = table_of([correction(-1, "amend", "2024-11-01", quantity="4")], "trade_corrections")
+    changes = restate_weekly_table(layer.read(), amendment, weekly.path)
+    assert_rows(changes, [(ONE, "bronze", 1, "AAA", "update", 2, 2, 2.0, 5.0)])

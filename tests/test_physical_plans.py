@@ -1,11 +1,17 @@
 """Properties of the physical plans that decide the cost at scale."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tradeloom.operators.weekly import weekly_trades
-from tradeloom.plans.weekly_batch import load_weekly_table
-from tradeloom.queries import monitoring, profiling, quality, reports
-from tradeloom.queries.shared import DROP_BLANKS, read_clean, read_raw
+from tradeloom.plans.weekly_batch import BatchOutputs, load_weekly_table, run_strict_batch
+from tradeloom.plans.weekly_table import DROP_BLANKS
+from tradeloom.queries import estimates, monitoring, profiling, quality, reports
+from tradeloom.queries.shared import read_clean, read_raw
+from tradeloom.sources.csv_files import read_records
+from tradeloom.sources.inputs import table_path
 
 
 @pytest.fixture
@@ -52,3 +58,30 @@ def test_a_week_of_the_stored_table_is_read_on_its_own(spark, small_dir, plan_of
     stored = load_weekly_table(read_raw(spark, small_dir), str(tmp_path), DROP_BLANKS).read()
     plan = plan_of(stored.where("week_start_date = '2024-10-01'"))
     assert "PartitionFilters: [isnotnull(week_start_date" in plan
+
+
+def test_deliveries_are_scanned_once(spark, small_dir, plan_of):
+    records = read_records(spark, table_path(small_dir, "trade_files"), "deliveries")
+    assert plan_of(records).count(") Scan parquet") == 1
+
+
+def test_the_strict_batch_reads_each_trade_once(spark, small_dir, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    count_read = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    raw = read_raw(spark, small_dir)
+    run_strict_batch(raw.where(count_read()), BatchOutputs.under(str(tmp_path)))
+    assert reads.value == raw.count()
+
+
+@pytest.mark.parametrize(
+    ("query", "needed"),
+    [
+        (profiling.describe_numeric, "user_id:bigint,quantity:string,price:string"),
+        (profiling.value_counts, "client_type:string,symbol:string,side:string"),
+        (estimates.approx_describe, "symbol:string,quantity:string,price:string"),
+    ],
+)
+def test_profiles_read_only_their_columns(spark, small_dir, plan_of, monkeypatch, query, needed):
+    monkeypatch.setattr("tradeloom.operators.ordering.checkpoint", lambda rows: rows)
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(query(spark, small_dir)))
+    assert set(scans) == {needed}

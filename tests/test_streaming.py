@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.helpers import HEADER, Stopped, correction, data_files, message, trade
+from tradeloom.operators.cleaning import clean_trades
 from tradeloom.queries import streams
 from tradeloom.queries.catalog import all_queries, sql_of
-from tradeloom.streaming.alerts import LateTrades, SourceSilence
+from tradeloom.streaming.alerts import LateTrades, QualityAlerts, SourceSilence
 from tradeloom.streaming.corrections import CorrectedTotals
-from tradeloom.streaming.ingest import FeedIngest, FileLoader
+from tradeloom.streaming.ingest import FeedIngest, FileLoader, within_times_of
 from tradeloom.streaming.job import StreamJob
+from tradeloom.streaming.keyed_log import KeyedLog
 from tradeloom.streaming.replay import replay
 from tradeloom.streaming.totals import ClosedWeeks, LiveTopClients
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
-NEED_ORDER = {"stream_closed_weeks", "stream_late_trades", "stream_quality_alerts"}
+NEED_ORDER = {"stream_closed_weeks", "stream_late_trades"}
 
 
 def repeat_second_batch(job: StreamJob) -> None:
@@ -114,6 +116,9 @@ def test_a_leader_whose_volume_falls_drops_out(spark, send, tmp_path):
     opening = [message("2024-10-01", quantity="9"), message("2024-10-01", user_id=2, quantity="5")]
     assert send(job, opening).first().user_id == 1
     assert send(job, [message("2024-10-02", quantity="-6")]).first().user_id == 2
+    assert send(job, [message("2024-10-03", quantity="3")]).first()[2:4] == (1, 6.0)
+    written = spark.read.parquet(str(tmp_path / "clients")).where("run > 1")
+    assert_rows(written.select("run", "user_id"), [(2, 1), (3, 1)])
 
 
 def test_corrections_take_trades_back_exactly_and_may_come_first(spark, send, tmp_path):
@@ -125,11 +130,51 @@ def test_corrections_take_trades_back_exactly_and_may_come_first(spark, send, tm
     assert_rows(send(job, [trade(row_id=4)], repairs), [(week, "bronze", 2.25, 2)])
 
 
-def test_a_jobs_own_settings_reach_its_query_but_not_the_session(spark, send, tmp_path):
-    job = CorrectedTotals(spark, str(tmp_path))
-    send(job, [trade()], [])
-    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
-    assert [spark.conf.get(key, None) for key in job.settings] == [None, None]
+def test_corrections_need_no_state_in_the_executors(spark, send, tmp_path):
+    send(CorrectedTotals(spark, str(tmp_path)), [trade()], [])
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_bad_rows_raise_an_alert_however_late_they_come(spark, send, tmp_path):
+    job = QualityAlerts(spark, str(tmp_path))
+    send(job, [trade(arrived=day) for day in ("1969-12-31", "2024-10-01", "2024-10-20")])
+    windows = send(job, [trade(arrived="2024-10-02", price=None) for _ in range(30)])
+    assert windows.agg(F.sum("row_count")).first()[0] == 4 * 33
+    starts = [datetime(2024, 10, 1, hour) for hour in (6, 12, 18)] + [datetime(2024, 10, 2)]
+    assert sorted(row.window_start for row in windows.where("is_alert").collect()) == starts
+
+
+def test_a_replay_is_cut_by_size_in_order_of_arrival(spark, table_of, tmp_path):
+    job, batches = SourceSilence(spark, str(tmp_path)), []
+    job.write_batch = lambda batch, _: batches.append(sorted(row[1] for row in batch.collect()))
+    times = [datetime(1969, 1, 1), *(datetime(2024, 10, 1, 0, minute) for minute in range(39))]
+    replay(job, table_of([message(str(time)) for time in times], "trade_messages"), batch_bytes=800)
+    assert sum(batches, []) == times
+    assert len(batches) > 8 and max(map(len, batches)) <= 5
+
+
+def test_copies_are_sought_only_in_the_times_of_the_batch(spark, table_of, tmp_path, capsys):
+    days = [f"2024-10-0{day} 09:00" for day in range(1, 8)]
+    clean_trades(table_of(list(map(trade, days)))).write.parquet(str(tmp_path / "clean"))
+    batch = clean_trades(table_of([trade(days[0]), trade(days[6])]))
+    sought = spark.read.parquet(str(tmp_path / "clean")).where(within_times_of(batch))
+    sought.explain("formatted")
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(timestamp" in capsys.readouterr().out
+    assert sought.count() == 2
+
+
+def test_a_keyed_log_folds_its_runs_together(spark, tmp_path, monkeypatch):
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+    monkeypatch.setattr("tradeloom.streaming.keyed_log._FAN_IN", 2)
+    log = KeyedLog(spark, str(tmp_path), "key bigint, amount bigint", "key", add_up)
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        log.append(spark.range(batch_id + 1).selectExpr("id AS key", "1L AS amount"), batch_id)
+    assert_rows(log.before(5), [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)])
+    assert {file.split("/")[-2] for file in log.before(5).inputFiles()} == {"run=4", "run=5"}
+    for wanted in (spark.range(3, 5), spark.range(3, 5000)):
+        assert_rows(log.look_up(wanted.toDF("key"), 5), [(3, 2), (4, 1)])
 
 
 def test_malformed_messages_are_landed_and_quarantined_with_their_payload(spark, send, tmp_path):

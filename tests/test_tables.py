@@ -1,6 +1,7 @@
 """Stored tables and the shared folder."""
 
 import os
+import re
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -11,19 +12,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tests.helpers import data_files, report_lines, stopping_at
+from tests.helpers import Stopped, data_files, live_files, report_lines, stopping_at
+from tradeloom.schema import RefusedInputError
 from tradeloom.session import CHECKPOINT_SETTING, checkpoint, fresh_folder, shared_folder
 from tradeloom.sources.exports import write_csv_report
 from tradeloom.sources.filesystem import Location
-from tradeloom.sources.tables import MergeTable, Table
+from tradeloom.sources.tables import Table
+from tradeloom.sources.versioned import VersionedTable, Write
 
 DDL = "day int, amount bigint"
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> MergeTable:
+def table(spark, tmp_path) -> VersionedTable:
     rows = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], DDL)
-    return MergeTable.store(rows, str(tmp_path / "it's a table"), "day", name="amounts")
+    return VersionedTable.store(rows, str(tmp_path / "it's a table"), "day", name="amounts")
 
 
 def add_one(stored):
@@ -36,15 +39,18 @@ def test_an_absent_table_reads_as_empty(spark, tmp_path):
 
 
 def test_replacing_partitions_empties_covered_ones_and_spares_the_rest(spark, table):
-    spared = data_files(Path(table.path, "day=3"))
+    spared = live_files(table, 3)
     table.replace_partitions(spark.createDataFrame([(1, 11), (4, 40)], DDL), covering=["1", "2"])
-    for stored in (table.read(), spark.table("amounts"), spark.read.parquet(table.path)):
+    reopened = VersionedTable.open(spark, table.path)
+    for stored in (table.read(), spark.table("amounts"), reopened.read()):
         assert_rows(stored.select("day", "amount"), [(1, 11), (3, 30), (4, 40)])
-    assert data_files(Path(table.path, "day=3")) == spared
+    assert live_files(table, 3) == spared
 
 
-def test_replacing_ignores_the_sessions_overwrite_mode(spark, configure, table):
+@pytest.mark.parametrize("kind", [Table, VersionedTable])
+def test_replacing_ignores_the_sessions_overwrite_mode(spark, configure, tmp_path, kind):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    table = kind.store(spark.createDataFrame([(1, 10), (2, 20)], DDL), str(tmp_path), "day")
     table.replace(spark.createDataFrame([(1, 11)], DDL))
     assert_rows(table.read(), [(1, 11)])
 
@@ -52,8 +58,9 @@ def test_replacing_ignores_the_sessions_overwrite_mode(spark, configure, table):
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     notes = tmp_path / "notes.txt"
     notes.write_text("keep me")
-    with pytest.raises(FileExistsError):
-        Table.store(spark.range(1), str(tmp_path))
+    for kind in (Table, VersionedTable):
+        with pytest.raises(FileExistsError):
+            kind.store(spark.range(1), str(tmp_path))
     with pytest.raises(FileExistsError):
         write_csv_report(spark.range(1), str(notes), ["id"])
     assert notes.read_text() == "keep me"
@@ -81,20 +88,20 @@ def test_tasks_that_fail_and_are_retried_write_their_rows_once(spark, table):
 
 
 def test_a_table_at_a_relative_path_is_registered_where_it_was_written(spark, tmp_path):
-    Table.store(spark.range(3), os.path.relpath(tmp_path), name="nearby")
+    VersionedTable.store(spark.range(3), os.path.relpath(tmp_path), name="nearby")
     assert spark.table("nearby").count() == 3
 
 
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     spark.range(2).write.mode("overwrite").saveAsTable("precious")
     with pytest.raises(ValueError, match="precious"):
-        Table.store(spark.range(1), str(tmp_path), name="precious")
+        VersionedTable.store(spark.range(1), str(tmp_path), name="precious")
     assert spark.table("precious").count() == 2
 
 
 @pytest.mark.parametrize(
     "stop",
-    [(Location, "write_json", 1), (Table, "replace_partitions", 1), (Location, "move_to", 2)],
+    [(Location, "write_json", 1), (Location, "move_to", 1), (VersionedTable, "_register", 1)],
     ids=["after staging", "before publishing", "after publishing"],
 )
 def test_a_merge_counts_once_wherever_it_stops(table, stop):
@@ -106,12 +113,46 @@ def test_a_merge_counts_once_wherever_it_stops(table, stop):
     assert_rows(table.read(), [(1, 11), (2, 22), (3, 30)])
 
 
-def test_a_partition_lost_while_publishing_is_restored(spark, table):
-    with stopping_at(Table, "replace_partitions"):
-        table.merge(1, [1, 2], add_one)
-    table.replace_partitions(spark.createDataFrame([(1, 11)], DDL), covering=["1", "2"])
-    assert table.has_merged(1)
-    assert_rows(table.read(), [(1, 11), (2, 21), (3, 30)])
+def test_a_stop_between_two_partitions_leaves_exactly_the_earlier_rows(spark, table):
+    def write_one_and_stop(stored):
+        table.stage(add_one(stored).where("day = 1"))
+        spark.catalog.recoverPartitions(backing_table)
+        raise Stopped
+
+    definition = spark.sql("SHOW CREATE TABLE amounts").first()[0]
+    backing_table = re.search(r"amounts_files_\w+", definition)[0]
+    with pytest.raises(Stopped):
+        table.merge(1, [1, 2], write_one_and_stop)
+    for stored in (table.read(), spark.table("amounts")):
+        assert_rows(stored, [(1, 10), (2, 20), (3, 30)])
+    assert len(table.obsolete_folders()) == 1
+
+
+def test_a_failed_replacement_keeps_the_earlier_table(spark, table):
+    failing = spark.range(2).select(F.raise_error("made-up failure").cast("int").alias("other"))
+    with pytest.raises(PySparkException):
+        VersionedTable.store(failing, table.path, name="amounts")
+    for stored in (table.read(), spark.table("amounts")):
+        assert_rows(stored, [(1, 10), (2, 20), (3, 30)])
+
+
+def test_a_reader_that_began_earlier_finishes_on_its_version(table):
+    earlier, folders = table.read(), table.folders()
+    table.replace(add_one(earlier))
+    assert_rows(earlier, [(1, 10), (2, 20), (3, 30)])
+    assert table.obsolete_folders() == folders
+
+
+def test_many_merges_leave_a_manifest_of_constant_size(spark, table):
+    unnamed, nothing = VersionedTable.open(spark, table.path), Write("none", [])
+    for step in [*range(20, 1, -1), 30]:
+        unnamed.publish(nothing, step=step)
+    assert (table.manifest().version, table.manifest().steps) == (21, [[2, 20], [30, 30]])
+
+
+def test_rows_of_another_type_are_refused(table):
+    with pytest.raises(RefusedInputError, match="amount"):
+        table.append(table.read().withColumn("amount", F.lit("ten")))
 
 
 def test_a_merge_that_fails_in_its_tasks_leaves_the_table_readable(spark, table):

@@ -22,6 +22,7 @@ from tradeloom.plans.weekly_batch import (
     run_strict_batch,
 )
 from tradeloom.schema import WEEK, MissingColumnsError, RefusedInputError
+from tradeloom.sources.versioned import VersionedTable
 
 DROP = WeeklyOptions(blank_timestamps="drop")
 
@@ -110,12 +111,18 @@ def test_the_batch_writes_its_table_and_reports_and_can_be_rerun(spark, inbox, o
     }
 
 
+def test_what_lies_in_the_future_depends_only_on_the_given_time(spark, inbox, outputs):
+    run_file_batch(spark, inbox, outputs, DROP, as_of=datetime(2024, 1, 3, 9))
+    assert spark.read.parquet(outputs.violations).where("rule = 'timestamp_in_future'").count() == 2
+
+
 def test_switching_pnl_off_removes_it_from_an_earlier_table_and_report(spark, table_of, outputs):
     raw = table_of([trade()])
     run_batch(raw, outputs, DROP)
     run_batch(raw, outputs, replace(DROP, include_pnl=False))
+    stored = VersionedTable.open(spark, outputs.table)
     assert "total_pnl" not in spark.table("batch_weekly").columns
-    assert "total_pnl" not in spark.read.parquet(outputs.table).columns
+    assert "total_pnl" not in spark.read.parquet(*stored.folders()[:1]).columns
     assert report_lines(outputs.top_clients) == ["user_id,total_volume", "1,1.0"]
 
 
@@ -195,7 +202,7 @@ def test_the_report_by_pnl_is_in_order_of_signed_pnl(table_of, outputs):
 
 @pytest.mark.parametrize(
     ("step", "faulty"),
-    [("complete_trades", lambda raw: raw), ("strict_weekly", lambda parsed: parsed)],
+    [("complete_trades", lambda raw: raw), ("strict_weekly", lambda parsed, *_: parsed)],
 )
 def test_the_strict_batch_stores_nothing_if_a_check_fails(
     table_of, outputs, monkeypatch, step, faulty

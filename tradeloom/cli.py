@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +16,24 @@ from tradeloom.operators.columns import normalize_headers
 from tradeloom.operators.quality import GateLimits
 from tradeloom.operators.validation import FormatRules
 from tradeloom.operators.weekly import WeeklyOptions
+from tradeloom.plans import compaction
 from tradeloom.plans.corrections import restate_weekly_table
-from tradeloom.plans.extracts import EXTRACTS, refresh_extract
+from tradeloom.plans.extracts import refresh_extracts
+from tradeloom.plans.gated_load import GatedLoad
 from tradeloom.plans.incremental import RefreshedTable, ServingTable, backfill_weeks
-from tradeloom.plans.lake import Channels, Lake
-from tradeloom.plans.layers import land_files, load_through_gates
+from tradeloom.plans.lake import Lake
+from tradeloom.plans.lake_gates import LayerLimits
+from tradeloom.plans.layers import land_files
 from tradeloom.plans.redelivery import RedeliveryLoader
 from tradeloom.plans.weekly_batch import DEFAULT_TABLE_NAME, BatchOutputs, run_file_batch
 from tradeloom.queries.catalog import all_queries
 from tradeloom.schema import RefusedInputError
 from tradeloom.session import build_session
+from tradeloom.sources.channels import Channels
 from tradeloom.sources.csv_files import INPUT_FORMATS
 from tradeloom.sources.exports import replace_database_table, write_extract
 from tradeloom.sources.inputs import read_table
+from tradeloom.sources.versioned import VersionedTable
 from tradeloom.streaming import replay as history
 from tradeloom.streaming.alerts import LateTrades, QualityAlerts, SourceSilence
 from tradeloom.streaming.corrections import CorrectedTotals
@@ -51,34 +56,63 @@ STREAM_JOBS = {
 }
 _REPORTS = ("top_clients", "volume_by_tier", "volume_by_symbol")
 _GATES = ("null_percent", "type_percent", "range_percent")
+_LAYER_RULES = [rule.name for rule in fields(LayerLimits)]
 
 
 def batch(spark: SparkSession, args: Namespace) -> None:
     """Read CSV files, replace the weekly table and write the three reports."""
     elsewhere = {name: path for name in _REPORTS if (path := getattr(args, name))}
     outputs = replace(BatchOutputs.under(args.output, args.table_name), **elsewhere)
-    result = run_file_batch(spark, args.input, outputs, _weekly_options(args), args.input_format)
+    result = run_file_batch(
+        spark, args.input, outputs, _weekly_options(args), args.input_format, as_of=args.as_of
+    )
     if args.jdbc_url:
         replace_database_table(result.weekly, args.jdbc_url, args.table_name)
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Append new CSV files to the raw layer."""
-    land_files(spark, args.input, args.output, args.input_format)
+    land_files(spark, args.input, args.output, args.input_format, args.keep_column)
 
 
 def lake(spark: SparkSession, args: Namespace) -> None:
-    """Build the raw, clean and weekly layers from all channels, or resume such a run."""
+    """Rebuild or update the raw, clean and weekly layers from all channels, or resume a run."""
     layers = Lake(spark, args.output, args.table_name)
-    reports = layers.rebuild(Channels.read(spark, args.data_dir), args.run_id, FormatRules())
+    channels, rules = Channels.read(spark, args.data_dir), FormatRules(as_of=args.as_of)
+    limits = LayerLimits(*(getattr(args, f"{rule}_percent") for rule in _LAYER_RULES))
+    if args.run_id:
+        reports = layers.rebuild(channels, args.run_id, rules, limits)
+    else:
+        reports = layers.update(channels, args.update_no, rules, limits, args.before)
     log.info("Quality of the layers: %s", reports)
 
 
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Publish the daily batches that pass the quality gates and hold back the others."""
-    limits = GateLimits(args.as_of, **{name: getattr(args, name) for name in _GATES})
-    report = load_through_gates(_trades(spark, args), args.output, limits).read()
-    log.info("Held back %d batches", report.where(~F.col("passed")).count())
+    gated = _gated_load(spark, args)
+    gated.load(_trades(spark, args))
+    log.info("Held back %d batches", gated.release_report().count())
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Publish the held batches that their corrections have brought within the limits."""
+    gated = _gated_load(spark, args)
+    gated.release(spark.read.parquet(args.corrections), args.through)
+    report = write_extract(gated.release_report(), f"{args.output}/release_report")
+    log.info("%d batches are still held", report.where(F.isnull("release_date")).count())
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files in the partitions of a table, such as the clean layer."""
+    table = VersionedTable.open(spark, args.table, args.table_name)
+    log.info("Rewrote %d partitions", len(compaction.compact(table, args.target_bytes)))
+
+
+def folders(spark: SparkSession, args: Namespace) -> None:
+    """Print the Parquet folders that make up a table, or those that it no longer needs."""
+    table = VersionedTable.open(spark, args.table)
+    for folder in table.obsolete_folders() if args.obsolete else table.folders():
+        print(folder)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -92,9 +126,9 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Recompute a range of weeks in the table of the weekly batch."""
+    """Recompute a range of weeks in a weekly table, under the options it was built with."""
     raw, weeks = _trades(spark, args), (args.first_week, args.last_week)
-    backfill_weeks(raw, args.output, *weeks, _weekly_options(args), args.table_name)
+    backfill_weeks(raw, args.output, *weeks, name=args.table_name)
 
 
 def restate(spark: SparkSession, args: Namespace) -> None:
@@ -111,9 +145,7 @@ def reload(spark: SparkSession, args: Namespace) -> None:
 
 def extracts(spark: SparkSession, args: Namespace) -> None:
     """Refresh all dashboard extracts from a weekly table."""
-    weekly = spark.read.parquet(args.weekly)
-    for name in EXTRACTS:
-        refresh_extract(weekly, args.output, name)
+    refresh_extracts(VersionedTable.open(spark, args.weekly).read(), args.output)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +158,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
     """Fill a new streaming job's tables from archived input tables, before it goes live."""
     job = STREAM_JOBS[args.job](spark, args.output)
     archives = [read_table(spark, args.data_dir, feed.name) for feed in job.feeds]
-    history.replay(job, *archives, periods=args.periods)
+    history.replay(job, *archives, periods=args.periods, batch_bytes=args.batch_bytes)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -153,25 +185,45 @@ def build_parser() -> ArgumentParser:
     files, trades = "a CSV file or a folder of them", "raw trades as Parquet"
     tables, weekly = "the folder of the input tables", "the folder of the weekly table"
     folder, name = "the folder for all that the job writes", "the table's name in the catalog"
+    present, stored = "the time after which a trade lies in the future", "the folder of a table"
 
     options = command(batch, input=files, output=folder)
     options.add_argument("--input-format", choices=INPUT_FORMATS, default="csv")
     options.add_argument("--table-name", default=DEFAULT_TABLE_NAME, help=name)
     options.add_argument("--jdbc-url", help="also replace the table in this database")
+    options.add_argument("--as-of", type=datetime.fromisoformat, help=present)
     for report in _REPORTS:
         options.add_argument(_flag(report), help="another place for this report")
     _add_weekly_options(options)
 
     options = command(land, input=files, output=folder)
     options.add_argument("--input-format", choices=INPUT_FORMATS, default="csv")
+    options.add_argument("--keep-column", action="append", default=[], help="an extra column")
 
-    options = command(lake, data_dir=tables, output=folder, run_id="repeat an id to resume its run")
+    options = command(lake, data_dir=tables, output=folder)
+    kind = options.add_mutually_exclusive_group(required=True)
+    kind.add_argument("--run-id", help="rebuild everything; repeat an id to resume its run")
+    kind.add_argument("--update-no", type=int, help="take in only new arrivals, as this run")
+    options.add_argument("--before", type=datetime.fromisoformat, help="ignore later arrivals")
+    options.add_argument("--as-of", type=datetime.fromisoformat, help=present)
     options.add_argument("--table-name", default=DEFAULT_TABLE_NAME, help=name)
+    for rule in _LAYER_RULES:
+        options.add_argument(_flag(f"{rule}_percent"), type=float, default=100)
+
+    for options in (
+        command(gate, trades=trades, output=folder),
+        releasing := command(release, corrections="corrections as Parquet", output=folder),
+    ):
+        options.add_argument("--as-of", type=datetime.fromisoformat, required=True, help=present)
+        for limit in _GATES:
+            options.add_argument(_flag(limit), type=float, default=getattr(GateLimits, limit))
+    releasing.add_argument("--through", type=date.fromisoformat, help="the last complete day")
+
+    options = command(compact, table=stored)
+    options.add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES)
+    options.add_argument("--table-name", help=name)
 
-    options = command(gate, trades=trades, output=folder)
-    options.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="the present")
-    for limit in _GATES:
-        options.add_argument(_flag(limit), type=float, default=getattr(GateLimits, limit))
+    command(folders, table=stored).add_argument("--obsolete", action="store_true")
 
     options = command(refresh, trades=trades, output=weekly)
     options.add_argument("--before", type=datetime.fromisoformat, help="ignore later arrivals")
@@ -184,7 +236,6 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--first-week", type=date.fromisoformat, required=True)
     options.add_argument("--last-week", type=date.fromisoformat, required=True)
     options.add_argument("--table-name", help=name)
-    _add_weekly_options(options)
 
     options = command(restate, trades=trades, corrections="corrections as Parquet", output=weekly)
     options.add_argument("--table-name", help=name)
@@ -199,7 +250,8 @@ def build_parser() -> ArgumentParser:
 
     options = command(replay, data_dir=tables, output=folder)
     options.add_argument("job", choices=STREAM_JOBS)
-    options.add_argument("--periods", type=int, default=2, help="the number of micro-batches")
+    options.add_argument("--periods", type=int, default=2, help="the fewest micro-batches")
+    options.add_argument("--batch-bytes", type=int, default=history.BATCH_BYTES)
 
     options = command(query, data_dir=tables)
     options.add_argument("--output", help="store the result here as Parquet")
@@ -240,7 +292,8 @@ def _weekly_options(args: Namespace) -> WeeklyOptions:
     return WeeklyOptions(
         include_pnl=not args.no_pnl,
         blank_timestamps=args.blank_timestamps,
-        fill_with=F.col(args.fill_column) if args.fill_column else args.fill_time,
+        fill_with=args.fill_time,
+        fill_column=args.fill_column,
         first_day=args.first_day,
         pnl_for_null_keys=args.pnl_for_null_keys,
         dialect=Dialect(
@@ -249,6 +302,11 @@ def _weekly_options(args: Namespace) -> WeeklyOptions:
     )
 
 
+def _gated_load(spark: SparkSession, args: Namespace) -> GatedLoad:
+    limits = GateLimits(args.as_of, **{name: getattr(args, name) for name in _GATES})
+    return GatedLoad(spark, args.output, limits)
+
+
 def _trades(spark: SparkSession, args: Namespace) -> DataFrame:
     return normalize_headers(spark.read.parquet(args.trades))
 

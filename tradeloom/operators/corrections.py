@@ -4,7 +4,7 @@ Of all corrections to a row only the newest counts: an amendment carries the who
 a cancellation removes it. That makes the outcome independent of order, batching and repeats.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.conditions import first_label
@@ -15,16 +15,11 @@ CHANGE_TYPES = ("amend", "cancel")
 VERSION = ("corrected_at", "correction_id")
 
 
-def row_bucket(buckets: int) -> Column:
-    """The hash bucket of a row, by which stored rows are found again."""
-    return F.pmod(F.hash("row_id"), F.lit(buckets))
-
-
-def valid_corrections(corrections: DataFrame) -> DataFrame:
+def valid_corrections(corrections: DataFrame, *keep: str) -> DataFrame:
     """The amendments and cancellations, told apart by ``is_cancelled``; other kinds are ignored."""
     kind = F.col("change_type")
     return corrections.where(kind.isin(*CHANGE_TYPES)).select(
-        "row_id", *TRADE_FIELDS, *VERSION, (kind == "cancel").alias("is_cancelled")
+        "row_id", *TRADE_FIELDS, *VERSION, (kind == "cancel").alias("is_cancelled"), *keep
     )
 
 
@@ -40,17 +35,29 @@ def amended_trades(decisions: DataFrame) -> DataFrame:
     return decisions.where(~F.col("is_cancelled")).select("row_id", *TRADE_FIELDS)
 
 
-def versions(raw: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Every version of every trade, flagged ``is_old``, ``is_new`` or, if uncorrected, both."""
-    corrected = decisions.select("row_id", F.lit(True).alias("is_corrected"))
-    originals = raw.join(corrected, "row_id", "left").select(
-        "row_id",
-        *TRADE_FIELDS,
-        F.lit(True).alias("is_old"),
-        F.isnull("is_corrected").alias("is_new"),
+def daily_versions(rows: DataFrame, received: DataFrame) -> DataFrame:
+    """Each row as it was known ``from_day`` until before ``until_day``, which is null if open.
+
+    ``rows`` have a ``source_name`` and ``ingest_date``, and ``received`` are ``valid_corrections``
+    with their ``received_at``. A correction that comes before its row counts from the row's day.
+    """
+
+    def version(corrected_at: Column, correction_id: Column, is_cancelled: Column) -> Column:
+        order = [corrected_at.alias("corrected_at"), correction_id.alias("correction_id")]
+        return F.struct(*order, is_cancelled.alias("is_cancelled"), *TRADE_FIELDS).alias("version")
+
+    row = ["row_id", "source_name", "ingest_date"]
+    # Nulls sort first, so the original is older than any correction.
+    originals = rows.select(*row, "ingest_date", version(F.lit(None), F.lit(None), F.lit(False)))
+    changes = received.join(rows.select(*row), "row_id").select(
+        *row,
+        F.greatest(F.to_date("received_at"), "ingest_date").alias("from_day"),
+        version(*map(F.col, [*VERSION, "is_cancelled"])),
     )
-    flags = {"is_old": F.lit(False), "is_new": F.lit(True)}
-    return originals.unionByName(amended_trades(decisions).withColumns(flags))
+    days = changes.union(originals).groupBy(*row, "from_day").agg(F.max("version").alias("version"))
+    by_day = Window.partitionBy("row_id").orderBy("from_day")
+    known = {"version": F.max("version").over(by_day), "until_day": F.lead("from_day").over(by_day)}
+    return days.withColumns(known).select(*row, "from_day", "until_day", "version.*")
 
 
 def correction_outcomes(raw: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit > 0 and rows.agg(size).first()[0] <= limit
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcasting if ``fits_broadcast`` allows it."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -76,8 +81,5 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join that leaves ``rows`` unshuffled if the other keys can be broadcast."""
-    probe = others.select(*keys)
-    if fits_broadcast(probe):
-        probe = F.broadcast(probe)
-    probe = probe.toDF(*(f"_other_{key}" for key in keys))
+    probe = broadcast_if_small(others.select(*keys)).toDF(*(f"_other_{key}" for key in keys))
     return rows.join(probe, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.conditions import any_of
@@ -47,6 +47,19 @@ class GateLimits:
     type_percent: float = 10
     range_percent: float = 10
 
+    def faults(self) -> dict[str, Column]:
+        """For each gate, whether an inspected row counts against it."""
+        return {
+            "null_rows": lacks_key_field(),
+            "type_rows": is_mistyped(),
+            "range_rows": is_out_of_range(self.as_of, prefix="parsed_"),
+        }
+
+    def are_kept(self) -> Column:
+        """Whether a batch with a ``row_count`` and the counts of its ``faults`` passes."""
+        limits = (self.null_percent, self.type_percent, self.range_percent)
+        return ~any_of(map(exceeds, ("null_rows", "type_rows", "range_rows"), limits))
+
 
 def with_ingest_date(raw: DataFrame) -> DataFrame:
     """Add the day on which each row arrived."""
@@ -63,6 +76,17 @@ def lacks_key_field() -> Column:
     return any_of(F.isnull(field) for field in KEY_FIELDS)
 
 
+def is_mistyped() -> Column:
+    """Whether an inspected row has a timestamp, quantity or price that does not parse."""
+    return any_of(map(_fails_to_parse, TYPED_FIELDS))
+
+
+def is_out_of_range(as_of: date | str, prefix: str = "") -> Column:
+    """Whether a parsed quantity or price is at most 0, or the timestamp lies after ``as_of``."""
+    moment, quantity, price = (F.col(prefix + field) for field in TYPED_FIELDS)
+    return (quantity <= 0) | (price <= 0) | (moment > wall_clock(as_of))
+
+
 def daily_column_quality(raw: DataFrame) -> DataFrame:
     """Per arrival day and key field: how many values are missing, and how many do not parse."""
 
@@ -138,30 +162,49 @@ def drop_funnel(raw: DataFrame) -> DataFrame:
 
 def gate_batches(raw: DataFrame, limits: GateLimits) -> DataFrame:
     """Test each source's daily batch on its shares of null, mistyped and out-of-range rows."""
-    out_of_range = (
-        (F.col("parsed_quantity") <= 0)
-        | (F.col("parsed_price") <= 0)
-        | (F.col("parsed_timestamp") > wall_clock(limits.as_of))
-    )
-    gates = {
-        "null_rows": (lacks_key_field(), limits.null_percent),
-        "type_rows": (any_of(map(_fails_to_parse, TYPED_FIELDS)), limits.type_percent),
-        "range_rows": (out_of_range, limits.range_percent),
-    }
     batches = (
         with_ingest_date(inspected(raw))
         .groupBy(*BATCH_KEYS)
         .agg(
             F.count("*").alias("row_count"),
-            *(F.count_if(faulty).alias(name) for name, (faulty, _) in gates.items()),
+            *(F.count_if(faulty).alias(name) for name, faulty in limits.faults().items()),
             F.count_if(is_clean()).alias("clean_rows"),
         )
     )
-    passed = ~any_of(exceeds(name, limit) for name, (_, limit) in gates.items())
+    passed = limits.are_kept()
     published = F.when(passed, F.col("clean_rows")).otherwise(0)
     return batches.withColumns({"passed": passed, "published_rows": published}).drop("clean_rows")
 
 
+def first_passing_days(versions: DataFrame, limits: GateLimits) -> DataFrame:
+    """The first day, as ``release_date``, on which each batch of ``daily_versions`` passes.
+
+    A version adds to its batch's counts on its first day and takes that back after its last, so
+    a running sum over the days gives the counts without testing the batch again for each.
+    """
+    conditions = {"row_count": F.lit(True), **limits.faults()}
+    changes = [
+        F.struct(F.col(day).alias("day"), F.lit(sign).alias("sign"))
+        for day, sign in (("from_day", 1), ("until_day", -1))
+    ]
+    days = (
+        inspected(versions)
+        .select("*", F.inline(F.array(*changes)))
+        .dropna(subset="day")
+        .groupBy(*BATCH_KEYS, "day")
+        .agg(
+            *(
+                sum_or_zero(F.when(holds & ~F.col("is_cancelled"), F.col("sign"))).alias(name)
+                for name, holds in conditions.items()
+            )
+        )
+    )
+    so_far = Window.partitionBy(*BATCH_KEYS).orderBy("day")
+    counted = days.withColumns({name: F.sum(name).over(so_far) for name in conditions})
+    passing = counted.where(limits.are_kept()).groupBy(*BATCH_KEYS)
+    return passing.agg(F.min("day").alias("release_date"))
+
+
 def exceeds(count: str, limit_percent: float) -> Column:
     """Whether a count is strictly above a percentage of ``row_count``."""
     return F.col(count) * 100 > F.col("row_count") * F.lit(limit_percent).cast("decimal(9,6)")

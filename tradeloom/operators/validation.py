@@ -36,10 +36,14 @@ class FormatRules:
     whole_quantities: bool = True
     dialect: Dialect = STANDARD
 
+    def present(self) -> date | str:
+        """The time after which a trade lies in the future."""
+        return self.as_of or datetime.now(UTC).replace(tzinfo=None)
+
     def violations(self) -> dict[str, Column]:
         """For each active rule, whether a row of ``with_parsed`` breaks it; never null."""
         moment, quantity = F.col("parsed_timestamp"), F.col("parsed_quantity")
-        as_of = wall_clock(self.as_of or datetime.now(UTC).replace(tzinfo=None))
+        as_of = wall_clock(self.present())
         is_whole = quantity % 1 == 0 if self.whole_quantities else F.lit(True)
         kept = {
             "invalid_timestamp_format": moment.isNotNull(),

@@ -6,8 +6,9 @@ rounded until it is published, so adding up in several steps gives the same resu
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ class WeeklyOptions:
     Attributes:
         include_pnl: Whether to compute ``total_pnl``, the net cashflow of a group.
         blank_timestamps: ``error`` refuses input in which a timestamp is blank, ``drop`` leaves
-            those trades out, and ``fill`` gives them ``fill_with``.
-        fill_with: A fixed time, or a column such as the arrival time.
+            those trades out, and ``fill`` gives them a time.
+        fill_with, fill_column: That time, or else the column to take it from, such as the arrival.
         first_day: The weekday on which a week starts.
         pnl_for_null_keys: Whether groups without a user or symbol get a PnL rather than null.
         dialect: How the input spells its values.
@@ -36,7 +37,8 @@ class WeeklyOptions:
 
     include_pnl: bool = True
     blank_timestamps: str = "error"
-    fill_with: Column | date | str | None = None
+    fill_with: date | str | None = None
+    fill_column: str | None = None
     first_day: str = DEFAULT_FIRST_DAY
     pnl_for_null_keys: bool = False
     dialect: Dialect = STANDARD
@@ -46,30 +48,56 @@ class WeeklyOptions:
             raise ValueError(
                 f"Unknown mode {self.blank_timestamps!r}; use one of {', '.join(BLANK_MODES)}"
             )
-        if (self.blank_timestamps == "fill") != (self.fill_with is not None):
-            raise ValueError("The fill mode needs a fill value, and no other mode takes one")
+        fill_values = sum(value is not None for value in (self.fill_with, self.fill_column))
+        if fill_values != (self.blank_timestamps == "fill"):
+            raise ValueError("The fill mode needs one fill value, and no other mode takes any")
+
+    def as_note(self) -> dict:
+        """The options as plain values, to be saved with a table."""
+        return asdict(self) | {"fill_with": self.fill_with and str(self.fill_with)}
+
+    @classmethod
+    def from_note(cls, note: dict) -> Self:
+        """The options that ``as_note`` saved."""
+        dialect = {
+            name: tuple(value) if isinstance(value, list) else value
+            for name, value in note["dialect"].items()
+        }
+        return cls(**note | {"dialect": Dialect(**dialect)})
+
+    def extra_measures(self) -> list[Column]:
+        """In ``fill`` mode, the aggregate that tells how many trades were given a time."""
+        filled = F.sum("filled_count").alias("filled_count")
+        return [filled] if self.blank_timestamps == "fill" else []
 
 
 def weekly_trades(
     raw: DataFrame, options: WeeklyOptions, identity: Sequence[str] | None = None
 ) -> DataFrame:
-    """The weekly aggregate of raw trades, ready to publish.
+    """The weekly aggregate of raw trades, ready to publish. See ``trade_totals`` on blanks."""
+    totals = trade_totals(raw, options, identity)
+    weekly = settle_pnl(roll_up(totals, WEEKLY_KEYS, *options.extra_measures()))
+    return weekly if options.include_pnl else weekly.drop("total_pnl")
+
+
+def trade_totals(
+    raw: DataFrame, options: WeeklyOptions, identity: Sequence[str] | None = None
+) -> DataFrame:
+    """Each raw trade that counts under the options, as the totals of itself.
 
     In ``error`` mode the input is checked at once; offenders are ordered and named by the
     ``identity`` columns, by default ``row_id`` if there is one and else the trade fields.
-    In ``fill`` mode ``filled_count`` tells how many of a group's trades were given a time.
     """
     require_columns(raw)
-    extra = []
     if options.blank_timestamps == "error":
         default_identity = ["row_id"] if "row_id" in raw.columns else TRADE_FIELDS
         refuse_blank_timestamps(raw, identity or default_identity, options.dialect)
     elif options.blank_timestamps == "fill":
-        raw = fill_blank_timestamps(raw, options.fill_with, options.dialect)
-        extra.append(F.count_if("is_filled").alias("filled_count"))
+        time = F.col(options.fill_column) if options.fill_column else options.fill_with
+        raw = fill_blank_timestamps(raw, time, options.dialect)
+        raw = raw.withColumn("filled_count", F.col("is_filled").cast("bigint"))
     clean = clean_trades(raw, options.first_day, options.dialect)
-    weekly = settle_pnl(roll_up(as_totals(clean, options.pnl_for_null_keys), WEEKLY_KEYS, *extra))
-    return weekly if options.include_pnl else weekly.drop("total_pnl")
+    return as_totals(clean, options.pnl_for_null_keys)
 
 
 def as_totals(clean: DataFrame, pnl_for_null_keys: bool = False) -> DataFrame:
@@ -127,7 +155,7 @@ def add_to_stored(stored: DataFrame, gained: DataFrame, *extra: Column) -> DataF
     return settle_pnl(added.withColumn("exact_pnl", F.col("total_pnl")))
 
 
-def strict_weekly(parsed: DataFrame) -> DataFrame:
+def strict_weekly(parsed: DataFrame, *extra: Column) -> DataFrame:
     """The weekly aggregate of parsed trades in any tier, leaving out groups with a null key.
 
     A trade whose numbers did not parse is counted, but adds nothing to the sums.
@@ -137,4 +165,5 @@ def strict_weekly(parsed: DataFrame) -> DataFrame:
         sum_or_zero("quantity").alias("total_volume"),
         settled(sum_or_zero("cashflow")).alias("total_pnl"),
         F.count("*").alias("trade_count"),
+        *extra,
     )

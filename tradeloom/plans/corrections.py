@@ -5,91 +5,103 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.conditions import first_label
 from tradeloom.functions.measures import sum_or_zero
-from tradeloom.operators.cleaning import clean_trades
-from tradeloom.operators.corrections import VERSION, deciding_corrections, row_bucket, versions
-from tradeloom.operators.joins import upsert
-from tradeloom.operators.weekly import as_totals, roll_up, settle_pnl
+from tradeloom.operators.corrections import VERSION, amended_trades, deciding_corrections
+from tradeloom.operators.joins import broadcast_if_small, upsert, with_keys
+from tradeloom.plans.incremental import near_weeks
+from tradeloom.plans.weekly_table import WeeklyTable
 from tradeloom.schema import (
     RAW_FIELDS_DDL,
     TRADE_FIELDS,
     WEEK,
-    WEEKLY_COLUMNS,
-    WEEKLY_DDL,
     WEEKLY_KEYS,
     WEEKLY_MEASURES,
+    RefusedInputError,
 )
 from tradeloom.session import checkpoint
-from tradeloom.sources.filesystem import Location
-from tradeloom.sources.tables import MergeTable, partition_values
+from tradeloom.sources.tables import partition_values
+from tradeloom.sources.versioned import VersionedTable
+
+BASE, DELTA = "base", "delta"
 
 _STORED_DDL = (
     f"row_id bigint, {RAW_FIELDS_DDL}, corrected_at timestamp_ntz, correction_id bigint, "
-    "is_cancelled boolean, bucket int"
+    "is_cancelled boolean, layer string"
 )
 
 
 class CorrectableTrades:
-    """Raw trades stored in hash buckets of ``row_id``, into which corrections are merged.
+    """Raw trades as a large base and a small delta of corrections, which is applied on reading.
 
     Each row remembers the correction that decided it, and a cancelled row stays as a tombstone.
     That is how an older correction in a later batch is recognised and ignored.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable.declare(spark, path, _STORED_DDL, "bucket")
-        self._layout = Location(spark, f"{path}/_layout.json")
+        self.stored = VersionedTable.declare(spark, path, _STORED_DDL, "layer")
 
-    def replace(self, raw: DataFrame, buckets: int = 16) -> None:
-        """Start over from uncorrected trades. More buckets let a small merge rewrite less."""
+    def replace(self, raw: DataFrame) -> None:
+        """Start over from uncorrected trades."""
         untouched = {
             "corrected_at": F.lit(None).cast("timestamp_ntz"),
             "correction_id": F.lit(None).cast("bigint"),
             "is_cancelled": F.lit(False),
-            "bucket": row_bucket(buckets),
         }
-        self._table.replace(raw.withColumns(untouched))
-        self._layout.write_json({"buckets": buckets})
+        self._replace_base(raw.withColumns(untouched))
 
     def merge(self, corrections: DataFrame) -> None:
-        """Update, insert and cancel rows, rewriting only the buckets in which something changes."""
-        bucket = row_bucket(self._layout.read_json()["buckets"])
+        """Update, insert and cancel rows. Only the corrections that win are written."""
         version = F.struct(*VERSION)
-        applied = self._table.read().where(F.isnotnull("correction_id"))
+        decisions = checkpoint(deciding_corrections(corrections))
+        corrected = self.stored.read().where(F.isnotnull("correction_id"))
+        applied = with_keys(corrected, decisions, ["row_id"]).groupBy("row_id")
         winners = checkpoint(
-            deciding_corrections(corrections)
-            .join(applied.select("row_id", version.alias("applied")), "row_id", "left")
+            decisions.join(applied.agg(F.max(version).alias("applied")), "row_id", "left")
             .where(F.isnull("applied") | (version > F.col("applied")))
-            .drop("applied")
-            .withColumn("bucket", bucket)
+            .withColumn("layer", F.lit(DELTA))
         )
-        if buckets := partition_values(winners, "bucket"):
-            step = self._table.next_step()
-            self._table.merge(step, buckets, lambda stored: upsert(stored, winners, ["row_id"]))
+        if not winners.isEmpty():
+            self.stored.append(winners)
+
+    def compact(self) -> None:
+        """Fold the delta into the base. Worth it once the delta's ids are too many to broadcast."""
+        if DELTA in self.stored.partitions():
+            self._replace_base(self._current())
 
     def read(self) -> DataFrame:
         """The surviving trades, with the ``correction_id`` of the amendment that decided each."""
-        alive = self._table.read().where(~F.col("is_cancelled"))
+        alive = self._current().where(~F.col("is_cancelled"))
         return alive.select("row_id", *TRADE_FIELDS, "correction_id")
 
+    def _current(self) -> DataFrame:
+        newest = F.max_by(F.struct("*"), F.struct(*VERSION)).alias("newest")
+        delta = self.stored.read_partitions([DELTA]).groupBy("row_id").agg(newest)
+        return upsert(self.stored.read_partitions([BASE]), delta.select("newest.*"), ["row_id"])
+
+    def _replace_base(self, rows: DataFrame) -> None:
+        base = rows.withColumn("layer", F.lit(BASE))
+        self.stored.publish_alone(self.stored.stage(base, rebalance=False))
+
 
 def restate_weekly_table(
     raw: DataFrame, corrections: DataFrame, path: str, name: str | None = None
 ) -> DataFrame:
-    """Carry corrections into the weekly table that was built from ``raw``; return the changes.
+    """Carry all corrections so far into the weekly table of ``raw``; return the changes.
 
     Every key under which a corrected row counts, before or after, is inserted, updated or deleted.
     Its figures are recomputed rather than adjusted, since taking a huge wrong amount back out of
     a floating-point sum would not restore the rest. Weeks without such a key are not rewritten.
+
+    Raises:
+        RefusedInputError: If such a key has trades that the table has yet to take in.
     """
-    changes = checkpoint(_restated_keys(raw, checkpoint(deciding_corrections(corrections))))
-    restated = changes.select(*WEEKLY_COLUMNS)
-    table = MergeTable.declare(raw.sparkSession, path, WEEKLY_DDL, WEEK, name=name)
-    table.merge(
-        table.next_step(),
-        partition_values(changes, WEEK),
-        lambda stored: upsert(stored, restated, WEEKLY_KEYS).where(F.col("trade_count") > 0),
-        deletes=True,
-    )
+    table = WeeklyTable.open(raw.sparkSession, path, name=name)
+    changes = checkpoint(_restated_keys(table, raw, checkpoint(deciding_corrections(corrections))))
+    if not changes.where(table.is_new("last_arrival")).isEmpty():
+        raise RefusedInputError(f"Refresh {path} first, or its newest trades would count twice")
+    if weeks := partition_values(changes, WEEK):
+        stored = table.stored.read_partitions(weeks)
+        restated = upsert(stored, changes.select(*stored.columns), WEEKLY_KEYS)
+        table.stored.replace_partitions(restated.where("trade_count > 0"), weeks, table.progress())
     kind = first_label(
         {
             "insert": F.col("old_count") == 0,
@@ -107,16 +119,29 @@ def restate_weekly_table(
     )
 
 
-def _restated_keys(raw: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The new weekly row of each affected key, beside its old count and volume."""
-    is_old, is_new = F.col("is_old"), F.col("is_new")
-    totals = as_totals(clean_trades(versions(raw, decisions)))
-    new_only = totals.withColumns({name: F.when(is_new, F.col(name)) for name in WEEKLY_MEASURES})
-    keys = roll_up(
-        new_only,
-        WEEKLY_KEYS,
-        F.count_if(is_old).alias("old_count"),
-        sum_or_zero(F.when(is_old, F.col("quantity"))).alias("old_volume"),
-        F.bool_or(is_old != is_new).alias("is_affected"),
+def _restated_keys(table: WeeklyTable, raw: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The new weekly row of each affected key, beside its old count and volume.
+
+    The keys follow from the corrected rows alone, so only trades under them reach the aggregate.
+    """
+    originals = checkpoint(with_keys(raw, decisions, ["row_id"]))
+    amended = amended_trades(decisions).join(originals.drop(*TRADE_FIELDS), "row_id", "left")
+    replacements = table.totals_of(amended).drop("ingested_at", "timestamp")
+    keys = [rows.select(*WEEKLY_KEYS) for rows in (table.totals_of(originals), replacements)]
+    affected = checkpoint(keys[0].union(keys[1]).distinct())
+
+    weeks = affected.agg(F.collect_set(WEEK)).first()[0]
+    trades = with_keys(table.totals_of(near_weeks(raw, weeks)), affected, WEEKLY_KEYS)
+    outdated = decisions.select("row_id", F.lit(True).alias("is_outdated"))
+    versions = (
+        trades.join(broadcast_if_small(outdated), "row_id", "left")
+        .withColumn("old_quantity", F.col("quantity"))
+        .unionByName(replacements, allowMissingColumns=True)
     )
-    return settle_pnl(keys.where("is_affected")).fillna(0, ["total_volume", "trade_count"])
+    measures = [name for name in (*WEEKLY_MEASURES, "filled_count") if name in versions.columns]
+    new_only = {name: F.when(F.isnull("is_outdated"), F.col(name)) for name in measures}
+    return table.rows_of(
+        versions.withColumns(new_only),
+        F.count("old_quantity").alias("old_count"),
+        sum_or_zero("old_quantity").alias("old_volume"),
+    ).fillna(0, ["total_volume", "trade_count"])

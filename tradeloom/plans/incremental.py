@@ -1,5 +1,10 @@
-"""Keep a stored weekly table current without rebuilding it: refresh, upsert and backfill."""
+"""Keep a stored weekly table current without rebuilding it: refresh, upsert and backfill.
 
+All three work on any ``WeeklyTable``, in any order, under the options that it was built with.
+Refreshes and upserts share one sequence of load numbers.
+"""
+
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,18 +12,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.conditions import first_label
 from tradeloom.functions.dates import wall_clock
-from tradeloom.operators.cleaning import clean_trades
-from tradeloom.operators.weekly import (
-    WeeklyOptions,
-    add_to_stored,
-    as_totals,
-    roll_up,
-    weekly_totals,
-    weekly_trades,
-)
-from tradeloom.schema import GROWING_WEEKLY_DDL, WEEK, WEEKLY_COLUMNS, WEEKLY_KEYS
+from tradeloom.operators.weekly import WeeklyOptions
+from tradeloom.plans.weekly_table import WeeklyTable
+from tradeloom.schema import WEEK
 from tradeloom.session import checkpoint
-from tradeloom.sources.tables import MergeTable, Table, partition_values
 
 
 class RefreshedTable:
@@ -29,17 +26,15 @@ class RefreshedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
-        ddl = f"{GROWING_WEEKLY_DDL}, last_run int"
-        self._table = MergeTable.declare(spark, path, ddl, WEEK, name=name)
+        self._table = WeeklyTable.open(spark, path, name=name)
 
     def read(self) -> DataFrame:
         """The weekly rows, each with the ``last_run`` that wrote its week."""
-        return self._table.read().select(*WEEKLY_COLUMNS, "last_run")
+        return self._table.read("last_run")
 
     def watermark(self) -> str | None:
         """The latest arrival time in the table; none before the first trade."""
-        last_run = self._table.last_step()
-        return None if last_run is None else self._table.note_of(last_run)["watermark"]
+        return self._table.watermark()
 
     def refresh(
         self, raw: DataFrame, before: date | str | None = None, run_no: int | None = None
@@ -49,48 +44,34 @@ class RefreshedTable:
         While the source is still being written, pass as ``before`` a time up to which it is
         complete. ``run_no`` defaults to the next number; one that is not new does nothing.
         """
-        next_run = self._table.next_step()
+        table = self._table
+        next_run = table.stored.last_step() + 1
         run_no = next_run if run_no is None else run_no
         if run_no < next_run:
             return
         arrival = F.col("ingested_at")
-        if watermark := self.watermark():
+        if watermark := table.watermark():
             raw = raw.where(arrival > wall_clock(watermark))
         if before is not None:
             raw = raw.where(arrival < wall_clock(before))
-
-        latest = F.max(arrival).alias("ingested_at")
-        gained = checkpoint(roll_up(as_totals(clean_trades(raw)), WEEKLY_KEYS, latest))
-        weeks, newest = gained.agg(F.collect_set(WEEK), latest).first()
-        if not weeks:
-            return
-
-        def add(stored: DataFrame) -> DataFrame:
-            added = add_to_stored(stored.drop("last_run"), gained.drop("ingested_at"))
-            return added.withColumn("last_run", F.lit(run_no))
-
-        self._table.merge(run_no, weeks, add, note={"watermark": newest})
+        unseen = table.totals_of(raw).where(F.coalesce(table.is_new("ingested_at"), F.lit(True)))
+        table.add(checkpoint(table.rows_of(unseen, load_no=run_no)), run_no)
 
 
 class ServingTable:
     """A named weekly table into which numbered loads of new trades are upserted."""
 
     def __init__(self, spark: SparkSession, path: str, name: str):
-        ddl = f"{GROWING_WEEKLY_DDL}, first_load int, last_load int"
-        self._table = MergeTable.declare(spark, path, ddl, WEEK, name=name)
+        self._table = WeeklyTable.open(spark, path, name=name)
 
     def upsert(self, raw: DataFrame, load_no: int) -> None:
         """Insert the load's new weekly keys and add to the existing ones. Null keys match.
 
         A load number is applied only once, and a load that fails leaves the table as it was.
         """
-        if self._table.has_merged(load_no):
-            return
-        stamps = dict.fromkeys(["first_load", "last_load"], F.lit(load_no))
-        load = checkpoint(weekly_totals(clean_trades(raw))).withColumns(stamps)
-        span = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
-        weeks = partition_values(load, WEEK)
-        self._table.merge(load_no, weeks, lambda stored: add_to_stored(stored, load, *span))
+        table = self._table
+        if not table.stored.has_merged(load_no):
+            table.add(checkpoint(table.rows_of(table.totals_of(raw), load_no=load_no)), load_no)
 
     def read(self, latest_load: int) -> DataFrame:
         """The weekly rows, with what the latest load did to each in ``merge_action``."""
@@ -101,7 +82,8 @@ class ServingTable:
                 "unchanged": F.lit(True),
             }
         )
-        return self._table.read().select(*WEEKLY_COLUMNS, action.alias("merge_action"))
+        loads = ("first_load", "last_load")
+        return self._table.read(*loads).withColumn("merge_action", action).drop(*loads)
 
 
 def backfill_weeks(
@@ -109,24 +91,33 @@ def backfill_weeks(
     path: str,
     first_week: date,
     last_week: date,
-    options: WeeklyOptions,
+    options: WeeklyOptions | None = None,
     name: str | None = None,
-) -> Table:
+) -> WeeklyTable:
     """Recompute the weeks that start from ``first_week`` through ``last_week``, and no others.
 
-    A stored week in the range that no longer has a trade is emptied. ``options`` must be those
-    with which the weekly batch built the table. ``raw`` may also be a clean layer stored by week,
-    of which only the folders in and next to the range are then read.
+    A stored week in the range that no longer has a trade is emptied. ``options`` are only needed
+    for a new table. ``raw`` may also be a clean layer stored by week, of which only the folders in
+    and next to the range are then read.
     """
     if last_week < first_week:
         raise ValueError("The last week of a backfill lies before the first")
-    if WEEK in raw.columns:
-        # The margin allows for a layer whose weeks start on another day.
-        margin = timedelta(days=6)
-        raw = raw.where(F.col(WEEK).between(first_week - margin, last_week + margin))
-    rebuilt = weekly_trades(raw, options).where(F.col(WEEK).between(first_week, last_week))
-    table = Table(raw.sparkSession, path, rebuilt.schema, [WEEK], name)
-    table.require_same_columns()
-    in_range = [week for week in table.partitions() if str(first_week) <= week <= str(last_week)]
-    table.replace_partitions(checkpoint(rebuilt), covering=in_range)
+    table = WeeklyTable.open(raw.sparkSession, path, options, name)
+    days = [first_week + timedelta(days) for days in range((last_week - first_week).days + 1)]
+    totals = table.totals_of(near_weeks(raw, days))
+    rebuilt = checkpoint(table.rows_of(totals.where(F.col(WEEK).between(first_week, last_week))))
+    arrivals = rebuilt.groupBy(WEEK).agg(F.max("last_arrival")).dropna().collect()
+    notes = table.progress(backfilled={str(week): str(time) for week, time in arrivals})
+    table.stored.replace_partitions(rebuilt, days, notes)
     return table
+
+
+def near_weeks(raw: DataFrame, weeks: Collection[date]) -> DataFrame:
+    """Of a layer stored by week, the folders that overlap the weeks; of other input, everything.
+
+    The layer's weeks may start on another day.
+    """
+    if WEEK not in raw.columns:
+        return raw
+    starts = {week + timedelta(days) for week in weeks for days in range(-6, 7)}
+    return raw.where(F.col(WEEK).isin(sorted(starts)))

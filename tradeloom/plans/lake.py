@@ -1,149 +1,232 @@
 """The lake from end to end: three channels into a raw, a clean and a weekly layer.
 
 Under the lake's folder lie ``raw``, ``clean`` and ``weekly``, the ``quarantine``, and for each run
-a ``quality`` report per layer. A layer's report is written last and marks the layer as finished.
+a ``quality`` report per layer and a report of its ``gates``. A layer's new rows are written aside,
+measured, and published only if they pass. Each layer notes how far it has taken in the one before
+it, in the same step as its rows. So a stopped run loses and repeats nothing.
 """
 
-import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Self
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.functions.dates import calendar_folders
+from tradeloom.functions.dates import calendar_folders, wall_clock
 from tradeloom.functions.measures import sum_or_zero
 from tradeloom.operators.cleaning import as_read, clean_trades, deduplicate, is_clean, with_parsed
+from tradeloom.operators.joins import join_lookup, with_keys, without_keys
 from tradeloom.operators.profiling import has_null
+from tradeloom.operators.quality import is_mistyped, is_out_of_range, lacks_key_field
 from tradeloom.operators.validation import FormatRules
-from tradeloom.operators.weekly import settle_pnl, weekly_totals
+from tradeloom.operators.weekly import add_to_stored, weekly_totals
 from tradeloom.plans.checks import expect_equal
+from tradeloom.plans.lake_gates import VERDICT_DDL, LayerLimits, Report, Verdict
 from tradeloom.plans.layers import ARRIVAL_FOLDERS
 from tradeloom.schema import (
+    GROWING_WEEKLY_DDL,
     PARSED_FIELDS_DDL,
     TEXT_FIELDS_DDL,
     TRADE_FIELDS,
     WEEK,
-    WEEKLY_DDL,
     WEEKLY_KEYS,
-    require_columns,
+    RefusedInputError,
 )
 from tradeloom.session import checkpoint
-from tradeloom.sources.csv_files import bind_records, delivery_lines
+from tradeloom.sources.channels import ORIGIN_DDL, Channels
 from tradeloom.sources.filesystem import Location
-from tradeloom.sources.inputs import read_table
-from tradeloom.sources.messages import decode_messages
-from tradeloom.sources.tables import Table
+from tradeloom.sources.tables import Table, partition_values
+from tradeloom.sources.versioned import VersionedTable, Write
 
-log = logging.getLogger(__name__)
-
-Report = dict[str, int]
-
-_ORIGIN_DDL = "channel string, origin_id bigint, source_name string, arrived_at timestamp_ntz"
-_RAW_DDL = ", ".join([_ORIGIN_DDL, TEXT_FIELDS_DDL, *(f"{name} int" for name in ARRIVAL_FOLDERS)])
-_QUARANTINE_DDL = f"{_ORIGIN_DDL}, text string, problem string"
-_CLEAN_DDL = f"{PARSED_FIELDS_DDL}, cashflow double, copies bigint, {WEEK} date"
+_FOLDERS_DDL = ", ".join(f"{name} int" for name in ARRIVAL_FOLDERS)
+_RAW_DDL = f"{ORIGIN_DDL}, {TEXT_FIELDS_DDL}, run_no int, {_FOLDERS_DDL}"
+_QUARANTINE_DDL = f"{ORIGIN_DDL}, text string, problem string"
+_CLEAN_DDL = f"{PARSED_FIELDS_DDL}, cashflow double, copies bigint, run_no int, {WEEK} date"
+_WEEKLY_DDL = f"{GROWING_WEEKLY_DDL}, last_run int"
 
 
 @dataclass(frozen=True)
-class Channels:
-    """The three ways in which trades come in: as rows, as CSV deliveries and as messages."""
-
-    trades: DataFrame
-    deliveries: DataFrame
-    messages: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The channels as stored in a folder of input tables."""
-        names = ("trades", "trade_files", "trade_messages")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
-
-    def arrivals(self) -> DataFrame:
-        """Everything in one schema. What cannot be read has a ``problem`` and its ``text``."""
-        require_columns(self.trades)
-        records = bind_records(delivery_lines(self.deliveries)).withColumnRenamed("record", "text")
-        problem = F.when(F.col("is_malformed"), "malformed_payload")
-        payloads = decode_messages(self.messages).withColumns(
-            {"problem": problem, "text": F.col("payload")}
-        )
-        rows = self.trades.withColumns(dict.fromkeys(["problem", "text"], F.lit(None)))
-        files = _as_arrivals(records, "files", "file_id", "delivered_at")
-        messages = _as_arrivals(payloads, "messages", "message_id", "published_at")
-        decoded = checkpoint(files.unionByName(messages))
-        return _as_arrivals(rows, "trades", "row_id", "ingested_at").unionByName(decoded)
+class _Run:
+    name: str
+    number: int
+    from_scratch: bool
+    channels: Channels
+    rules: FormatRules
 
 
-class Lake:
-    """The tables of a lake, and the job that rebuilds them."""
+@dataclass(frozen=True)
+class _Change:
+    """A layer's staged rows, their report, and what to replace and note on publishing them."""
 
-    def __init__(self, spark: SparkSession, folder: str, weekly_name: str):
-        self.raw = Table.declare(spark, f"{folder}/raw", _RAW_DDL, *ARRIVAL_FOLDERS)
-        self.quarantine = Table.declare(spark, f"{folder}/quarantine", _QUARANTINE_DDL, "problem")
-        self.clean = Table.declare(spark, f"{folder}/clean", _CLEAN_DDL, WEEK)
-        self.weekly = Table.declare(spark, f"{folder}/weekly", WEEKLY_DDL, WEEK, name=weekly_name)
-        self._quality = Location(spark, f"{folder}/quality")
+    write: Write
+    report: Report
+    notes: dict
+    replacing: tuple[str, ...] = ()
 
-    def rebuild(self, channels: Channels, run_id: str, rules: FormatRules) -> dict[str, Report]:
-        """Build the three layers in order and return their quality reports.
 
-        Called again with the same ``run_id``, it resumes at the first unfinished layer. Each
-        layer's row counts are checked against the layer before it.
+class Lake:
+    """The tables of a lake, and the jobs that rebuild and update them.
+
+    A clean trade has the ``run_no`` that first brought it, and its ``copies`` within that run.
+    A weekly row has the ``last_run`` that brought its week a new trade. A rebuild is run 0.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, weekly_name: str | None = None):
+        def table(layer: str, ddl: str, *partition_by: str, **options: object) -> VersionedTable:
+            return VersionedTable.declare(spark, f"{folder}/{layer}", ddl, *partition_by, **options)
+
+        self.raw = table("raw", _RAW_DDL, *ARRIVAL_FOLDERS)
+        self.quarantine = table("quarantine", _QUARANTINE_DDL, "problem")
+        self.clean = table("clean", _CLEAN_DDL, WEEK)
+        self.weekly = table("weekly", _WEEKLY_DDL, WEEK, name=weekly_name)
+        self._spark, self._folder = spark, folder
+
+    def rebuild(
+        self,
+        channels: Channels,
+        run_id: str,
+        rules: FormatRules,
+        limits: LayerLimits = LayerLimits(),
+    ) -> dict[str, Report]:
+        """Build the three layers anew, in order, and return their quality reports.
+
+        Called again with the same ``run_id``, it resumes at the first unfinished layer.
+
+        Raises:
+            GateError: At the first layer that breaks its limits.
         """
-        raw = self._once(run_id, "raw", lambda: self._build_raw(channels, rules))
-        clean = self._once(run_id, "clean", lambda: self._build_clean(raw))
-        weekly = self._once(run_id, "weekly", lambda: self._build_weekly(clean))
-        return {"raw": raw, "clean": clean, "weekly": weekly}
-
-    def _once(self, run_id: str, layer: str, build: Callable[[], Report]) -> Report:
-        report = self._quality / run_id / f"{layer}.json"
-        if report.exists():
-            log.info("Run %s has already built the %s layer", run_id, layer)
-        else:
-            report.write_json(build())
-        return report.read_json()
-
-    def _build_raw(self, channels: Channels, rules: FormatRules) -> Report:
+        return self._run(_Run(run_id, 0, True, channels, rules), limits)
+
+    def update(
+        self,
+        channels: Channels,
+        run_no: int,
+        rules: FormatRules,
+        limits: LayerLimits = LayerLimits(),
+        before: date | str | None = None,
+    ) -> dict[str, Report]:
+        """Take in what is past each channel's watermark, rewriting only weeks that gain a trade.
+
+        Reports and gates cover the new rows, and in the weekly layer the rewritten weeks. While the
+        channels are still being written, pass as ``before`` a time up to which they are complete.
+        Otherwise this is like ``rebuild``.
+        """
+        if len({table.notes().get("rebuild") for table in (self.raw, self.clean, self.weekly)}) > 1:
+            raise RefusedInputError(f"Finish the rebuild of {self._folder} before updating it")
+        run = _Run(f"update-{run_no}", run_no, False, channels.between({}, before), rules)
+        return self._run(run, limits)
+
+    def gate_report(self, run_id: str) -> Table:
+        """The verdict of every rule in a rebuild, or under ``update-<number>`` in an update."""
+        return Table.declare(self._spark, f"{self._folder}/gates/run_id={run_id}", VERDICT_DDL)
+
+    def _run(self, run: _Run, limits: LayerLimits) -> dict[str, Report]:
+        layers: dict[str, tuple[VersionedTable, Callable[[_Run, dict], _Change]]] = {
+            "raw": (self.raw, self._stage_raw),
+            "clean": (self.clean, self._stage_clean),
+            "weekly": (self.weekly, self._stage_weekly),
+        }
+        reports = {}
+        try:
+            for layer, (table, stage) in layers.items():
+                saved = Location(self._spark, f"{self._folder}/quality/{run.name}/{layer}.json")
+                notes = table.notes()
+                if saved.exists():
+                    reports[layer] = saved.read_json()
+                    continue
+                if notes.get("run") == run.name:
+                    reports[layer] = notes["report"]
+                else:
+                    change = stage(run, {} if run.from_scratch else notes)
+                    reports[layer] = change.report
+                    limits.enforce(layer, change.report)
+                    _publish(table, change, run)
+                saved.write_json(reports[layer])
+        finally:
+            self._store_verdicts(run, limits.verdicts(reports))
+        return reports
+
+    def _store_verdicts(self, run: _Run, verdicts: list[Verdict]) -> None:
+        report = self.gate_report(run.name)
+        rows = [F.struct(*map(F.lit, verdict)).cast(report.schema) for verdict in verdicts]
+        report.replace(self._spark.range(1, numPartitions=1).select(F.inline(F.array(rows))))
+
+    def _stage_raw(self, run: _Run, notes: dict) -> _Change:
+        watermarks = notes.get("watermarks", {})
+        channels = run.channels.between(watermarks)
+        progress = {"watermarks": watermarks | channels.latest_arrivals()}
         arrivals = channels.arrivals()
-        self.quarantine.replace(arrivals.where(F.isnotnull("problem")))
-        readable = as_read(arrivals.where(F.isnull("problem")))
-        self.raw.replace(readable.withColumns(calendar_folders("arrived_at", "arrival")))
+        unreadable = arrivals.where(F.isnotnull("problem"))
+        self._set_aside(unreadable, run, progress["watermarks"])
+
+        stamps = {"run_no": F.lit(run.number), **calendar_folders("arrived_at", "arrival")}
+        write = self.raw.stage(as_read(arrivals.where(F.isnull("problem"))).withColumns(stamps))
         conditions = {
             "clean_rows": is_clean(),
+            "nulls": lacks_key_field(),
+            "types": is_mistyped(),
             **{f"null_{field}": F.isnull(field) for field in TRADE_FIELDS},
-            **rules.violations(),
+            **run.rules.violations(),
         }
-        report = _measure(with_parsed(self.raw.read()), conditions)
-        return report | {"set_aside": self.quarantine.read().count()}
-
-    def _build_clean(self, raw_report: Report) -> Report:
-        self.clean.replace(deduplicate(clean_trades(self.raw.read())))
+        report = _measure(with_parsed(self.raw.read_staged(write)), conditions)
+        return _Change(write, report | {"set_aside": unreadable.count()}, progress)
+
+    def _set_aside(self, unreadable: DataFrame, run: _Run, watermarks: dict[str, str]) -> None:
+        """The quarantine has watermarks of its own, since it is filled even if a gate fails."""
+        if run.from_scratch:
+            self.quarantine.replace(unreadable, {"watermarks": watermarks})
+            return
+        reached = self.quarantine.notes().get("watermarks", {})
+        for channel, time in reached.items():
+            is_known = (F.col("channel") == channel) & (F.col("arrived_at") <= wall_clock(time))
+            unreadable = unreadable.where(~is_known)
+        if not unreadable.isEmpty():
+            further = {name: max(time, reached.get(name, "")) for name, time in watermarks.items()}
+            self.quarantine.append(unreadable, {"watermarks": reached | further})
+
+    def _stage_clean(self, run: _Run, notes: dict) -> _Change:
+        arrived = self.raw.read_since(notes.get("raw_version", 0))
+        trades = deduplicate(clean_trades(arrived), keep_least=["run_no"])
+        if notes:
+            trades = checkpoint(trades)
+            stored = self.clean.read_partitions(partition_values(trades, WEEK))
+            known = checkpoint(with_keys(stored.select(*TRADE_FIELDS), trades, TRADE_FIELDS))
+            trades = without_keys(trades, known, TRADE_FIELDS)
+        write = self.clean.stage(trades)
         conditions = {
+            "ranges": is_out_of_range(run.rules.present()),
             **{f"null_{field}": F.isnull(field) for field in ("user_id", "symbol", "side")},
-            **{f"non_positive_{field}": F.col(field) <= 0 for field in ("quantity", "price")},
         }
-        report = _measure(self.clean.read(), conditions, "copies")
-        expect_equal("copies against clean raw rows", report["copies"], raw_report["clean_rows"])
-        return report
-
-    def _build_weekly(self, clean_report: Report) -> Report:
-        self.weekly.replace(settle_pnl(weekly_totals(self.clean.read())))
-        stored = self.weekly.read()
-        report = _measure(stored, {"null_keys": has_null(stored, WEEKLY_KEYS)}, "trade_count")
-        expect_equal("trades against clean rows", report["trade_count"], clean_report["row_count"])
-        return report
-
-
-def _as_arrivals(rows: DataFrame, channel: str, identity: str, arrival: str) -> DataFrame:
-    return rows.select(
-        F.lit(channel).alias("channel"),
-        F.col(identity).alias("origin_id"),
-        "source_name",
-        F.col(arrival).alias("arrived_at"),
-        *(F.col(name).cast("string") for name in (*TRADE_FIELDS, "problem")),
-        F.when(F.isnotnull("problem"), F.col("text").cast("string")).alias("text"),
-    )
+        report = _measure(self.clean.read_staged(write), conditions, "copies")
+        if run.from_scratch:
+            clean_rows = self.raw.notes()["report"]["clean_rows"]
+            expect_equal("copies against clean raw rows", report["copies"], clean_rows)
+        raw_rows = arrived.count()
+        report |= {"raw_rows": raw_rows, "dropped": raw_rows - report["row_count"]}
+        return _Change(write, report, {"raw_version": self.raw.manifest().version})
+
+    def _stage_weekly(self, run: _Run, notes: dict) -> _Change:
+        trades = self.clean.read_since(notes.get("clean_version", 0))
+        runs = checkpoint(trades.groupBy(WEEK).agg(F.max("run_no").alias("last_run")))
+        weeks = tuple(partition_values(runs, WEEK))
+        stored = self.weekly.read_partitions(weeks if notes else ()).drop("last_run")
+        added = add_to_stored(stored, weekly_totals(trades))
+        write = self.weekly.stage(join_lookup(added, runs, [WEEK], spread_by="user_id"))
+
+        staged = self.weekly.read_staged(write)
+        report = _measure(staged, {"null_keys": has_null(staged, WEEKLY_KEYS)}, "trade_count")
+        gained = report["trade_count"] - _measure(stored, {}, "trade_count")["trade_count"]
+        expect_equal("trades against clean rows", gained, trades.count())
+        return _Change(write, report, {"clean_version": self.clean.manifest().version}, weeks)
+
+
+def _publish(table: VersionedTable, change: _Change, run: _Run) -> None:
+    notes = change.notes | {"run": run.name, "report": change.report}
+    if run.from_scratch:
+        table.publish_alone(change.write, notes | {"rebuild": run.name})
+    elif any(table.notes().get(name) != value for name, value in change.notes.items()):
+        table.publish(change.write, change.replacing, notes)
 
 
 def _measure(layer: DataFrame, conditions: Mapping[str, Column], *summed: str) -> Report:

@@ -1,17 +1,19 @@
 """Jobs that fill the raw and clean layers of the lake, and set aside what does not belong there."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import calendar_folders
 from tradeloom.operators.cleaning import as_read, clean_trades, deduplicate, rejected_trades
 from tradeloom.operators.joins import join_lookup
-from tradeloom.operators.quality import BATCH_KEYS, GateLimits, gate_batches, with_ingest_date
 from tradeloom.plans.checks import expect_equal
 from tradeloom.schema import TEXT_FIELDS_DDL, TRADE_FIELDS, WEEK
 from tradeloom.session import checkpoint
 from tradeloom.sources.csv_files import BAD_RECORDS_DDL, bad_records, good_records, read_records
 from tradeloom.sources.tables import Table
+from tradeloom.sources.versioned import VersionedTable
 
 ARRIVAL_FOLDERS = ("arrival_year", "arrival_month", "arrival_week")
 
@@ -21,46 +23,59 @@ _RAW_LAYER_DDL = ", ".join(
 
 
 def land_files(
-    spark: SparkSession, input_path: str, folder: str, input_format: str = "csv"
+    spark: SparkSession,
+    input_path: str,
+    folder: str,
+    input_format: str = "csv",
+    extra_columns: Sequence[str] = (),
 ) -> Table:
     """Append the records of new CSV files to ``raw`` under ``folder``, in folders by arrival.
 
     Bad values are kept as text. Unusable files and malformed records go to ``quarantine`` with
     their ``problem``. Each table skips the files it already holds, so loading a file again adds
     nothing, and a run that stopped between the two writes can simply be repeated.
+    ``extra_columns`` are kept beside the trade fields, as text that is null only if empty.
     """
-    raw = Table.declare(spark, f"{folder}/raw", _RAW_LAYER_DDL, *ARRIVAL_FOLDERS)
+    ddl = ", ".join([_RAW_LAYER_DDL, *(f"`{name}` string" for name in extra_columns)])
+    raw = Table.declare(spark, f"{folder}/raw", ddl, *ARRIVAL_FOLDERS)
     quarantine = Table.declare(spark, f"{folder}/quarantine", BAD_RECORDS_DDL, "problem")
-    records = checkpoint(_not_yet_in(raw, read_records(spark, input_path, input_format)))
-    quarantine.append(_not_yet_in(quarantine, bad_records(records)))
+    landed = _files_in(raw)
+    records = checkpoint(read_records(spark, input_path, input_format, extra_columns, landed))
+    rejects = bad_records(records)
+    if (known := _files_in(quarantine)) is not None:
+        new_files = rejects.select("file_id").distinct().join(known, "file_id", "left_anti")
+        rejects = join_lookup(rejects, checkpoint(new_files), ["file_id"], spread_by="record")
+    quarantine.append(rejects)
     arrival = calendar_folders("delivered_at", "arrival")
     raw.append(as_read(good_records(records)).withColumns(arrival))
     return raw
 
 
-def build_clean_layer(raw: DataFrame, path: str, drop_duplicates: bool = True) -> Table:
+def build_clean_layer(raw: DataFrame, path: str, drop_duplicates: bool = True) -> VersionedTable:
     """Replace the clean layer: typed, normalised trades with their cashflow, stored by week.
 
     Equal trades become one row under their smallest ``row_id``, with their number in ``copies``.
     Equal trades can be genuine, so that can be switched off.
     """
-    clean = clean_trades(raw)
-    if drop_duplicates:
-        rows = deduplicate(clean, keep_least=["row_id"])
-    else:
-        alone = F.lit(1).cast("bigint").alias("copies")
-        rows = clean.select("row_id", *TRADE_FIELDS, WEEK, "cashflow", alone)
-    return Table.store(rows, path, WEEK)
+    return VersionedTable.store(_clean_layer_rows(raw, drop_duplicates), path, WEEK)
+
+
+def append_to_clean_layer(raw: DataFrame, path: str) -> VersionedTable:
+    """Add a load's clean trades, repeats too, to the layer. Each week they touch gains a file."""
+    rows = _clean_layer_rows(raw, drop_duplicates=False)
+    layer = VersionedTable(raw.sparkSession, path, rows.schema, [WEEK])
+    layer.append(rows)
+    return layer
 
 
-def store_by_calendar(raw: DataFrame, path: str, name: str) -> Table:
+def store_by_calendar(raw: DataFrame, path: str, name: str) -> VersionedTable:
     """Replace a named table of clean trades, in folders by their year, month and ISO week."""
     folders = calendar_folders("timestamp", "trade")
     rows = clean_trades(raw).select("row_id", *TRADE_FIELDS, "source_name", "ingested_at")
-    return Table.store(rows.withColumns(folders), path, *folders, name=name)
+    return VersionedTable.store(rows.withColumns(folders), path, *folders, name=name)
 
 
-def catalogue(table: Table) -> DataFrame:
+def catalogue(table: VersionedTable) -> DataFrame:
     """What each folder of a table written by ``store_by_calendar`` holds."""
     folders = table.read().groupBy(*table.partition_by)
     return folders.agg(
@@ -81,24 +96,13 @@ def quarantine_rejects(raw: DataFrame, path: str) -> Table:
     return quarantine
 
 
-def load_through_gates(raw: DataFrame, folder: str, limits: GateLimits) -> Table:
-    """Publish the daily batches that pass the quality gates, and return the stored gate report.
-
-    Under ``folder``, ``clean`` gets the clean trades of passing batches, ``held`` every row of the
-    failing ones, unchanged, and ``gates`` the report. All three are replaced.
-    """
-    report = Table.store(gate_batches(raw, limits), f"{folder}/gates")
-    failed = report.read().where(~F.col("passed")).select(*BATCH_KEYS, "passed")
-    marked = join_lookup(with_ingest_date(raw), failed, BATCH_KEYS, spread_by="row_id", how="left")
-
-    passing = marked.where(F.isnull("passed")).select("row_id", *TRADE_FIELDS, *BATCH_KEYS)
-    Table.store(clean_trades(passing), f"{folder}/clean", WEEK)
-    Table.store(marked.where(~F.col("passed")).select(*raw.columns), f"{folder}/held")
-    return report
+def _clean_layer_rows(raw: DataFrame, drop_duplicates: bool) -> DataFrame:
+    clean = clean_trades(raw)
+    if drop_duplicates:
+        return deduplicate(clean, keep_least=["row_id"])
+    alone = F.lit(1).cast("bigint").alias("copies")
+    return clean.select("row_id", *TRADE_FIELDS, WEEK, "cashflow", alone)
 
 
-def _not_yet_in(table: Table, records: DataFrame) -> DataFrame:
-    """The records of the files that ``table`` does not hold."""
-    if not table.partitions():
-        return records
-    return records.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
+def _files_in(table: Table) -> DataFrame | None:
+    return checkpoint(table.read().select("file_id").distinct()) if table.partitions() else None

@@ -9,7 +9,8 @@ from tradeloom.schema import WEEK, WEEKLY_DDL, WEEKLY_KEYS
 from tradeloom.session import checkpoint
 from tradeloom.sources.csv_files import USABLE, delivered_trades, with_header
 from tradeloom.sources.intake import DELIVERY_ORDER
-from tradeloom.sources.tables import MergeTable, Table, partition_values
+from tradeloom.sources.tables import Table, partition_values
+from tradeloom.sources.versioned import VersionedTable
 
 _ACCEPTED_DDL = "file_name string, delivered_at timestamp_ntz, file_id bigint, run_no int"
 _SHARES_DDL = f"file_id bigint, {WEEKLY_DDL}, run_no int"
@@ -27,7 +28,7 @@ class RedeliveryLoader:
     def __init__(self, spark: SparkSession, folder: str):
         self._accepted = Table.declare(spark, f"{folder}/accepted", _ACCEPTED_DDL)
         self._shares = Table.declare(spark, f"{folder}/shares", _SHARES_DDL, WEEK, "run_no")
-        self.weekly = MergeTable.declare(spark, f"{folder}/weekly", WEEKLY_DDL, WEEK)
+        self.weekly = VersionedTable.declare(spark, f"{folder}/weekly", WEEKLY_DDL, WEEK)
 
     def current_deliveries(self) -> DataFrame:
         """The delivery that counts for each file name, and the run that accepted it."""
@@ -61,7 +62,7 @@ class RedeliveryLoader:
 
     def _rebuild_weeks(self, through_run: int) -> None:
         """Rewrite each week in which any version of a newly accepted name has a trade."""
-        published = self.weekly.last_step() or 0
+        published = self.weekly.last_step()
         if published == through_run:
             return
         accepted = self._accepted.read()
@@ -73,7 +74,7 @@ class RedeliveryLoader:
         shares = self._shares.read_partitions(weeks)
         current = shares.join(self.current_deliveries(), _VERSION_KEYS, "left_semi")
         rebuilt = settle_pnl(roll_up(current, WEEKLY_KEYS))
-        self.weekly.merge(through_run, weeks, lambda _: rebuilt, deletes=True)
+        self.weekly.merge(through_run, weeks, lambda _: rebuilt)
 
 
 def _newest_per_name(deliveries: DataFrame) -> DataFrame:

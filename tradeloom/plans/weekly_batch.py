@@ -2,22 +2,30 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.operators.cleaning import complete_trades, parse_trades, with_week_and_cashflow
+from tradeloom.operators.cleaning import (
+    complete_trades,
+    has_blank_timestamp,
+    parse_trades,
+    with_week_and_cashflow,
+)
 from tradeloom.operators.profiling import group_count, has_null
 from tradeloom.operators.reports import greatest_first, symbol_ranking, top_clients, volume_by_tier
 from tradeloom.operators.validation import FormatRules, validation_report
-from tradeloom.operators.weekly import WeeklyOptions, strict_weekly, weekly_trades
+from tradeloom.operators.weekly import WeeklyOptions, strict_weekly, trade_totals
 from tradeloom.plans.checks import expect_equal
+from tradeloom.plans.weekly_table import WeeklyTable
 from tradeloom.schema import TRADE_FIELDS, WEEK, WEEKLY_KEYS, RefusedInputError
 from tradeloom.session import checkpoint
 from tradeloom.sources.csv_files import bad_records, good_records, read_records
 from tradeloom.sources.exports import write_csv_report, write_extract
 from tradeloom.sources.tables import Table, partition_values
+from tradeloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +72,8 @@ def run_batch(raw: DataFrame, outputs: BatchOutputs, options: WeeklyOptions) ->
     Input that lacks a column, or has blank timestamps in ``error`` mode, is refused before
     anything is written.
     """
-    return _publish(weekly_trades(raw, options), outputs)
+    table = load_weekly_table(raw, outputs.table, options, outputs.table_name)
+    return _report_on(table.read(), outputs)
 
 
 def run_file_batch(
@@ -74,23 +83,29 @@ def run_file_batch(
     options: WeeklyOptions,
     input_format: str = "csv",
     allow_empty: bool = False,
+    as_of: date | str | None = None,
 ) -> BatchResult:
     """Run the batch on CSV files; see ``read_records`` for the input formats.
 
     Unusable files and malformed records go to the quarantine. Format violations are listed, but
     their trades are loaded all the same. Input without one readable record would wipe the table,
-    so it is refused unless ``allow_empty`` is set. A refused run writes nothing.
+    so it is refused unless ``allow_empty`` is set. A refused run writes nothing. Times after
+    ``as_of``, by default the present, are listed as lying in the future.
     """
-    records = checkpoint(read_records(spark, input_path, input_format))
+    records = read_records(spark, input_path, input_format)
+    is_reported = F.isnotnull("problem") | has_blank_timestamp(options.dialect)
+    records = checkpoint(records.withColumn("record", F.when(is_reported, F.col("record"))))
     raw = good_records(records)
     if not allow_empty and raw.isEmpty():
         problems = ", ".join(partition_values(records, "problem")) or "no records"
         raise RefusedInputError(f"Nothing to load in {input_path}: {problems}")
-    weekly = weekly_trades(raw, options, identity=["file_name", "position", "record"])
+    totals = trade_totals(raw, options, identity=["file_name", "position", "record"])
     Table.store(bad_records(records), outputs.quarantine, "problem")
-    rules = FormatRules(dialect=options.dialect)
+    rules = FormatRules(as_of=as_of, dialect=options.dialect)
     Table.store(validation_report(raw, rules, "file_id", "file_name"), outputs.violations, "rule")
-    return _publish(weekly, outputs)
+    table = WeeklyTable(spark, outputs.table, options, outputs.table_name)
+    table.replace(totals)
+    return _report_on(table.read(), outputs)
 
 
 def run_strict_batch(raw: DataFrame, outputs: BatchOutputs) -> BatchResult:
@@ -98,18 +113,23 @@ def run_strict_batch(raw: DataFrame, outputs: BatchOutputs) -> BatchResult:
     complete = complete_trades(raw)
     marked = complete.withColumn("has_gap", has_null(complete, TRADE_FIELDS))
     parsed = with_week_and_cashflow(parse_trades(marked))
-    gaps, distinct_keys = parsed.agg(F.count_if("has_gap"), group_count(WEEKLY_KEYS)).first()
-    expect_equal("rows with a missing value after the drop", gaps, 0)
-    weekly = checkpoint(strict_weekly(parsed))
-    expect_equal("weekly rows against distinct keys", weekly.count(), distinct_keys)
-    return _publish(weekly, outputs)
+    weekly = checkpoint(strict_weekly(parsed, F.bool_or("has_gap").alias("has_gap")))
+    counts = weekly.agg(F.count_if("has_gap"), F.count("*"), group_count(WEEKLY_KEYS))
+    gaps, rows, keys = counts.first()
+    expect_equal("groups with a missing value after the drop", gaps, 0)
+    expect_equal("weekly rows against distinct keys", rows, keys)
+    checked = weekly.drop("has_gap")
+    table = VersionedTable.store(checked, outputs.table, WEEK, name=outputs.table_name)
+    return _report_on(table.read(), outputs)
 
 
 def load_weekly_table(
     raw: DataFrame, path: str, options: WeeklyOptions, name: str | None = None
-) -> Table:
+) -> WeeklyTable:
     """Replace the weekly table, and nothing else."""
-    return Table.store(weekly_trades(raw, options), path, WEEK, name=name)
+    table = WeeklyTable(raw.sparkSession, path, options, name)
+    table.replace(table.totals_of(raw))
+    return table
 
 
 def export_top_clients(
@@ -130,8 +150,7 @@ def export_volume_by_symbol(weekly: DataFrame, path: str) -> DataFrame:
     return write_extract(symbol_ranking(weekly).sortWithinPartitions("volume_rank"), path)
 
 
-def _publish(weekly: DataFrame, outputs: BatchOutputs) -> BatchResult:
-    stored = Table.store(weekly, outputs.table, WEEK, name=outputs.table_name).read()
+def _report_on(stored: DataFrame, outputs: BatchOutputs) -> BatchResult:
     export_top_clients(stored, outputs.top_clients)
     export_volume_by_tier(stored, outputs.volume_by_tier)
     export_volume_by_symbol(stored, outputs.volume_by_symbol)

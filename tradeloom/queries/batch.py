@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeloom.operators.blanks import BlankTimestampError, first_blank_timestamps
 from tradeloom.operators.weekly import WeeklyOptions
@@ -15,8 +14,9 @@ from tradeloom.plans.weekly_batch import (
     run_file_batch,
     run_strict_batch,
 )
+from tradeloom.plans.weekly_table import DROP_BLANKS
 from tradeloom.queries import shared_sql as sql
-from tradeloom.queries.shared import DROP_BLANKS, read_raw
+from tradeloom.queries.shared import AS_OF, read_raw
 from tradeloom.session import fresh_folder
 from tradeloom.sources.inputs import table_path
 
@@ -50,8 +50,9 @@ def weekly_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch over the CSV deliveries: quarantine, validation, weekly table and reports."""
     outputs = BatchOutputs.under(fresh_folder(spark, "batch"), DEFAULT_TABLE_NAME)
     deliveries = table_path(data_dir, "trade_files")
-    result = run_file_batch(spark, deliveries, outputs, DROP_BLANKS, "deliveries", allow_empty=True)
-    return result.weekly
+    return run_file_batch(
+        spark, deliveries, outputs, DROP_BLANKS, "deliveries", allow_empty=True, as_of=AS_OF
+    ).weekly
 
 
 WEEKLY_ETL_JOB_SQL = f"WITH {sql.FILES}, {sql.cleaning('file_trades')} {sql.weekly('clean')}"
@@ -87,7 +88,7 @@ QUALIFY offender_no <= 5
 
 def weekly_etl_fill_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly table in which trades without a timestamp count under their arrival time."""
-    options = WeeklyOptions(blank_timestamps="fill", fill_with=F.col("ingested_at"))
+    options = WeeklyOptions(blank_timestamps="fill", fill_column="ingested_at")
     return _stored_weekly(spark, data_dir, options)
 
 

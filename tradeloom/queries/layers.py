@@ -1,16 +1,37 @@
 """Builds of the raw, clean and weekly layers of the lake."""
 
+import logging
+from dataclasses import fields
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom.operators.validation import FormatRules
-from tradeloom.plans.lake import Channels, Lake
-from tradeloom.plans.layers import build_clean_layer, catalogue, land_files, store_by_calendar
+from tradeloom.plans.compaction import compact, file_sizes
+from tradeloom.plans.lake import Lake
+from tradeloom.plans.lake_gates import GateError, LayerLimits
+from tradeloom.plans.layers import (
+    append_to_clean_layer,
+    build_clean_layer,
+    catalogue,
+    land_files,
+    store_by_calendar,
+)
 from tradeloom.queries import shared_sql as sql
-from tradeloom.queries.shared import AS_OF, read_raw
-from tradeloom.session import fresh_folder
+from tradeloom.queries.shared import AS_OF, read_raw, split_at
+from tradeloom.schema import WEEK, WEEKLY_COLUMNS
+from tradeloom.session import checkpoint, fresh_folder
+from tradeloom.sources.channels import Channels
 from tradeloom.sources.exports import write_extract
 from tradeloom.sources.inputs import table_path
 
+log = logging.getLogger(__name__)
+
+LAKE_CUTOFFS = (date(2024, 12, 1), date(2024, 12, 31), None)
+LOAD_CUTOFFS = (date(2024, 12, 1), date(2024, 12, 15), date(2024, 12, 29))
+GATE_PERCENTS = (10, 3)
+
 
 def raw_layer_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV deliveries as Parquet, in folders by arrival, keeping their bad values."""
@@ -63,10 +84,86 @@ def layered_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     channels = Channels.read(spark, data_dir)
     lake = Lake(spark, fresh_folder(spark, "lake"), weekly_name="lake_trades_weekly")
     lake.rebuild(channels, run_id=str(AS_OF.date()), rules=FormatRules(as_of=AS_OF))
-    return lake.weekly.read()
+    return lake.weekly.read().select(*WEEKLY_COLUMNS)
 
 
 LAYERED_LAKE_JOB_SQL = f"""
 WITH {sql.ALL_CHANNELS}, once AS (SELECT DISTINCT * EXCLUDE (channel) FROM all_clean)
 {sql.weekly("once")}
 """
+
+
+def incremental_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow all three layers in three runs, each taking in only what has newly arrived."""
+    channels, lake = Channels.read(spark, data_dir), Lake(spark, fresh_folder(spark, "lake"))
+    for run_no, cutoff in enumerate(LAKE_CUTOFFS, start=1):
+        lake.update(channels, run_no, FormatRules(as_of=AS_OF), before=cutoff)
+    return lake.weekly.read().select(*WEEKLY_COLUMNS, "last_run")
+
+
+INCREMENTAL_LAKE_JOB_SQL = f"""
+WITH {sql.ARRIVALS},
+once AS (
+    SELECT {sql.FIELDS}, week_start_date, pnl, min(CASE WHEN arrived_at < '2024-12-01' THEN 1
+        WHEN arrived_at < '2024-12-31' THEN 2 ELSE 3 END) AS run_no
+    FROM clean GROUP BY ALL
+)
+{sql.weekly("once", "max(max(run_no)) OVER (PARTITION BY week_start_date) AS last_run")}
+"""
+
+
+def gated_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the lake under loose and then strict limits, and report every layer's gates."""
+    channels, lake = Channels.read(spark, data_dir), Lake(spark, fresh_folder(spark, "lake"))
+    reports = []
+    for percent in GATE_PERCENTS:
+        run_id, limits = f"limit-{percent}", LayerLimits(*[percent] * len(fields(LayerLimits)))
+        try:
+            lake.rebuild(channels, run_id, FormatRules(as_of=AS_OF), limits)
+        except GateError as failure:
+            log.warning("%s", failure)
+        reports.append(lake.gate_report(run_id).read())
+    loose, strict = reports
+    return loose.union(strict).withColumn("limit_percent", F.col("limit_percent").cast("int"))
+
+
+GATED_LAKE_JOB_SQL = f"""
+WITH {sql.ARRIVALS},
+once AS (SELECT DISTINCT * EXCLUDE (arrived_at) FROM clean),
+counted (layer_no, layer, rule, row_count, bad_rows) AS (
+    SELECT 1, 'raw', 'nulls', count(*), count(*) FILTER ({sql.LACKS_KEY_FIELD}) FROM inspected
+    UNION ALL SELECT 1, 'raw', 'types', count(*), count(*) FILTER ({sql.IS_MISTYPED}) FROM inspected
+    UNION ALL SELECT 2, 'clean', 'dropped', count(*), count(*) - (SELECT count(*) FROM once)
+        FROM arrivals
+    UNION ALL SELECT 2, 'clean', 'ranges', count(*), count(*) FILTER ({sql.IS_OUT_OF_RANGE})
+        FROM once
+    UNION ALL SELECT 3, 'weekly', 'null_keys', count(*),
+        count(*) FILTER (user_id IS NULL OR symbol IS NULL)
+        FROM (SELECT DISTINCT {sql.KEYS} FROM once)
+),
+judged AS (
+    SELECT *, 100 * bad_rows > limit_percent * row_count AS fails,
+        layer_no > min(if(fails, layer_no, 3)) OVER (PARTITION BY limit_percent) AS is_skipped
+    FROM (SELECT *, unnest({list(GATE_PERCENTS)}) AS limit_percent FROM counted)
+)
+SELECT limit_percent, layer, rule, if(is_skipped, NULL, row_count) AS row_count,
+    if(is_skipped, NULL, bad_rows) AS bad_rows,
+    CASE WHEN is_skipped THEN 'skipped' WHEN fails THEN 'failed' ELSE 'passed' END AS status
+FROM judged
+"""
+
+
+def clean_layer_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append four loads to a clean layer, merge its small files and describe each week."""
+    rest, path = read_raw(spark, data_dir), fresh_folder(spark, "clean")
+    for cutoff in LOAD_CUTOFFS:
+        load, rest = split_at(rest, "ingested_at", cutoff)
+        append_to_clean_layer(load, path)
+    layer = append_to_clean_layer(rest, path)
+    before = checkpoint(file_sizes(layer)).select(
+        WEEK, F.col("write_count").alias("load_count"), F.col("file_count").alias("files_before")
+    )
+    compact(layer)
+    after = file_sizes(layer).select(WEEK, F.col("file_count").alias("files_after"), "stored_bytes")
+    measures = [F.count("*").alias("trade_count"), F.sum("quantity").alias("total_volume")]
+    return layer.read().groupBy(WEEK).agg(*measures).join(before, WEEK).join(after, WEEK)

@@ -11,8 +11,9 @@ from tradeloom.plans.corrections import CorrectableTrades, restate_weekly_table
 from tradeloom.plans.incremental import RefreshedTable, ServingTable, backfill_weeks
 from tradeloom.plans.redelivery import RedeliveryLoader
 from tradeloom.plans.weekly_batch import load_weekly_table
+from tradeloom.plans.weekly_table import DROP_BLANKS
 from tradeloom.queries import shared_sql as sql
-from tradeloom.queries.shared import DROP_BLANKS, read_raw, split_at
+from tradeloom.queries.shared import read_raw, split_at
 from tradeloom.session import fresh_folder
 from tradeloom.sources.inputs import read_table
 

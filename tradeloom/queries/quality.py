@@ -1,17 +1,23 @@
 """Validation, quarantine and quality gates."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import quality, validation
-from tradeloom.plans.layers import load_through_gates, quarantine_rejects
+from tradeloom.plans.gated_load import GatedLoad
+from tradeloom.plans.layers import quarantine_rejects
 from tradeloom.queries import shared_sql as sql
 from tradeloom.queries.shared import AS_OF, read_raw
 from tradeloom.schema import TRADE_FIELDS
 from tradeloom.session import fresh_folder
 from tradeloom.sources.csv_files import delivered_trades
+from tradeloom.sources.exports import write_extract
 from tradeloom.sources.inputs import read_table
 from tradeloom.sources.messages import message_trades
 
+RELEASE_RUNS = (date(2024, 10, 31), None)
+
 _IS_BLANK = f"coalesce({sql.stripped('timestamp')}, '') = ''"
 _FIXED_RULES = """
     p_timestamp IS NULL AS invalid_timestamp_format,
@@ -134,24 +140,79 @@ FROM inspected WHERE {field} IS NOT NULL AND p_{field} IS NULL GROUP BY ALL"""
 
 def quality_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily batches that pass the null, type and range gates, and hold the rest."""
-    raw, limits = read_raw(spark, data_dir), quality.GateLimits(as_of=AS_OF)
-    return load_through_gates(raw, fresh_folder(spark, "gated"), limits).read()
+    gated = GatedLoad(spark, fresh_folder(spark, "gated"), quality.GateLimits(as_of=AS_OF))
+    gated.load(read_raw(spark, data_dir))
+    return gated.gates.read()
 
 
 QUALITY_GATED_LOAD_SQL = f"""
 WITH {sql.CLEAN}
 SELECT source_name, CAST(ingested_at AS DATE) AS ingest_date, count(*) AS row_count,
     count(*) FILTER ({sql.LACKS_KEY_FIELD}) AS null_rows,
-    count(*) FILTER ((timestamp IS NOT NULL AND p_timestamp IS NULL)
-        OR (quantity IS NOT NULL AND p_quantity IS NULL)
-        OR (price IS NOT NULL AND p_price IS NULL)) AS type_rows,
-    count(*) FILTER (p_quantity <= 0 OR p_price <= 0 OR p_timestamp > '2025-01-01') AS range_rows,
+    count(*) FILTER ({sql.IS_MISTYPED}) AS type_rows,
+    count(*) FILTER ({sql.IS_OUT_OF_RANGE}) AS range_rows,
     10 * greatest(null_rows, type_rows, range_rows) <= row_count AS passed,
     if(passed, count(*) FILTER (is_clean), 0) AS published_rows
 FROM inspected GROUP BY source_name, ingest_date
 """
 
 
+def held_batch_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each held batch on the first day that its corrections bring it within the limits."""
+    folder = fresh_folder(spark, "gated")
+    gated = GatedLoad(spark, folder, quality.GateLimits(as_of=AS_OF))
+    gated.load(read_raw(spark, data_dir))
+    for through in RELEASE_RUNS:
+        gated.release(read_table(spark, data_dir, "correction_feed"), through)
+    return write_extract(gated.release_report(), f"{folder}/release_report")
+
+
+HELD_BATCH_RELEASE_SQL = f"""
+WITH failing AS (
+    SELECT source_name, ingest_date, row_count AS held_rows
+    FROM ({QUALITY_GATED_LOAD_SQL}) WHERE NOT passed
+),
+held AS (
+    FROM (SELECT *, CAST(ingested_at AS DATE) AS ingest_date FROM trades)
+    SEMI JOIN failing USING (source_name, ingest_date)
+),
+days AS (
+    SELECT source_name, ingest_date, ingest_date AS day FROM failing
+    UNION SELECT source_name, ingest_date, greatest(CAST(received_at AS DATE), ingest_date)
+    FROM held JOIN correction_feed USING (row_id)
+),
+daily AS (FROM held JOIN days USING (source_name, ingest_date)),
+decided AS (
+    SELECT source_name, ingest_date, day, correction_feed.*
+    FROM daily JOIN correction_feed USING (row_id)
+    WHERE change_type IN ('amend', 'cancel') AND CAST(received_at AS DATE) <= day
+    QUALIFY row_number() OVER (
+        PARTITION BY row_id, day ORDER BY corrected_at DESC, correction_id DESC) = 1
+),
+retested AS (
+    SELECT source_name, ingest_date, day, {sql.FIELDS} FROM decided WHERE change_type = 'amend'
+    UNION ALL
+    SELECT source_name, ingest_date, day, {sql.FIELDS}
+    FROM daily ANTI JOIN decided USING (row_id, day)
+),
+{sql.cleaning("retested", "day_")},
+tests AS (
+    SELECT source_name, ingest_date, day, count(*) FILTER (is_clean) AS clean_rows,
+        sum(p_quantity) FILTER (is_clean) AS volume,
+        10 * greatest(count(*) FILTER ({sql.LACKS_KEY_FIELD}), count(*) FILTER ({sql.IS_MISTYPED}),
+            count(*) FILTER ({sql.IS_OUT_OF_RANGE})) > count(*) AS fails
+    FROM day_inspected GROUP BY source_name, ingest_date, day
+),
+released AS (
+    FROM days LEFT JOIN tests USING (source_name, ingest_date, day) WHERE fails IS NOT TRUE
+    QUALIFY row_number() OVER (PARTITION BY source_name, ingest_date ORDER BY day) = 1
+)
+SELECT failing.*, day AS release_date, coalesce(clean_rows, 0) AS published_rows,
+    coalesce(volume, 0) AS published_volume
+FROM failing LEFT JOIN released USING (source_name, ingest_date)
+"""
+
+
 def channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trades come through more than one channel, and so risk being counted twice."""
     return quality.channel_overlap(

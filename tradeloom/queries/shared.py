@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import wall_clock
 from tradeloom.operators.cleaning import clean_trades
-from tradeloom.operators.weekly import WeeklyOptions
 from tradeloom.sources.inputs import read_table
 
 # The end of the reporting period, and the first and last whole week within it.
 AS_OF = datetime(2025, 1, 1)
 FIRST_WEEK, LAST_WEEK = date(2024, 7, 2), date(2024, 12, 24)
 
-DROP_BLANKS = WeeklyOptions(blank_timestamps="drop")
-
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trades of the main channel."""

@@ -12,6 +12,9 @@ KEYS = "week_start_date, client_type, user_id, symbol"
 LACKS_KEY_FIELD = (
     "timestamp IS NULL OR user_id IS NULL OR symbol IS NULL OR quantity IS NULL OR price IS NULL"
 )
+IS_MISTYPED = """(timestamp IS NOT NULL AND p_timestamp IS NULL)
+    OR (quantity IS NOT NULL AND p_quantity IS NULL) OR (price IS NOT NULL AND p_price IS NULL)"""
+IS_OUT_OF_RANGE = "p_quantity <= 0 OR p_price <= 0 OR p_timestamp > '2025-01-01'"
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
 _TIMESTAMP = (
@@ -165,3 +168,14 @@ all_clean AS (
     UNION ALL SELECT 'files', {FIELDS}, week_start_date, pnl FROM f_clean
     UNION ALL SELECT 'messages', {FIELDS}, week_start_date, pnl FROM m_clean
 )"""
+
+_AS_TEXT = ", ".join(f"CAST({field} AS VARCHAR) AS {field}" for field in TRADE_FIELDS)
+
+ARRIVALS = f"""{FILES}, {MESSAGES},
+arrivals AS (
+    SELECT ingested_at AS arrived_at, {_AS_TEXT} FROM trades
+    UNION ALL SELECT delivered_at, {FIELDS} FROM file_trades
+    UNION ALL SELECT published_at, {FIELDS} FROM message_trades
+        JOIN (SELECT message_id FROM trade_messages) USING (message_id) WHERE NOT is_malformed
+),
+{cleaning("arrivals")}"""

@@ -33,9 +33,9 @@ class Location:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path)]
 
     def require_replaceable(self) -> None:
-        """Raise unless all that lies here is Spark output, so a mistyped path costs no data."""
+        """Raise unless all that lies here is plain output, so a mistyped path costs no data."""
         for name in self.names():
-            if not (name.startswith(("part-", "_", ".")) or "=" in name):
+            if name == "_versions" or not (name.startswith(("part-", "_", ".")) or "=" in name):
                 raise FileExistsError(f"Will not replace {self.path}, which holds {name}")
 
     def read_json(self) -> dict:

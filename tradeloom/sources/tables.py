@@ -1,9 +1,11 @@
-"""Plain partitioned Parquet tables, which any engine can read, and the ways to update them.
+"""Plain partitioned Parquet folders, which any engine can read: logs, reports and extracts.
 
-A table has one writer at a time. Partition values are dates, integers or plain words, never null.
+Replacing one is not atomic, so they hold what a job can write again. Tables that others rely on
+are kept by ``versioned``. Partition values are dates, integers or plain words, never null.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,7 +13,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeloom.schema import RefusedInputError
 from tradeloom.sources.filesystem import Location
 
 
@@ -21,191 +22,88 @@ def partition_values(rows: DataFrame, column: str) -> list[str]:
 
 
 @dataclass(frozen=True)
-class Table:
-    """A Parquet folder with a known schema, so that it can be read even when empty or absent.
+class Layout(ABC):
+    """Parquet files with a known schema, so that they can be read even when there are none.
 
-    With a ``name`` it is also kept registered in the session's catalog.
+    ``sort_by`` orders the rows within each file, which lets filters on it skip most of them.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
-    name: str | None = None
+    sort_by: Sequence[str] = ()
 
     @classmethod
     def declare(
-        cls, spark: SparkSession, path: str, ddl: str, *partition_by: str, name: str | None = None
+        cls, spark: SparkSession, path: str, ddl: str, *partition_by: str, **options: object
     ) -> Self:
         """A table whose schema is given as DDL text. Nothing is written yet."""
-        return cls(spark, path, StructType.fromDDL(ddl), partition_by, name)
+        return cls(spark, path, StructType.fromDDL(ddl), partition_by, **options)
 
     @classmethod
-    def store(cls, rows: DataFrame, path: str, *partition_by: str, name: str | None = None) -> Self:
+    def store(cls, rows: DataFrame, path: str, *partition_by: str, **options: object) -> Self:
         """Write ``rows`` as a table of their own schema, replacing whatever table was there."""
-        table = cls(rows.sparkSession, path, rows.schema, partition_by, name)
+        table = cls(rows.sparkSession, path, rows.schema, partition_by, **options)
         table.replace(rows)
         return table
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._load([self.path] if self._location.exists() else [])
-
-    def read_partitions(self, values: Collection) -> DataFrame:
-        """The rows with the given values in the first partition column; no others are listed."""
-        wanted = sorted(set(map(str, values)) & set(self.partitions()))
-        return self._load([self._folder(value) for value in wanted])
-
-    def partitions(self) -> list[str]:
-        """The values of the first partition column that have a folder."""
-        prefix = f"{self.partition_by[0]}="
-        names = self._location.names()
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
-
-    def require_same_columns(self) -> None:
-        """Refuse to update stored partitions that another kind of job, or other options, wrote."""
-        for value in self.partitions()[:1]:
-            stored = self.spark.read.option("basePath", self.path).parquet(self._folder(value))
-            if different := sorted(set(stored.columns) ^ set(self.schema.names)):
-                raise RefusedInputError(f"The table at {self.path} differs in columns {different}")
-
+    @abstractmethod
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content, and point the table's name at it."""
-        self._location.require_replaceable()
-        self._refuse_managed_name()
-        self._writer(rows).mode("overwrite").parquet(self.path)
-        self._register(redefine=True)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the content."""
-        self._writer(rows).mode("append").parquet(self.path)
-        self._register()
-
-    def replace_partitions(self, rows: DataFrame, covering: Collection[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the others as they are.
-
-        Partitions in ``covering`` are emptied if ``rows`` has nothing for them. To find those,
-        ``rows`` is evaluated a second time.
-        """
-        emptied = set(covering) & set(self.partitions()) if covering else set()
-        if emptied:
-            emptied -= set(partition_values(rows, self.partition_by[0]))
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        for value in emptied:
-            nothing = self._load([]).drop(*self.partition_by)
-            nothing.write.mode("overwrite").parquet(self._folder(value))
-        self._register()
+        """Make ``rows`` the whole content."""
 
     @property
     def _location(self) -> Location:
         return Location(self.spark, self.path)
 
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.partition_by[0]}={value}"
+    def _partitions_in(self, folder: Location) -> list[str]:
+        prefix = f"{self.partition_by[0]}="
+        names = folder.names()
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
-    def _load(self, folders: list[str]) -> DataFrame:
+    def _load(self, folders: list[str], base: str) -> DataFrame:
         if not folders:
             no_rows = self.spark.range(1).limit(0)
             return no_rows.select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        reader = self.spark.read.schema(self.schema).option("basePath", base)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
-        if self.partition_by:
+        if self.partition_by and rebalance:
             # Unlike a repartition, this gives small folders few files and big ones many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
 
-    def _refuse_managed_name(self) -> None:
-        """Registering drops the old entry, which for a managed table would delete its files."""
-        catalog = self.spark.catalog
-        is_taken = self.name is not None and catalog.tableExists(self.name)
-        if is_taken and catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise ValueError(f"{self.name} is taken by something other than an external table")
-
-    def _register(self, redefine: bool = False) -> None:
-        if self.name is None:
-            return
-        catalog = self.spark.catalog
-        if redefine:
-            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": self.name})
-        if not catalog.tableExists(self.name):
-            columns = self.schema.toNullable().toDDL()
-            layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {layout} LOCATION :path",
-                args={"name": self.name, "path": self._location.absolute()},
-            )
-        if self.partition_by:
-            catalog.recoverPartitions(self.name)
-        catalog.refreshTable(self.name)
-
-
-class MergeTable(Table):
-    """A table whose new content is computed from its old content, exactly once per step.
-
-    Overwriting several partitions is not atomic, and repeating half of a merge would count rows
-    twice. So a merge first writes its result aside, and only then copies it into the table. If it
-    stops before that result is whole, the table is untouched; if it stops later, the next use of
-    the table finishes the copy.
-    """
 
-    def merge(
-        self,
-        step: int,
-        partitions: Collection,
-        change: Callable[[DataFrame], DataFrame],
-        deletes: bool = False,
-        note: dict | None = None,
-    ) -> None:
-        """Replace the given partitions by ``change`` of their rows, unless ``step`` is done.
-
-        ``deletes`` says that the change may leave a partition empty. The ``note`` is saved
-        together with the step; see ``note_of``.
-        """
-        if self.has_merged(step):
-            return
-        self.require_same_columns()
-        changed = change(self.read_partitions(partitions))
-        self._staged.replace(changed)
-        covering = sorted(map(str, partitions)) if deletes else []
-        self._intent.write_json({"step": step, "covering": covering, "note": note})
-        self._publish_staged()
-
-    def has_merged(self, step: int) -> bool:
-        """Whether the step is part of the table."""
-        self._publish_staged()
-        return (self._steps / f"{step}.json").exists()
-
-    def last_step(self) -> int | None:
-        """The greatest step that is part of the table."""
-        self._publish_staged()
-        return max((int(name.removesuffix(".json")) for name in self._steps.names()), default=None)
-
-    def next_step(self) -> int:
-        """A step that is greater than all merged ones; 1 for a new table."""
-        return (self.last_step() or 0) + 1
-
-    def note_of(self, step: int) -> dict | None:
-        """What was saved with a merged step."""
-        return (self._steps / f"{step}.json").read_json()["note"]
-
-    def _publish_staged(self) -> None:
-        if self._intent.exists():
-            intent = self._intent.read_json()
-            self.replace_partitions(self._staged.read(), intent["covering"])
-            self._intent.move_to(self._steps / f"{intent['step']}.json")
+class Table(Layout):
+    """A folder that holds exactly its rows. It has one writer at a time."""
 
-    @property
-    def _staged(self) -> Table:
-        return Table(self.spark, f"{self.path}/_merges/staged", self.schema)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._load([self.path] if self._location.exists() else [], self.path)
 
-    @property
-    def _intent(self) -> Location:
-        return Location(self.spark, f"{self._staged.path}/_intent.json")
+    def read_partitions(self, values: Collection) -> DataFrame:
+        """The rows with the given values in the first partition column; no others are listed."""
+        wanted = sorted(set(map(str, values)) & set(self.partitions()))
+        folders = [f"{self.path}/{self.partition_by[0]}={value}" for value in wanted]
+        return self._load(folders, self.path)
 
-    @property
-    def _steps(self) -> Location:
-        return Location(self.spark, f"{self.path}/_merges/steps")
+    def partitions(self) -> list[str]:
+        """The values of the first partition column that have a folder."""
+        return self._partitions_in(self._location)
+
+    def replace(self, rows: DataFrame) -> None:
+        self._location.require_replaceable()
+        self._writer(rows).mode("overwrite").parquet(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the content."""
+        self._writer(rows).mode("append").parquet(self.path)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall in, and leave the others as they are."""
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)

@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.dates import as_instant, as_wall_clock, seconds_between, week_start
+from tradeloom.functions.dates import as_instant, seconds_between, week_start
 from tradeloom.operators.cleaning import clean_trades, is_clean
-from tradeloom.operators.joins import upsert
 from tradeloom.operators.ordering import Running, with_running
 from tradeloom.operators.quality import exceeds, inspected, lacks_key_field
 from tradeloom.session import cached
 from tradeloom.sources.messages import message_trades
-from tradeloom.sources.tables import MergeTable, Table, partition_values
+from tradeloom.sources.tables import Table, partition_values
+from tradeloom.sources.versioned import VersionedTable
 from tradeloom.streaming.feeds import MESSAGES, TRADES
 from tradeloom.streaming.job import StreamJob
 from tradeloom.streaming.memory import BatchLog, MessageJob, Snapshot
@@ -26,6 +26,9 @@ _WINDOW_DDL = (
     "source_name string, window_start timestamp_ntz, row_count bigint, null_rows bigint, "
     "dropped_rows bigint, is_alert boolean, window_week date"
 )
+_WINDOW_KEYS = ("source_name", "window_start", "window_week")
+_WINDOW_COUNTS = ("row_count", "null_rows", "dropped_rows")
+_WINDOW_HOURS, _SLIDE_HOURS = 24, 6
 _SPAN_DDL = "source_name string, first_at timestamp_ntz, last_at timestamp_ntz"
 _SILENCE_DDL = "source_name string, silent_from timestamp_ntz, silent_until timestamp_ntz"
 
@@ -72,49 +75,49 @@ class QualityAlerts(StreamJob):
     """Keeps ``windows``: each source's null and drop counts over a day that slides by six hours.
 
     A window with at least ``min_rows`` rows alerts if either count exceeds ``limit_percent``.
-    Rows are expected in order of arrival; ``disorder`` is how far they may stray from it. Beyond
-    that the watermark leaves them uncounted, as it does rows that claim to arrive before 1970.
+    Each micro-batch adds its counts to the stored ones, so rows count however late they come.
     """
 
     feeds = (TRADES,)
-    output_mode = "update"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        limit_percent: float = 10,
-        min_rows: int = 20,
-        disorder: str = "7 days",
+        self, spark: SparkSession, folder: str, limit_percent: float = 10, min_rows: int = 20
     ):
         super().__init__(spark, folder)
-        self._disorder = disorder
         self._is_alert = (F.col("row_count") >= min_rows) & (
             exceeds("null_rows", limit_percent) | exceeds("dropped_rows", limit_percent)
         )
-        self._windows = MergeTable.declare(spark, f"{folder}/windows", _WINDOW_DDL, "window_week")
+        path = f"{folder}/windows"
+        self._windows = VersionedTable.declare(spark, path, _WINDOW_DDL, "window_week")
 
     def prepare(self, trades: DataFrame) -> DataFrame:
-        windows = (
-            inspected(trades)
-            .withColumn("arrival", as_instant(F.col("ingested_at")))
-            .withWatermark("arrival", self._disorder)
-            .groupBy("source_name", F.window("arrival", "24 hours", "6 hours"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(lacks_key_field()).alias("null_rows"),
-                F.count_if(~is_clean()).alias("dropped_rows"),
-            )
+        hour = F.hour("ingested_at")
+        return inspected(trades).select(
+            "source_name",
+            F.to_date("ingested_at").cast("timestamp_ntz").alias("day"),
+            (hour - hour % _SLIDE_HOURS).alias("slot"),
+            lacks_key_field().alias("has_null"),
+            is_clean().alias("is_clean"),
         )
-        start = as_wall_clock(F.col("window.start"))
-        derived = {"window_start": start, "is_alert": self._is_alert}
-        return windows.withColumns({**derived, "window_week": week_start(start)}).drop("window")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        keys = ["source_name", "window_start"]
-        with cached(batch):
-            if weeks := partition_values(batch, "window_week"):
-                self._windows.merge(batch_id, weeks, lambda stored: upsert(stored, batch, keys))
+        slots = batch.groupBy("source_name", "day", "slot").agg(
+            F.count("*").alias("row_count"),
+            F.count_if("has_null").alias("null_rows"),
+            F.count_if(~F.col("is_clean")).alias("dropped_rows"),
+        )
+        ages = F.lit(list(range(0, _WINDOW_HOURS, _SLIDE_HOURS)))
+        covering = slots.withColumn("age", F.explode(ages))
+        start = F.col("day") + F.make_dt_interval(hours=F.col("slot") - F.col("age"))
+        placed = covering.withColumns({"window_start": start, "window_week": week_start(start)})
+        with cached(placed.select(*_WINDOW_KEYS, *_WINDOW_COUNTS)) as gained:
+            if weeks := partition_values(gained, "window_week"):
+                self._windows.merge(batch_id, weeks, lambda stored: self._add(stored, gained))
+
+    def _add(self, stored: DataFrame, gained: DataFrame) -> DataFrame:
+        both = stored.drop("is_alert").unionByName(gained).groupBy(*_WINDOW_KEYS)
+        added = both.agg(*(F.sum(name).alias(name) for name in _WINDOW_COUNTS))
+        return added.withColumn("is_alert", self._is_alert)
 
     def read(self) -> DataFrame:
         return self._windows.read().drop("window_week")

@@ -7,95 +7,80 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import week_start
 from tradeloom.operators.cleaning import is_clean, with_parsed
-from tradeloom.operators.corrections import VERSION, row_bucket, valid_corrections
-from tradeloom.operators.joins import with_keys
+from tradeloom.operators.corrections import VERSION, valid_corrections
 from tradeloom.schema import WEEK
-from tradeloom.session import cached
-from tradeloom.sources.tables import Table, partition_values
+from tradeloom.session import cached, checkpoint
+from tradeloom.sources.tables import Table
 from tradeloom.streaming.feeds import CORRECTIONS, TRADES
 from tradeloom.streaming.job import StreamJob
-from tradeloom.streaming.memory import BatchLog, Snapshot
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_BUCKETS = 16
+from tradeloom.streaming.keyed_log import KeyedLog
+from tradeloom.streaming.memory import Snapshot
+
 _TOTALS_DDL = f"{WEEK} date, client_type string, total_volume double, trade_count bigint"
 _BALANCES_DDL = (
     f"{WEEK} date, client_type string, units decimal(38,0), remainder double, trade_count bigint"
 )
 _ENTRY_DDL = f"struct<{WEEK} date, client_type string, quantity double>"
-_CORRECTED_DDL = f"row_id bigint, original {_ENTRY_DDL}, replacement {_ENTRY_DDL}, bucket int"
+_HISTORY_DDL = (
+    f"row_id bigint, has_arrived boolean, original {_ENTRY_DDL}, "
+    f"correction struct<corrected_at timestamp_ntz, correction_id bigint, entry {_ENTRY_DDL}>"
+)
 
 
 class CorrectedTotals(StreamJob):
     """Keeps ``totals``, the volume and trade count per week and tier, net of corrections.
 
-    Every clean trade is booked when it arrives. A corrected row adds an adjustment on top: minus
-    its original, once that is known, plus its replacement. When a newer correction or the late
-    original changes a row's adjustment, the earlier adjustment is taken back.
+    A row counts as its newest correction says, or else as it came. A micro-batch takes back what
+    its rows counted for before, and books what they count for now.
 
-    Any trade may be corrected at any time, so the state store holds one small entry per row.
-    Unless the session says otherwise that store is RocksDB, which keeps them off the heap.
+    No executor holds state. Each row's history lies in a table that is clustered by ``row_id``,
+    and is looked up only if the row is being corrected, or was corrected before it came.
     """
 
     feeds = (TRADES, CORRECTIONS)
-    output_mode = "update"
-    settings = _STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._corrected = BatchLog(spark, f"{folder}/corrected", _CORRECTED_DDL, "bucket")
+        self._history = KeyedLog(spark, f"{folder}/history", _HISTORY_DDL, "row_id", _per_row)
+        awaited = f"{folder}/awaited"
+        self._awaited = KeyedLog(spark, awaited, "row_id bigint", "row_id", DataFrame.distinct)
         self._balances = Snapshot(spark, f"{folder}/balances", _BALANCES_DDL)
         self._totals = Table.declare(spark, f"{folder}/totals", _TOTALS_DDL)
 
     def prepare(self, trades: DataFrame, corrections: DataFrame) -> DataFrame:
-        clean = with_parsed(trades).where(is_clean())
-        originals = clean.select("row_id", _entry().alias("original"))
-        replacement = F.when(is_clean() & ~F.col("is_cancelled"), _entry()).alias("replacement")
+        original = F.when(is_clean(), _entry()).alias("original")
+        originals = with_parsed(trades).select("row_id", F.lit(True).alias("has_arrived"), original)
+        replacement = F.when(is_clean() & ~F.col("is_cancelled"), _entry()).alias("entry")
         changes = with_parsed(valid_corrections(corrections)).select(
             "row_id", F.struct(*VERSION, replacement).alias("correction")
         )
-        corrected_rows = (
-            originals.unionByName(changes, allowMissingColumns=True)
-            .groupBy("row_id")
-            .agg(F.max("original").alias("original"), F.max("correction").alias("correction"))
-            .where(F.isnotnull("correction"))
-        )
-        return corrected_rows.unionByName(originals, allowMissingColumns=True)
+        return originals.unionByName(changes, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            adjusted = batch.where(F.isnotnull("correction")).select(
-                "row_id", "original", "correction.replacement", row_bucket(_BUCKETS).alias("bucket")
-            )
-            outdated = self._previous_adjustments(adjusted, batch_id)
-            bookings = [
-                self._balances.before(batch_id),
-                _book(batch.where(F.isnull("correction")), "original", +1),
-                _book(adjusted, "original", -1),
-                _book(adjusted, "replacement", +1),
-                _book(outdated, "original", +1),
-                _book(outdated, "replacement", -1),
-            ]
+        with cached(_per_row(batch)) as gained:
+            corrected = gained.where(F.isnotnull("correction")).select("row_id")
+            awaited = self._awaited.look_up(gained.where("has_arrived"), batch_id)
+            wanted = checkpoint(corrected.union(awaited))
+            before = checkpoint(self._history.look_up(wanted, batch_id))
+            after = _per_row(gained.unionByName(before))
+
+            bookings = [self._balances.before(batch_id), _book(before, -1), _book(after, +1)]
             sums = [F.sum(name).alias(name) for name in ("units", "remainder", "trade_count")]
             added = reduce(DataFrame.unionByName, bookings).groupBy(WEEK, "client_type").agg(*sums)
             balances = self._balances.save(added.where(F.col("trade_count") > 0), batch_id)
-            self._corrected.append(adjusted, batch_id)
+            self._awaited.append(after.where(F.isnull("has_arrived")).select("row_id"), batch_id)
+            self._history.append(gained, batch_id)
         volume = F.col("units").cast("double") + F.col("remainder")
         self._totals.replace(balances.withColumn("total_volume", volume))
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
-    def _previous_adjustments(self, adjusted: DataFrame, batch_id: int) -> DataFrame:
-        earlier = self._corrected.before(batch_id, partition_values(adjusted, "bucket"))
-        latest = F.max_by(F.struct("original", "replacement"), "batch_id").alias("latest")
-        same_rows = with_keys(earlier, adjusted, ["row_id"])
-        return same_rows.groupBy("row_id").agg(latest).select("latest.*")
+
+def _per_row(events: DataFrame) -> DataFrame:
+    """Each row's original, if it has come, and its newest correction."""
+    latest = [F.max(name).alias(name) for name in ("has_arrived", "original", "correction")]
+    return events.groupBy("row_id").agg(*latest)
 
 
 def _entry() -> Column:
@@ -107,15 +92,16 @@ def _entry() -> Column:
     )
 
 
-def _book(rows: DataFrame, entry: str, sign: int) -> DataFrame:
-    """The entries in one column, added or taken back.
+def _book(rows: DataFrame, sign: int) -> DataFrame:
+    """What the rows count for, added or taken back.
 
     Whole units are booked as exact decimals. Otherwise a mistyped, huge quantity would wipe out
     the digits of the other trades, and correcting it could not bring them back.
     """
     quantity = F.col("quantity") * sign
     units = F.coalesce(F.rint(quantity).try_cast("decimal(28,0)"), F.lit(0))
-    entries = rows.where(F.isnotnull(entry)).select(f"{entry}.*")
+    entry = F.when(F.isnull("correction"), F.col("original")).otherwise(F.col("correction.entry"))
+    entries = rows.select(entry.alias("entry")).dropna().select("entry.*")
     return entries.select(
         WEEK,
         "client_type",

@@ -2,13 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tradeloom.schema import RAW_FIELDS_DDL
 from tradeloom.sources.csv_files import locate_text, unpack_deliveries
 from tradeloom.sources.tables import Table
 
+_BYTES_PER_VALUE = 8
+_BYTES_PER_FILE = 256 * 1024
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -26,6 +30,11 @@ class Feed:
         """Add archived rows to the feed, as their sender would."""
         Table.declare(rows.sparkSession, f"{landing}/{self.name}", self.ddl).append(rows)
 
+    def row_bytes(self, rows: DataFrame) -> Column:
+        """About how much each archived row adds to a micro-batch."""
+        texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+        return sum(map(F.zeroifnull, texts), F.lit(_BYTES_PER_VALUE * len(rows.columns)))
+
 
 class CsvFeed(Feed):
     """CSV files that land at any depth in the feed's folder. They are streamed as lines of text."""
@@ -37,6 +46,10 @@ class CsvFeed(Feed):
     def land(self, rows: DataFrame, landing: str) -> None:
         unpack_deliveries(rows, f"{landing}/{self.name}")
 
+    def row_bytes(self, rows: DataFrame) -> Column:
+        """A file also costs its creation and listing, which bounds the files per micro-batch."""
+        return super().row_bytes(rows) + _BYTES_PER_FILE
+
 
 TRADES = Feed(
     "trades",

@@ -1,7 +1,12 @@
 """Streams that fill the raw and clean layers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import pairwise
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tradeloom.functions.conditions import any_of
+from tradeloom.functions.dates import wall_clock
 from tradeloom.operators.cleaning import clean_trades, parse_trades
 from tradeloom.operators.joins import with_keys, without_keys
 from tradeloom.schema import PARSED_FIELDS_DDL, TRADE_FIELDS, WEEK
@@ -21,6 +26,7 @@ from tradeloom.streaming.memory import MESSAGE_KEY_DDL, BatchLog, unseen_message
 
 _MESSAGE_DDL = f"{MESSAGE_KEY_DDL}, source_name string, payload string"
 _CLEAN_DDL = f"{PARSED_FIELDS_DDL}, {WEEK} date"
+_MOST_TIME_RANGES = 64
 
 
 class FeedIngest(StreamJob):
@@ -72,15 +78,15 @@ class FileLoader(StreamJob):
 class CleanDeduplicator(StreamJob):
     """Appends each distinct clean trade to ``clean`` once, however late its copies come.
 
-    The layer is its own memory: copies share their week, so only the weeks in a micro-batch are
-    searched for them.
+    The layer is its own memory: copies share their timestamp, by which its files are sorted, so
+    only the stretches of time that a micro-batch covers are read to search for them.
     """
 
     feeds = (TRADES,)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.clean = BatchLog(spark, f"{folder}/clean", _CLEAN_DDL, WEEK)
+        self.clean = BatchLog(spark, f"{folder}/clean", _CLEAN_DDL, WEEK, "timestamp")
 
     def prepare(self, trades: DataFrame) -> DataFrame:
         return clean_trades(trades).select(*TRADE_FIELDS, WEEK)
@@ -88,9 +94,26 @@ class CleanDeduplicator(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as trades:
             stored = self.clean.before(batch_id, partition_values(trades, WEEK))
+            stored = stored.where(within_times_of(trades))
             # In this direction a small micro-batch is sent to the layer, which is not shuffled.
             with cached(with_keys(stored, trades, TRADE_FIELDS)) as known:
                 self.clean.append(without_keys(trades, known, TRADE_FIELDS), batch_id)
 
     def read(self) -> DataFrame:
         return self.clean.read()
+
+
+def within_times_of(trades: DataFrame) -> Column:
+    """A few ranges of ``timestamp``, fit for a scan, that hold all the trades.
+
+    They leave out the widest gaps between the hours in which there are trades.
+    """
+    hours = trades.groupBy(F.to_date("timestamp"), F.hour("timestamp"))
+    spans = sorted(row[2:] for row in hours.agg(F.min("timestamp"), F.max("timestamp")).collect())
+    if not spans:
+        return F.lit(False)
+    gaps = [(earlier[1], later[0]) for earlier, later in pairwise(spans)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_TIME_RANGES - 1]
+    edges = [spans[0][0], *(edge for gap in sorted(widest) for edge in gap), spans[-1][1]]
+    bounds = list(map(wall_clock, edges))
+    return any_of(map(F.col("timestamp").between, bounds[0::2], bounds[1::2]))

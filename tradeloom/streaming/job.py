@@ -1,12 +1,10 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeloom.session import defaulting
 from tradeloom.streaming.feeds import Feed
 
 
@@ -18,8 +16,6 @@ class StreamJob(ABC):
     """
 
     feeds: tuple[Feed, ...]
-    output_mode = "append"
-    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -51,15 +47,13 @@ class StreamJob(ABC):
             feed.watch(self.spark.readStream.options(**limit), landing) for feed in self.feeds
         ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
+            .start()
         )
-        with defaulting(self.spark, self.settings):
-            return writer.start()
 
     def catch_up(self, landing: str) -> None:
         """Process everything that has landed since the last run, then stop."""

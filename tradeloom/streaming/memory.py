@@ -27,8 +27,9 @@ class BatchLog:
     A repeated micro-batch overwrites its own folders, so its rows are never there twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, partition: str):
-        self._table = Table.declare(spark, path, f"{ddl}, batch_id bigint", partition, "batch_id")
+    def __init__(self, spark: SparkSession, path: str, ddl: str, partition: str, *sort_by: str):
+        columns = f"{ddl}, batch_id bigint"
+        self._table = Table.declare(spark, path, columns, partition, "batch_id", sort_by=sort_by)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one micro-batch."""

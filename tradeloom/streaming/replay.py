@@ -1,5 +1,9 @@
 """Run a streaming job over archived history, to fill its tables before it goes live."""
 
+import math
+from collections.abc import Mapping
+from datetime import datetime
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -8,35 +12,55 @@ from pyspark.sql import functions as F
 from tradeloom.functions.dates import wall_clock
 from tradeloom.schema import RefusedInputError
 from tradeloom.sources.filesystem import Location
+from tradeloom.sources.tables import Table
+from tradeloom.streaming.feeds import Feed
 from tradeloom.streaming.job import StreamJob
 
+BATCH_BYTES = 1 << 30
 
-def replay(job: StreamJob, *archives: DataFrame, periods: int = 2) -> DataFrame:
+_SCANS_WORTH_A_SORT = 8
+
+
+def replay(
+    job: StreamJob, *archives: DataFrame, periods: int = 2, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Send one archive through each feed of a new job, and return the job's output.
 
     The rows are landed unchanged in ``landing`` under the job's folder, one period of arrival time
-    after the other. After each the job resumes from its checkpoint and catches up. To go live,
-    start it on that same landing folder.
+    after the other. After each the job resumes from its checkpoint and catches up. History is cut
+    into ``periods`` of equal size, or into more if one would exceed about ``batch_bytes``. To go
+    live, start the job on that same landing folder.
     """
     landing = f"{job.folder}/landing"
     if Location(job.spark, job.folder).names():
         raise RefusedInputError(f"A replay into {job.folder} would repeat what is already there")
-    pieces = {
-        feed: _by_period(rows, feed.arrival, periods)
-        for feed, rows in zip(job.feeds, archives, strict=True)
-    }
-    for period in range(periods):
-        for feed in job.feeds:
-            feed.land(pieces[feed][period], landing)
+    history = dict(zip(job.feeds, archives, strict=True))
+    starts = _period_starts(history, periods, batch_bytes)
+    if len(starts) >= _SCANS_WORTH_A_SORT:
+        # Once the files are in order of arrival, each period reads only its own.
+        for feed, rows in history.items():
+            path = f"{job.folder}/archives/{feed.name}"
+            history[feed] = Table.store(rows.orderBy(feed.arrival), path).read()
+    for start, end in pairwise([datetime.min, *starts, None]):
+        for feed, rows in history.items():
+            begun = rows.where(F.col(feed.arrival) >= wall_clock(start))
+            feed.land(begun.where(F.col(feed.arrival) < wall_clock(end)) if end else begun, landing)
         job.catch_up(landing)
     return job.read()
 
 
-def _by_period(rows: DataFrame, arrival: str, periods: int) -> list[DataFrame]:
-    """All rows, divided into equally long periods of their arrival time."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return [rows] * periods
-    starts = [wall_clock(first + (last - first) * number / periods) for number in range(periods)]
-    reached = [F.col(arrival) >= start for start in starts] + [F.lit(False)]
-    return [rows.where(begun & ~ended) for begun, ended in pairwise(reached)]
+def _period_starts(
+    history: Mapping[Feed, DataFrame], periods: int, batch_bytes: int
+) -> list[datetime]:
+    """When each period after the first begins, from the bytes that arrived in each minute."""
+    sized = [rows.select(feed.arrival, feed.row_bytes(rows)) for feed, rows in history.items()]
+    arrivals = reduce(DataFrame.union, sized).toDF("arrival", "size")
+    minute = F.substring(F.col("arrival").cast("string"), 1, len("2000-01-01 00:00"))
+    minutes = sorted(arrivals.groupBy(minute).agg(F.min("arrival"), F.sum("size")).collect())
+    total = sum(size for *_, size in minutes)
+    count = max(periods, math.ceil(total / batch_bytes))
+    starts, before = {}, 0
+    for _, first_arrival, size in minutes:
+        starts.setdefault(before * count // total, first_arrival)
+        before += size
+    return list(starts.values())[1:]

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import wall_clock
 from tradeloom.operators.cleaning import clean_trades
-from tradeloom.operators.reports import TOP_CLIENTS, top_clients_per
+from tradeloom.operators.joins import upsert
+from tradeloom.operators.ordering import first_rows_per_group
+from tradeloom.operators.reports import TOP_CLIENTS, greatest_first, top_clients_per
 from tradeloom.operators.weekly import add_to_stored, as_totals, roll_up, weekly_totals
 from tradeloom.schema import GROWING_WEEKLY_DDL, PARSED_FIELDS_DDL, WEEK, WEEKLY_COLUMNS
-from tradeloom.session import cached
+from tradeloom.session import cached, checkpoint
 from tradeloom.sources.messages import message_trades
-from tradeloom.sources.tables import MergeTable, Table, partition_values
+from tradeloom.sources.tables import Table, partition_values
+from tradeloom.sources.versioned import VersionedTable
+from tradeloom.streaming.keyed_log import KeyedLog
 from tradeloom.streaming.memory import MESSAGE_KEY_DDL, BatchLog, MessageJob, Snapshot
 
+_CLIENT_KEYS = ["client_type", "user_id"]
 _CLIENT_DDL = (
     "client_type string, user_id bigint, "
     "total_volume double, trade_count bigint, avg_price double, total_pnl double"
@@ -32,7 +37,7 @@ class LiveWeeklyTable(MessageJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._weekly = MergeTable.declare(spark, f"{folder}/weekly", GROWING_WEEKLY_DDL, WEEK)
+        self._weekly = VersionedTable.declare(spark, f"{folder}/weekly", GROWING_WEEKLY_DDL, WEEK)
 
     def write_messages(self, messages: DataFrame, batch_id: int) -> None:
         with cached(weekly_totals(clean_trades(message_trades(messages)))) as gained:
@@ -46,21 +51,30 @@ class LiveWeeklyTable(MessageJob):
 class LiveTopClients(MessageJob):
     """Replaces ``report``, the clients with the most volume in each tier, after each micro-batch.
 
-    Volume can fall, so a leader may drop out again and the totals of all clients are kept.
+    A micro-batch logs what its clients gained and looks up only their totals, which are ranked
+    with the leaders so far. Volume can fall, and only if a leader's does are all clients ranked.
     """
 
     def __init__(self, spark: SparkSession, folder: str, count: int = TOP_CLIENTS):
         super().__init__(spark, folder)
         self._count = count
-        self._clients = Snapshot(spark, f"{folder}/clients", _CLIENT_DDL)
+        self._clients = KeyedLog(spark, f"{folder}/clients", _CLIENT_DDL, "user_id", _per_client)
+        self._leaders = Snapshot(spark, f"{folder}/leaders", _CLIENT_DDL)
         self._report = Table.declare(spark, f"{folder}/report", _LEADER_DDL)
 
     def write_messages(self, messages: DataFrame, batch_id: int) -> None:
-        known = self._clients.before(batch_id)
-        gained = as_totals(clean_trades(message_trades(messages))).select(*known.columns)
-        added = roll_up(known.unionByName(gained), ["client_type", "user_id"])
-        clients = self._clients.save(added, batch_id)
-        self._report.replace(top_clients_per(clients, ["client_type"], self._count))
+        trades = as_totals(clean_trades(message_trades(messages))).dropna(subset="user_id")
+        gained, leaders = checkpoint(_per_client(trades)), self._leaders.before(batch_id)
+        self._clients.append(gained, batch_id)
+        if gained.where("total_volume < 0").join(leaders, _CLIENT_KEYS, "left_semi").isEmpty():
+            changed = checkpoint(self._clients.look_up(gained, batch_id + 1))
+            contenders = upsert(leaders, changed, _CLIENT_KEYS)
+        else:
+            contenders = self._clients.before(batch_id + 1)
+        order = greatest_first("total_volume", "user_id")
+        best = first_rows_per_group(contenders, ["client_type"], order, self._count, "rank")
+        leaders = self._leaders.save(best, batch_id)
+        self._report.replace(top_clients_per(leaders, ["client_type"], self._count))
 
     def read(self) -> DataFrame:
         return self._report.read()
@@ -102,3 +116,7 @@ class ClosedWeeks(MessageJob):
 
     def _is_closed(self, clock: datetime) -> Column:
         return self._closing_time <= wall_clock(clock)
+
+
+def _per_client(totals: DataFrame) -> DataFrame:
+    return roll_up(totals, _CLIENT_KEYS)
