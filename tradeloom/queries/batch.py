@@ -75,7 +75,7 @@ def weekly_etl_reject_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
         run_batch(raw, BatchOutputs.under(fresh_folder(spark, "batch")), WeeklyOptions())
     except BlankTimestampError as refusal:
         return refusal.offenders
-    return first_blank_timestamps(raw.where(F.lit(False)), ["row_id"])
+    return first_blank_timestamps(raw.limit(0), ["row_id"])
 
 
 WEEKLY_ETL_REJECT_BLANKS_SQL = f"""
