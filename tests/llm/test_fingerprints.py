@@ -3,7 +3,11 @@
 import pytest
 
 from tests.llm.corpus import prose
-from tradeloom.llm.fingerprints import add_fingerprints, likeness, phrases
+from tradeloom.llm.fingerprints import Parse, add_fingerprints, fingerprints, likeness
+
+
+def phrases(text: str) -> set[str]:
+    return Parse.blank(1).extended(text).phrases
 
 
 def test_each_phrase_extends_an_earlier_one_by_a_character():
@@ -12,6 +16,12 @@ def test_each_phrase_extends_an_earlier_one_by_a_character():
     assert phrases("") == set()
 
 
+def test_resuming_a_common_beginning_changes_no_fingerprint():
+    text = prose(1, 400, "fr")
+    texts = sorted(text[:size] + tail for size in range(0, 2400, 97) for tail in ("", "a", text))
+    assert list(fingerprints(texts, 64)) == [next(fingerprints([each], 64)) for each in texts]
+
+
 def test_likeness_estimates_the_similarity_of_the_phrase_sets(spark):
     text = prose(1, 600)
     others = [text, text[:3000] + prose(2, 150), prose(3, 600), prose(4, 600, "ru"), ""]

@@ -5,7 +5,14 @@ fingerprint is a minimum-hash signature of that dictionary, so the share of coor
 fingerprints agree estimates the Jaccard similarity of their phrase sets.
 """
 
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import chain, pairwise
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -15,14 +22,15 @@ from tradeloom.llm.minhash import COORDINATE, hash_all, signature
 
 _HEX_DIGITS = 2 * COORDINATE.itemsize
 _ONE_COORDINATE = f".{{{_HEX_DIGITS}}}"
+_WORTH_RESUMING = 200
 
 
 def add_fingerprints(documents: DataFrame, coordinates: int = 128, **sources: str) -> DataFrame:
     """Add a hexadecimal fingerprint for each ``name=text_column``; by default ``fingerprint``.
 
-    Equal texts have equal fingerprints, and are parsed only once within a batch of rows. Null and
-    empty texts share a fingerprint that is unlike all others. Every row is kept, and the new
-    columns replace any of the same name.
+    Equal texts have equal fingerprints. Null and empty texts share one that is unlike all others.
+    Every row is kept, and the new columns replace any of the same name. Within a batch of rows,
+    copies are parsed once, and so is the beginning that revisions of a text have in common.
     """
     ship_library(documents.sparkSession)
     sources = sources or {"fingerprint": "text"}
@@ -32,7 +40,9 @@ def add_fingerprints(documents: DataFrame, coordinates: int = 128, **sources: st
     def fingerprint_all(columns: pa.Array) -> pa.Array:
         texts = pa.chunked_array(columns.flatten()).dictionary_encode()
         distinct = texts.chunks[-1].dictionary
-        found = pa.array([fingerprint(text.as_py(), coordinates) for text in distinct], pa.string())
+        order = pc.sort_indices(distinct).to_numpy()
+        in_order = fingerprints((distinct[index].as_py() for index in order), coordinates)
+        found = pa.array(in_order, pa.string()).take(np.argsort(order))
         by_column = [found.take(column.indices) for column in texts.chunks]
         return pa.StructArray.from_arrays(by_column, names)
 
@@ -47,18 +57,44 @@ def likeness(first: str, second: str) -> Column:
     return F.array_size(agreeing) * _HEX_DIGITS / F.octet_length(first)
 
 
-def fingerprint(text: str, coordinates: int) -> str:
-    """The fingerprint of one text."""
-    hashes = hash_all(list(map(str.encode, phrases(text))))
-    return signature(hashes, coordinates).tobytes().hex()
+def fingerprints(texts: Iterable[str], coordinates: int) -> Iterator[str]:
+    """Each text's fingerprint. One that begins like the text before it resumes that one's parse."""
+    blank = resumed = Parse.blank(coordinates)
+    for text, following in pairwise(chain(texts, [""])):
+        parse, resumed = resumed, blank
+        common = _common_length(text, following)
+        if common >= max(parse.length, _WORTH_RESUMING):
+            parse = resumed = parse.extended(text[parse.length : common])
+        yield parse.extended(text[parse.length :]).signature.tobytes().hex()
+
+
+@dataclass(frozen=True)
+class Parse:
+    """The LZ78 parse of ``length`` characters, and the signature of its phrases so far."""
+
+    length: int
+    phrases: set[str]
+    unfinished: str
+    signature: np.ndarray
+
+    @classmethod
+    def blank(cls, coordinates: int) -> "Parse":
+        """The parse of the empty text."""
+        return cls(0, set(), "", signature(hash_all([]), coordinates))
+
+    def extended(self, more: str) -> "Parse":
+        """The parse after some more text."""
+        phrases, phrase, added = set(self.phrases), self.unfinished, []
+        for char in more:
+            phrase += char
+            if phrase not in phrases:
+                phrases.add(phrase)
+                added.append(phrase.encode())
+                phrase = ""
+        least = np.minimum(self.signature, signature(hash_all(added), len(self.signature)))
+        return Parse(self.length + len(more), phrases, phrase, least)
 
 
-def phrases(text: str) -> set[str]:
-    """The LZ78 dictionary of a text. An unfinished last phrase is in it already."""
-    dictionary, phrase = set(), ""
-    for char in text:
-        phrase += char
-        if phrase not in dictionary:
-            dictionary.add(phrase)
-            phrase = ""
-    return dictionary
+def _common_length(text: str, other: str) -> int:
+    lengths = range(1, len(text) + 1)
+    return bisect_left(lengths, True, key=lambda length: not other.startswith(text[:length]))
