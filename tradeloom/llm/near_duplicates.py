@@ -228,11 +228,18 @@ def _join_within_blocks(residents: DataFrame, options: MinHashOptions) -> DataFr
 def _join_across_blocks(
     grouped: DataFrame, residents: DataFrame, options: MinHashOptions
 ) -> DataFrame:
-    """The links between groups that are found by visits."""
+    """The links between groups that are found by visits.
+
+    A block with many visitors is copied, and receives them in several sittings side by side.
+    """
     visits = checkpoint(_visits(grouped))
-    hosts = grouped.join(visits.select("block").distinct(), "block", "left_semi")
-    meeting = visits.withColumn("role", F.lit(_VISITOR)).union(
-        hosts.select(*visits.columns, F.lit(_RESIDENT))
+    demand = per_key(visits, "block", sittings=F.ceil(F.count("*") / options.block_documents))
+    any_one, every_one = F.pmod(F.xxhash64("doc"), "sittings") + 1, F.sequence(F.lit(1), "sittings")
+    visitors = visits.join(demand, "block").withColumn("sitting", any_one)
+    hosts = grouped.join(demand, "block").withColumn("sitting", F.explode(every_one))
+    seat = ["doc", "group", F.xxhash64("block", "sitting").alias("block")]
+    meeting = visitors.select(*seat, F.lit(_VISITOR).alias("role")).union(
+        hosts.select(*seat, F.lit(_RESIDENT))
     )
     rule = options.link_rule()
 
@@ -281,7 +288,7 @@ def _visits(grouped: DataFrame) -> DataFrame:
 def _map_blocks(
     rows: DataFrame, handle: Callable[[Iterator[dict]], Iterator[tuple]], schema: str
 ) -> DataFrame:
-    """Stream each block's rows through ``handle``, so that its visitors are never held at once."""
+    """Stream each block's rows through ``handle``, which sees one block at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = groupby(_records(batches), itemgetter("block"))
