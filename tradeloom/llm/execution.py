@@ -50,16 +50,17 @@ def annotate(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``analyse`` computes for each slice of texts.
 
-    Only the text crosses into Python, and nothing is shuffled.
+    Only the text crosses into Python, each slice's result leaves at once, and nothing is shuffled.
     """
     ship_library(documents.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
     @F.arrow_udf(result_type)
-    def analyse_texts(strings: pa.Array) -> pa.Array:
-        parts = map(analyse, text_slices(strings, slice_bytes))
-        return pa.concat_arrays([_as_structs(columns, fields) for columns in parts])
+    def analyse_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for strings in batches:
+            for texts in text_slices(strings, slice_bytes):
+                yield _as_structs(analyse(texts), fields)
 
     return with_fields(documents, analyse_texts(whole_text(text)), result_type.names)
 
