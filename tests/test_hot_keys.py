@@ -94,7 +94,17 @@ def test_facts_without_a_key_are_spread_too(spark, configure, skewed):
 
 
 @pytest.mark.parametrize(
-    "name", ["late_arrival_report", "price_outliers", "marked_positions", "quality_gated_load"]
+    "name",
+    [
+        "late_arrival_report",
+        "price_outliers",
+        "price_range_violations",
+        "marked_positions",
+        "quality_gated_load",
+        "held_batch_release",
+        "corrections_merge",
+        "weekly_restatement",
+    ],
 )
 def test_queries_are_right_when_their_lookups_are_too_large(spark, configure, odd_dir, name):
     configure(BROADCAST_SETTING, 0)

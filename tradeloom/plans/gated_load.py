@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.functions.dates import wall_clock
+from tradeloom.functions.dates import wall_clock, week_start
 from tradeloom.functions.measures import sum_or_zero
 from tradeloom.operators.cleaning import clean_trades
 from tradeloom.operators.corrections import daily_versions, valid_corrections
@@ -52,7 +52,7 @@ class GatedLoad:
 
     @property
     def held(self) -> VersionedTable:
-        """The rows of the batches that are still held back, by day of arrival."""
+        """The rows of the batches that are still held back, by week of arrival."""
         return VersionedTable.open(self._spark, f"{self._folder}/held")
 
     def load(self, raw: DataFrame) -> None:
@@ -66,7 +66,7 @@ class GatedLoad:
         passing = marked.where(F.isnull("passed")).select("row_id", *TRADE_FIELDS, *BATCH_KEYS)
         self.clean.replace(clean_trades(passing))
         failing = marked.where(~F.col("passed")).drop("passed")
-        VersionedTable.store(failing, f"{self._folder}/held", "ingest_date")
+        VersionedTable.store(_with_week(failing), f"{self._folder}/held", "ingest_week")
 
     def release(self, corrections: DataFrame, through: date | None = None) -> None:
         """Take in the corrections received up to and including a day, and release what then passes.
@@ -75,19 +75,20 @@ class GatedLoad:
         is released as of the first day on which it passes, and later corrections do not touch it.
         Each table notes how far it has come, so a stopped or repeated run completes the same work.
         """
-        self._receive(corrections, through)
-        versions = checkpoint(daily_versions(self.held.read(), self._received.read()))
+        held = self.held
+        held_rows = held.read()
+        self._receive(corrections, held_rows, through)
+        versions = checkpoint(daily_versions(held_rows, self._received.read()))
         self._decide(versions, through)
         progress = {"releases": self._releases.manifest().version}
 
         unpublished = self._releases.read_since(self.clean.notes().get("releases", 0))
         if not unpublished.isEmpty():
             self.clean.append(_released_trades(versions, unpublished), progress)
-        held = self.held
         leaving = self._releases.read_since(held.notes().get("releases", 0))
-        if days := partition_values(leaving, "ingest_date"):
-            marked = join_lookup(held.read_partitions(days), leaving, BATCH_KEYS, "row_id", "left")
-            held.replace_partitions(marked.where(F.isnull("release_date")), days, progress)
+        if weeks := partition_values(_with_week(leaving), "ingest_week"):
+            marked = join_lookup(held.read_partitions(weeks), leaving, BATCH_KEYS, "row_id", "left")
+            held.replace_partitions(marked.where(F.isnull("release_date")), weeks, progress)
 
     def release_report(self) -> DataFrame:
         """Each batch that was held back, with its release if it has had one."""
@@ -98,7 +99,7 @@ class GatedLoad:
             .fillna(0, ["published_rows", "published_volume"])
         )
 
-    def _receive(self, corrections: DataFrame, through: date | None) -> None:
+    def _receive(self, corrections: DataFrame, held_rows: DataFrame, through: date | None) -> None:
         arrival = F.col("received_at")
         if watermark := self._received.notes().get("watermark"):
             corrections = corrections.where(arrival > wall_clock(watermark))
@@ -106,7 +107,7 @@ class GatedLoad:
             corrections = corrections.where(arrival < wall_clock(through + timedelta(days=1)))
         if newest := corrections.agg(F.max(arrival)).first()[0]:
             valid = valid_corrections(corrections, "received_at")
-            relevant = with_keys(valid, self.held.read(), ["row_id"])
+            relevant = with_keys(valid, held_rows, ["row_id"])
             self._received.append(relevant, {"watermark": newest})
 
     def _decide(self, versions: DataFrame, through: date | None) -> None:
@@ -130,3 +131,7 @@ def _released_trades(versions: DataFrame, releases: DataFrame) -> DataFrame:
     is_in_force = (F.col("from_day") <= day) & F.coalesce(day < F.col("until_day"), F.lit(True))
     released = join_lookup(versions, releases, BATCH_KEYS, spread_by="row_id")
     return clean_trades(released.where(is_in_force & ~F.col("is_cancelled")))
+
+
+def _with_week(batches: DataFrame) -> DataFrame:
+    return batches.withColumn("ingest_week", week_start("ingest_date"))
