@@ -76,11 +76,11 @@ def with_fields(rows: DataFrame, struct: Column, names: list[str]) -> DataFrame:
 
 
 def keep_accepted(
-    documents: DataFrame, judge: Callable[[DataFrame], DataFrame], text: str = "text"
+    documents: DataFrame, operator: Callable[[DataFrame], DataFrame], text: str = "text"
 ) -> DataFrame:
     """The rows that an operator marks as ``kept``, unchanged even where column names clash."""
     wrapped = documents.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return judge(wrapped).where("kept").select("row.*")
+    return operator(wrapped).where("kept").select("row.*")
 
 
 @cache
