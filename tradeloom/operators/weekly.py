@@ -156,12 +156,12 @@ def add_to_stored(stored: DataFrame, gained: DataFrame, *extra: Column) -> DataF
 
 
 def strict_weekly(parsed: DataFrame, *extra: Column) -> DataFrame:
-    """The weekly aggregate of parsed trades in any tier, leaving out groups with a null key.
+    """The weekly aggregate of parsed trades in any tier, with any ``extra`` aggregates.
 
-    A trade whose numbers did not parse is counted, but adds nothing to the sums.
+    A trade whose numbers did not parse is counted, but adds nothing to the sums. One whose
+    timestamp did not parse falls in a null week, which is not to be published.
     """
-    groups = parsed.dropna(subset=WEEKLY_KEYS).groupBy(*WEEKLY_KEYS)
-    return groups.agg(
+    return parsed.groupBy(*WEEKLY_KEYS).agg(
         sum_or_zero("quantity").alias("total_volume"),
         settled(sum_or_zero("cashflow")).alias("total_pnl"),
         F.count("*").alias("trade_count"),

@@ -114,11 +114,12 @@ def run_strict_batch(raw: DataFrame, outputs: BatchOutputs) -> BatchResult:
     marked = complete.withColumn("has_gap", has_null(complete, TRADE_FIELDS))
     parsed = with_week_and_cashflow(parse_trades(marked))
     weekly = checkpoint(strict_weekly(parsed, F.bool_or("has_gap").alias("has_gap")))
-    counts = weekly.agg(F.count_if("has_gap"), F.count("*"), group_count(WEEKLY_KEYS))
+    has_key = ~has_null(weekly, WEEKLY_KEYS)
+    counts = weekly.agg(F.count_if("has_gap"), F.count_if(has_key), group_count(WEEKLY_KEYS))
     gaps, rows, keys = counts.first()
     expect_equal("groups with a missing value after the drop", gaps, 0)
     expect_equal("weekly rows against distinct keys", rows, keys)
-    checked = weekly.drop("has_gap")
+    checked = weekly.where(has_key).drop("has_gap")
     table = VersionedTable.store(checked, outputs.table, WEEK, name=outputs.table_name)
     return _report_on(table.read(), outputs)
 
