@@ -61,6 +61,9 @@ def annotate(
         for strings in batches:
             for texts in text_slices(strings, slice_bytes):
                 yield _as_structs(analyse(texts), fields)
+        # Workers outlive their tasks, and allocators would keep one stage's peak through the next.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return with_fields(documents, analyse_texts(whole_text(text)), result_type.names)
 

@@ -93,6 +93,7 @@ class BacktrackingEncoder:
 
     def __init__(self, vocabulary: PieceVocabulary):
         self._vocabulary = vocabulary
+        self._cache = WordCache()
 
     def encode(self, texts: Texts, add_ends: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds between the texts."""
@@ -103,9 +104,8 @@ class BacktrackingEncoder:
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         words = ragged.as_strings(utf8, edges).dictionary_encode()
-        ids, bounds = self._cache.token_ids(
-            words.dictionary, words.indices.to_numpy(), np.searchsorted(edges, bounds)
-        )
+        codes, bounds = words.indices.to_numpy(), np.searchsorted(edges, bounds)
+        ids, bounds = self._cache.token_ids(words.dictionary, codes, bounds, self._encode_words)
         if not add_ends:
             return ids, bounds
         ends = np.tile([self._vocabulary.begin_id, self._vocabulary.end_id], len(texts))
@@ -142,10 +142,6 @@ class BacktrackingEncoder:
             bounds.append(len(ids))
         return ragged.as_binary(np.array(ids, TOKEN_ID), np.array(bounds)).to_numpy(False).tolist()
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
-
     @cached_property
     def _never_joined(self) -> np.ndarray:
         """The pairs of bytes that no token holds. They divide a text into independent words."""

@@ -74,6 +74,7 @@ class BatchTokenizer:
 
     def __init__(self, definition: str):
         self._definition = definition
+        self._cache = WordCache()
         settings = json.loads(definition)
         added = settings["added_tokens"]
         self._word_wise = (
@@ -101,9 +102,9 @@ class BatchTokenizer:
         stops = np.flatnonzero((folded.utf8[1:] == ord(",")) | (folded.utf8[1:] == ord("."))) + 1
         before = folded.utf8[stops - 1]
         words = folded.words(breaks=stops[(before >= ord("a")) & (before <= ord("z"))])
-        return self._cache.token_ids(words.vocabulary, words.codes, words.bounds)
+        return self._cache.token_ids(words.vocabulary, words.codes, words.bounds, self._ask)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _ask(self, words: list[str]) -> list[bytes]:
         packed = []
         for start in range(0, len(words), _WORDS_PER_CALL):
             batch = words[start : start + _WORDS_PER_CALL]
@@ -113,10 +114,6 @@ class BatchTokenizer:
             packed += ids.to_numpy(False).tolist()
         return packed
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)

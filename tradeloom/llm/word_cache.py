@@ -12,32 +12,35 @@ TOKEN_ID = np.dtype("<u4")
 
 _LONGEST_CACHED_WORD = 48
 
+Encode = Callable[[list[str]], Iterable[bytes]]
+
 
 class WordCache:
     """Remembers about ``capacity`` words, so that the tokenizer sees a frequent word only once.
 
     When it is full the newer half is forgotten, since frequent words tend to have come first.
+    It does not hold on to its tokenizer, so both are freed as soon as a worker drops that.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = 700_000):
-        self._encode = encode
+    def __init__(self, capacity: int = 700_000):
         self._capacity = capacity
         self._known: dict[str, bytes] = {}
 
     def token_ids(
-        self, vocabulary: pa.Array, codes: np.ndarray, bounds: np.ndarray
+        self, vocabulary: pa.Array, codes: np.ndarray, bounds: np.ndarray, encode: Encode
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and their bounds, for texts given as ``codes`` into a ``vocabulary``."""
-        encoded = pa.array(self._look_up(vocabulary.to_numpy(False).tolist()), pa.large_binary())
+        words = vocabulary.to_numpy(False).tolist()
+        encoded = pa.array(self._look_up(words, encode), pa.large_binary())
         packed, word_bounds = ragged.flat_bytes(encoded.take(codes))
         return packed.view(TOKEN_ID), word_bounds[bounds] // TOKEN_ID.itemsize
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
+    def _look_up(self, words: list[str], encode: Encode) -> list[bytes]:
         if len(self._known) > self._capacity:
             self._known = dict(islice(self._known.items(), self._capacity // 2))
         found = list(map(self._known.get, words))
         new = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(new, self._encode([words[index] for index in new]), strict=True):
+        for index, ids in zip(new, encode([words[index] for index in new]), strict=True):
             found[index] = ids
             if len(words[index]) <= _LONGEST_CACHED_WORD:
                 self._known[words[index]] = ids
