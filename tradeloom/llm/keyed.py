@@ -5,6 +5,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.session import shuffle_tasks
+
 _BITMAP_WORDS = 1 << 20
 
 
@@ -18,6 +20,22 @@ def per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     return rows.groupBy(F.col(key).alias("_key")).agg(*named).drop("_key")
 
 
+def numbered_copies(rows: DataFrame, count: str, number: str, in_place: int) -> DataFrame:
+    """Each row as often as its ``count`` says, with a ``number`` from 0; none for a null count.
+
+    A row with more than ``in_place`` copies is first dealt over the tasks in runs, so that no task
+    and no array has to hold more of them at once than the square root of the count.
+    """
+    total, first = F.col(count), F.col(number)
+    run = F.ceil(F.sqrt(total))
+    few = rows.where(total.between(1, in_place))
+    runs = rows.where(total > in_place).withColumn(number, _each(F.lit(0), total, run))
+    runs = runs.repartition(shuffle_tasks(rows.sparkSession))
+    return few.withColumn(number, _each(F.lit(0), total)).union(
+        runs.withColumn(number, _each(first, F.least(first + run, total)))
+    )
+
+
 def sieve(rows: DataFrame, key: str, keys: DataFrame, keep: Literal["maybe", "never"]) -> DataFrame:
     """Without a shuffle, the rows whose key may be among ``keys``, or else all the other rows.
 
@@ -32,6 +50,10 @@ def sieve(rows: DataFrame, key: str, keys: DataFrame, keep: Literal["maybe", "ne
     return rows.join(F.broadcast(bitmap), is_set, "left_semi" if keep == "maybe" else "left_anti")
 
 
+def _each(start: Column, stop: Column, step: Column | None = None) -> Column:
+    return F.explode(F.sequence(start, stop - 1, step))
+
+
 def _bitmap_place(key: Column) -> tuple[Column, Column]:
     hashed = F.xxhash64(key.cast("long"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))

@@ -30,7 +30,7 @@ from tradeloom.llm import ragged
 from tradeloom.llm.block_join import Block, LinkRule, Sketch
 from tradeloom.llm.components import connected_components
 from tradeloom.llm.execution import Columns, annotate, slices, whole_text
-from tradeloom.llm.keyed import per_key, sieve
+from tradeloom.llm.keyed import numbered_copies, per_key, sieve
 from tradeloom.llm.minhash import SHINGLE, match_threshold, shingle_sets, signature
 from tradeloom.llm.texts import Texts
 from tradeloom.session import checkpoint
@@ -200,15 +200,22 @@ def _with_sets(suspects: DataFrame, texts: DataFrame, options: MinHashOptions) -
 def _join_within_blocks(residents: DataFrame, options: MinHashOptions) -> DataFrame:
     """Each document of each block, with its prefix, its ``group`` and that group's ``reach``."""
 
-    def seat(anchor: str, number: Column, blocks: str) -> Column:
-        role = F.when(F.col(anchor) == F.col("doc"), _ANCHOR).otherwise(_RESIDENT)
-        block = F.xxhash64(anchor, number)
-        return F.struct(block.alias("block"), role.alias("role"), F.col(blocks).alias("blocks"))
+    def seat(rows: DataFrame, role: int, anchor: str, blocks: str) -> DataFrame:
+        return rows.select(
+            F.xxhash64(anchor, "number").alias("block"),
+            F.lit(role).alias("role"),
+            F.col(blocks).alias("blocks"),
+            F.col("doc").alias("group"),
+            "doc",
+            "prefix",
+            "shingles",
+        )
 
-    home = seat("anchor", F.pmod(F.xxhash64("doc"), "blocks"), "blocks")
-    numbers = F.sequence(F.lit(0), F.col("own_blocks") - 1)
-    as_guest = F.transform(numbers, lambda number: seat("doc", number, "own_blocks"))
-    seats = F.coalesce(F.array_union(as_guest, F.array(home)), F.array(home))
+    followers = residents.where(F.col("doc") != F.col("anchor"))
+    followers = followers.withColumn("number", F.pmod(F.xxhash64("doc"), "blocks"))
+    anchors = numbered_copies(residents, "own_blocks", "number", options.block_documents)
+    at_home = seat(followers, _RESIDENT, "anchor", "blocks")
+    as_guests = seat(anchors, _ANCHOR, "doc", "own_blocks")
     rule = options.link_rule()
 
     def connect(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -219,10 +226,8 @@ def _join_within_blocks(residents: DataFrame, options: MinHashOptions) -> DataFr
         for row, group in zip(seated, block.groups.tolist(), strict=True):
             yield row["block"], row["doc"], row["prefix"], group, reach.get(group, 0)
 
-    alone = F.col("doc").alias("group")
-    seated = residents.select("doc", alone, "prefix", "shingles", F.inline(seats))
     schema = "block long, doc long, prefix array<long>, group long, reach long"
-    return _map_blocks(seated, connect, schema)
+    return _map_blocks(at_home.union(as_guests), connect, schema)
 
 
 def _join_across_blocks(
