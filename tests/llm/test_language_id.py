@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,22 @@ def test_only_texts_clearly_in_a_learnt_language_are_kept(spark):
     assert [row.score for row in found[:4]] == pytest.approx([1, 1, 0, 0])
 
 
+def test_a_small_model_keeps_a_rare_language_and_all_probability(spark):
+    rows = [(prose(1, 2000), "en")] * 50 + [(prose(2, 40, "fr"), "fr")]
+    labelled = spark.createDataFrame(rows, SCHEMA)
+    whole, small = fit_languages(labelled), fit_languages(labelled, max_grams=600)
+    texts = [prose(3), prose(4, language="fr")]
+    found = in_order(identify_languages(documents_of(spark, texts), small))
+    assert [(row.lang_pred, row.kept) for row in found] == [("en", True), ("fr", True)]
+    assert small.code_lengths(batch_of(texts))[0, 0] > whole.code_lengths(batch_of(texts))[0, 0]
+    for context in (b" th", b"ing", b"eau", b"???"):
+        any_next_byte = int.from_bytes(context) << 8 | np.arange(256)
+        for tree in small.trees.values():
+            assert np.exp2(-tree.code_lengths(any_next_byte)).sum() == pytest.approx(1)
+    with pytest.raises(ValueError, match="too few for 2 languages"):
+        fit_languages(labelled, max_grams=511)
+
+
 def test_a_tie_goes_to_the_first_name_and_is_rejected(spark):
     twins = spark.createDataFrame([("same", "yy"), ("same", "xx")], SCHEMA)
     found = identify_languages(twins, fit_languages(twins)).first()

@@ -13,17 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.llm import ragged
 from tradeloom.llm.execution import Columns, annotate, ship_library, text_slices, whole_text
 from tradeloom.llm.texts import Texts
+from tradeloom.session import checkpoint
 
 UNDETERMINED = "und"
 
 # UTF-8 never uses this byte, so it can stand for the context before a text's start.
 _BEFORE_START = 0xFF
+_BYTE_VALUES = 256
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 
@@ -40,20 +42,23 @@ class _Costs:
 
 
 class ContextTree:
-    """The frozen statistics of one language, a level for each context length."""
+    """The frozen statistics of one language, a level for each context length.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+    ``nodes`` has each ``gram`` with its ``depth``, its ``count`` and the ``mass`` of its context.
+    The mass that a context's grams leave over is that of its escape.
+    """
+
+    def __init__(self, nodes: pa.Table):
         self._levels: list[tuple[_Costs, _Costs]] = []
-        for depth in range(order + 1):
-            seen, codes = np.unique(_shortened(grams, depth), return_inverse=True)
-            times = np.bincount(codes, counts)
-            contexts, nodes, kinds = np.unique(seen >> 8, return_inverse=True, return_counts=True)
-            mass = np.bincount(nodes, times) + kinds
+        for depth in sorted(nodes["depth"].unique().to_pylist()):
+            level = nodes.filter(pc.equal(nodes["depth"], depth)).sort_by("gram")
+            seen, times, mass = (level[name].to_numpy() for name in ("gram", "count", "mass"))
+            contexts, firsts, owners = np.unique(seen >> 8, return_index=True, return_inverse=True)
+            left_over = (mass[firsts] - np.bincount(owners, times)) / mass[firsts]
             # An escape rules out the bytes seen here, so the shorter context codes among the rest.
-            excluded = np.bincount(nodes, np.exp2(-self.code_lengths(seen)))
-            escape = kinds / mass / (1 - excluded)
+            escape = left_over / (1 - np.bincount(owners, np.exp2(-self.code_lengths(seen))))
             self._levels.append(
-                (_Costs(seen, -np.log2(times / mass[nodes])), _Costs(contexts, -np.log2(escape)))
+                (_Costs(seen, -np.log2(times / mass)), _Costs(contexts, -np.log2(escape)))
             )
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
@@ -106,37 +111,23 @@ def fit_languages(
     """Count contexts of up to ``order`` bytes over all documents whose language is not null.
 
     Each task sums its own counts, so a frequent language or context shuffles no more than a rare
-    one. The model is broadcast, so it is pruned to the ``max_grams`` most frequent grams; the
-    others are then reached by an escape. Repeated rows count as often as they occur.
+    one. Repeated rows count as often as they occur.
+
+    The model is broadcast, so the languages share ``max_grams`` equally, however much text each
+    has. A tree that would outgrow its share is shallower where it is rarely used. No count is lost
+    by that: it goes to the escape of its context, and still stands in the shorter ones.
+
+    Raises:
+        ValueError: If ``max_grams`` has no room for every byte value in every language.
     """
     if not 0 <= order <= 6:
         raise ValueError(f"Contexts can have 0 to 6 bytes, not {order}")
-    ship_library(documents.sparkSession)
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["lang"].unique():
-                strings = pc.utf8_lower(batch["text"].filter(pc.equal(batch["lang"], name)))
-                parts = [pc.value_counts(grams_of(texts, order)) for texts in text_slices(strings)]
-                table = pa.Table.from_struct_array(pa.concat_arrays(parts))
-                grams, counts = table.group_by("values", False).aggregate([("counts", "sum")])
-                columns = {"lang": pa.repeat(name, len(grams)), "gram": grams, "count": counts}
-                yield from pa.table(columns).to_batches()
-
-    counted = (
-        documents.where(F.col(language).isNotNull())
-        .select(F.col(language).cast("string").alias("lang"), whole_text(text).alias("text"))
-        .mapInArrow(count_grams, "lang string, gram long, count long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "lang", "gram")
-        .limit(max_grams)
-        .toArrow()
+    labelled = documents.where(F.col(language).isNotNull()).select(
+        F.col(language).cast("string").alias("lang"), whole_text(text).alias("text")
     )
-    trees = {}
-    for name in sorted(counted["lang"].unique().to_pylist()):
-        own = counted.filter(pc.equal(counted["lang"], name))
-        trees[name] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
+    nodes = _most_used(checkpoint(_count_nodes(labelled, order)), max_grams).toArrow()
+    names = sorted(nodes["lang"].unique().to_pylist())
+    trees = {name: ContextTree(nodes.filter(pc.equal(nodes["lang"], name))) for name in names}
     return LanguageModel(order, trees)
 
 
@@ -172,5 +163,56 @@ def grams_of(texts: Texts, order: int) -> np.ndarray:
     return grams
 
 
+def _count_nodes(labelled: DataFrame, order: int) -> DataFrame:
+    """The nodes of every language's whole tree."""
+    ship_library(labelled.sparkSession)
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["lang"].unique():
+                strings = pc.utf8_lower(batch["text"].filter(pc.equal(batch["lang"], name)))
+                parts = [pc.value_counts(grams_of(texts, order)) for texts in text_slices(strings)]
+                table = pa.Table.from_struct_array(pa.concat_arrays(parts))
+                grams, counts = table.group_by("values", False).aggregate([("counts", "sum")])
+                columns = {"lang": pa.repeat(name, len(grams)), "gram": grams, "count": counts}
+                yield from pa.table(columns).to_batches()
+
+    suffixes = F.array(*(F.col("gram").bitwiseAND(_mask(depth)) for depth in range(order + 1)))
+    same_context = Window.partitionBy("lang", "depth", F.shiftright("gram", 8))
+    return (
+        labelled.mapInArrow(count_grams, "lang string, gram long, count long")
+        .select("lang", "count", F.posexplode(suffixes).alias("depth", "gram"))
+        .groupBy("lang", "depth", "gram")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("mass", F.sum(F.col("count") + 1).over(same_context))
+    )
+
+
+def _most_used(nodes: DataFrame, max_grams: int) -> DataFrame:
+    """Each tree's root, and its grams from the least power-of-two count that fits its share.
+
+    A gram is never more frequent than its suffixes, so what remains is a tree again.
+    """
+    languages = nodes.select("lang").distinct().count()
+    share = max_grams // max(languages, 1)
+    if share < _BYTE_VALUES:
+        raise ValueError(f"{max_grams} grams are too few for {languages} languages")
+    tier = F.when(F.col("depth") == 0, 64).otherwise(F.length(F.bin("count")))
+    tiered = nodes.withColumn("tier", tier)
+    commonest_first = Window.partitionBy("lang").orderBy(F.desc("tier"))
+    floors = (
+        tiered.groupBy("lang", "tier")
+        .agg(F.sum(F.count("*")).over(commonest_first).alias("size"))
+        .where(F.col("size") <= share)
+        .groupBy("lang")
+        .agg(F.min("tier").alias("floor"))
+    )
+    return tiered.join(F.broadcast(floors), "lang").where("tier >= floor").select(*nodes.columns)
+
+
 def _shortened(grams: np.ndarray, depth: int) -> np.ndarray:
-    return grams & (1 << 8 * (depth + 1)) - 1
+    return grams & _mask(depth)
+
+
+def _mask(depth: int) -> int:
+    return (1 << 8 * (depth + 1)) - 1
