@@ -1,47 +1,74 @@
 """Token ids of words that have been seen before, for tokenizers that treat each word alone."""
 
 from collections.abc import Callable, Iterable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tradeloom.llm import ragged
+from tradeloom.llm.minhash import hash_all
 
 TOKEN_ID = np.dtype("<u4")
 
-_LONGEST_CACHED_WORD = 48
+_LONGEST_CACHED_BYTES = 128
+_ENTRY = pa.schema([("word", pa.binary()), ("ids", pa.binary())])
 
 Encode = Callable[[list[str]], Iterable[bytes]]
 
 
 class WordCache:
-    """Remembers about ``capacity`` words, so that the tokenizer sees a frequent word only once.
+    """Remembers words in about ``max_bytes``, so that the tokenizer sees a frequent one only once.
+
+    Words and ids lie in flat arrays in order of arrival, without a Python object for each. A word
+    is found by its hash and then compared, so a collision can cost time but never a wrong id.
 
     When it is full the newer half is forgotten, since frequent words tend to have come first.
     It does not hold on to its tokenizer, so both are freed as soon as a worker drops that.
     """
 
-    def __init__(self, capacity: int = 700_000):
-        self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+    def __init__(self, max_bytes: int = 24 << 20):
+        self._max_bytes = max_bytes
+        # The first entry equals no word, and gives a search somewhere to end.
+        self._entries = pa.record_batch([[None], [b""]], _ENTRY)
+        self._hashes = np.zeros(1, np.uint64)
+        self._places = np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        """The memory that the entries and their index take."""
+        return self._entries.nbytes + self._hashes.nbytes + self._places.nbytes
 
     def token_ids(
         self, vocabulary: pa.Array, codes: np.ndarray, bounds: np.ndarray, encode: Encode
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and their bounds, for texts given as ``codes`` into a ``vocabulary``."""
-        words = vocabulary.to_numpy(False).tolist()
-        encoded = pa.array(self._look_up(words, encode), pa.large_binary())
-        packed, word_bounds = ragged.flat_bytes(encoded.take(codes))
+        packed, word_bounds = ragged.flat_bytes(self._look_up(vocabulary, encode).take(codes))
         return packed.view(TOKEN_ID), word_bounds[bounds] // TOKEN_ID.itemsize
 
-    def _look_up(self, words: list[str], encode: Encode) -> list[bytes]:
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        found = list(map(self._known.get, words))
-        new = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(new, encode([words[index] for index in new]), strict=True):
-            found[index] = ids
-            if len(words[index]) <= _LONGEST_CACHED_WORD:
-                self._known[words[index]] = ids
-        return found
+    def _look_up(self, vocabulary: pa.Array, encode: Encode) -> pa.Array:
+        words = vocabulary.cast(pa.large_binary())
+        hashes = hash_all(words.to_numpy(False))
+        places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        found = self._entries.take(places)
+        new = np.flatnonzero(pc.not_equal(found["word"], words).fill_null(True).to_numpy(False))
+        encoded = pa.array(encode(vocabulary.take(new).to_numpy(False).tolist()), pa.large_binary())
+
+        short = pc.binary_length(words).to_numpy()[new] <= _LONGEST_CACHED_BYTES
+        entries = pa.record_batch([words.take(new), encoded], _ENTRY.names).filter(short)
+        self._remember(entries.cast(_ENTRY), hashes[new[short]])
+
+        sources = np.arange(len(words))
+        sources[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([found["ids"].cast(encoded.type), encoded]).take(sources)
+
+    def _remember(self, entries: pa.RecordBatch, hashes: np.ndarray) -> None:
+        if self.nbytes > self._max_bytes:
+            self._entries = self._entries[: len(self._entries) // 2 + 1]
+            older = self._places < len(self._entries)
+            self._hashes, self._places = self._hashes[older], self._places[older]
+        order = np.argsort(hashes)
+        gaps = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, gaps, hashes[order])
+        self._places = np.insert(self._places, gaps, len(self._entries) + order)
+        self._entries = pa.concat_batches([self._entries, entries], pa.system_memory_pool())
