@@ -19,7 +19,9 @@ from tradeloom.llm.texts import Texts
 from tradeloom.session import fresh_folder
 from tradeloom.sources.filesystem import Location
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -42,24 +44,21 @@ def text_slices(strings: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
 
 
 def annotate(
-    documents: DataFrame,
-    text: str,
-    analyse: Callable[[Texts], Columns],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    documents: DataFrame, text: str, analyse: Callable[[Texts], Columns], schema: str
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``analyse`` computes for each slice of texts.
 
     Only the text crosses into Python, each slice's result leaves at once, and nothing is shuffled.
     """
     ship_library(documents.sparkSession)
+    bound_batches(documents.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
     @F.arrow_udf(result_type)
     def analyse_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for strings in batches:
-            for texts in text_slices(strings, slice_bytes):
+            for texts in text_slices(strings):
                 yield _as_structs(analyse(texts), fields)
         # Workers outlive their tasks, and allocators would keep one stage's peak through the next.
         pa.default_memory_pool().release_unused()
@@ -86,6 +85,15 @@ def keep_accepted(
     return operator(wrapped).where("kept").select("row.*")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in small batches, unless it names a size of its own.
+
+    A batch is held several times over outside the JVM's heap, where Spark does not account for it.
+    The default of 64 MB suits narrow rows, which never reach it; documents do.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
+
+
 @cache
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, by way of an archive in the shared folder.

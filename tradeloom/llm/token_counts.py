@@ -50,7 +50,7 @@ def count_tokens(documents: DataFrame, model_path: str, text: str = "text") -> D
     def count(texts: Texts) -> Columns:
         return {"n_bytes": np.diff(texts.bounds), "n_tokens": counter.value.count(texts)}
 
-    return annotate(documents, text, count, "n_bytes long, n_tokens long", slice_bytes=1 << 20)
+    return annotate(documents, text, count, "n_bytes long, n_tokens long")
 
 
 class Transducer:
