@@ -10,7 +10,7 @@ from unittest import mock
 import pytest
 
 from tests.comparison import assert_rows
-from tests.helpers import HEADER, fields
+from tests.helpers import HEADER, data_files, fields
 from tests.odd_tables import odd_tables
 from tradeloom.functions.text import WHITE_SPACE
 from tradeloom.operators.joins import BROADCAST_SETTING
@@ -23,6 +23,7 @@ from tradeloom.sources.csv_files import (
     unpack_deliveries,
 )
 from tradeloom.sources.exports import replace_database_table
+from tradeloom.sources.filesystem import Location
 from tradeloom.sources.inputs import read_table
 from tradeloom.sources.messages import decode_messages
 
@@ -59,6 +60,17 @@ def test_files_read_alike_however_they_are_split(
     assert_rows(records.select("file_id", *TRADE_FIELDS), odd_records)
 
 
+def test_deliveries_unpack_alike_on_any_file_system(spark, odd_dir, tmp_path):
+    def unpacked(name: str) -> dict:
+        top = tmp_path / name
+        unpack_deliveries(read_table(spark, odd_dir, "trade_files"), str(top))
+        return {file.parent.relative_to(top): file.read_bytes() for file in data_files(top)}
+
+    with mock.patch.object(Location, "mounted_path", return_value=None):
+        expected = unpacked("remote")
+    assert expected and unpacked("a mount") == expected
+
+
 def test_equal_files_under_two_names_both_count_even_if_compressed(spark, tmp_path):
     content = f"{HEADER}\n2024-10-01,1,gold,AAA,buy,1,1\n"
     (tmp_path / "a b.csv").write_text(content)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.helpers import HEADER, Stopped, correction, data_files, message, trade
+from tests.helpers import HEADER, Stopped, correction, data_files, delivery, fields, message, trade
 from tradeloom.operators.cleaning import clean_trades
 from tradeloom.queries import streams
 from tradeloom.queries.catalog import all_queries, sql_of
 from tradeloom.streaming.alerts import LateTrades, QualityAlerts, SourceSilence
 from tradeloom.streaming.corrections import CorrectedTotals
+from tradeloom.streaming.feeds import FILES
 from tradeloom.streaming.ingest import FeedIngest, FileLoader, within_times_of
 from tradeloom.streaming.job import StreamJob
 from tradeloom.streaming.keyed_log import KeyedLog
@@ -200,3 +201,31 @@ def test_a_running_loader_picks_up_files_as_they_appear(spark, tmp_path):
         query.stop()
     assert job.read().count() == 1
     assert_rows(job.quarantine.read().select("problem").distinct(), [("missing_columns",)])
+
+
+def test_a_replay_lists_only_each_periods_files_and_can_then_go_live(spark, table_of, tmp_path):
+    job, listed = FileLoader(spark, str(tmp_path)), []
+    catch_up = job.catch_up
+    job.catch_up = lambda landing: listed.append(len(data_files(landing))) or catch_up(landing)
+    files = [delivery("a.csv", f"2024-10-0{day}", fields()) for day in range(1, 6)]
+    replay(job, table_of(files[:4], "trade_files"))
+    assert listed == [2, 2]
+
+    FILES.land(table_of(files[4:], "trade_files"), str(tmp_path / "landing"))
+    catch_up(str(tmp_path / "landing"))
+    assert_rows(job.read().select("file_id"), [(file["file_id"],) for file in files])
+
+
+def test_a_backlog_of_files_takes_no_task_per_file(spark, configure, send, tmp_path):
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    configure(threshold, 32)
+    job, runs = FileLoader(spark, str(tmp_path)), []
+    start = job.start
+    job.start = lambda landing: runs.append(start(landing)) or runs[-1]
+    assert send(job, [delivery("a.csv", "2024-10-01", fields()) for _ in range(500)]).count() == 500
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(runs[0].runId))
+    stages = [tracker.getStageInfo(stage) for each in jobs for stage in each.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 500
+    assert spark.conf.get(threshold) == "32"

@@ -10,9 +10,12 @@ with it. A file is usable if its header has every trade field and no name twice.
 malformed if it has more fields than its header; in a shorter one the rest is missing.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.conditions import first_label
@@ -24,6 +27,7 @@ from tradeloom.operators.joins import join_lookup, without_keys
 from tradeloom.operators.ordering import Running, with_running
 from tradeloom.schema import TRADE_FIELDS
 from tradeloom.session import checkpoint
+from tradeloom.sources.filesystem import Location
 
 INPUT_FORMATS = ("csv", "multiline-csv", "deliveries")
 USABLE = "usable"
@@ -168,7 +172,38 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     files = deliveries.select(F.to_date("delivered_at").alias("delivered_on"), "file_id", "content")
     # Creating a file costs more than its few bytes suggest, so every core takes part.
     spread = files.repartition(deliveries.sparkSession.sparkContext.defaultParallelism, "file_id")
-    spread.write.mode("append").partitionBy("delivered_on", "file_id").text(folder)
+    levels = ["delivered_on", "file_id"]
+    if mounted := Location(deliveries.sparkSession, folder).mounted_path():
+        _write_to_mount(spread, levels, Path(mounted))
+    else:
+        spread.write.mode("append").partitionBy(*levels).text(folder)
+
+
+def _write_to_mount(files: DataFrame, levels: Sequence[str], top: Path) -> None:
+    """Write each ``content`` as Spark's text writer would, to a folder that all executors share.
+
+    On such a folder Hadoop starts up to three processes per file, only to set permissions.
+    """
+    name = f"part-{uuid.uuid4()}.txt"
+
+    def write(rows: Iterator[Row]) -> None:
+        for folder, alike in groupby(rows, lambda row: top / row.folder):
+            folder.mkdir(parents=True, exist_ok=True)
+            draft = folder / f".{uuid.uuid4().hex}.draft"
+            with draft.open("wb") as file:
+                for row in alike:
+                    file.writelines([row.content or b"", b"\n"])
+            # A file appears whole, and only once if its task is repeated.
+            draft.replace(folder / name)
+
+    no_value = F.lit("__HIVE_DEFAULT_PARTITION__")
+    steps = [
+        F.concat(F.lit(f"{level}="), F.coalesce(F.col(level).cast("string"), no_value))
+        for level in levels
+    ]
+    placed = files.select(F.concat_ws("/", *steps).alias("folder"), F.col("content").cast("binary"))
+    top.mkdir(parents=True, exist_ok=True)
+    placed.sortWithinPartitions("folder").foreachPartition(write)
 
 
 def _file_identity() -> list[Column]:

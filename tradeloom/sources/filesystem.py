@@ -22,6 +22,16 @@ class Location:
         """The full path, with its scheme."""
         return self._fs.makeQualified(self._hadoop_path).toString()
 
+    def scheme(self) -> str:
+        """The kind of file system, such as ``file``, ``hdfs`` or ``s3a``."""
+        return self.absolute().partition(":")[0]
+
+    def mounted_path(self) -> str | None:
+        """The path as the operating system knows it, if it does."""
+        if self.scheme() != "file":
+            return None
+        return self._fs.makeQualified(self._hadoop_path).toUri().getPath()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._hadoop_path)

@@ -10,8 +10,9 @@ from tradeloom.schema import RAW_FIELDS_DDL
 from tradeloom.sources.csv_files import locate_text, unpack_deliveries
 from tradeloom.sources.tables import Table
 
+BYTES_PER_FILE = 256 * 1024
+
 _BYTES_PER_VALUE = 8
-_BYTES_PER_FILE = 256 * 1024
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class CsvFeed(Feed):
 
     def row_bytes(self, rows: DataFrame) -> Column:
         """A file also costs its creation and listing, which bounds the files per micro-batch."""
-        return super().row_bytes(rows) + _BYTES_PER_FILE
+        return super().row_bytes(rows) + BYTES_PER_FILE
 
 
 TRADES = Feed(

@@ -10,7 +10,7 @@ from tradeloom.functions.dates import wall_clock
 from tradeloom.operators.cleaning import clean_trades, parse_trades
 from tradeloom.operators.joins import with_keys, without_keys
 from tradeloom.schema import PARSED_FIELDS_DDL, TRADE_FIELDS, WEEK
-from tradeloom.session import cached
+from tradeloom.session import cached, using_settings
 from tradeloom.sources.csv_files import (
     BAD_RECORDS_DDL,
     bad_records,
@@ -18,15 +18,19 @@ from tradeloom.sources.csv_files import (
     file_lines,
     good_records,
 )
+from tradeloom.sources.filesystem import Location
 from tradeloom.sources.messages import decode_messages
 from tradeloom.sources.tables import partition_values
-from tradeloom.streaming.feeds import FILES, MESSAGES, TRADES
+from tradeloom.streaming.feeds import BYTES_PER_FILE, FILES, MESSAGES, TRADES
 from tradeloom.streaming.job import StreamJob
 from tradeloom.streaming.memory import MESSAGE_KEY_DDL, BatchLog, unseen_messages
 
 _MESSAGE_DDL = f"{MESSAGE_KEY_DDL}, source_name string, payload string"
 _CLEAN_DDL = f"{PARSED_FIELDS_DDL}, {WEEK} date"
 _MOST_TIME_RANGES = 64
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery"
+# File systems that tell the driver about a file about as fast as a task could report on it.
+_QUICK_TO_ASK = ("file", "hdfs", "viewfs")
 
 
 class FeedIngest(StreamJob):
@@ -74,6 +78,21 @@ class FileLoader(StreamJob):
     def read(self) -> DataFrame:
         return self.clean.read()
 
+    def period_landing(self, landing: str, period: int) -> str:
+        """A folder inside the watched one, so that a period does not list the earlier ones."""
+        return f"{landing}/{FILES.name}/period={period}"
+
+    def catch_up(self, landing: str) -> None:
+        """Load a backlog of files, without the task that Spark would start to look up each one."""
+        settings = {
+            f"{_LISTING}.parallelism": self.spark.sparkContext.defaultParallelism,
+            "spark.sql.files.openCostInBytes": BYTES_PER_FILE,
+        }
+        if Location(self.spark, landing).scheme() in _QUICK_TO_ASK:
+            settings[f"{_LISTING}.threshold"] = 2**31 - 1
+        with using_settings(self.spark, settings):
+            super().catch_up(landing)
+
 
 class CleanDeduplicator(StreamJob):
     """Appends each distinct clean trade to ``clean`` once, however late its copies come.

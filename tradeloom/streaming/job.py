@@ -55,6 +55,10 @@ class StreamJob(ABC):
             .start()
         )
 
+    def period_landing(self, landing: str, period: int) -> str:
+        """Where a replay lands one period. Started on ``landing``, the job sees every period."""
+        return landing
+
     def catch_up(self, landing: str) -> None:
         """Process everything that has landed since the last run, then stop."""
         self.start(landing).awaitTermination()

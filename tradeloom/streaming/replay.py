@@ -41,11 +41,12 @@ def replay(
         for feed, rows in history.items():
             path = f"{job.folder}/archives/{feed.name}"
             history[feed] = Table.store(rows.orderBy(feed.arrival), path).read()
-    for start, end in pairwise([datetime.min, *starts, None]):
+    for period, (start, end) in enumerate(pairwise([datetime.min, *starts, None])):
+        inbox = job.period_landing(landing, period)
         for feed, rows in history.items():
             begun = rows.where(F.col(feed.arrival) >= wall_clock(start))
-            feed.land(begun.where(F.col(feed.arrival) < wall_clock(end)) if end else begun, landing)
-        job.catch_up(landing)
+            feed.land(begun.where(F.col(feed.arrival) < wall_clock(end)) if end else begun, inbox)
+        job.catch_up(inbox)
     return job.read()
 
 
