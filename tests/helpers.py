@@ -2,13 +2,15 @@
 
 import itertools
 import json
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tradeloom.schema import TRADE_FIELDS
 from tradeloom.sources.versioned import VersionedTable
@@ -80,6 +82,22 @@ def report_lines(folder: Path | str) -> list[str]:
     return only.read_text().splitlines()
 
 
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do some work, and count the rows that its Spark jobs write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    assert stages
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def stopping_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
     """Stop the code in the block just before it makes the given call to a method."""

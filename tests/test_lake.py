@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.comparison import assert_rows
-from tests.helpers import delivery, fields, live_files, message, stopping_at, trade
+from tests.helpers import delivery, fields, live_files, message, rows_shuffled, stopping_at, trade
 from tradeloom.operators.validation import FormatRules
 from tradeloom.plans.lake import Lake
 from tradeloom.plans.lake_gates import GateError, LayerLimits
@@ -94,3 +94,10 @@ def test_a_failing_layer_and_those_after_it_keep_their_rows(spark, channels_of,
     )
     with pytest.raises(RefusedInputError, match="Finish the rebuild"):
         lake.update(channels_of(on_the_limit), 1, RULES)
+
+
+def test_a_rebuild_shuffles_each_trade_once(spark, channels_of, tmp_path):
+    trades = [trade(str(week), price=str(price)) for week in (ONE, TWO) for price in range(1000)]
+    channels, lake = channels_of(trades), Lake(spark, str(tmp_path))
+    assert rows_shuffled(spark, lambda: lake.rebuild(channels, "first", RULES)) < 1.2 * len(trades)
+    assert_rows(lake.weekly.read().select(WEEK, "trade_count"), [(ONE, 1000), (TWO, 1000)])

@@ -165,13 +165,16 @@ def complete_trades(raw: DataFrame) -> DataFrame:
     return as_read(raw).dropna(subset=TRADE_FIELDS)
 
 
-def deduplicate(clean: DataFrame, keep_least: Sequence[str] = ()) -> DataFrame:
+def deduplicate(
+    clean: DataFrame, keep_least: Sequence[str] = (), dealt_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per distinct clean trade, with ``copies`` counting how often it came.
 
     Trades are equal if their seven parsed fields are. Each column in ``keep_least`` keeps its
-    smallest value among the copies; other extra columns are dropped.
+    smallest value among the copies; other extra columns are dropped. Rows that are partitioned by
+    the columns ``dealt_by``, in which copies must agree, are not shuffled again.
     """
-    counted = clean.groupBy(*TRADE_FIELDS, WEEK).agg(
+    counted = clean.groupBy(*dealt_by, *TRADE_FIELDS, WEEK).agg(
         F.count("*").alias("copies"), *(F.min(name).alias(name) for name in keep_least)
     )
     return counted.select(*keep_least, *TRADE_FIELDS, WEEK, cashflow().alias("cashflow"), "copies")

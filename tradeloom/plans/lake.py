@@ -15,10 +15,18 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import calendar_folders, wall_clock
 from tradeloom.functions.measures import sum_or_zero
-from tradeloom.operators.cleaning import as_read, clean_trades, deduplicate, is_clean, with_parsed
+from tradeloom.operators.cleaning import (
+    as_read,
+    clean_trades,
+    deduplicate,
+    is_clean,
+    parse_fields,
+    with_parsed,
+)
 from tradeloom.operators.joins import join_lookup, with_keys, without_keys
 from tradeloom.operators.profiling import has_null
 from tradeloom.operators.quality import is_mistyped, is_out_of_range, lacks_key_field
+from tradeloom.operators.spreading import TASK, spread_by_week, trading_days
 from tradeloom.operators.validation import FormatRules
 from tradeloom.operators.weekly import add_to_stored, weekly_totals
 from tradeloom.plans.checks import expect_equal
@@ -36,7 +44,7 @@ from tradeloom.schema import (
 from tradeloom.session import checkpoint
 from tradeloom.sources.channels import ORIGIN_DDL, Channels
 from tradeloom.sources.filesystem import Location
-from tradeloom.sources.tables import Table, partition_values
+from tradeloom.sources.tables import Table, partition_values, reading_evenly, writing_unsorted
 from tradeloom.sources.versioned import VersionedTable, Write
 
 _FOLDERS_DDL = ", ".join(f"{name} int" for name in ARRIVAL_FOLDERS)
@@ -138,7 +146,8 @@ class Lake:
                 if notes.get("run") == run.name:
                     reports[layer] = notes["report"]
                 else:
-                    change = stage(run, {} if run.from_scratch else notes)
+                    with reading_evenly(self._spark):
+                        change = stage(run, {} if run.from_scratch else notes)
                     reports[layer] = change.report
                     limits.enforce(layer, change.report)
                     _publish(table, change, run)
@@ -161,7 +170,10 @@ class Lake:
         self._set_aside(unreadable, run, progress["watermarks"])
 
         stamps = {"run_no": F.lit(run.number), **calendar_folders("arrived_at", "arrival")}
-        write = self.raw.stage(as_read(arrivals.where(F.isnull("problem"))).withColumns(stamps))
+        readable = as_read(arrivals.where(F.isnull("problem"))).withColumns(stamps)
+        # Raw rows are wide, so they are not shuffled: a task writes to each folder that it meets.
+        with writing_unsorted(self._spark):
+            write = self.raw.stage(readable, rebalance=False)
         conditions = {
             "clean_rows": is_clean(),
             "nulls": lacks_key_field(),
@@ -187,13 +199,15 @@ class Lake:
 
     def _stage_clean(self, run: _Run, notes: dict) -> _Change:
         arrived = self.raw.read_since(notes.get("raw_version", 0))
-        trades = deduplicate(clean_trades(arrived), keep_least=["run_no"])
+        days = trading_days(parse_fields(arrived, "timestamp"))
+        trades = spread_by_week(clean_trades(arrived).select(*TRADE_FIELDS, WEEK, "run_no"), days)
+        trades = deduplicate(trades, keep_least=["run_no"], dealt_by=[TASK])
         if notes:
             trades = checkpoint(trades)
             stored = self.clean.read_partitions(partition_values(trades, WEEK))
             known = checkpoint(with_keys(stored.select(*TRADE_FIELDS), trades, TRADE_FIELDS))
             trades = without_keys(trades, known, TRADE_FIELDS)
-        write = self.clean.stage(trades)
+        write = self.clean.stage(trades, rebalance=bool(notes))
         conditions = {
             "ranges": is_out_of_range(run.rules.present()),
             **{f"null_{field}": F.isnull(field) for field in ("user_id", "symbol", "side")},

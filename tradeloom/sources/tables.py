@@ -6,6 +6,7 @@ are kept by ``versioned``. Partition values are dates, integers or plain words,
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,8 +14,29 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradeloom.session import size_setting, using_settings
 from tradeloom.sources.filesystem import Location
 
+_OPEN_FILES_PER_TASK = 16
+_EVEN_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.files.openCostInBytes": 64 << 10,
+}
+
+
+def reading_evenly(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give tasks small and equal shares of tables that have both large and tiny files.
+
+    By default Spark packs the largest files into one task, whose rows then outgrow its memory.
+    """
+    sizes = {key: min(most, size_setting(spark, key)) for key, most in _EVEN_SPLITS.items()}
+    return using_settings(spark, sizes)
+
+
+def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task fill several partitions at once, so that it need not sort and spill its rows."""
+    return using_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES_PER_TASK})
+
 
 def partition_values(rows: DataFrame, column: str) -> list[str]:
     """The distinct values of a partition column, spelled as in folder names."""
