@@ -8,14 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.helpers import HEADER, Stopped, correction, data_files, delivery, fields, message, trade
+from tests.helpers import (
+    HEADER,
+    Stopped,
+    correction,
+    data_files,
+    delivery,
+    fields,
+    message,
+    rows_shuffled,
+    trade,
+)
 from tradeloom.operators.cleaning import clean_trades
+from tradeloom.operators.joins import BROADCAST_SETTING
 from tradeloom.queries import streams
 from tradeloom.queries.catalog import all_queries, sql_of
 from tradeloom.streaming.alerts import LateTrades, QualityAlerts, SourceSilence
 from tradeloom.streaming.corrections import CorrectedTotals
 from tradeloom.streaming.feeds import FILES
-from tradeloom.streaming.ingest import FeedIngest, FileLoader, within_times_of
+from tradeloom.streaming.ingest import CleanDeduplicator, FeedIngest, FileLoader, within_times_of
 from tradeloom.streaming.job import StreamJob
 from tradeloom.streaming.keyed_log import KeyedLog
 from tradeloom.streaming.replay import replay
@@ -229,3 +240,25 @@ def test_a_backlog_of_files_takes_no_task_per_file(spark, configure, send, tmp_p
     stages = [tracker.getStageInfo(stage) for each in jobs for stage in each.stageIds]
     assert max(stage.numTasks for stage in stages if stage) < 500
     assert spark.conf.get(threshold) == "32"
+
+
+def test_a_large_batch_is_shuffled_once_and_without_the_layer(spark, configure, table_of, tmp_path):
+    job = CleanDeduplicator(spark, str(tmp_path))
+    old = [trade(f"2024-10-01 09:00:00.{step:03}", user_id=None) for step in range(1000)]
+    new = [trade("2024-10-08", price=str(price)) for price in range(1000)]
+    job.write_batch(job.prepare(table_of([*old, new[0]])), 0)
+    configure(BROADCAST_SETTING, 2000)
+    batch = job.prepare(table_of([*new, new[1], old[0], old[-1], old[-1] | {"side": None}]))
+    assert rows_shuffled(spark, lambda: job.write_batch(batch, 1)) < 1.2 * len(new)
+    assert job.read().count() == job.read().distinct().count() == 2001
+
+
+def test_a_replay_does_not_read_the_archive_for_every_period(spark, table_of, tmp_path):
+    job, sizes = CleanDeduplicator(spark, str(tmp_path)), []
+    job.write_batch = lambda batch, _: sizes.append(batch.count())
+    reads = spark.sparkContext.accumulator(0)
+    count_read = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    archive = table_of([trade(arrived=f"2024-10-0{day}") for day in range(1, 9)])
+    replay(job, archive.where(count_read()), periods=4)
+    assert sizes == [2, 2, 2, 2]
+    assert reads.value == 2 * 8

@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import week_start
-from tradeloom.schema import WEEK
+from tradeloom.operators.cleaning import deduplicate
+from tradeloom.operators.joins import BROADCAST_SETTING
+from tradeloom.schema import TRADE_FIELDS, WEEK
+from tradeloom.session import size_setting
 
 TASK = "_task"
+MARK_FIELDS = ("timestamp", "user_id")
 
 _ROWS_PER_TASK = 500_000
 # Creating a file takes about as long as writing this many rows.
 _ROWS_PER_FILE = 5_000
+_BYTES_PER_MARK = 32
+_IS_NEW = "_is_new"
 _STRETCHES_DDL = f"array<struct<{WEEK} date, _first bigint, _length bigint>>"
 
 
@@ -62,3 +68,36 @@ def spread_by_week(trades: DataFrame, days: Sequence[Day]) -> DataFrame:
     place = F.col("_first") + F.pmod(burst, F.col("_length"))
     task = F.floor(place / max(end, 1) * tasks).cast("int")
     return placed.select(*trades.columns, task.alias(TASK)).repartitionById(tasks, TASK)
+
+
+def possible_copies(stored: DataFrame, trades: DataFrame, days: Sequence[Day]) -> DataFrame:
+    """Narrow ``stored`` down, without shuffling it, to rows that include all copies of ``trades``.
+
+    A few late trades must not bring along all that is stored for their days. So hashes of their
+    ``MARK_FIELDS`` are broadcast, quietest day first, as far as the broadcast threshold allows.
+    Of the busier ``days`` every stored trade is kept.
+    """
+    room, busy = size_setting(stored.sparkSession, BROADCAST_SETTING), []
+    for day in sorted(days, key=lambda day: day.trades):
+        room -= day.trades * _BYTES_PER_MARK
+        if room < 0:
+            busy.append((day.day - date(1970, 1, 1)).days)
+    is_quiet = F.isnotnull("timestamp") & ~F.unix_date(F.to_date("timestamp")).isin(busy)
+    mark = F.when(is_quiet, F.xxhash64(*MARK_FIELDS)).otherwise(0)
+    marks = trades.select(mark.alias("_mark")).distinct()
+    return stored.join(F.broadcast(marks), mark == F.col("_mark"), "left_semi")
+
+
+def unseen_trades(
+    trades: DataFrame, stored: DataFrame | None, days: Sequence[Day], keep_least: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``deduplicate`` that equal no stored trade, dealt out by ``spread_by_week``.
+
+    Copies among the trades and in the store are found in the same shuffle, by all seven fields.
+    """
+    rows = trades.select(*TRADE_FIELDS, WEEK, *keep_least, F.lit(True).alias(_IS_NEW))
+    if stored is not None:
+        known = stored.select(*TRADE_FIELDS, WEEK, F.lit(False).alias(_IS_NEW))
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    distinct = deduplicate(spread_by_week(rows, days), [*keep_least, _IS_NEW], dealt_by=[TASK])
+    return distinct.where(_IS_NEW).drop(_IS_NEW)

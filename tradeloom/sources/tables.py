@@ -125,7 +125,7 @@ class Table(Layout):
         """Add ``rows`` to the content."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others as they are."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)

@@ -1,10 +1,12 @@
 """The inputs of the streaming jobs: folders in which files of a declared schema land."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tradeloom.schema import RAW_FIELDS_DDL
 from tradeloom.sources.csv_files import locate_text, unpack_deliveries
@@ -22,6 +24,7 @@ class Feed:
     name: str
     ddl: str
     arrival: str
+    lands_as_parquet: ClassVar[bool] = True
 
     def watch(self, reader: DataStreamReader, landing: str) -> DataFrame:
         """The feed as a stream."""
@@ -31,6 +34,10 @@ class Feed:
         """Add archived rows to the feed, as their sender would."""
         Table.declare(rows.sparkSession, f"{landing}/{self.name}", self.ddl).append(rows)
 
+    def sent_columns(self) -> list[str]:
+        """The columns of an archive that are needed to land it."""
+        return StructType.fromDDL(self.ddl).names
+
     def row_bytes(self, rows: DataFrame) -> Column:
         """About how much each archived row adds to a micro-batch."""
         texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
@@ -40,6 +47,8 @@ class Feed:
 class CsvFeed(Feed):
     """CSV files that land at any depth in the feed's folder. They are streamed as lines of text."""
 
+    lands_as_parquet = False
+
     def watch(self, reader: DataStreamReader, landing: str) -> DataFrame:
         reader = reader.schema(self.ddl).option("recursiveFileLookup", "true")
         return locate_text(reader.text(f"{landing}/{self.name}"))
@@ -47,6 +56,9 @@ class CsvFeed(Feed):
     def land(self, rows: DataFrame, landing: str) -> None:
         unpack_deliveries(rows, f"{landing}/{self.name}")
 
+    def sent_columns(self) -> list[str]:
+        return ["file_id", self.arrival, "content"]
+
     def row_bytes(self, rows: DataFrame) -> Column:
         """A file also costs its creation and listing, which bounds the files per micro-batch."""
         return super().row_bytes(rows) + BYTES_PER_FILE

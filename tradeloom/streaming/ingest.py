@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.conditions import any_of
 from tradeloom.functions.dates import wall_clock
 from tradeloom.operators.cleaning import clean_trades, parse_trades
-from tradeloom.operators.joins import with_keys, without_keys
+from tradeloom.operators.spreading import possible_copies, trading_days, unseen_trades
 from tradeloom.schema import PARSED_FIELDS_DDL, TRADE_FIELDS, WEEK
 from tradeloom.session import cached, using_settings
 from tradeloom.sources.csv_files import (
@@ -20,7 +20,7 @@ from tradeloom.sources.csv_files import (
 )
 from tradeloom.sources.filesystem import Location
 from tradeloom.sources.messages import decode_messages
-from tradeloom.sources.tables import partition_values
+from tradeloom.sources.tables import reading_evenly
 from tradeloom.streaming.feeds import BYTES_PER_FILE, FILES, MESSAGES, TRADES
 from tradeloom.streaming.job import StreamJob
 from tradeloom.streaming.memory import MESSAGE_KEY_DDL, BatchLog, unseen_messages
@@ -111,12 +111,14 @@ class CleanDeduplicator(StreamJob):
         return clean_trades(trades).select(*TRADE_FIELDS, WEEK)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as trades:
-            stored = self.clean.before(batch_id, partition_values(trades, WEEK))
-            stored = stored.where(within_times_of(trades))
-            # In this direction a small micro-batch is sent to the layer, which is not shuffled.
-            with cached(with_keys(stored, trades, TRADE_FIELDS)) as known:
-                self.clean.append(without_keys(trades, known, TRADE_FIELDS), batch_id)
+        with cached(batch) as trades:
+            days = trading_days(trades)
+            stored = None
+            if batch_id:
+                stored = self.clean.before(batch_id, {day.week for day in days})
+                stored = possible_copies(stored.where(within_times_of(trades)), trades, days)
+            with reading_evenly(trades.sparkSession):
+                self.clean.append(unseen_trades(trades, stored, days), batch_id, rebalance=False)
 
     def read(self) -> DataFrame:
         return self.clean.read()

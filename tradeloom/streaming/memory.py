@@ -31,9 +31,9 @@ class BatchLog:
         columns = f"{ddl}, batch_id bigint"
         self._table = Table.declare(spark, path, columns, partition, "batch_id", sort_by=sort_by)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of one micro-batch."""
-        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+    def append(self, rows: DataFrame, batch_id: int, rebalance: bool = True) -> None:
+        """Add the rows of one micro-batch. Rows dealt out by partition need no ``rebalance``."""
+        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), rebalance)
 
     def read(self) -> DataFrame:
         """All rows."""

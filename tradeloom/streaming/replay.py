@@ -4,21 +4,20 @@ import math
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import wall_clock
 from tradeloom.schema import RefusedInputError
 from tradeloom.sources.filesystem import Location
-from tradeloom.sources.tables import Table
+from tradeloom.sources.tables import writing_unsorted
 from tradeloom.streaming.feeds import Feed
 from tradeloom.streaming.job import StreamJob
 
 BATCH_BYTES = 1 << 30
 
-_SCANS_WORTH_A_SORT = 8
+_ROWS_PER_FILE = 250_000
 
 
 def replay(
@@ -36,20 +35,54 @@ def replay(
         raise RefusedInputError(f"A replay into {job.folder} would repeat what is already there")
     history = dict(zip(job.feeds, archives, strict=True))
     starts = _period_starts(history, periods, batch_bytes)
-    if len(starts) >= _SCANS_WORTH_A_SORT:
-        # Once the files are in order of arrival, each period reads only its own.
-        for feed, rows in history.items():
-            path = f"{job.folder}/archives/{feed.name}"
-            history[feed] = Table.store(rows.orderBy(feed.arrival), path).read()
-    for period, (start, end) in enumerate(pairwise([datetime.min, *starts, None])):
+    queues = [_Queue(feed, rows, starts, f"{job.folder}/queued") for feed, rows in history.items()]
+    for period in range(len(starts) + 1):
         inbox = job.period_landing(landing, period)
-        for feed, rows in history.items():
-            begun = rows.where(F.col(feed.arrival) >= wall_clock(start))
-            feed.land(begun.where(F.col(feed.arrival) < wall_clock(end)) if end else begun, inbox)
+        for queue in queues:
+            queue.land(period, inbox)
         job.catch_up(inbox)
     return job.read()
 
 
+class _Queue:
+    """A copy of an archive, cut into periods in one pass however many periods there are.
+
+    Its files are small, so that all cores share a period even if a single task wrote it.
+    """
+
+    def __init__(self, feed: Feed, archive: DataFrame, starts: list[datetime], folder: str):
+        self._feed, self._folder = feed, f"{folder}/{feed.name}"
+        self._rows = archive.select(*feed.sent_columns()).dropna(subset=feed.arrival)
+        cut = self._rows.withColumn("period", _period_of(F.col(feed.arrival), starts))
+        writer = cut.write.partitionBy("period").option("maxRecordsPerFile", _ROWS_PER_FILE)
+        with writing_unsorted(archive.sparkSession):
+            writer.parquet(self._folder)
+
+    def land(self, period: int, landing: str) -> None:
+        """Add one period's rows to the feed."""
+        spark, feed = self._rows.sparkSession, self._feed
+        queued = Location(spark, f"{self._folder}/period={period}")
+        files = [name for name in queued.names() if name.startswith("part-")]
+        if not files:
+            feed.land(self._rows.limit(0), landing)
+        elif feed.lands_as_parquet:
+            for name in files:
+                landed = name.replace("part-", f"part-{period}-", 1)
+                (queued / name).move_to(Location(spark, f"{landing}/{feed.name}/{landed}"))
+        else:
+            feed.land(spark.read.schema(self._rows.schema).parquet(queued.path), landing)
+
+
+def _period_of(arrival: Column, starts: list[datetime], first: int = 0) -> Column:
+    """``first`` plus the number of ``starts`` that an arrival has reached, by binary search."""
+    if not starts:
+        return F.lit(first)
+    middle = len(starts) // 2
+    earlier = _period_of(arrival, starts[:middle], first)
+    later = _period_of(arrival, starts[middle + 1 :], first + middle + 1)
+    return F.when(arrival < wall_clock(starts[middle]), earlier).otherwise(later)
+
+
 def _period_starts(
     history: Mapping[Feed, DataFrame], periods: int, batch_bytes: int
 ) -> list[datetime]:
