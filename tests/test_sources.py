@@ -10,7 +10,7 @@ from unittest import mock
 import pytest
 
 from tests.comparison import assert_rows
-from tests.helpers import HEADER, data_files, fields
+from tests.helpers import HEADER, data_files, fields, rows_shuffled
 from tests.odd_tables import odd_tables
 from tradeloom.functions.text import WHITE_SPACE
 from tradeloom.operators.joins import BROADCAST_SETTING
@@ -103,6 +103,22 @@ def test_quoted_line_breaks_are_data_on_request(spark, configure, tmp_path, spli
     assert_rows(records.select("problem", "remark", "absent", "price"), expected)
 
 
+def test_only_torn_lines_are_shuffled_to_be_joined(spark, configure, tmp_path):
+    record = "2024-10-01,1,gold,AAA,buy,1,1"
+    lines = [f'{record},"a\nb"' if row % 500 == 0 else f'{record},"c"' for row in range(3000)]
+    (tmp_path / "long.csv").write_text("\n".join([f"{HEADER},remark", *lines]))
+    (tmp_path / "open.csv").write_text(f'{HEADER},remark\n{record},"never\nclosed')
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    remarks = {}
+
+    def read() -> None:
+        records = read_records(spark, str(tmp_path), "multiline-csv", ["remark"])
+        remarks.update(records.groupBy("remark").count().collect())
+
+    assert rows_shuffled(spark, read) < len(lines) / 10
+    assert remarks == {"a\nb": 6, "c": 2994, '"never\nclosed': 1}
+
+
 def test_files_that_are_to_be_skipped_give_no_records(spark, tmp_path):
     (tmp_path / "old one.csv").write_text(f"{HEADER}\n2024-10-01,1,gold,OLD,buy,1,1\n")
     known = read_records(spark, str(tmp_path)).select("file_id")

@@ -38,6 +38,7 @@ _VISIBLE = r"\P{IsWhite_Space}"
 _FIRST_VISIBLE_LINE = r"\A\x{FEFF}?+(?:\p{IsWhite_Space}*(?:[\r\n]|\z))?([^\r\n]*+)"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _UP_TO_UNQUOTED_CR = r'(?:"[^"]*+"?|[^"\r]++)++'
+_IDS_PER_PARTITION = 1 << 33
 
 
 def read_records(
@@ -221,7 +222,9 @@ def _file_headers(lines: DataFrame) -> DataFrame:
     is_visible = F.coalesce(F.col("record").rlike(_VISIBLE), F.lit(False))
     header = F.when(is_visible, F.col("record")).alias("header")
     first = F.min(F.struct(~is_visible, F.col("position").alias("header_position"), header))
-    files = lines.groupBy("file_name", "modified_at").agg(first.alias("first"))
+    # A file has one such time. Collecting it lets Spark aggregate without sorting every line.
+    modified_at = F.array_max(F.collect_set("modified_at")).alias("modified_at")
+    files = lines.groupBy("file_name").agg(first.alias("first"), modified_at)
     files = files.select(
         "file_name",
         _file_id().alias("file_id"),
@@ -235,21 +238,28 @@ def _file_headers(lines: DataFrame) -> DataFrame:
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Turn text that was split at every LF into lines that end only outside quotes.
 
-    A piece continues the one before it if an odd number of quotes precede it in its file. That
-    count is a distributed running total, so no task has to read a file from its start.
+    A piece with an odd number of quotes *turns*: it opens or closes a quoted field. A piece
+    continues the one before it if an odd number of turns precede it in its file. Turns are counted
+    block by block, so no task reads a file from its start, and only torn lines are shuffled.
     """
-    file, order = ["file_name"], ["position"]
-    counted = lines.withColumn("quotes", F.regexp_count("record", F.lit('"')))
-    counted = with_running(counted, file, order, so_far=Running(F.col("quotes")))
-    begins, ends = (F.col("so_far") - F.col("quotes")) % 2 == 0, F.col("so_far") % 2 == 0
-
-    beginning = Running(F.when(begins, F.col("position")), combine=F.max)
-    torn = with_running(counted.where(~(begins & ends)), file, order, beginning=beginning)
+    file, block = ["file_name"], ["file_name", "block"]
+    turning, others = _with_earlier_turns(lines)
+    # Every block appears here, since even one without a turn may lie inside a quoted field.
+    blocks = turning.unionByName(others).groupBy(*block)
+    blocks = blocks.agg(F.count_if("turns").alias("own"), F.min("earlier").alias("foreign"))
+    blocks = with_running(checkpoint(blocks), file, ["block"], so_far=Running(F.col("own")))
+    shift = F.col("so_far") - F.col("own") - F.col("foreign")
+    shifts = checkpoint(blocks.select(*block, shift.alias("shift")))
+    counted = join_lookup(turning.unionByName(others), shifts, block, spread_by="position")
+    in_file = F.col("earlier") + F.col("shift")
+    is_torn = F.col("turns") | (in_file % 2 == 1)
+
+    torn = counted.where(is_torn).groupBy(*file, "modified_at", F.floor(in_file / 2).alias("line"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "record"))).record, "\n")
-    mended = torn.groupBy(*file, "modified_at", "beginning").agg(
+    mended = torn.agg(
         F.min("block").alias("block"), text.alias("record"), F.min("position").alias("position")
     )
-    whole = counted.where(begins & ends).unionByName(mended, allowMissingColumns=True)
+    whole = counted.where(~is_torn).unionByName(mended, allowMissingColumns=True)
 
     parts = F.regexp_extract_all("record", F.lit(_UP_TO_UNQUOTED_CR), 0)
     split = whole.select(*file, "modified_at", "block", "position", F.posexplode_outer(parts))
@@ -257,6 +267,25 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     return split.withColumns({"position": position, "record": F.col("col")}).drop("pos", "col")
 
 
+def _with_earlier_turns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pieces that turn and the others, with the number of ``earlier`` turns in their partition.
+
+    Numbering each kind anew counts without the shuffle of a window: a piece that does not turn
+    loses one place for every turn before it. ``lines`` must be checkpointed as they were numbered.
+    """
+    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    first_place = F.col("position.row") % _IDS_PER_PARTITION
+    marked = lines.withColumn("turns", _quotes_in(F.col("record")) % 2 == 1)
+    return (
+        marked.where("turns").withColumn("earlier", place),
+        marked.where(~F.col("turns")).withColumn("earlier", first_place - place),
+    )
+
+
+def _quotes_in(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))
+
+
 def _describe_header(files: DataFrame, header: Column) -> DataFrame:
     names = F.transform(split_fields(header), lambda name: F.lower(strip(_unquote(name))))
     named = with_costly_columns(files, {"names": F.coalesce(names, F.array())})
