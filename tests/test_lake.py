@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.helpers import delivery, fields, live_files, message, rows_shuffled, stopping_at, trade
+from tradeloom.operators.joins import BROADCAST_SETTING
 from tradeloom.operators.validation import FormatRules
 from tradeloom.plans.lake import Lake
 from tradeloom.plans.lake_gates import GateError, LayerLimits
@@ -101,3 +102,16 @@ def test_a_rebuild_shuffles_each_trade_once(spark, channels_of, tmp_path):
     channels, lake = channels_of(trades), Lake(spark, str(tmp_path))
     assert rows_shuffled(spark, lambda: lake.rebuild(channels, "first", RULES)) < 1.2 * len(trades)
     assert_rows(lake.weekly.read().select(WEEK, "trade_count"), [(ONE, 1000), (TWO, 1000)])
+
+
+def test_late_trades_do_not_make_an_update_shuffle_their_weeks(
+    spark, configure, channels_of, tmp_path
+):
+    old = [trade(f"{ONE} 09:00:00.{step:03}") for step in range(1000)]
+    new = [trade(str(TWO), "2024-12-31", price=str(price)) for price in range(1000)]
+    late = [trade(old[0]["timestamp"], "2024-12-31", price=price) for price in ("10.0", "11")]
+    channels, lake = channels_of(old + new + late), Lake(spark, str(tmp_path))
+    lake.update(channels, 1, RULES, before="2024-12-31")
+    configure(BROADCAST_SETTING, 2000)
+    assert rows_shuffled(spark, lambda: lake.update(channels, 2, RULES)) < 1.2 * len(new)
+    assert_rows(lake.weekly.read().select(WEEK, "trade_count"), [(ONE, 1001), (TWO, 1000)])

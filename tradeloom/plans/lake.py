@@ -15,18 +15,11 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import calendar_folders, wall_clock
 from tradeloom.functions.measures import sum_or_zero
-from tradeloom.operators.cleaning import (
-    as_read,
-    clean_trades,
-    deduplicate,
-    is_clean,
-    parse_fields,
-    with_parsed,
-)
-from tradeloom.operators.joins import join_lookup, with_keys, without_keys
+from tradeloom.operators.cleaning import as_read, clean_trades, is_clean, parse_fields, with_parsed
+from tradeloom.operators.joins import join_lookup
 from tradeloom.operators.profiling import has_null
 from tradeloom.operators.quality import is_mistyped, is_out_of_range, lacks_key_field
-from tradeloom.operators.spreading import TASK, spread_by_week, trading_days
+from tradeloom.operators.spreading import MARK_FIELDS, possible_copies, trading_days, unseen_trades
 from tradeloom.operators.validation import FormatRules
 from tradeloom.operators.weekly import add_to_stored, weekly_totals
 from tradeloom.plans.checks import expect_equal
@@ -41,7 +34,7 @@ from tradeloom.schema import (
     WEEKLY_KEYS,
     RefusedInputError,
 )
-from tradeloom.session import checkpoint
+from tradeloom.session import cached, checkpoint
 from tradeloom.sources.channels import ORIGIN_DDL, Channels
 from tradeloom.sources.filesystem import Location
 from tradeloom.sources.tables import Table, partition_values, reading_evenly, writing_unsorted
@@ -166,8 +159,9 @@ class Lake:
         channels = run.channels.between(watermarks)
         progress = {"watermarks": watermarks | channels.latest_arrivals()}
         arrivals = channels.arrivals()
-        unreadable = arrivals.where(F.isnotnull("problem"))
-        self._set_aside(unreadable, run, progress["watermarks"])
+        with cached(arrivals.where(F.isnotnull("problem"))) as unreadable:
+            set_aside = unreadable.count()
+            self._set_aside(unreadable, run, progress["watermarks"])
 
         stamps = {"run_no": F.lit(run.number), **calendar_folders("arrived_at", "arrival")}
         readable = as_read(arrivals.where(F.isnull("problem"))).withColumns(stamps)
@@ -182,7 +176,7 @@ class Lake:
             **run.rules.violations(),
         }
         report = _measure(with_parsed(self.raw.read_staged(write)), conditions)
-        return _Change(write, report | {"set_aside": unreadable.count()}, progress)
+        return _Change(write, report | {"set_aside": set_aside}, progress)
 
     def _set_aside(self, unreadable: DataFrame, run: _Run, watermarks: dict[str, str]) -> None:
         """The quarantine has watermarks of its own, since it is filled even if a gate fails."""
@@ -199,15 +193,13 @@ class Lake:
 
     def _stage_clean(self, run: _Run, notes: dict) -> _Change:
         arrived = self.raw.read_since(notes.get("raw_version", 0))
-        days = trading_days(parse_fields(arrived, "timestamp"))
-        trades = spread_by_week(clean_trades(arrived).select(*TRADE_FIELDS, WEEK, "run_no"), days)
-        trades = deduplicate(trades, keep_least=["run_no"], dealt_by=[TASK])
+        marked = parse_fields(arrived, *MARK_FIELDS)
+        days, stored = trading_days(marked), None
         if notes:
-            trades = checkpoint(trades)
-            stored = self.clean.read_partitions(partition_values(trades, WEEK))
-            known = checkpoint(with_keys(stored.select(*TRADE_FIELDS), trades, TRADE_FIELDS))
-            trades = without_keys(trades, known, TRADE_FIELDS)
-        write = self.clean.stage(trades, rebalance=bool(notes))
+            stored = self.clean.read_partitions({day.week for day in days})
+            stored = possible_copies(stored, marked, days)
+        trades = unseen_trades(clean_trades(arrived), stored, days, keep_least=["run_no"])
+        write = self.clean.stage(trades, rebalance=False)
         conditions = {
             "ranges": is_out_of_range(run.rules.present()),
             **{f"null_{field}": F.isnull(field) for field in ("user_id", "symbol", "side")},
