@@ -5,7 +5,16 @@ from datetime import date
 import pytest
 
 from tests.comparison import assert_rows
-from tests.helpers import delivery, fields, live_files, message, rows_shuffled, stopping_at, trade
+from tests.helpers import (
+    delivery,
+    fields,
+    live_files,
+    message,
+    rows_read,
+    rows_shuffled,
+    stopping_at,
+    trade,
+)
 from tradeloom.operators.joins import BROADCAST_SETTING
 from tradeloom.operators.validation import FormatRules
 from tradeloom.plans.lake import Lake
@@ -97,6 +106,47 @@ def test_a_failing_layer_and_those_after_it_keep_their_rows(spark, channels_of,
         lake.update(channels_of(on_the_limit), 1, RULES)
 
 
+def test_a_second_set_of_limits_reads_no_trade_again(spark, run_query):
+    trades = [trade(price=str(price)) for price in range(1, 1001)]
+    once = rows_read(spark, lambda: run_query("layered_lake_job", trades))
+    assert rows_read(spark, lambda: run_query("gated_lake_job", trades)) < once + len(trades)
+
+
+def test_reused_layers_are_judged_anew_and_can_be_updated(spark, channels_of, tmp_path):
+    twice = trade(user_id=None)
+    channels = channels_of([twice, twice, trade(None), trade(price="0")], FILES, MESSAGES)
+    lake = Lake(spark, str(tmp_path))
+    tables = (lake.quarantine, lake.raw, lake.clean, lake.weekly)
+    with pytest.raises(GateError, match="ranges"):
+        lake.rebuild(channels, "strict", RULES, LayerLimits(ranges=0), reuse=True)
+    assert not lake.clean.partitions()
+
+    reports = lake.rebuild(channels, "loose", RULES, reuse=True)
+    assert lake.rebuild(channels, "again", RULES, reuse=True) == reports
+    assert [table.read().count() for table in tables] == [4, 7, 3, 2]
+    assert not any(table.obsolete_folders() for table in tables)
+
+    manifests = [table.manifest() for table in tables]
+    with pytest.raises(GateError, match="nulls"):
+        lake.rebuild(channels, "no-nulls", RULES, LayerLimits(nulls=0), reuse=True)
+    verdicts = lake.gate_report("no-nulls").read().select("bad_rows", "status")
+    assert_rows(verdicts, [(3, "failed"), (1, "passed"), *[(None, "skipped")] * 3])
+    lake.update(channels, 1, RULES)
+    assert [table.manifest() for table in tables] == manifests
+
+
+def test_layers_of_other_input_are_not_reused(spark, channels_of, tmp_path):
+    old, new = channels_of([trade()]), channels_of([trade(quantity="5")])
+    lake = Lake(spark, str(tmp_path))
+    with stopping_at(VersionedTable, "publish_alone", call=2):
+        lake.rebuild(old, "first", RULES, reuse=True)
+    # Resuming builds on the raw layer of the old input.
+    lake.rebuild(new, "first", RULES, reuse=True)
+    for run_id, channels, volume in [("second", new, 5), ("third", old, 1)]:
+        lake.rebuild(channels, run_id, RULES, reuse=True)
+        assert lake.weekly.read().first().total_volume == volume
+
+
 def test_a_rebuild_shuffles_each_trade_once(spark, channels_of, tmp_path):
     trades = [trade(str(week), price=str(price)) for week in (ONE, TWO) for price in range(1000)]
     channels, lake = channels_of(trades), Lake(spark, str(tmp_path))

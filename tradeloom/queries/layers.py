Build each layer once for both limits in gated_lake_job

Symptom: gated_lake_job decoded, wrote and measured the same raw and clean layers once for each set of limits.
Evidence: At ten times sf0.1 the second rebuild repeated the input scans, the 4.6 million row raw write and the 128 MB trade shuffle, though limits only decide what is published.
Fix: With reuse=True, Lake.rebuild judges and publishes the layers that the rebuild just before it wrote from the same channels and rules; every run still stores its own quality and gate reports.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2541 -> 2079 s, shuffle 4.08 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 2.72 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 10889 -> 7523 s, shuffle 24.84 -> 15.62 GB, spill 0.00 -> 0.00 GB, read 46.98 -> 16.35 GB, longest task 12 -> 27 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2288 -> 1660 s, shuffle 4.09 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 7.79 -> 2.71 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -119,7 +119,7 @@ def gated_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for percent in GATE_PERCENTS:
         run_id, limits = f"limit-{percent}", LayerLimits(*[percent] * len(fields(LayerLimits)))
         try:
-            lake.rebuild(channels, run_id, FormatRules(as_of=AS_OF), limits)
+            lake.rebuild(channels, run_id, FormatRules(as_of=AS_OF), limits, reuse=True)
         except GateError as failure:
             log.warning("%s", failure)
         reports.append(lake.gate_report(run_id).read())
