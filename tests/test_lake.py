@@ -147,6 +147,30 @@ def test_layers_of_other_input_are_not_reused(spark, channels_of, tmp_path):
         assert lake.weekly.read().first().total_volume == volume
 
 
+def test_a_rebuild_does_not_read_its_layers_to_count_them(spark, channels_of, tmp_path):
+    trades = [trade(price=str(price)) for price in range(1000)]
+    channels, lake = channels_of(trades), Lake(spark, str(tmp_path))
+    assert rows_read(spark, lambda: lake.rebuild(channels, "first", RULES)) < 6.5 * len(trades)
+
+
+def test_reports_count_odd_rows_and_those_that_a_gate_held_back(spark, channels_of, tmp_path):
+    twice = trade(user_id=None, side="NA")
+    odd = [twice, twice, trade(None), trade(price="oops"), trade(price="0", symbol="")]
+    channels, lake = channels_of([*odd, trade(arrived="2024-12-31")]), Lake(spark, str(tmp_path))
+    nothing = lake.rebuild(channels_of([]), "empty", RULES)
+    assert {figure for report in nothing.values() for figure in report.values()} == {0}
+
+    with pytest.raises(GateError, match="ranges"):
+        lake.update(channels, 1, RULES, LayerLimits(ranges=0), before="2024-12-31")
+    raw = {"row_count": 5, "clean_rows": 3, "nulls": 4, "types": 1, "null_side": 2}
+    assert raw.items() <= lake.raw.notes()["report"].items()
+
+    reports = lake.update(channels, 2, RULES)
+    clean = {"row_count": 3, "copies": 4, "raw_rows": 6, "dropped": 3, "ranges": 1}
+    assert reports["clean"] == clean | {"null_user_id": 1, "null_symbol": 1, "null_side": 1}
+    assert reports["weekly"] == {"row_count": 3, "null_keys": 2, "trade_count": 3}
+
+
 def test_a_rebuild_shuffles_each_trade_once(spark, channels_of, tmp_path):
     trades = [trade(str(week), price=str(price)) for week in (ONE, TWO) for price in range(1000)]
     channels, lake = channels_of(trades), Lake(spark, str(tmp_path))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import calendar_folders, wall_clock
@@ -190,9 +190,6 @@ class Lake:
 
         stamps = {"run_no": F.lit(run.number), **calendar_folders("arrived_at", "arrival")}
         readable = as_read(arrivals.where(F.isnull("problem"))).withColumns(stamps)
-        # Raw rows are wide, so they are not shuffled: a task writes to each folder that it meets.
-        with writing_unsorted(self._spark):
-            write = self.raw.stage(readable, rebalance=False)
         conditions = {
             "clean_rows": is_clean(),
             "nulls": lacks_key_field(),
@@ -200,7 +197,9 @@ class Lake:
             **{f"null_{field}": F.isnull(field) for field in TRADE_FIELDS},
             **run.rules.violations(),
         }
-        report = _measure(with_parsed(self.raw.read_staged(write)), conditions)
+        # Raw rows are wide, so they are not shuffled: a task writes to each folder that it meets.
+        with writing_unsorted(self._spark):
+            write, report = _stage_and_measure(self.raw, with_parsed(readable), conditions)
         return _Change(write, report | {"set_aside": set_aside}, progress)
 
     def _set_aside(self, unreadable: DataFrame, run: _Run, watermarks: dict[str, str]) -> None:
@@ -224,16 +223,15 @@ class Lake:
             stored = self.clean.read_partitions({day.week for day in days})
             stored = possible_copies(stored, marked, days)
         trades = unseen_trades(clean_trades(arrived), stored, days, keep_least=["run_no"])
-        write = self.clean.stage(trades, rebalance=False)
         conditions = {
             "ranges": is_out_of_range(run.rules.present()),
             **{f"null_{field}": F.isnull(field) for field in ("user_id", "symbol", "side")},
         }
-        report = _measure(self.clean.read_staged(write), conditions, "copies")
+        write, report = _stage_and_measure(self.clean, trades, conditions, "copies")
         if run.from_scratch:
             clean_rows = self.raw.notes()["report"]["clean_rows"]
             expect_equal("copies against clean raw rows", report["copies"], clean_rows)
-        raw_rows = arrived.count()
+        raw_rows = _rows_since(self.raw, notes.get("raw_version", 0))
         report |= {"raw_rows": raw_rows, "dropped": raw_rows - report["row_count"]}
         return _Change(write, report, {"raw_version": self.raw.manifest().version})
 
@@ -248,7 +246,8 @@ class Lake:
         staged = self.weekly.read_staged(write)
         report = _measure(staged, {"null_keys": has_null(staged, WEEKLY_KEYS)}, "trade_count")
         gained = report["trade_count"] - _measure(stored, {}, "trade_count")["trade_count"]
-        expect_equal("trades against clean rows", gained, trades.count())
+        clean_rows = _rows_since(self.clean, notes.get("clean_version", 0))
+        expect_equal("trades against clean rows", gained, clean_rows)
         return _Change(write, report, {"clean_version": self.clean.manifest().version}, weeks)
 
 
@@ -260,11 +259,37 @@ def _publish(table: VersionedTable, change: _Change, run: _Run) -> None:
         table.publish(change.write, change.replacing, notes)
 
 
+def _rows_since(table: VersionedTable, version: int) -> int:
+    """How many rows ``read_since`` gives of a layer that updates only add to, by its reports."""
+    rows = 0
+    for later in range(table.manifest().version, version, -1):
+        notes = table.manifest(later).notes
+        rows += notes["report"]["row_count"]
+        if notes["run"] == notes.get("rebuild"):
+            break
+    return rows
+
+
+def _stage_and_measure(
+    table: VersionedTable, rows: DataFrame, conditions: Mapping[str, Column], *summed: str
+) -> tuple[Write, Report]:
+    """Stage the rows, and take the figures of ``_measure`` in the same pass.
+
+    No shuffle may follow the counting: Spark counts a repeated task once only in the last stage.
+    """
+    figures = Observation()
+    write = table.stage(rows.observe(figures, *_figures(conditions, *summed)), rebalance=False)
+    return write, figures.get
+
+
 def _measure(layer: DataFrame, conditions: Mapping[str, Column], *summed: str) -> Report:
     """The layer's row count, the rows that meet each condition and the sums of some columns."""
-    figures = layer.agg(
+    return layer.agg(*_figures(conditions, *summed)).first().asDict()
+
+
+def _figures(conditions: Mapping[str, Column], *summed: str) -> list[Column]:
+    return [
         F.count("*").alias("row_count"),
-        *(F.count_if(holds).alias(name) for name, holds in conditions.items()),
+        *(F.count(F.when(holds, 1)).alias(name) for name, holds in conditions.items()),
         *(sum_or_zero(name).alias(name) for name in summed),
-    )
-    return figures.first().asDict()
+    ]
