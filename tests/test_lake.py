@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.helpers import (
@@ -171,6 +172,27 @@ def test_reports_count_odd_rows_and_those_that_a_gate_held_back(spark, channels_
     assert reports["weekly"] == {"row_count": 3, "null_keys": 2, "trade_count": 3}
 
 
+def test_an_update_reads_each_trade_and_message_once(spark, channels_of, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    count_read = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    given = channels_of([trade(), trade(None), trade(price="2")], FILES, MESSAGES)
+    trades, messages = given.trades.where(count_read()), given.messages.where(count_read())
+    Lake(spark, str(tmp_path)).update(Channels(trades, given.files, messages), 1, RULES)
+    assert reads.value == 3 + len(MESSAGES)
+
+
+def test_watermarks_pass_arrivals_that_bring_no_trade(spark, channels_of, tmp_path):
+    blank = trade(None, "2024-12-02 09:00:00.5", user_id=None)
+    no_payload = message("2024-12-04") | {"payload": None}
+    channels = channels_of([blank, blank], [delivery("bare.csv", "2024-12-03")], [no_payload] * 2)
+    lake = Lake(spark, str(tmp_path))
+    lake.update(channels, 1, RULES, before="2024-12-03")
+    assert lake.raw.notes()["watermarks"] == {"trades": "2024-12-02 09:00:00.500000"}
+    lake.update(channels, 2, RULES)
+    assert lake.raw.notes()["watermarks"] == channels.latest_arrivals()
+    assert [table.read().count() for table in (lake.raw, lake.quarantine)] == [2, 2]
+
+
 def test_a_rebuild_shuffles_each_trade_once(spark, channels_of, tmp_path):
     trades = [trade(str(week), price=str(price)) for week in (ONE, TWO) for price in range(1000)]
     channels, lake = channels_of(trades), Lake(spark, str(tmp_path))

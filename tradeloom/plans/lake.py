@@ -8,7 +8,7 @@ it, in the same step as its rows. So a stopped run loses and repeats nothing.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -182,14 +182,11 @@ class Lake:
     def _stage_raw(self, run: _Run, notes: dict) -> _Change:
         watermarks = notes.get("watermarks", {})
         channels = run.channels.between(watermarks)
-        progress = {"watermarks": watermarks | channels.latest_arrivals()}
-        arrivals = channels.arrivals()
-        with cached(arrivals.where(F.isnotnull("problem"))) as unreadable:
-            set_aside = unreadable.count()
-            self._set_aside(unreadable, run, progress["watermarks"])
+        arrivals, latest = channels.arrivals(), Observation()
+        watched = arrivals.observe(latest, _latest_arrival("trades"), _latest_arrival("messages"))
 
         stamps = {"run_no": F.lit(run.number), **calendar_folders("arrived_at", "arrival")}
-        readable = as_read(arrivals.where(F.isnull("problem"))).withColumns(stamps)
+        readable = as_read(watched.where(F.isnull("problem"))).withColumns(stamps)
         conditions = {
             "clean_rows": is_clean(),
             "nulls": lacks_key_field(),
@@ -200,6 +197,13 @@ class Lake:
         # Raw rows are wide, so they are not shuffled: a task writes to each folder that it meets.
         with writing_unsorted(self._spark):
             write, report = _stage_and_measure(self.raw, with_parsed(readable), conditions)
+
+        reached = {name: str(datetime.fromisoformat(at)) for name, at in latest.get.items() if at}
+        # A file with only a header gives no arrival, yet moves its channel's watermark.
+        progress = {"watermarks": watermarks | reached | channels.latest_arrivals("files")}
+        with cached(arrivals.where(F.isnotnull("problem"))) as unreadable:
+            set_aside = unreadable.count()
+            self._set_aside(unreadable, run, progress["watermarks"])
         return _Change(write, report | {"set_aside": set_aside}, progress)
 
     def _set_aside(self, unreadable: DataFrame, run: _Run, watermarks: dict[str, str]) -> None:
@@ -259,6 +263,12 @@ def _publish(table: VersionedTable, change: _Change, run: _Run) -> None:
         table.publish(change.write, change.replacing, notes)
 
 
+def _latest_arrival(channel: str) -> Column:
+    """The latest time among a channel's arrivals, as text."""
+    arrived_at = F.when(F.col("channel") == channel, F.col("arrived_at"))
+    return F.max(arrived_at).cast("string").alias(channel)
+
+
 def _rows_since(table: VersionedTable, version: int) -> int:
     """How many rows ``read_since`` gives of a layer that updates only add to, by its reports."""
     rows = 0

@@ -45,11 +45,11 @@ class Channels:
 
         return type(self)(*map(within, _ARRIVAL))
 
-    def latest_arrivals(self) -> dict[str, str]:
-        """The latest arrival time of each channel that has a row."""
+    def latest_arrivals(self, *channels: str) -> dict[str, str]:
+        """The latest arrival time of each channel that has a row, or only of the named ones."""
         latest = {
-            channel: getattr(self, channel).agg(F.max(arrival)).first()[0]
-            for channel, arrival in _ARRIVAL.items()
+            channel: getattr(self, channel).agg(F.max(_ARRIVAL[channel])).first()[0]
+            for channel in channels or _ARRIVAL
         }
         return {channel: str(time) for channel, time in latest.items() if time}
 
